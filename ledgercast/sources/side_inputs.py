@@ -1,0 +1,48 @@
+"""Covariate tables and tax calendars, in the layouts in which they are commonly handed over."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgercast.operators.features.covariates import DailyTable
+from ledgercast.sources.files import format_of, read_table
+from ledgercast.sources.payloads import tax_dates, unreadable_payloads
+from ledgercast.sources.storage import is_file
+
+
+def read_covariates(spark: SparkSession, path: str | None) -> DailyTable | None:
+    """Covariates dated by ``rate_date``, ``value_date`` or ``date``, if a path is given.
+
+    ``rate_seq``, where present, says which revision of a day is the latest.
+    """
+    if path is None:
+        return None
+    table = read_table(spark, path)
+    day = _first_present(table, ("rate_date", "value_date", "date"))
+    return DailyTable.covariates(table, day, "rate_seq" if "rate_seq" in table.columns else None)
+
+
+def read_tax_days(spark: SparkSession, path: str | None) -> DailyTable | None:
+    """Tax deadlines from a JSON file or from a table's ``due_date``, ``date`` or only column, if a path is given."""
+    if path is None:
+        return None
+    if format_of(path) == "json" and is_file(spark, path):
+        payload = spark.read.text(path, wholetext=True).select(
+            F.lit(0).alias("payload_id"),
+            F.lit("tax_dates").alias("source_kind"),
+            F.lit(path).alias("topic"),
+            F.col("value").alias("payload"),
+        )
+        if not unreadable_payloads(payload, "tax_dates").isEmpty():
+            raise ValueError(f"{path} is neither a list of dates nor an object that holds one.")
+        return DailyTable.events(tax_dates(payload))
+    table = read_table(spark, path)
+    return DailyTable.events(table, _first_present(table, ("due_date", "date")))
+
+
+def _first_present(table: DataFrame, names: tuple[str, ...]) -> str:
+    present = table.columns if len(table.columns) == 1 else [name for name in names if name in table.columns]
+    if not present:
+        raise ValueError(f"Expected a date column among {names}, found {table.columns}")
+    return present[0]

@@ -36,6 +36,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, into which later filters cannot be pushed to evaluate it again."""
+    return df.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite (Spark orders NaN above infinity)."""
     return F.when(F.abs(value) < math.inf, value)

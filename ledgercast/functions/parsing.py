@@ -62,7 +62,7 @@ def last_entry(entries: Column, key: Column) -> Column:
     return F.get(F.reverse(F.map_values(entries)), (place - 1).cast("int"))
 
 
-def cell_named(cells: Column, header: Column, name: str) -> Column:
+def cell_named(cells: Column, header: Column, name: str | Column) -> Column:
     """The cell of a row that lies under ``name`` in ``header``, null if there is none."""
     return F.get(cells, (F.array_position(header, name) - 1).cast("int"))
 

@@ -102,13 +102,13 @@ def merge_rows(stored: DataFrame, fresh: DataFrame, panel: Panel = LEDGER) -> Da
     """
     values = [name for name in stored.columns if name not in panel.index]
     supplied = [name for name in values if name in fresh.columns]
-    joined = stored.withColumn("was_stored", F.lit(True)).join(
-        fresh.select(*panel.index, F.struct(*map(named, supplied)).alias("fresh")), panel.index, "full"
+    joined = stored.withColumn("_stored", F.lit(True)).join(
+        fresh.select(*panel.index, F.struct(*map(named, supplied)).alias("_fresh")), panel.index, "full"
     )
-    delivered = F.col("fresh").isNotNull()
+    delivered = F.col("_fresh").isNotNull()
     merged = {name: named(name) for name in values}
-    merged.update({name: F.when(delivered, F.col("fresh")[name]).otherwise(named(name)) for name in supplied})
-    action = F.when(~delivered, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    merged.update({name: F.when(delivered, F.col("_fresh")[name]).otherwise(named(name)) for name in supplied})
+    action = F.when(~delivered, "kept").when(F.col("_stored"), "updated").otherwise("inserted")
     return joined.select(*panel.index, *aliased(merged), action.alias("merge_action"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.calendar import CALENDAR_FIELDS, calendar_fields
 from ledgercast.functions.columns import align_columns, quote, require_columns
-from ledgercast.operators.features.covariates import DailyTable
+from ledgercast.operators.features.covariates import TAX_FLAG, DailyTable, SideInputs
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.features.scaling import Scaling, apply_shared_scaling, fit_shared_scaling
 from ledgercast.panel import LEDGER, Panel
 from ledgercast.sources.storage import read_document, write_document
 
-TAX_FLAG = "is_tax_day"
-
 
 @dataclass(frozen=True)
 class FeatureState:
@@ -35,44 +34,41 @@ class FeatureState:
         use_calendar: bool = True,
         use_tax_days: bool = True,
         panel: Panel = LEDGER,
+        own_columns: Sequence[str] = (),
     ) -> FeatureState:
-        """Fix the feature columns and learn the scaling of the covariates."""
+        """Fix the feature columns and learn the scaling of the covariates.
+
+        ``own_columns`` are ledger columns to use as they are. Name only those known before the day's target is.
+        """
         shared = covariates.columns if covariates else []
         columns = (
             *lookback.names,
             *(CALENDAR_FIELDS if use_calendar else ()),
             *((TAX_FLAG,) if use_tax_days else ()),
             *shared,
+            *own_columns,
         )
         if len({*columns, *panel.index, panel.target}) != len(columns) + len(panel.index) + 1:
-            raise ValueError(f"A covariate among {shared} repeats the name of another column.")
+            raise ValueError(f"A covariate among {[*shared, *own_columns]} repeats the name of another column.")
         return cls(panel, lookback, fit_shared_scaling(covariates.rows, shared) if covariates else {}, columns)
 
-    def transform(
-        self, ledger: DataFrame, covariates: DailyTable | None = None, tax_days: DailyTable | None = None
-    ) -> DataFrame:
+    def transform(self, ledger: DataFrame, sides: SideInputs = SideInputs()) -> DataFrame:
         """One row per ledger row: its index, the fitted columns in order, and its target.
 
         Fitted columns that cannot be built are null: the lags without a target, a covariate that is not supplied.
-        Without a tax calendar no day is a tax day. The whole plan has one shuffle, by series.
+        The whole plan has one shuffle, by series.
         """
         panel = self.panel
         require_columns(ledger, panel.index)
-        rows = align_columns(ledger, [*panel.index, panel.target])
-        rows = rows.withColumns({**self.lookback.over_rows(panel), **calendar_fields(F.col(panel.time))})
-        rows = tax_days.flag(rows, TAX_FLAG, panel) if tax_days else rows.withColumn(TAX_FLAG, F.lit(0))
-        if covariates:
-            unfitted = [name for name in covariates.columns if name not in self.columns]
-            scaled = DailyTable(apply_shared_scaling(covariates.rows.drop(*unfitted), self.scaling))
-            rows = scaled.join_as_of(rows, panel=panel)
+        rows = align_columns(ledger, [*panel.index, panel.target, *[n for n in self.columns if n in ledger.columns]])
+        rows = self.lookback.over_rows(rows, panel).withColumns(calendar_fields(F.col(panel.time)))
+        rows = apply_shared_scaling(sides.attach(rows, panel), self.scaling)
         return align_columns(rows, [*panel.index, *self.columns, panel.target])
 
-    def training_rows(
-        self, ledger: DataFrame, covariates: DailyTable | None = None, tax_days: DailyTable | None = None
-    ) -> DataFrame:
+    def training_rows(self, ledger: DataFrame, sides: SideInputs = SideInputs()) -> DataFrame:
         """The transformed rows that have every feature, which leaves out each series' warm-up."""
         require_columns(ledger, [self.panel.target])
-        return self.transform(ledger, covariates, tax_days).dropna(subset=[quote(name) for name in self.columns])
+        return self.transform(ledger, sides).dropna(subset=[quote(name) for name in self.columns])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the state as a JSON document."""

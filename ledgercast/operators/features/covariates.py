@@ -13,6 +13,7 @@ from ledgercast.operators.cleaning import day_of, keep_latest
 from ledgercast.panel import LEDGER, Panel
 
 DAY = "shared_day"
+TAX_FLAG = "is_tax_day"
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,8 @@ class DailyTable:
         """Per day, ``columns`` of the row with the highest ``sequence``; without one, of the greatest row."""
         values = [named(name) for name in columns]
         order = F.struct(*values) if sequence is None else named(sequence)
-        dated = df.select(day_of(df, day).alias(DAY), *values, order.alias("revision"))
-        return cls(keep_latest(dated.where(F.col(DAY).isNotNull()), [DAY], "revision").drop("revision"))
+        dated = df.select(day_of(df, day).alias(DAY), *values, order.alias("_revision"))
+        return cls(keep_latest(dated.where(F.col(DAY).isNotNull()), [DAY], "_revision").drop("_revision"))
 
     @classmethod
     def covariates(cls, df: DataFrame, day: str = "rate_date", sequence: str | None = "rate_seq") -> DailyTable:
@@ -66,21 +67,40 @@ class DailyTable:
         Days after the last shared row are looked up under that row's day.
         """
         history = self.rows.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("history"))
-        spans = history.select("history", F.posexplode("history").alias("place", "known"))
-        first, following = F.col("known")[DAY], F.get("history", F.col("place") + 1)[DAY]
-        in_force = spans.select("known", F.explode(F.sequence(first, F.coalesce(following - 1, first))).alias("on"))
+        spans = history.select("history", F.posexplode("history").alias("place", "_known"))
+        first, following = F.col("_known")[DAY], F.get("history", F.col("place") + 1)[DAY]
+        in_force = spans.select("_known", F.explode(F.sequence(first, F.coalesce(following - 1, first))).alias("_on"))
         day, last_day = day_of(df, panel.time), self.rows.agg(F.max(DAY)).scalar()
-        keyed = df.withColumn("on", F.when(day.isNotNull(), F.least(day, last_day)))
+        keyed = df.withColumn("_on", F.when(day.isNotNull(), F.least(day, last_day)))
         attached = [first.alias(day_as)] if day_as else []
-        attached += [F.col("known")[name].alias(name) for name in self.columns]
-        return keyed.join(F.broadcast(in_force), "on", "left").select(*map(named, df.columns), *attached)
+        attached += [F.col("_known")[name].alias(name) for name in self.columns]
+        return keyed.join(F.broadcast(in_force), "_on", "left").select(*map(named, df.columns), *attached)
+
+
+@dataclass(frozen=True)
+class SideInputs:
+    """What a model may know about a day besides the series' own past. Either part may be absent."""
+
+    covariates: DailyTable | None = None
+    tax_days: DailyTable | None = None
+
+    @property
+    def names(self) -> list[str]:
+        """The columns that :meth:`attach` adds."""
+        return [TAX_FLAG, *(self.covariates.columns if self.covariates else ())]
+
+    def attach(self, df: DataFrame, panel: Panel = LEDGER) -> DataFrame:
+        """Add the tax flag, which is 0 without a calendar, and the unscaled covariates as of each day."""
+        df = df.drop(*self.names)
+        df = self.tax_days.flag(df, TAX_FLAG, panel) if self.tax_days else df.withColumn(TAX_FLAG, F.lit(0))
+        return self.covariates.join_as_of(df, panel=panel) if self.covariates else df
 
 
 def join_series_as_of(df: DataFrame, covariates: DataFrame, panel: Panel = LEDGER) -> DataFrame:
     """Attach the latest row at or before each date from ``covariates``, a panel of the same series."""
     columns = [name for name in covariates.columns if name not in panel.index]
-    known = covariates.select(*panel.index, F.struct(*map(named, columns)).alias("known"), F.lit(0).alias("turn"))
-    both = df.drop(*columns).withColumn("turn", F.lit(1)).unionByName(known, allowMissingColumns=True)
-    so_far = panel.whole.orderBy(panel.time, "turn").rowsBetween(Window.unboundedPreceding, 0)
-    filled = both.withColumn("known", F.last("known", ignorenulls=True).over(so_far)).where(F.col("turn") == 1)
-    return filled.withColumns({name: F.col("known")[name] for name in columns}).drop("known", "turn")
+    known = covariates.select(*panel.index, F.struct(*map(named, columns)).alias("_known"), F.lit(0).alias("_turn"))
+    both = df.drop(*columns).withColumn("_turn", F.lit(1)).unionByName(known, allowMissingColumns=True)
+    so_far = panel.whole.orderBy(panel.time, "_turn").rowsBetween(Window.unboundedPreceding, 0)
+    filled = both.withColumn("_known", F.last("_known", ignorenulls=True).over(so_far)).where(F.col("_turn") == 1)
+    return filled.withColumns({name: F.col("_known")[name] for name in columns}).drop("_known", "_turn")

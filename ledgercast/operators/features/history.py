@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.functions.columns import bind, named
-from ledgercast.functions.distributions import array_sum
+from ledgercast.functions.columns import named, quote
 from ledgercast.panel import LEDGER, Panel
 
 
@@ -39,30 +38,36 @@ class Lookback:
         rolling = [f"target_rolling_{statistic}_{n}" for n in self.windows for statistic in ("mean", "std")]
         return [f"target_lag_{k}" for k in self.lags] + rolling
 
-    def over_rows(self, panel: Panel = LEDGER) -> dict[str, Column]:
-        """The features as window expressions, which all share one shuffle and one sort."""
-        target, ordered = F.col(panel.target).cast("double"), panel.ordered
-        values = [F.lag(target, k).over(ordered) for k in self.lags]
-        for n in self.windows:
-            frame = ordered.rowsBetween(-n, -1)
-            complete = F.count(target).over(frame) == n
-            values += [F.when(complete, statistic(target).over(frame)) for statistic in (F.avg, F.stddev_samp)]
-        return dict(zip(self.names, values))
-
-    def over_array(self, earlier: Column) -> dict[str, Column]:
-        """The features of the row that follows the values in ``earlier``, oldest first."""
-        values = [F.try_element_at(earlier, F.lit(-k)) for k in self.lags]
-        for n in self.windows:
-            recent = F.when(F.size(earlier) >= n, F.slice(earlier, -n, n))
-            values += [array_sum(recent) / n, _sample_deviation(recent, n)]
-        return dict(zip(self.names, values))
+    def over_rows(self, df: DataFrame, panel: Panel = LEDGER) -> DataFrame:
+        """Add the features to every row of a panel, with one shuffle and one sort."""
+        window = f"PARTITION BY {', '.join(map(quote, panel.keys))} ORDER BY {quote(panel.time)}"
+        return self._add(df, lambda k: f"lag(double({quote(panel.target)}), {k}) OVER ({window})")
+
+    def over_array(self, df: DataFrame, earlier: str) -> DataFrame:
+        """Add the features of the day that follows the values in the array column ``earlier``, oldest first."""
+        return self._add(df, lambda k: f"try_element_at({quote(earlier)}, -{k})")
 
+    def _add(self, df: DataFrame, rows_back: Callable[[int], str]) -> DataFrame:
+        """Lay the earlier values side by side and do plain arithmetic on them.
+
+        That runs as generated code, about three times as fast as sliding frames, which Spark aggregates anew for
+        every row. Deviations are measured from the latest value, so they lose no digits and are 0 for equal values.
+        """
+        back = [f"_back_{k}" for k in range(1, self.depth + 1)]
+        values = [back[k - 1] for k in self.lags]
+        for n in self.windows:
+            gaps = [f"({name} - {back[0]})" for name in back[:n]]
+            scatter = f"{_sum([f'{gap} * {gap}' for gap in gaps])} - pow({_sum(gaps)}, 2) / {n}"
+            values += [f"{_sum(back[:n])} / {n}", f"sqrt(try_divide({scatter}, {n - 1}))"]
+        kept = [quote(name) for name in df.columns if name not in self.names]
+        side_by_side = df.selectExpr(*kept, *[f"{rows_back(k)} AS {name}" for k, name in enumerate(back, start=1)])
+        return side_by_side.selectExpr(*kept, *[f"{value} AS {name}" for name, value in zip(self.names, values)])
 
-def _sample_deviation(values: Column, n: int) -> Column:
-    def squares_around(mean: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean))
 
-    return F.sqrt(F.try_divide(bind(array_sum(values) / n, squares_around), F.lit(n - 1)))
+def _sum(terms: Sequence[str]) -> str:
+    """A sum as a balanced tree, which stays shallow however long the window is."""
+    half = len(terms) // 2
+    return f"({_sum(terms[:half])} + {_sum(terms[half:])})" if half else terms[0]
 
 
 def densify(df: DataFrame, panel: Panel = LEDGER) -> DataFrame:
@@ -71,11 +76,11 @@ def densify(df: DataFrame, panel: Panel = LEDGER) -> DataFrame:
     Each row generates the absent days that follow it, so no join is needed and the rows stay partitioned by series.
     """
     day = F.col(panel.time)
-    spans = df.withColumn("span_end", F.coalesce(F.lead(day).over(panel.ordered) - 1, day))
-    days = spans.withColumn("span_day", F.explode(F.sequence(day, "span_end")))
-    observed = F.col("span_day") == day
+    spans = df.withColumn("_span_end", F.coalesce(F.lead(day).over(panel.ordered) - 1, day))
+    days = spans.withColumn("_span_day", F.explode(F.sequence(day, "_span_end")))
+    observed = F.col("_span_day") == day
     values = [F.when(observed, named(name)).alias(name) for name in df.columns if name not in panel.index]
-    return days.select(*panel.keys, F.col("span_day").alias(panel.time), observed.alias("observed"), *values)
+    return days.select(*panel.keys, F.col("_span_day").alias(panel.time), observed.alias("observed"), *values)
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], panel: Panel = LEDGER) -> DataFrame:

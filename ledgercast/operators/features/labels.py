@@ -18,11 +18,11 @@ def label_from_tail(
     """
 
     def from_end(df: DataFrame, column: str) -> DataFrame:
-        return df.withColumn("from_end", F.row_number().over(panel.whole.orderBy(F.desc(column))))
+        return df.withColumn("_from_end", F.row_number().over(panel.whole.orderBy(F.desc(column))))
 
     labels = from_end(source.select(*panel.index, panel.target), panel.time)
-    matched = from_end(features.drop(panel.time, panel.target), order).join(labels, [*panel.keys, "from_end"], "left")
+    matched = from_end(features.drop(panel.time, panel.target), order).join(labels, [*panel.keys, "_from_end"], "left")
     unmatched = F.col(panel.time).isNull()
-    judged = matched.withColumn("refused", F.bool_or(unmatched).over(panel.whole))
+    judged = matched.withColumn("_refused", F.bool_or(unmatched).over(panel.whole))
     refused = matched.where(unmatched).groupBy(*panel.keys).agg(F.count("*").alias("surplus_rows"))
-    return judged.where(~F.col("refused")).drop("from_end", "refused"), refused
+    return judged.where(~F.col("_refused")).drop("_from_end", "_refused"), refused

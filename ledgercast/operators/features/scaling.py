@@ -30,9 +30,9 @@ def fit_scaling(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
 def apply_scaling(df: DataFrame, scaling: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Standardise each series by its row of a fitted table. Unknown series keep their values."""
     columns = [name for name in scaling.columns if name not in keys]
-    joined = df.join(scaling.select(*keys, F.struct(*map(named, columns)).alias("fitted")), list(keys), "left")
-    template = "coalesce(try_divide({0} - fitted.{0}.mean, fitted.{0}.deviation), {0})"
-    return joined.withColumns({name: F.expr(template.format(quote(name))) for name in columns}).drop("fitted")
+    joined = df.join(scaling.select(*keys, F.struct(*map(named, columns)).alias("_fitted")), list(keys), "left")
+    template = "coalesce(try_divide({0} - _fitted.{0}.mean, _fitted.{0}.deviation), {0})"
+    return joined.withColumns({name: F.expr(template.format(quote(name))) for name in columns}).drop("_fitted")
 
 
 def fit_shared_scaling(daily: DataFrame, columns: Sequence[str]) -> Scaling:
@@ -57,10 +57,10 @@ def fit_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
 def fill_medians(df: DataFrame, medians: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace nulls by the series' fitted medians, and count the replacements per row as ``n_filled``."""
     columns = [name for name in medians.columns if name not in keys]
-    joined = df.join(medians.select(*keys, F.struct(*map(named, columns)).alias("fitted")), list(keys), "left")
-    filled = {name: F.coalesce(named(name), F.col("fitted")[name]) for name in columns}
-    replaced = " + ".join(f"int({name} IS NULL AND fitted.{name} IS NOT NULL)" for name in map(quote, columns))
-    return joined.withColumns({**filled, "n_filled": F.expr(replaced)}).drop("fitted")
+    joined = df.join(medians.select(*keys, F.struct(*map(named, columns)).alias("_fitted")), list(keys), "left")
+    filled = {name: F.coalesce(named(name), F.col("_fitted")[name]) for name in columns}
+    replaced = " + ".join(f"int({name} IS NULL AND _fitted.{name} IS NOT NULL)" for name in map(quote, columns))
+    return joined.withColumns({**filled, "n_filled": F.expr(replaced)}).drop("_fitted")
 
 
 def pooled_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:

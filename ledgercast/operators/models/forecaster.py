@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,17 +24,22 @@ VECTOR = "feature_vector"
 
 @dataclass(frozen=True)
 class Candidate:
-    """A named, unfitted MLlib regressor."""
+    """A named, unfitted MLlib regressor.
+
+    A task gets at least ``task_rows`` rows: an estimator that makes hundreds of light passes over a modest table
+    would otherwise spend its time scheduling them.
+    """
 
     name: str
     family: str
     estimator: Estimator
+    task_rows: int = 40_000
 
 
 def random_forest(trees: int = 300, depth: int = 5) -> Candidate:
-    """A random forest."""
-    estimator = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=SEED)
-    return Candidate(f"random_forest_{trees}x{depth}", "random_forest", estimator)
+    """A random forest whose splits each choose among the square root of the number of features."""
+    estimator = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED)
+    return Candidate(f"random_forest_{trees}x{depth}", "random_forest", estimator, task_rows=500_000 // trees)
 
 
 def gradient_boosting(trees: int = 100, depth: int = 3, learning_rate: float = 0.1) -> Candidate:
@@ -95,6 +101,7 @@ class TrainingSet:
     """Labelled feature vectors in shared storage, on which any number of candidates can be fitted."""
 
     vectors: DataFrame
+    n_rows: int
     features: tuple[str, ...]
     medians: dict[str, float]
 
@@ -108,12 +115,15 @@ class TrainingSet:
         laid_out = spread(df, panel.index).sortWithinPartitions(*panel.index)
         label = F.col(panel.target).cast("double").alias("label")
         vectors = materialize(laid_out.select(_vector(features, medians).alias(VECTOR), label))
-        return cls(vectors, tuple(features), medians)
+        return cls(vectors, vectors.count(), tuple(features), medians)
 
     def fit(self, candidate: Candidate) -> Forecaster:
         """Fit one candidate."""
+        if not self.n_rows:
+            raise ValueError("No series has enough labelled rows to train on.")
         estimator = candidate.estimator.copy().setFeaturesCol(VECTOR).setLabelCol("label")
-        model = estimator.setPredictionCol("prediction").fit(self.vectors)
+        vectors = self.vectors.coalesce(min(math.ceil(self.n_rows / candidate.task_rows), 2**31 - 1))
+        model = estimator.setPredictionCol("prediction").fit(vectors)
         return Forecaster(candidate.name, self.features, self.medians, model)
 
 

@@ -17,7 +17,9 @@ REWEIGHTINGS = 8
 HUBER_CUTOFF = 2.0
 
 
-def fit_series_models(df: DataFrame, features: Sequence[str], penalty: float = 10.0, panel: Panel = LEDGER) -> DataFrame:
+def fit_series_models(
+    df: DataFrame, features: Sequence[str], penalty: float = 10.0, panel: Panel = LEDGER
+) -> DataFrame:
     """Fit a robust ridge regression on each series' labelled rows.
 
     Models come in the registry's form: ``intercept`` and ``model_inputs``. A series whose fit fails gets the

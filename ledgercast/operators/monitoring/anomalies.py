@@ -14,6 +14,7 @@ from ledgercast.operators.monitoring.predictions import flag_streaks
 from ledgercast.operators.series import feature_row, map_series, pack, spread, unpack
 from ledgercast.operators.skew import Grouping
 from ledgercast.panel import LEDGER, Panel
+from ledgercast.sources.files import write_table
 
 # A forest fitted on fewer rows is not trusted with rows that it has not seen.
 MIN_FIT_ROWS = 10
@@ -38,6 +39,11 @@ def fit_detectors(
     return map_series(series, fit, ["points"], returns)
 
 
+def save_detectors(detectors: DataFrame, path: str) -> DataFrame:
+    """Store fitted detectors as Parquet, in row groups small enough for a reader to hold a batch of forests."""
+    return write_table(detectors, path, {"parquet.block.size": 16 << 20})
+
+
 def fitted_flags(detectors: DataFrame, panel: Panel = LEDGER) -> DataFrame:
     """The ``anomaly_score`` of every row that the detectors were fitted on, and whether it ``is_anomaly``."""
     rows = unpack(detectors, [*panel.keys, "threshold"], [panel.time, "anomaly_score"])
@@ -59,10 +65,13 @@ def flag_new_rows(df: DataFrame, detectors: DataFrame, columns: Sequence[str], p
             scores[complete] = Forest.from_bytes(forest).scores(points[complete])
         return (scores.tolist(),)
 
-    trusted = F.when(F.col("n_fit") >= MIN_FIT_ROWS, F.col("forest")).alias("forest")
-    series = pack(spread(df, panel.keys), panel.keys, panel.time, points=feature_row(columns))
-    series = series.join(detectors.select(*panel.keys, "n_fit", "threshold", trusted), list(panel.keys), "left")
-    series = map_series(series, score, ["points", "forest"], "anomaly_score array<double>")
+    keys, trusted = list(panel.keys), F.when(F.col("n_fit") >= MIN_FIT_ROWS, F.col("forest")).alias("forest")
+    arrived = pack(df, keys, panel.time, points=feature_row(columns))
+    # Forests outweigh a few new rows. Unlike a left join, an inner one lets Spark send the rows to the forests.
+    known = arrived.join(detectors.select(*keys, "n_fit", "threshold", trusted), keys)
+    known = map_series(known, score, ["points", "forest"], "anomaly_score array<double>")
+    unknown = arrived.join(detectors, keys, "left_anti").select(*panel.index, F.array().alias("anomaly_score"))
+    series = known.unionByName(unknown, allowMissingColumns=True)
     scored = F.col("anomaly_score").isNotNull()
     return unpack(series, [*panel.keys, "n_fit", "threshold"], [panel.time, "anomaly_score"]).select(
         *panel.index,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from itertools import accumulate
 
 import numpy as np
@@ -24,6 +24,7 @@ from ledgercast.sources.storage import materialize
 
 # One hand-over makes the value sums exact, the next the error sums, then the statistic, then the alarm flags.
 HAND_OVERS = 4
+TIMELINE = ("logged", "time", "tie")
 
 
 def gain_of(value: str) -> Column:
@@ -47,7 +48,7 @@ def mean_alarms(df: DataFrame, detector: Detector = Detector(), panel: Panel = L
     return _alarms(df, lambda values, _: mean_scan(values, detector)[:-1], "z_score", panel)
 
 
-def _alarms(df: DataFrame, scan, detail: str, panel: Panel) -> DataFrame:
+def _alarms(df: DataFrame, scan: Callable[[np.ndarray, float], tuple], detail: str, panel: Panel) -> DataFrame:
     rows = spread(df.where(F.col(panel.target).isNotNull()), panel.keys)
     series = pack(rows, panel.keys, panel.time, gain_of(panel.target), values=F.col(panel.target).cast("double"))
     fields = {"prior_mean": "double", detail: "double", "statistic": "double", "alarm": "boolean", "regime": "boolean"}
@@ -62,21 +63,15 @@ def change_points_after_baseline(
 
     If no served prediction has a value the baseline itself is judged; under ``min_values`` in all nothing is.
     """
-    keys, value = list(grouping.keys), F.col("value")
+    keys = list(grouping.keys)
 
     def timeline(df: DataFrame, logged: bool, time: Column, tie: Column) -> DataFrame:
-        place = F.struct(F.lit(logged).alias("logged"), time.cast("bigint").alias("time"), tie.alias("tie"))
-        return df.select(*keys, place.alias("place"), F.col("prediction").alias("value"))
+        return df.select(*keys, F.lit(logged), time.cast("bigint"), tie, "prediction").toDF(*keys, *TIMELINE, "value")
 
     rows = timeline(baseline, False, F.unix_date("value_date"), F.lit("")).union(
         timeline(served, True, F.unix_micros("created_at"), F.col("prediction_id"))
     )
-    totals = F.bool_or("place.logged").alias("logged"), F.count(F.when(F.col("place.logged"), value)).alias("n_logged")
-    if grouping.skewed:
-        chunks = _chunks_with_entry_states(rows, totals, grouping, detector)
-    else:
-        chunks = pack(spread(rows, keys), keys, "place", gain_of("value"), *totals, values=value).drop("place")
-        chunks = chunks.withColumns({"values": F.array_compact("values"), "entry": F.lit(list(State()))})
+    chunks = _chunks(rows, grouping, detector)
 
     def tally(values: np.ndarray, gain: float, entry: np.ndarray, n_logged: int) -> tuple:
         trace = variance_scan(values, gain, detector, State(*entry.tolist()))
@@ -100,20 +95,25 @@ def change_points_after_baseline(
     return report.where("logged").drop("logged")
 
 
-def _chunks_with_entry_states(
-    rows: DataFrame, totals: Sequence[Column], grouping: Grouping, detector: Detector
-) -> DataFrame:
-    """Cut each series into bounded chunks, and find the detector's exact state on ``entry`` to each.
+def _chunks(rows: DataFrame, grouping: Grouping, detector: Detector) -> DataFrame:
+    """Each series as bounded arrays of ``values``, with its ``gain`` and the detector's exact state on ``entry``.
 
-    The recurrence is sequential, but the effect of a chunk on the state is a dozen numbers. So all chunks are
-    scanned in parallel, and only their effects are chained in order.
+    A short series is one chunk. The recurrence over a long one is sequential, but the effect of a chunk on the
+    state is a dozen numbers. So all chunks are scanned in parallel, and only their effects are chained in order.
     """
-    keys, chunk_keys = list(grouping.keys), [*grouping.keys, "chunk"]
-    counted = grouping.with_running(rows, ["place"], seen=running_sum(F.col("value").isNotNull().cast("bigint")))
-    number = F.floor(F.greatest(F.col("seen") - 1, F.lit(0)) / max(grouping.max_rows, detector.window))
-    chunks = pack(counted.withColumn("chunk", number), chunk_keys, "seen", *totals, values=F.col("value"))
+    keys, chunk_keys, value = list(grouping.keys), [*grouping.keys, "chunk"], F.col("value")
+    totals = F.bool_or("logged").alias("logged"), F.count(F.when(F.col("logged"), value)).alias("n_logged")
+    seen, fresh = running_sum(value.isNotNull().cast("bigint")), F.lit(list(State()))
+    if not grouping.skewed:
+        counted = grouping.with_running(spread(rows, keys), TIMELINE, seen=seen)
+        whole = pack(counted, keys, "seen", gain_of("value"), *totals, values=value).drop("seen")
+        return whole.withColumns({"values": F.array_compact("values"), "entry": fresh})
+
+    counted = grouping.with_running(rows, TIMELINE, seen=seen)
+    number = F.floor(F.greatest(F.col("seen") - 1, F.lit(0)) / max(grouping.max_rows // 2, detector.window))
+    chunks = pack(counted.withColumn("chunk", number), chunk_keys, "seen", *totals, values=value).drop("seen")
     series = counted.groupBy(*keys).agg(gain_of("value"), (F.max(number) > 0).alias("is_cut"))
-    chunks = grouping.attach(chunks.withColumn("values", F.array_compact("values")).drop("seen"), series, "chunk")
+    chunks = grouping.attach(chunks.withColumn("values", F.array_compact("values")), series, "chunk")
     chunks = materialize(spread(chunks, chunk_keys))
 
     def effect(values: np.ndarray, gain: float, entry: np.ndarray) -> tuple:
@@ -122,12 +122,12 @@ def _chunks_with_entry_states(
     def chain(effects: np.ndarray) -> tuple:
         return ([list(state) for state in accumulate(effects[:-1], after_stretch, initial=State())],)
 
-    fresh = F.lit(list(State()))
     cut = chunks.where("is_cut").select(*chunk_keys, "values", "gain")
     entered = cut.withColumn("entry", fresh)
     for _ in range(HAND_OVERS):
         effects = map_series(entered, effect, ["values", "gain", "entry"], "effect array<double>")
         ordered = pack(effects, keys, "chunk", effects=F.col("effect"))
-        entries = unpack(map_series(ordered, chain, ["effects"], "entry array<array<double>>"), keys, ["chunk", "entry"])
+        chained = map_series(ordered, chain, ["effects"], "entry array<array<double>>")
+        entries = unpack(chained, keys, ["chunk", "entry"])
         entered = cut.join(entries, chunk_keys, "left")
     return chunks.join(entries, chunk_keys, "left").withColumn("entry", F.coalesce("entry", fresh))

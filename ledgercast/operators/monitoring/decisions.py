@@ -34,7 +34,8 @@ def decide(reports: DataFrame, thresholds: Thresholds = Thresholds(), keys: Sequ
     data, served = F.col("data"), F.col("served")
     pairs = pairs.withColumn("triggers", _retrain_triggers(data, served, thresholds))
 
-    blocked = (data["report_status"] == "critical") & mentions(data["reasons"], "data_quality:", QUALITY_ALERT)
+    blocking = [QUALITY_ALERT] if thresholds.block_on_alert_only else [QUALITY_ALERT, "data_quality:"]
+    blocked = (data["report_status"] == "critical") & mentions(data["reasons"], *blocking)
     too_small = _too_small(data, thresholds) | _too_small(served, thresholds)
     triggered = F.size("triggers") > 0
     isolated = mentions(served["reasons"], "anomaly:outlier_detected", "anomaly:change_point_detected")

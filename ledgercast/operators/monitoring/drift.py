@@ -26,13 +26,13 @@ from ledgercast.functions.distributions import (
     usable_edges,
 )
 from ledgercast.operators.profiles import stack_columns
-from ledgercast.operators.quantiles import exact_quantiles
+from ledgercast.operators.quantiles import ranked_quantiles
 from ledgercast.operators.skew import Grouping, running_sum
 from ledgercast.panel import LEDGER, Panel
 from ledgercast.sources.storage import materialize
 
 SKETCH_POINTS = 1_000
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4_000
 
 
 def sides_of(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -73,26 +73,35 @@ def moment_shift(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
     return moments.withColumns({"mean_shift": shift / unit, "std_ratio": F.col("current_std") / unit})
 
 
-def population_stability(counts: DataFrame, grouping: Grouping, daily_baseline: bool = True) -> DataFrame:
-    """From value counts: each group's ``psi`` over its baseline deciles, null under two values on either side.
+def population_stability(sides: DataFrame, grouping: Grouping) -> DataFrame:
+    """Each group's ``psi`` over the deciles of its daily baseline; null under two values on either side.
 
     Values outside the baseline's range are not counted, so ``out_of_range_share`` says how much the index misses.
-    A daily baseline is short enough to sort in memory; for any other, the deciles are ranked across the cluster.
+    Small groups are binned where they are gathered. Under skew only the baseline is gathered, and the edges are
+    sent out to the current values.
     """
-    keys, value = list(grouping.keys), F.col("value")
-    extent = F.min(value).alias("lowest"), F.max(value).alias("highest")
-    if daily_baseline:
-        repeated = F.when(F.col("in_baseline") > 0, F.array_repeat(value, F.col("in_baseline").cast("int")))
-        groups = counts.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list(repeated))).alias("sorted"), *extent)
-        deciles = decile_edges(F.col("sorted"))
-    else:
-        levels = [Fraction(k, BINS) for k in range(BINS + 1)]
-        ranked = exact_quantiles(counts.where(F.col("in_baseline") > 0), grouping, "value", levels, "in_baseline")
-        groups = counts.groupBy(*keys).agg(*extent).join(ranked, keys, "left")
-        deciles = F.array_distinct(F.transform("quantiles", snap))
-    edges = groups.select(*keys, usable_edges(deciles, F.col("lowest"), F.col("highest")).alias("edges"))
-
-    placed = grouping.attach(counts.withColumn("snapped", snap(value)), edges, "value")
+    keys, value, current = list(grouping.keys), F.col("value"), F.col("is_current")
+    groups = sides.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(~current, value))).alias("before"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+        *([] if grouping.skewed else [F.collect_list(F.when(current, value)).alias("now")]),
+    )
+    groups = groups.withColumn("edges", usable_edges(decile_edges(F.col("before")), F.col("lowest"), F.col("highest")))
+    if grouping.skewed:
+        return _index_of(grouping.attach(value_counts(sides, keys), groups.select(*keys, "edges"), "value"), keys)
+
+    groups = groups.withColumn("n_before", F.size("before"))
+    values = groups.select(
+        *keys, "edges", "n_before", F.posexplode_outer(F.concat("before", "now")).alias("i", "value")
+    )
+    tallies = {"in_baseline": F.expr("IF(i < n_before, 1, 0)"), "in_current": F.expr("IF(i >= n_before, 1, 0)")}
+    return _index_of(values.withColumns(tallies), keys)
+
+
+def _index_of(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stability index from value counts that carry their group's ``edges``."""
+    placed = counts.withColumn("snapped", snap(F.col("value")))
     binned = placed.withColumn("bin", bin_number(F.col("snapped"), F.col("edges"))).groupBy(*keys)
     binned = binned.agg(
         F.sum("in_baseline").alias("n_baseline"),
@@ -125,10 +134,15 @@ def ks_test(counts: DataFrame, grouping: Grouping) -> DataFrame:
 
 def pooled_drift(sides: DataFrame) -> DataFrame:
     """One row: both sides' counts, and the exact ``psi`` and ``ks_statistic`` of all their values as one group."""
-    counts = materialize(value_counts(sides, []).withColumn("pool", F.lit(0)))
-    pool = Grouping.measure(counts, ["pool"])
-    indices = population_stability(counts, pool, daily_baseline=False)
-    return indices.unionByName(ks_test(counts, pool), allowMissingColumns=True).agg(
+    counts, value = materialize(value_counts(sides, []).withColumn("pool", F.lit(0))), F.col("value")
+    pool, levels = Grouping.measure(counts, ["pool"]), [Fraction(k, BINS) for k in range(BINS + 1)]
+    deciles = ranked_quantiles(counts.where(F.col("in_baseline") > 0), pool, "value", "in_baseline", levels)
+    frame = deciles.unionByName(counts, allowMissingColumns=True).agg(
+        F.max("quantiles").alias("deciles"), F.min(value).alias("lowest"), F.max(value).alias("highest")
+    )
+    edges = usable_edges(F.array_distinct(F.transform("deciles", snap)), F.col("lowest"), F.col("highest"))
+    index = _index_of(counts.withColumn("edges", frame.select(edges).scalar()), pool.keys)
+    return index.unionByName(ks_test(counts, pool), allowMissingColumns=True).agg(
         *[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("n_baseline", "n_current")],
         *[F.max(name).alias(name) for name in ("psi", "ks_statistic")],
     )
@@ -138,7 +152,7 @@ def sketch_drift(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts, cardinality, medians and the KS statistic from fixed-size sketches, in one pass without ranking.
 
     Each side is reduced to a thousand evenly spaced quantiles, which puts the statistic within about 0.002 of
-    the exact one. Ranks of the medians are within 0.0001, and the distinct count has a standard error below 1%.
+    the exact one. Ranks of the medians are within 0.00025, and the distinct count has a standard error below 1%.
     """
     value = F.col("value")
     before, now = F.when(~F.col("is_current"), value), F.when(F.col("is_current"), value)
@@ -151,10 +165,15 @@ def sketch_drift(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.percentile_approx(now, levels, SKETCH_ACCURACY).alias("now"),
     )
 
-    def gap_at(x: Column) -> Column:
-        below = [F.size(F.filter(side, lambda point: point <= x)) for side in ("before", "now")]
-        return F.abs(below[0] - below[1]) / SKETCH_POINTS
+    def steps(side: str, step: int) -> Column:
+        return F.transform(side, lambda point: F.struct(point.alias("at"), F.lit(step).alias("step")))
+
+    def walk(state: Column, point: Column) -> Column:
+        widest = F.greatest(state["widest"], F.when(point["at"] > state["at"], F.abs(state["gap"])))
+        return F.struct(point["at"].alias("at"), (state["gap"] + point["step"]).alias("gap"), widest.alias("widest"))
 
+    merged = F.sort_array(F.concat(steps("before", 1), steps("now", -1)))
+    widest = F.aggregate(merged, F.expr("named_struct('at', double('-inf'), 'gap', 0, 'widest', 0)"), walk)["widest"]
     return sketches.select(
         *keys,
         "n_baseline",
@@ -162,14 +181,16 @@ def sketch_drift(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
         "n_distinct",
         F.get("before", SKETCH_POINTS // 2 - 1).alias("baseline_median"),
         F.get("now", SKETCH_POINTS // 2 - 1).alias("current_median"),
-        F.when(_comparable(), F.array_max(F.transform(F.array_union("before", "now"), gap_at))).alias("ks_statistic"),
+        F.when(_comparable(), widest / SKETCH_POINTS).alias("ks_statistic"),
     )
 
 
-def category_shares(sides: DataFrame, grouping: Grouping, columns: Sequence[str]) -> DataFrame:
+def category_shares(
+    sides: DataFrame, grouping: Grouping, columns: Sequence[str], null_as_category: bool = False
+) -> DataFrame:
     """Per group that has both sides, ``column_name`` and ``category``: its share of each side and the change.
 
-    Null is no category, but its rows count toward the totals.
+    Rows with a null always count toward the totals, but have a share of their own only with ``null_as_category``.
     """
     long = stack_columns(sides, [*grouping.keys, "is_current"], columns, "string")
     grouping = grouping.by("column_name")
@@ -181,7 +202,7 @@ def category_shares(sides: DataFrame, grouping: Grouping, columns: Sequence[str]
     before, now, n_baseline, n_current = map(F.col, ("before", "now", "n_baseline", "n_current"))
     # One division of whole numbers, so that a change of exactly a fifth compares equal to 0.2.
     delta = F.try_divide(F.abs(before * n_current - now * n_baseline), n_baseline * n_current)
-    return counts.where(F.col("category").isNotNull() & delta.isNotNull()).select(
+    return counts.where((F.col("category").isNotNull() | null_as_category) & delta.isNotNull()).select(
         *grouping.keys,
         "category",
         (before / n_baseline).alias("baseline_share"),

@@ -17,7 +17,7 @@ from ledgercast.functions.columns import aliased, bind, finite
 from ledgercast.functions.distributions import bin_counts, bin_number, decile_edges, snap, stability_index
 from ledgercast.functions.metrics import error_metrics
 from ledgercast.functions.parsing import parse_iso_day, parse_json
-from ledgercast.operators.quantiles import exact_quantiles
+from ledgercast.operators.quantiles import with_exact_quantiles
 from ledgercast.operators.skew import Grouping
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
@@ -45,13 +45,13 @@ def logged_features(log: DataFrame) -> DataFrame:
     unique = F.when(F.size(F.array_distinct(names)) == F.size(names), F.col("entries"))
     unique = unique.otherwise(F.filter("entries", lambda e, place: F.array_position(names, e["key"]) == place + 1))
     entries = newest_first.select("prediction_id", "series_id", F.inline(unique))
-    kind, value = F.schema_of_variant("value"), F.col("value")
-    return entries.select(
+    is_text = F.when(F.col("written").startswith('"'), F.schema_of_variant("value") == "STRING").otherwise(False)
+    return entries.withColumn("written", F.to_json("value")).select(
         "prediction_id",
         "series_id",
         F.col("key").alias("feature"),
-        F.when(~kind.isin("STRING", "BOOLEAN"), finite(value.try_cast("double"))).alias("number_value"),
-        F.when(kind == "STRING", value.cast("string")).alias("text_value"),
+        F.when(~is_text, finite(F.col("written").try_cast("double"))).alias("number_value"),
+        F.when(is_text, F.col("value").cast("string")).alias("text_value"),
     )
 
 
@@ -96,8 +96,8 @@ def latest_reports(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def flag_outliers(served: DataFrame, grouping: Grouping) -> DataFrame:
-    """Add the series' exact ``quantiles`` (the three quartiles) and whether the row is ``flagged`` by Tukey's fences."""
-    rows = grouping.attach(served, exact_quantiles(served, grouping, "prediction", QUARTILES), "prediction_id")
+    """Add the series' exact quartiles as ``quantiles``, and whether the row is ``flagged`` by Tukey's fences."""
+    rows = with_exact_quantiles(served, grouping, "prediction", QUARTILES, "prediction_id")
     lower, upper, value = F.col("quantiles")[0], F.col("quantiles")[2], F.col("prediction")
     reach = FENCE_WIDTH * (upper - lower) + FENCE_TOLERANCE
     outside = (lower < upper) & ((value < lower - reach) | (value > upper + reach))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.columns import named
+from ledgercast.functions.columns import named, numeric_columns
 from ledgercast.functions.status import grade, reasons_where
+from ledgercast.operators.monitoring.drift import moment_shift, sides_of
 from ledgercast.operators.monitoring.thresholds import Thresholds
+from ledgercast.operators.profiles import stack_columns
 from ledgercast.panel import LEDGER, Panel
 
 
@@ -30,20 +32,24 @@ def count_defects(current: DataFrame, columns: Sequence[str], panel: Panel = LED
     )
 
 
-def rate_quality(
-    defects: DataFrame,
-    shifts: DataFrame,
-    thresholds: Thresholds = Thresholds(),
-    has_dates: bool = True,
-    panel: Panel = LEDGER,
+def quality_report(
+    current: DataFrame, baseline: DataFrame, thresholds: Thresholds = Thresholds(), panel: Panel = LEDGER
 ) -> DataFrame:
-    """Add a ``status`` and its ``reasons`` to the defect counts, given each column's ``mean_shift``.
+    """Per series of the parsed ``current`` rows: its defects, ``status`` and ``reasons``."""
+    keys, sides = list(panel.keys), sides_of(baseline, current)
+    values = stack_columns(sides, [*keys, "is_current"], numeric_columns(sides, panel.index))
+    shifts = moment_shift(values, [*keys, "column_name"]).where(F.col("mean_shift") >= thresholds.mean_shift)
+    defects = count_defects(current, [name for name in current.columns if name not in panel.index], panel)
+    checks = defects.join(shifts.groupBy(*keys).agg(F.min("column_name").alias("shifted")), keys, "left")
+    return rate_quality(checks, F.col("shifted"), thresholds).drop("shifted")
+
+
+def rate_quality(defects: DataFrame, shifted: Column, thresholds: Thresholds, has_dates: bool = True) -> DataFrame:
+    """Add a ``status`` and its ``reasons`` to defect counts; ``shifted`` names the first column whose mean moved.
 
     Too few rows and bad dates are critical, and all of them are listed. Otherwise one warning is given at most:
-    for missing values, or else for the first column by name whose mean has shifted.
+    for missing values, or else for the shifted column.
     """
-    shifted = shifts.where(F.col("mean_shift") >= thresholds.mean_shift).groupBy(*panel.keys)
-    rated = defects.join(shifted.agg(F.min("column_name").alias("shifted")), list(panel.keys), "left")
     date_faults = {
         "data_quality:duplicate_dates": F.col("duplicate_dates") > 0,
         "data_quality:invalid_dates": F.col("invalid_dates") > 0,
@@ -55,7 +61,7 @@ def rate_quality(
         }
     )
     warning = F.when(F.col("missing_values") > 0, "data_quality:missing_values")
-    warning = warning.otherwise(F.concat(F.lit("data_quality:"), "shifted", F.lit(":mean_shift")))
+    warning = warning.otherwise(F.concat(F.lit("data_quality:"), shifted, F.lit(":mean_shift")))
     critical = F.size(faults) > 0
     reasons = F.when(critical, faults).otherwise(F.array_compact(F.array(warning)))
-    return rated.withColumns({"status": grade(critical, warning.isNotNull()), "reasons": reasons}).drop("shifted")
+    return defects.withColumns({"status": grade(critical, warning.isNotNull()), "reasons": reasons})

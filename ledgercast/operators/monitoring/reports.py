@@ -31,6 +31,46 @@ PREDICTION_REPORT = "prediction_report"
 QUALITY_ALERT = "alert:data_quality_critical"
 
 
+def drift_report(
+    sides: DataFrame, grouping: Grouping, thresholds: Thresholds = Thresholds(), panel: Panel = LEDGER
+) -> DataFrame:
+    """Per series: the drift ``status`` over all columns, its ``reasons``, and the metrics of each column.
+
+    Numeric columns are judged by their stability index, in order of name; once one is critical, later ones are
+    named only if they are critical too. Other columns warn if a category's share has moved far.
+    """
+    keys, by_column = list(panel.keys), grouping.by("column_name")
+    values = stack_columns(sides, [*keys, "is_current"], numeric_columns(sides, panel.index))
+    numeric = _joined(
+        drift.moment_shift(values, by_column.keys),
+        by_column.keys,
+        drift.population_stability(values, by_column).drop("n_baseline", "n_current"),
+        drift.ks_test(drift.value_counts(values, by_column.keys), by_column).drop("n_baseline", "n_current"),
+    )
+    shares = drift.category_shares(sides, grouping, category_columns(sides, [*panel.index, "is_current"]))
+    categorical = shares.groupBy(*by_column.keys).agg(F.max("share_delta").alias("max_share_delta"))
+    columns = _nested(numeric, keys, "numeric").unionByName(_nested(categorical, keys, "categorical"), True)
+    series = columns.groupBy(*keys).agg(*[F.sort_array(F.collect_list(n)).alias(n) for n in ("numeric", "categorical")])
+
+    def codes(columns: Column, finding: str) -> Column:
+        return F.transform(columns["column_name"], lambda name: F.format_string(f"data_drift:%s:{finding}", name))
+
+    def warns(column: Column) -> Column:
+        after_critical = F.exists(critical, lambda other: other["column_name"] <= column["column_name"])
+        return (column["psi"] >= thresholds.psi_warning) & ~after_critical
+
+    critical = F.filter("numeric", lambda column: column["psi"] >= thresholds.psi_critical)
+    moved = F.filter("categorical", lambda column: column["max_share_delta"] >= thresholds.category_share_delta)
+    reasons = merge_reasons(
+        codes(critical, "psi>critical"),
+        codes(F.filter("numeric", warns), "psi>threshold"),
+        codes(moved, "category_share_delta"),
+    )
+    return series.withColumn("reasons", reasons).withColumn(
+        "status", grade(F.size(critical) > 0, F.size("reasons") > 0)
+    )
+
+
 def data_report(
     series: DataFrame,
     current: DataFrame,
@@ -46,61 +86,27 @@ def data_report(
     poor to train on.
     """
     keys, sides = list(panel.keys), drift.sides_of(baseline, current)
-    numbers = numeric_columns(sides, panel.index)
-    categories = category_columns(sides, [*panel.index, "is_current"])
-
-    by_column = grouping.by("column_name")
-    values = stack_columns(sides, [*keys, "is_current"], numbers)
-    counts, shifts = drift.value_counts(values, by_column.keys), drift.moment_shift(values, by_column.keys)
-    numeric = _joined(
-        shifts,
-        by_column.keys,
-        drift.population_stability(counts, by_column).drop("n_baseline", "n_current"),
-        drift.ks_test(counts, by_column).drop("n_baseline", "n_current"),
-    )
-    shares = drift.category_shares(sides, grouping, categories).groupBy(*by_column.keys)
-    quality = rate_quality(count_defects(current, numbers + categories, panel), shifts, thresholds, has_dates, panel)
+    drifts = drift_report(sides, grouping, thresholds, panel)
     checks = _joined(
         series,
         keys,
-        quality,
+        count_defects(current, [name for name in sides.columns if name not in (*panel.index, "is_current")], panel),
         baseline.groupBy(*keys).agg(F.count("*").alias("baseline_rows")),
-        _nested(numeric, keys, "numeric"),
-        _nested(shares.agg(F.max("share_delta").alias("max_share_delta")), keys, "categorical"),
+        drifts.withColumnsRenamed({"status": "drift_status", "reasons": "drift_reasons"}),
     )
+    shifted = F.get(F.filter("numeric", lambda column: column["mean_shift"] >= thresholds.mean_shift), 0)
+    rated = rate_quality(checks, shifted["column_name"], thresholds, has_dates)
 
-    def drifted(metrics: str, condition, suffix: str) -> Column:
-        names = F.filter(metrics, condition)["column_name"]
-        return F.transform(names, lambda name: F.concat(F.lit("data_drift:"), name, F.lit(suffix)))
-
-    def is_critical(column: Column) -> Column:
-        return column["psi"] >= thresholds.psi_critical
-
-    def warns(column: Column) -> Column:
-        before_any_critical = first_critical.isNull() | (column["column_name"] < first_critical)
-        return (column["psi"] >= thresholds.psi_warning) & before_any_critical
-
-    def has_moved(column: Column) -> Column:
-        return column["max_share_delta"] >= thresholds.category_share_delta
-
-    first_critical = F.get(F.filter("numeric", is_critical), 0)["column_name"]
     absent = F.col("row_count").isNull()
-    poor, drifting = absent | (F.col("status") == "critical"), first_critical.isNotNull()
-    reasons = merge_reasons(
-        F.col("reasons"),
-        drifted("numeric", is_critical, ":psi>critical"),
-        drifted("numeric", warns, ":psi>threshold"),
-        drifted("categorical", has_moved, ":category_share_delta"),
-        reasons_where(
-            {
-                "data_quality:missing_current_data": absent,
-                "data_drift:missing_reference_data": ~absent & F.col("baseline_rows").isNull(),
-                QUALITY_ALERT: poor,
-            }
-        ),
-    )
-    metrics = F.struct(*[name for name in checks.columns if name not in (*keys, "status", "reasons")])
-    return _verdict(checks, keys, reasons, poor | drifting, drifting & ~poor, metrics)
+    poor, drifting = absent | (F.col("status") == "critical"), F.col("drift_status") == "critical"
+    findings = {
+        "data_quality:missing_current_data": absent,
+        "data_drift:missing_reference_data": ~absent & F.col("baseline_rows").isNull(),
+        QUALITY_ALERT: poor,
+    }
+    reasons = merge_reasons(F.when(~absent, F.col("reasons")), F.col("drift_reasons"), reasons_where(findings))
+    metrics = F.struct(*[name for name in checks.columns if name not in (*keys, "drift_reasons")])
+    return _verdict(rated, keys, reasons, poor | drifting, drifting & ~poor, metrics)
 
 
 def prediction_report(
@@ -123,7 +129,7 @@ def prediction_report(
         series,
         keys,
         summarise_predictions(served, grouping),
-        drift.population_stability(drift.value_counts(sides, keys), grouping).drop("n_current"),
+        drift.population_stability(sides, grouping).drop("n_current"),
         error_against_baseline(served, baseline, keys, baseline_mae),
         change_points_after_baseline(served, baseline, grouping).drop("n_values"),
         anomalies.select(*keys, "anomaly_count", "anomaly_share", "streak_days"),
@@ -189,9 +195,8 @@ def _joined(base: DataFrame, keys: Sequence[str], *tables: DataFrame) -> DataFra
     return base
 
 
-def _nested(per_column: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    fields = F.struct(*[column for column in per_column.columns if column not in keys])
-    return per_column.groupBy(*keys).agg(F.sort_array(F.collect_list(fields)).alias(name))
+def _nested(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return df.select(*keys, F.struct(*[column for column in df.columns if column not in keys]).alias(name))
 
 
 def _verdict(

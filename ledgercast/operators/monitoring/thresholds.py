@@ -11,7 +11,11 @@ from ledgercast.functions.status import grade
 
 @dataclass(frozen=True)
 class Thresholds:
-    """A check fires when its measure reaches the threshold; ``min_rows`` fires below it."""
+    """A check fires when its measure reaches the threshold; ``min_rows`` fires below it.
+
+    A critical data report blocks retraining if it has any quality finding, even a mere warning beside critical
+    drift. With ``block_on_alert_only`` just critical quality does.
+    """
 
     min_rows: int = 30
     psi_warning: float = 0.1
@@ -21,6 +25,7 @@ class Thresholds:
     outlier_share: float = 0.1
     mae_ratio: float = 1.2
     streak_days: int = 2
+    block_on_alert_only: bool = False
 
     def psi_status(self, psi: Column) -> Column:
         """The status of a stability index; a null one is ok."""

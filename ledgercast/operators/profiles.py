@@ -8,17 +8,18 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.columns import named, numeric_columns, quote
+from ledgercast.functions.columns import named, numeric_columns
 from ledgercast.functions.metrics import absolute_correlation
 from ledgercast.operators.series import feature_row
 
 
 def stack_columns(df: DataFrame, carried: Sequence[str], columns: Sequence[str], kind: str = "double") -> DataFrame:
-    """Long form: one row per input row and column, as ``column_name`` and a ``value`` of type ``kind``."""
-    if not columns:
-        return df.select(*carried, F.lit("").alias("column_name"), F.lit(None).cast(kind).alias("value")).limit(0)
-    alike = df.select(*carried, *[named(name).cast(kind).alias(name) for name in columns])
-    return alike.unpivot(list(carried), [quote(name) for name in columns], "column_name", "value")
+    """Long form: one row per input row and column, as ``column_name`` and a ``value`` of type ``kind``.
+
+    Unlike ``unpivot``, a generator keeps the input's partitioning, so rows shuffled while wide need no second shuffle.
+    """
+    cells = [F.struct(F.lit(name), named(name).cast(kind).alias("value")) for name in columns]
+    return df.select(*carried, F.inline(F.array(*cells).cast(f"array<struct<column_name: string, value: {kind}>>")))
 
 
 def name_at(names: Sequence[str], ordinal: str | Column) -> Column:

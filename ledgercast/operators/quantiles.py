@@ -11,19 +11,37 @@ from pyspark.sql import functions as F
 from ledgercast.operators.skew import Grouping, running_sum
 
 
-def exact_quantiles(
-    df: DataFrame, grouping: Grouping, value: str, levels: Sequence[Fraction], weight: str | None = None
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, grouping: Grouping, value: str, levels: Sequence[Fraction]) -> DataFrame:
     """The array ``quantiles`` of each group that has a value, linearly interpolated at rank ``level * (n - 1)``.
 
-    Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here they are counted,
-    ranked by a running sum, and the two values around each rank are picked out by an ordinary aggregation.
-    ``weight`` names a column that says how often the row's value occurs.
+    Spark's ``percentile`` holds all distinct values of a group in one task's memory, so it serves small groups
+    only. Otherwise the values are counted and ranked across the cluster.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*grouping.keys, value)
-    counts = counts.agg((F.sum(weight) if weight else F.count("*")).alias("copies"))
-    ranked = grouping.with_running(counts, [value], rank=running_sum(F.col("copies")))
-    ranked = grouping.with_totals(ranked, value, total=F.sum("copies"))
+    known = df.where(F.col(value).isNotNull())
+    if not grouping.skewed:
+        return known.groupBy(*grouping.keys).agg(_percentiles(value, levels).alias("quantiles"))
+    counts = known.groupBy(*grouping.keys, value).agg(F.count("*").alias("copies"))
+    return ranked_quantiles(counts, grouping, value, "copies", levels)
+
+
+def with_exact_quantiles(
+    df: DataFrame, grouping: Grouping, value: str, levels: Sequence[Fraction], spread_by: str
+) -> DataFrame:
+    """Add its group's ``quantiles`` to every row."""
+    if not grouping.skewed:
+        return grouping.with_totals(df, spread_by, quantiles=_percentiles(value, levels))
+    return grouping.attach(df, exact_quantiles(df, grouping, value, levels), spread_by)
+
+
+def ranked_quantiles(
+    counts: DataFrame, grouping: Grouping, value: str, copies: str, levels: Sequence[Fraction]
+) -> DataFrame:
+    """Exact ``quantiles`` from each distinct value's ``copies``.
+
+    A running sum ranks the values, and an ordinary aggregation picks out the two on either side of each rank.
+    """
+    ranked = grouping.with_running(counts, [value], rank=running_sum(F.col(copies)))
+    ranked = grouping.with_totals(ranked, value, total=F.sum(copies))
 
     def quantile(level: Fraction) -> Column:
         position, scale = (F.col("total") - 1) * level.numerator, level.denominator
@@ -42,3 +60,7 @@ def approximate_quantiles(
     groups = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count("*").alias("n"), sketch.alias("values"))
     by_percent = F.map_from_arrays(F.lit(list(percents)), "values")
     return groups.select(*keys, "n", F.explode(by_percent).alias("quantile_pct", "quantile_value"))
+
+
+def _percentiles(value: str, levels: Sequence[Fraction]) -> Column:
+    return F.percentile(value, [float(level) for level in levels])

@@ -19,7 +19,7 @@ from ledgercast.session import task_count
 from ledgercast.sources.storage import materialize
 
 GROUP_ROWS_SETTING = "spark.ledgercast.maxGroupRows"
-DEFAULT_GROUP_ROWS = 50_000
+DEFAULT_GROUP_ROWS = 100_000
 # Any key beyond this many holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
@@ -92,9 +92,9 @@ class Grouping:
         if not self.skewed:
             return rows.join(table, list(self.keys), how)
         ways = F.when(self.is_hot, self.ways).otherwise(1)
-        salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), ways))
-        repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        return salted.join(repeated, [*self.keys, "salt"], how).drop("salt")
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
     def with_totals(self, df: DataFrame, spread_by: str, **totals: Column) -> DataFrame:
         """Add aggregates over its whole group to every row."""
@@ -112,19 +112,19 @@ class Grouping:
         if not self.skewed:
             return _accumulate(df, self.keys, order, running)
         ranges = df.repartitionByRange(2 * task_count(df.sparkSession), *self.keys, *order)
-        pieces = materialize(ranges.withColumn("piece", F.spark_partition_id()))
-        piece_keys = [*self.keys, "piece"]
+        pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
+        piece_keys = [*self.keys, "_piece"]
 
-        earlier = Window.partitionBy(*self.keys).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*self.keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
         totals = pieces.groupBy(*piece_keys).agg(*[r.aggregate(r.value).alias(name) for name, r in running.items()])
         carried = F.struct(*[r.aggregate(F.col(name)).over(earlier).alias(name) for name, r in running.items()])
-        carry = totals.select(*piece_keys, F.when(F.count("*").over(earlier) > 0, carried).alias("carried"))
+        carry = totals.select(*piece_keys, F.when(F.count("*").over(earlier) > 0, carried).alias("_carried"))
         # Only a group that continues from the previous range has anything carried in: at most one row per range.
-        carry = F.broadcast(carry.where(F.col("carried").isNotNull()))
+        carry = F.broadcast(carry.where(F.col("_carried").isNotNull()))
 
         joined = _accumulate(pieces, piece_keys, order, running).join(carry, piece_keys, "left")
-        combined = {name: r.combine(F.col("carried")[name], F.col(name)) for name, r in running.items()}
-        return joined.withColumns(combined).drop("piece", "carried")
+        combined = {name: r.combine(F.col("_carried")[name], F.col(name)) for name, r in running.items()}
+        return joined.withColumns(combined).drop("_piece", "_carried")
 
 
 def _accumulate(df: DataFrame, keys: Sequence[str], order: Sequence[str], running: dict[str, Running]) -> DataFrame:

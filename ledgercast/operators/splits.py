@@ -26,8 +26,8 @@ def numbered(df: DataFrame, panel: Panel = LEDGER) -> DataFrame:
 def edge_rows(df: DataFrame, count: int, latest: bool = True, panel: Panel = LEDGER) -> DataFrame:
     """Each series' last, or first, ``count`` rows. Spark discards the others before the shuffle."""
     order = F.desc(panel.time) if latest else F.asc(panel.time)
-    placed = df.withColumn("place", F.row_number().over(panel.whole.orderBy(order)))
-    return placed.where(F.col("place") <= count).drop("place")
+    placed = df.withColumn("_place", F.row_number().over(panel.whole.orderBy(order)))
+    return placed.where(F.col("_place") <= count).drop("_place")
 
 
 def is_early(validation_share: float = VALIDATION_SHARE) -> Column:

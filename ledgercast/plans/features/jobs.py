@@ -16,9 +16,9 @@ from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.features.labels import label_from_tail
 from ledgercast.operators.features.research import FLOWS, research_features
 from ledgercast.panel import LEDGER, Panel
+from ledgercast.plans.side_inputs import read_covariates, read_side_inputs
 from ledgercast.session import concurrently
 from ledgercast.sources.files import read_table, write_table
-from ledgercast.sources.side_inputs import read_covariates, read_tax_days
 from ledgercast.sources.storage import write_document
 
 
@@ -53,6 +53,9 @@ def build_feature_table(
     tax_calendar: str | None = None,
     state: str | None = None,
     lookback: Lookback = Lookback(),
+    use_calendar: bool = True,
+    use_tax_days: bool = True,
+    own_columns: tuple[str, ...] = (),
     panel: Panel = LEDGER,
 ) -> DataFrame:
     """Build lag, rolling, calendar, tax and covariate features into ``<output>/features.parquet``.
@@ -67,13 +70,13 @@ def build_feature_table(
     ledger = read_table(spark, source)
     if ledger.isEmpty():
         raise ValueError(f"{source} has no rows.")
-    sides = read_covariates(spark, covariates), read_tax_days(spark, tax_calendar)
+    sides = read_side_inputs(spark, covariates, tax_calendar)
     if mode == "inference":
-        return write_table(FeatureState.load(spark, state).transform(ledger, *sides), f"{output}/features.parquet")
+        return write_table(FeatureState.load(spark, state).transform(ledger, sides), f"{output}/features.parquet")
 
     require_columns(ledger, [*panel.index, panel.target])
-    fitted = FeatureState.fit(sides[0], lookback, panel=panel)
-    features = write_table(fitted.training_rows(ledger, *sides), f"{output}/features.parquet")
+    fitted = FeatureState.fit(sides.covariates, lookback, use_calendar, use_tax_days, panel, own_columns)
+    features = write_table(fitted.training_rows(ledger, sides), f"{output}/features.parquet")
     fitted.save(spark, state)
     description = {
         "feature_columns": fitted.columns,
@@ -105,42 +108,44 @@ def build_research_table(
     panel: Panel = LEDGER,
 ) -> DataFrame:
     """Build the wide research features, with their target, into ``<output>/research_features.parquet``."""
-    sides = read_covariates(spark, covariates), read_tax_days(spark, tax_calendar)
-    features = research_features(read_table(spark, source), *sides, flows, panel=panel)
+    sides = read_side_inputs(spark, covariates, tax_calendar)
+    features = research_features(read_table(spark, source), sides, flows, panel=panel)
     return write_table(features, f"{output}/research_features.parquet")
 
 
 def standardize_columns(
-    spark: SparkSession, source: str, statistics: str, refit: bool = True, panel: Panel = LEDGER
+    spark: SparkSession, source: str, state: str, refit: bool = True, panel: Panel = LEDGER
 ) -> DataFrame:
     """Treat a ledger's other numeric columns as covariates and standardise them within each series.
 
-    The means and deviations are saved as the table ``statistics``; with ``refit`` off they are read from it.
+    The means and deviations are saved as ``<state>/scaling.parquet``; with ``refit`` off they are read from there.
     Beware that same-day flows give the target away if they are then used to forecast it.
     """
-    ledger = read_table(spark, source)
-    if refit:
-        columns = numeric_columns(ledger, [*panel.index, panel.target])
-        fitted = write_table(scaling.fit_scaling(ledger, panel.keys, columns), statistics)
-    else:
-        fitted = read_table(spark, statistics)
-    covariates = [named(name) for name in fitted.columns if name not in panel.keys]
-    return scaling.apply_scaling(ledger.select(*panel.index, *covariates), fitted, panel.keys)
+    ledger, saved = read_table(spark, source), f"{state}/scaling.parquet"
+    columns = numeric_columns(ledger, [*panel.index, panel.target])
+    fitted = write_table(scaling.fit_scaling(ledger, panel.keys, columns), saved) if refit else read_table(spark, saved)
+    return scaling.apply_scaling(ledger, fitted, panel.keys)
 
 
 def impute_medians(
     spark: SparkSession,
     source: str,
-    medians: str,
+    state: str,
     columns: tuple[str, ...],
+    refit: bool = True,
     validation_share: float = splits.VALIDATION_SHARE,
     panel: Panel = LEDGER,
 ) -> DataFrame:
-    """Fill nulls with each series' medians over its training rows, saving these as the table ``medians``."""
-    rows = splits.numbered(read_table(spark, source), panel).select(
-        *panel.index, splits.is_early(validation_share).alias("is_train"), *map(named, columns)
-    )
-    fitted = write_table(scaling.fit_medians(rows.where("is_train"), panel.keys, columns), medians)
+    """Fill nulls with each series' medians over its earlier rows, which are marked ``is_train``.
+
+    The medians are saved as ``<state>/medians.parquet``; with ``refit`` off they are read from there, for scoring.
+    """
+    rows, saved = read_table(spark, source).select(*panel.index, *map(named, columns)), f"{state}/medians.parquet"
+    if not refit:
+        return scaling.fill_medians(rows, read_table(spark, saved), panel.keys)
+    is_train = splits.is_early(validation_share).alias("is_train")
+    rows = splits.numbered(rows, panel).select(*panel.index, is_train, *map(named, columns))
+    fitted = write_table(scaling.fit_medians(rows.where("is_train"), panel.keys, columns), saved)
     return scaling.fill_medians(rows, fitted, panel.keys)
 
 

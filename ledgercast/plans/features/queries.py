@@ -16,7 +16,7 @@ from ledgercast.plans.features import jobs
 from ledgercast.plans.ingest.jobs import preprocess
 from ledgercast.session import concurrently
 from ledgercast.sources.storage import run_folder
-from ledgercast.sources.tables import AMOUNTS, FEED_NOTES, FEED_START, PREDICTORS, load, location
+from ledgercast.sources.tables import AMOUNTS, CATEGORIES, FEED_NOTES, FEED_START, PREDICTORS, load, location
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def build_research_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and trailing means and deviations of the balance, counted in rows, for every ledger day."""
-    return load(spark, data_dir, "ledger_days").select(*LEDGER.index, *aliased(Lookback().over_rows()))
+    lookback = Lookback()
+    return lookback.over_rows(load(spark, data_dir, "ledger_days")).select(*LEDGER.index, *lookback.names)
 
 
 def day_lags_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +82,13 @@ def densify_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_own_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's other numeric columns, standardised within each series; flags and constants stay."""
-    statistics = f"{run_folder(spark, 'scaling')}/statistics.parquet"
-    return jobs.standardize_columns(spark, location(data_dir, "ledger_days"), statistics)
+    scaled = jobs.standardize_columns(spark, location(data_dir, "ledger_days"), run_folder(spark, "scaling"))
+    return scaled.drop(LEDGER.target, *CATEGORIES)
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictors with nulls replaced by each series' training medians."""
-    medians = f"{run_folder(spark, 'imputation')}/medians.parquet"
-    return jobs.impute_medians(spark, location(data_dir, "ledger_days"), medians, PREDICTORS)
+    return jobs.impute_medians(spark, location(data_dir, "ledger_days"), run_folder(spark, "imputation"), PREDICTORS)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

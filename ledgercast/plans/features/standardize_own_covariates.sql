@@ -1,6 +1,7 @@
 WITH scaled AS (
     SELECT series_id, value_date, ordinal,
-        if(count(DISTINCT amount) OVER w > 2, (amount - avg(amount) OVER w) / stddev_pop(amount) OVER w, amount) AS amount
+        if(count(DISTINCT amount) OVER w > 2, (amount - avg(amount) OVER w) / stddev_pop(amount) OVER w, amount)
+            AS amount
     FROM ({{_measures}})
     WINDOW w AS (PARTITION BY series_id, ordinal)
 )

@@ -14,11 +14,12 @@ from ledgercast.panel import LEDGER, Panel
 from ledgercast.session import concurrently
 from ledgercast.sources import landed, payloads
 from ledgercast.sources.day_log import DayLog
-from ledgercast.sources.files import format_of, read_table, write_table
+from ledgercast.sources.files import fan_out, format_of, read_table, write_table
 from ledgercast.sources.storage import materialize
 from ledgercast.sources.tables import AMOUNTS, SCHEMAS
 from ledgercast.sources.versioned import VersionedTable, month_of
 
+ARRIVAL = "_arrival"
 # A day without one of these indicators is of no use to the models.
 REQUIRED_INDICATORS = (
     "digitalization_level",
@@ -54,7 +55,7 @@ def preprocess(
     ledger, _ = concurrently(
         spark,
         lambda: write_table(
-            cleaning.clean_ledger(parsed, "arrival", panel).drop("arrival"), f"{output}/ledger.parquet"
+            cleaning.clean_ledger(parsed, ARRIVAL, panel).drop(ARRIVAL), f"{output}/ledger.parquet"
         ),
         lambda: write_table(
             cleaning.rejected_deliveries(raw, cleaning.normalize_header(date_column)), f"{output}/quarantine.parquet"
@@ -77,7 +78,7 @@ def report_preprocessing(
 ) -> DataFrame:
     """Report what cleaning would do to a raw table, writing ``quality_report.json`` and nothing else."""
     _, parsed = _read_deliveries(spark, source, date_column, sequence_column, amounts, ignored, single_series, panel)
-    ledger = cleaning.clean_ledger(parsed, "arrival", panel).drop("arrival")
+    ledger = cleaning.clean_ledger(parsed, ARRIVAL, panel).drop(ARRIVAL)
     return _write_cleaning_report(parsed, ledger, source, output, panel)
 
 
@@ -91,7 +92,7 @@ def _read_deliveries(
     single_series: bool,
     panel: Panel,
 ) -> tuple[DataFrame, DataFrame]:
-    """The raw rows, and the parsed rows with their order of ``arrival``."""
+    """The raw rows, and the parsed rows with their order of arrival."""
     format_of(source, ("csv", "parquet"))
     raw = cleaning.normalize_columns(read_table(spark, source, infer_types=False))
     date_column = cleaning.normalize_header(date_column)
@@ -109,7 +110,7 @@ def _read_deliveries(
     if amounts is None:
         amounts = cleaning.numeric_text_columns(kept, [*panel.keys, date_column, sequence_column])
     numbers = [name for name in kept.columns if name in amounts or name == panel.target]
-    return raw, cleaning.parse_deliveries(kept.withColumn("arrival", arrival), date_column, numbers, panel)
+    return raw, cleaning.parse_deliveries(kept.withColumn(ARRIVAL, arrival), date_column, numbers, panel)
 
 
 def _write_cleaning_report(parsed: DataFrame, ledger: DataFrame, source: str, output: str, panel: Panel) -> DataFrame:
@@ -181,7 +182,7 @@ def load_files(spark: SparkSession, files: str, output: str) -> DataFrame:
 
 def _landed_files(spark: SparkSession, files: str) -> DataFrame:
     if files.lower().endswith(".parquet"):
-        return read_table(spark, files, SCHEMAS["landed_files"])
+        return fan_out(read_table(spark, files, SCHEMAS["landed_files"]), files)
     return landed.scan_landing_area(spark, files)
 
 
@@ -242,7 +243,7 @@ def assemble(spark: SparkSession, ledger: str, downloads: str, tax_calendar: str
         lambda: build_quotes(spark, downloads, output).drop("quoted"),
         exchange_rates,
     )
-    dataset = read_table(spark, ledger, SCHEMAS["ledger_days"]).select(*LEDGER.index, *AMOUNTS)
+    dataset = fan_out(read_table(spark, ledger, SCHEMAS["ledger_days"]).select(*LEDGER.index, *AMOUNTS), ledger)
     for table in daily_tables:
         dataset = DailyTable.latest(table, "value_date", table.columns[1:]).join_on_day(dataset, "inner")
     return write_table(dataset, f"{output}/dataset.csv")
@@ -250,7 +251,9 @@ def assemble(spark: SparkSession, ledger: str, downloads: str, tax_calendar: str
 
 def export(spark: SparkSession, source: str, destination: str, schema: str | None = None) -> DataFrame:
     """Copy a table to the format named by the destination's suffix, replacing an earlier export."""
-    return write_table(read_table(spark, source, schema), destination)
+    if source.rstrip("/") == destination.rstrip("/"):
+        raise ValueError("A table cannot be exported onto itself.")
+    return write_table(fan_out(read_table(spark, source, schema), source), destination)
 
 
 def archive_predictions(spark: SparkSession, source: str, log: str) -> DataFrame:

@@ -53,7 +53,7 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each loadable file are numeric, and the role that each would play in a model."""
-    return landed.file_columns(landed.parse_files(load(spark, data_dir, "landed_files")))
+    return landed.file_columns(landed.parse_files(load(spark, data_dir, "landed_files", heavy=True)))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ WITH samples AS (
     ])) AS deciles
     FROM samples
 ), edged AS (
-    SELECT *, if(len(deciles) >= 3, deciles, [round(lowest + (highest - lowest) * k / 10, 9) FOR k IN range(11)]) AS edges
+    SELECT *,
+        if(len(deciles) >= 3, deciles, [round(lowest + (highest - lowest) * k / 10, 9) FOR k IN range(11)]) AS edges
     FROM ranked
 ), bins AS (
     SELECT scope, len(b) AS n_baseline, len(c) AS n_current, len(deciles) AS n_deciles,

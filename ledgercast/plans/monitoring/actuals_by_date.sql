@@ -1,5 +1,6 @@
 WITH own AS (
-    SELECT *, if(regexp_full_match(sent ->> '$.date', '\d{4}-\d\d-\d\d'), try_cast(sent ->> '$.date' AS DATE), NULL) AS dated
+    SELECT *,
+        if(regexp_full_match(sent ->> '$.date', '\d{4}-\d\d-\d\d'), try_cast(sent ->> '$.date' AS DATE), NULL) AS dated
     FROM ({{_logged_objects}})
 ), sourced AS (
     SELECT *, count(dated) OVER (PARTITION BY series_id) > 0 AS self_dated FROM own

@@ -18,7 +18,8 @@ WITH counts AS (
             if(duplicate_dates > 0, 'data_quality:duplicate_dates', NULL),
             if(invalid_dates > 0, 'data_quality:invalid_dates', NULL),
             if(row_count < 30, 'data_quality:row_count<min_rows', NULL)), '') AS faults,
-        if(missing_values > 0, 'data_quality:missing_values', 'data_quality:' || column_name || ':mean_shift') AS caution
+        if(missing_values > 0, 'data_quality:missing_values', 'data_quality:' || column_name || ':mean_shift')
+            AS caution
     FROM counts LEFT JOIN shifted USING (series_id)
 )
 SELECT * EXCLUDE (faults, caution),

@@ -4,8 +4,8 @@ WITH latest AS ({{_latest_reports}}), tested AS (
         least(d.metrics.row_count, p.metrics.row_count) < 30
             OR contains(concat(d.said, '|', p.said), 'row_count<min_rows') AS too_small,
         [code FOR code IN [
-            if(if(isfinite(p.metrics.mae_ratio), p.metrics.mae_ratio >= 1.2, contains(p.said, 'quality:mae_degradation')),
-                'quality:mae_degradation', NULL),
+            if(if(isfinite(p.metrics.mae_ratio), p.metrics.mae_ratio >= 1.2,
+                contains(p.said, 'quality:mae_degradation')), 'quality:mae_degradation', NULL),
             if(d.need_retrain OR d.report_status = 'critical' AND regexp_matches(d.said, 'data_drift:|psi>critical'),
                 'data_drift:critical', NULL),
             if(contains(p.said, 'prediction_drift:psi>critical')

@@ -2,7 +2,8 @@ WITH moments AS (
     SELECT series_id, column_name,
         count(amount) FILTER (NOT is_current) AS n_baseline, count(amount) FILTER (is_current) AS n_current,
         favg(amount) FILTER (NOT is_current) AS baseline_mean, favg(amount) FILTER (is_current) AS current_mean,
-        stddev_samp(amount) FILTER (NOT is_current) AS baseline_std, stddev_samp(amount) FILTER (is_current) AS current_std
+        stddev_samp(amount) FILTER (NOT is_current) AS baseline_std,
+        stddev_samp(amount) FILTER (is_current) AS current_std
     FROM ({{_measures}})
     GROUP BY series_id, column_name
 )

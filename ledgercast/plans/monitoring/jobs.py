@@ -2,36 +2,26 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.functions.calendar import utc_midnight
-from ledgercast.functions.columns import named, numeric_columns, require_columns
-from ledgercast.operators import cleaning
 from ledgercast.operators.monitoring import anomalies, predictions, reports
 from ledgercast.operators.monitoring.decisions import decide
 from ledgercast.operators.monitoring.isolation import ForestSettings
 from ledgercast.operators.monitoring.thresholds import Thresholds
 from ledgercast.operators.skew import Grouping
 from ledgercast.panel import LEDGER, Panel
+from ledgercast.plans.monitoring import inputs
 from ledgercast.session import concurrently
-from ledgercast.sources.day_log import DayLog
-from ledgercast.sources.files import FORMATS, conform, empty_table, read_table, small_table, write_dated, write_table
+from ledgercast.sources.files import empty_table, read_table, small_table, write_dated, write_table
 from ledgercast.sources.storage import commit_document, exists, list_names, materialize
 from ledgercast.sources.tables import AMOUNTS, SCHEMAS
 
-log = logging.getLogger(__name__)
-
-DATE_COLUMNS = ("value_date", "date_text", "date")
-
 
 @dataclass(frozen=True)
 class _Check:
@@ -79,8 +69,8 @@ def check_predictions(
     The log is a table or a folder kept by day, of which only the given range is read. An absent log or baseline,
     and unreadable actuals, give warnings and not failures.
     """
-    days = first_day, last_day
-    check = _prediction_check(spark, prediction_log, baseline, actuals, days, baseline_mae, thresholds)
+    logged = inputs.read_prediction_log(spark, prediction_log, first_day, last_day)
+    check = _prediction_check(logged, baseline, actuals, baseline_mae, thresholds)
     return check.publish(_series_of(check), output, report_date or last_day or _today(), thresholds)
 
 
@@ -127,13 +117,14 @@ def run_daily_cycle(
     with its location, which suits the ``only_series`` argument of the training workflow. A rerun for the same date
     requests only series that it has not requested before. Returns the decisions with both reports' statuses.
     """
+    logged = inputs.read_prediction_log(spark, prediction_log, first_day, last_day)
     checks = concurrently(
         spark,
         lambda: _data_check(spark, current, history, thresholds),
-        lambda: _prediction_check(spark, prediction_log, baseline, actuals, (first_day, last_day), None, thresholds),
+        lambda: _prediction_check(logged, baseline, actuals, None, thresholds),
     )
     series = _series_of(*checks)
-    data, served = concurrently(spark, *[lambda c=c: c.publish(series, output, report_date, thresholds) for c in checks])
+    data, served = concurrently(spark, *[partial(c.publish, series, output, report_date, thresholds) for c in checks])
     written = [f"{output}/{check.kind}s.json" for check in checks]
     decisions = decide_retraining(spark, *written, output, report_date, thresholds)
     _request_training(decisions.where("need_retrain"), f"{output}/training_requests/{report_date}", retrain)
@@ -141,8 +132,8 @@ def run_daily_cycle(
     def summary(report: DataFrame, status: str, rows: str) -> DataFrame:
         return report.select("series_id", F.col("report_status").alias(status), F.col("metrics.row_count").alias(rows))
 
-    statuses = summary(data, "data_status", "data_rows")
-    return statuses.join(summary(served, "prediction_status", "n_predictions"), "series_id").join(decisions, "series_id")
+    decisions = decisions.join(summary(data, "data_status", "data_rows"), "series_id", "left")
+    return decisions.join(summary(served, "prediction_status", "n_predictions"), "series_id", "left")
 
 
 def _request_training(due: DataFrame, folder: str, retrain: Callable[[str], object] | None) -> None:
@@ -174,8 +165,8 @@ def remove_anomalies(
     The fitted forests are kept in ``detectors.parquet`` for testing new rows. Returns the flags.
     """
     ledger = read_table(spark, source)
-    detectors = write_table(anomalies.fit_detectors(ledger, columns, forest, panel), f"{output}/detectors.parquet")
-    flags = anomalies.fitted_flags(detectors, panel)
+    detectors = anomalies.fit_detectors(ledger, columns, forest, panel)
+    flags = anomalies.fitted_flags(anomalies.save_detectors(detectors, f"{output}/detectors.parquet"), panel)
     write_table(anomalies.without_anomalies(ledger, flags, panel), f"{output}/ledger.parquet")
     return flags
 
@@ -184,51 +175,19 @@ def report_anomalous_predictions(
     spark: SparkSession, prediction_log: str, baseline: str, output: str, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Count each series' anomalous predictions, writing every checked one's flag to ``<output>/flags.parquet``."""
-    logged = read_prediction_log(spark, prediction_log)
+    logged = inputs.read_prediction_log(spark, prediction_log)
     known = read_table(spark, baseline, SCHEMAS["baseline_predictions"])
     served = predictions.served_once(logged, "created_at")
     flags = anomalies.flag_predictions(served, known, Grouping.measure(logged), forest)
     return anomalies.anomaly_report(write_table(flags, f"{output}/flags.parquet"), LEDGER.keys)
 
 
-def read_prediction_log(
-    spark: SparkSession, path: str, first_day: date | None = None, last_day: date | None = None
-) -> DataFrame:
-    """The predictions of a range of UTC days, from a table or from a log kept by day."""
-    if not path.lower().endswith(tuple(f".{suffix}" for suffix in FORMATS)):
-        return DayLog(spark, path).read(first_day or date.min, last_day or date.max).drop("log_date")
-    rows, created_at = read_table(spark, path, SCHEMAS["prediction_log"]), F.col("created_at")
-    if first_day:
-        rows = rows.where(created_at >= utc_midnight(F.lit(first_day)))
-    return rows.where(created_at < utc_midnight(F.lit(last_day) + 1)) if last_day else rows
-
-
-def parse_like(raw: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Raw rows in those columns of the baseline that they have, parsed to its types. Absent dates are null."""
-    day = next((name for name in DATE_COLUMNS if name in raw.columns), None)
-    if day is None:
-        raw = raw.withColumn(day := LEDGER.time, F.lit(None).cast("date"))
-    amounts = [name for name in numeric_columns(baseline, LEDGER.keys) if name in raw.columns]
-    parsed = cleaning.parse_deliveries(raw, day, amounts)
-    return parsed.select(*[named(name) for name in baseline.columns if name in parsed.columns])
-
-
 def _data_check(spark: SparkSession, current: str, baseline: str, thresholds: Thresholds) -> _Check:
-    def read(path: str) -> DataFrame:
-        table = cleaning.normalize_columns(read_table(spark, path))
-        require_columns(table, LEDGER.keys)
-        return table
-
-    def read_history() -> DataFrame:
-        table = read(baseline)
-        day = next((name for name in DATE_COLUMNS if name in table.columns), None)
-        dates = cleaning.day_of(table, day) if day else F.lit(None).cast("date")
-        return table.withColumn(LEDGER.time, dates).drop(*DATE_COLUMNS[1:])
-
-    nothing = empty_table(spark, SCHEMAS["ledger_days"])
-    history, raw = _or_else(read_history, nothing), _or_else(lambda: read(current), nothing)
-    has_dates = any(name in raw.columns for name in DATE_COLUMNS)
-    parsed, grouping = concurrently(spark, lambda: materialize(parse_like(raw, history)), lambda: Grouping.measure(raw))
+    history, raw = inputs.read_history(spark, baseline), inputs.read_fresh_data(spark, current)
+    has_dates = inputs.date_column(raw) is not None
+    parsed, grouping = concurrently(
+        spark, lambda: materialize(inputs.parse_like(raw, history)), lambda: Grouping.measure(raw)
+    )
     return _Check(
         reports.DATA_REPORT,
         parsed.select(*LEDGER.keys).union(history.select(*LEDGER.keys)),
@@ -237,24 +196,11 @@ def _data_check(spark: SparkSession, current: str, baseline: str, thresholds: Th
 
 
 def _prediction_check(
-    spark: SparkSession,
-    prediction_log: str,
-    baseline: str | None,
-    actuals: str | None,
-    days: tuple[date | None, date | None],
-    baseline_mae: float | None,
-    thresholds: Thresholds,
+    logged: DataFrame, baseline: str | None, actuals: str | None, baseline_mae: float | None, thresholds: Thresholds
 ) -> _Check:
-    def read_baseline() -> DataFrame:
-        return conform(read_table(spark, baseline), SCHEMAS["baseline_predictions"])
-
-    no_log, no_baseline = (empty_table(spark, SCHEMAS[name]) for name in ("prediction_log", "baseline_predictions"))
-    logged = _or_else(lambda: read_prediction_log(spark, prediction_log, *days), no_log)
-    known = _or_else(read_baseline, no_baseline) if baseline else no_baseline
-    grouping = Grouping.measure(logged)
-    unmatched = predictions.served_once(logged, "created_at", "actual")
-    matched = _or_else(lambda: _with_actuals(logged, read_table(spark, actuals), grouping), None) if actuals else unmatched
-    served, unreadable = materialize(unmatched if matched is None else matched), matched is None
+    known, grouping = inputs.read_baseline_predictions(logged.sparkSession, baseline), Grouping.measure(logged)
+    matched, unreadable = inputs.served_with_actuals(logged, actuals, grouping)
+    served = materialize(matched)
     return _Check(
         reports.PREDICTION_REPORT,
         logged.select(*LEDGER.keys).union(known.select(*LEDGER.keys)),
@@ -262,29 +208,6 @@ def _prediction_check(
     )
 
 
-def _with_actuals(logged: DataFrame, actuals: DataFrame, grouping: Grouping) -> DataFrame:
-    """Match by prediction id if the actuals carry one, otherwise by day. The value may be named as the target."""
-    aliases = {LEDGER.target: "actual", "date": LEDGER.time}
-    actuals = actuals.withColumnsRenamed({old: new for old, new in aliases.items() if new not in actuals.columns})
-    by_id = "prediction_id" in actuals.columns
-    require_columns(actuals, ["actual"] if by_id else ["actual", *LEDGER.index])
-    reported = conform(actuals, SCHEMAS["actuals"])
-    if by_id:
-        served = predictions.served_once(logged, "created_at", "actual")
-        return predictions.attach_actuals_by_id(served, reported).drop("actual_source")
-    dated = predictions.feature_date(F.col("features")).alias("feature_date")
-    served = predictions.served_once(logged, "created_at", "actual", dated)
-    return predictions.attach_actuals_by_date(served, reported, grouping).drop("monitoring_date", "date_source")
-
-
-def _or_else(read: Callable[[], DataFrame], substitute: DataFrame | None) -> DataFrame | None:
-    try:
-        return read()
-    except (PySparkException, Py4JJavaError, OSError, ValueError) as failure:
-        log.warning("An input cannot be read and is treated as absent: %s", str(failure).partition("\n")[0])
-        return substitute
-
-
 def _series_of(*checks: _Check) -> DataFrame:
     """All series that the checks mention. If there is none, a null one, so that the report says what is missing."""
     series = reduce(DataFrame.union, [check.series for check in checks])

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.status import comma_joined, grade
-from ledgercast.operators.monitoring import change_points, drift, predictions, quality
+from ledgercast.operators.monitoring import change_points, drift, predictions, quality, reports
 from ledgercast.operators.monitoring.thresholds import Thresholds
 from ledgercast.operators.profiles import stack_columns
 from ledgercast.operators.quantiles import approximate_quantiles
 from ledgercast.operators.series import spread
 from ledgercast.operators.skew import Grouping
 from ledgercast.panel import LEDGER
-from ledgercast.plans.monitoring import jobs
+from ledgercast.plans.monitoring import inputs, jobs
 from ledgercast.sources.storage import run_folder
-from ledgercast.sources.tables import AMOUNTS, CATEGORIES, MEASURES, MONITORING_START, load, location
+from ledgercast.sources.tables import CATEGORIES, MEASURES, MONITORING_START, load, location
 
 LEVELS = Thresholds()
 SERIES = Grouping(LEDGER.keys)
@@ -28,11 +28,8 @@ REPORTED_PERCENTS = (10, 20, 25, 30, 40, 50, 60, 70, 75, 80, 90)
 def data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each series' raw feed for too few rows, bad or repeated dates, missing values and shifted means."""
     history = load(spark, data_dir, "ledger_days")
-    current = jobs.parse_like(load(spark, data_dir, "ledger_feed"), history)
-    amounts = stack_columns(drift.sides_of(history, current), ["series_id", "is_current"], AMOUNTS)
-    defects = quality.count_defects(current, [*AMOUNTS, *CATEGORIES]).drop("missing")
-    rated = quality.rate_quality(defects, drift.moment_shift(amounts, SERIES_COLUMNS.keys))
-    return rated.withColumn("reasons", comma_joined("reasons"))
+    report = quality.quality_report(inputs.parse_like(load(spark, data_dir, "ledger_feed"), history), history)
+    return report.drop("missing").withColumn("reasons", comma_joined("reasons"))
 
 
 def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +41,7 @@ def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population stability index of every numeric column per series, and the status that it earns."""
     values = _measures(spread(load(spark, data_dir, "ledger_days"), LEDGER.keys))
-    indices = drift.population_stability(drift.value_counts(values, SERIES_COLUMNS.keys), SERIES_COLUMNS)
+    indices = drift.population_stability(values, SERIES_COLUMNS)
     return indices.withColumn("status", LEVELS.psi_status(F.col("psi")))
 
 
@@ -62,9 +59,25 @@ def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.withColumn("status", grade(F.lit(False), F.col("max_share_delta") >= LEVELS.category_share_delta))
 
 
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One drift verdict per series over all its numeric and categorical columns, naming the one that moved most."""
+    ledger = spread(load(spark, data_dir, "ledger_days"), LEDGER.keys)
+    worst = F.array_max(F.transform("numeric", lambda column: F.struct(column["psi"], column["column_name"])))
+    worst = worst.cast("struct<psi: double, name: string>")
+    return reports.drift_report(drift.sides_around(ledger, MONITORING_START), SERIES).select(
+        "series_id",
+        "status",
+        F.when(worst["psi"].isNotNull(), worst["name"]).alias("most_drifted_column"),
+        worst["psi"].alias("max_psi"),
+        F.array_max("numeric.ks_statistic").alias("max_ks_statistic"),
+        F.array_max("categorical.max_share_delta").alias("max_share_delta"),
+        comma_joined("reasons"),
+    )
+
+
 def panel_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass screen of every numeric column of the whole panel for drift and cardinality."""
-    return drift.sketch_drift(_measures(load(spark, data_dir, "ledger_days")), ["column_name"])
+    return drift.sketch_drift(_measures(load(spark, data_dir, "ledger_days", heavy=True)), ["column_name"])
 
 
 def parse_logged_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +118,9 @@ def prediction_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each series' served predictions have drifted from its training-time predictions."""
     log = load(spark, data_dir, "prediction_log")
-    baseline = load(spark, data_dir, "baseline_predictions").join(log.select("series_id").distinct(), "series_id", "semi")
-    counts = drift.value_counts(_prediction_sides(baseline, log), LEDGER.keys)
-    indices = drift.population_stability(counts, Grouping.measure(log)).drop("out_of_range_share")
+    sides = _prediction_sides(load(spark, data_dir, "baseline_predictions"), log)
+    indices = drift.population_stability(sides, Grouping.measure(log)).drop("out_of_range_share")
+    indices = indices.join(log.select("series_id").distinct(), "series_id", "left_semi")
     return indices.withColumn("status", LEVELS.psi_status(F.col("psi")))
 
 

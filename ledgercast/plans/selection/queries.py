@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import numeric_columns
-from ledgercast.operators.features.covariates import DailyTable
 from ledgercast.operators.features.research import research_features
 from ledgercast.operators.profiles import correlate_columns, name_at, profile_columns
 from ledgercast.operators.selection import filters, information, stability
@@ -17,6 +16,7 @@ from ledgercast.operators.splits import early_rows
 from ledgercast.panel import LEDGER
 from ledgercast.plans.features.jobs import build_research_table
 from ledgercast.plans.selection import jobs
+from ledgercast.plans.side_inputs import standard_side_inputs
 from ledgercast.sources.files import small_table
 from ledgercast.sources.storage import run_folder
 from ledgercast.sources.tables import CATEGORIES, MEASURES, PREDICTORS, load, location
@@ -41,7 +41,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' absolute correlations between all its numeric columns."""
-    return correlate_columns(load(spark, data_dir, "ledger_days"), LEDGER.keys, MEASURES).select(
+    ledger = spread(load(spark, data_dir, "ledger_days"), LEDGER.keys)
+    return correlate_columns(ledger, LEDGER.keys, MEASURES).select(
         "series_id",
         name_at(MEASURES, "a").alias("column_a"),
         name_at(MEASURES, "b").alias("column_b"),
@@ -140,8 +141,4 @@ def selection_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _research_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return research_features(
-        load(spark, data_dir, "ledger_days"),
-        DailyTable.covariates(load(spark, data_dir, "macro_rates")),
-        DailyTable.events(load(spark, data_dir, "tax_calendar")),
-    )
+    return research_features(load(spark, data_dir, "ledger_days"), standard_side_inputs(spark, data_dir))

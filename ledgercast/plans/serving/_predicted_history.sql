@@ -2,7 +2,9 @@
 WITH inputs AS (
     SELECT series_id, model_version, intercept, unnest(model_inputs, recursive := true) FROM models
 ), features AS (
-    UNPIVOT (SELECT series_id, value_date, COLUMNS(* EXCLUDE (series_id, value_date))::DOUBLE FROM ({{_history_features}}))
+    UNPIVOT (
+        SELECT series_id, value_date, COLUMNS(* EXCLUDE (series_id, value_date))::DOUBLE FROM ({{_history_features}})
+    )
     ON COLUMNS(* EXCLUDE (series_id, value_date)) INTO NAME feature VALUE amount
 )
 SELECT series_id, value_date, model_version,

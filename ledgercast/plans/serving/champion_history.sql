@@ -1,9 +1,12 @@
 WITH RECURSIVE versions AS ({{_versions}}), moments AS (
     SELECT series_id, model_version, mae, epoch_ms(start_time) AS changed_at, 'automatic' AS change_kind FROM versions
     UNION ALL
-    SELECT series_id, model_version, mae, promote_at AT TIME ZONE 'UTC', 'manual' FROM versions WHERE promote_at IS NOT NULL
+    SELECT series_id, model_version, mae, promote_at AT TIME ZONE 'UTC', 'manual'
+    FROM versions
+    WHERE promote_at IS NOT NULL
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY changed_at, change_kind, model_version) AS step FROM moments
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY changed_at, change_kind, model_version) AS step
+    FROM moments
 ), replay AS (
     SELECT DISTINCT series_id, 0::BIGINT AS step, NULL::BIGINT AS champion, NULL::DOUBLE AS champion_mae,
         NULL::BIGINT AS previous_version

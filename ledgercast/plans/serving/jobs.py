@@ -1,4 +1,8 @@
-"""Jobs that change the stored model registry, and jobs that score with it and log the predictions."""
+"""Jobs that change the stored model registry, and jobs that score with it and log the predictions.
+
+Where a job builds features itself, give it the ``covariates``, ``tax_calendar`` and ``lookback`` that the registered
+models were trained with.
+"""
 
 from __future__ import annotations
 
@@ -9,23 +13,26 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.calendar import utc_midnight
 from ledgercast.operators.evaluation import accuracy_report
+from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.models import registry as versions
 from ledgercast.operators.models import scoring
 from ledgercast.operators.models.forecaster import Forecaster
 from ledgercast.operators.models.registry import CHAMPION, SERIES
+from ledgercast.plans.side_inputs import read_side_inputs
 from ledgercast.session import concurrently
 from ledgercast.sources.day_log import DayLog
-from ledgercast.sources.files import read_table, write_table
+from ledgercast.sources.files import empty_table, read_table, write_table
 from ledgercast.sources.storage import materialize
 from ledgercast.sources.tables import SCHEMAS
 from ledgercast.sources.versioned import VersionedTable
 
 
 def open_registry(spark: SparkSession, registry: str, seed: str | None = None) -> tuple[VersionedTable, DataFrame]:
-    """The stored registry and its rows, which until its first commit are those of the table ``seed``."""
-    table = VersionedTable(spark, registry)
-    rows = table.read() if table.exists() or seed is None else read_table(spark, seed, SCHEMAS["model_versions"])
-    return table, versions.with_bookkeeping(rows)
+    """The stored registry and its rows, which until its first commit are those of the table ``seed``, or none."""
+    table, schema = VersionedTable(spark, registry), SCHEMAS["model_versions"]
+    if table.exists():
+        return table, versions.with_bookkeeping(table.read())
+    return table, versions.with_bookkeeping(read_table(spark, seed, schema) if seed else empty_table(spark, schema))
 
 
 def promote_version(
@@ -67,24 +74,41 @@ def reload_serving_models(spark: SparkSession, registry: str, output: str) -> Da
 
 
 def evaluate_registered(
-    spark: SparkSession, source: str, registry: str, output: str, version: int | None = None
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    output: str,
+    version: int | None = None,
+    covariates: str | None = None,
+    tax_calendar: str | None = None,
+    lookback: Lookback = Lookback(),
 ) -> DataFrame:
     """Score a labelled ledger with each series' champion, or the given version, and write ``evaluation.json``."""
     wanted = versions.has_alias(CHAMPION) if version is None else F.col("model_version") == version
     models = versions.serving_models(read_table(spark, registry).where(wanted))
-    scored = scoring.score_ledger(read_table(spark, source), models).select("*", "model.model_version", "model.run_id")
-    report = accuracy_report(scored, [SERIES, "model_version", "run_id"])
+    sides = read_side_inputs(spark, covariates, tax_calendar)
+    scored = scoring.score_ledger(read_table(spark, source), models, lookback, sides)
+    report = accuracy_report(scored, [SERIES, "model.model_version", "model.run_id"])
     provenance = {"registry": F.lit(registry), "source": F.lit(source)}
     return write_table(report.withColumns(provenance), f"{output}/evaluation.json")
 
 
-def forecast(spark: SparkSession, source: str, registry: str, log: str) -> DataFrame:
+def forecast(
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    log: str,
+    covariates: str | None = None,
+    tax_calendar: str | None = None,
+    lookback: Lookback = Lookback(),
+) -> DataFrame:
     """Forecast the day after each series' last with its serving model, and append the forecasts to ``log``.
 
     A forecast's id and time follow from its series, day and version, so a rerun logs nothing twice.
     """
     models = versions.serving_models(read_table(spark, registry))
-    forecasts = materialize(scoring.forecast_following_day(read_table(spark, source), models))
+    sides = read_side_inputs(spark, covariates, tax_calendar)
+    forecasts = materialize(scoring.forecast_following_day(read_table(spark, source), models, lookback, sides))
     identity = F.concat_ws("/", F.lit("forecast"), SERIES, "forecast_date", "model.model_version")
     midnight = utc_midnight(F.col("forecast_date"))
     DayLog(spark, log).append(scoring.log_records(forecasts, identity, midnight, F.lit(CHAMPION), "batch"))
@@ -92,26 +116,34 @@ def forecast(spark: SparkSession, source: str, registry: str, log: str) -> DataF
 
 
 def score_requests(
-    spark: SparkSession, requests: str, registry: str, output: str, endpoint: str = scoring.FEATURES_ENDPOINT
+    spark: SparkSession,
+    requests: str,
+    registry: str,
+    output: str,
+    endpoint: str = scoring.FEATURES_ENDPOINT,
+    covariates: str | None = None,
+    tax_calendar: str | None = None,
+    lookback: Lookback = Lookback(),
 ) -> DataFrame:
     """Score each request to one endpoint once, with the model version that it asks for.
 
     Successes are appended to ``<output>/predictions`` and refused requests to ``<output>/refused``.
     """
-    scorers = {
-        scoring.FEATURES_ENDPOINT: scoring.score_feature_payloads,
-        scoring.HISTORY_ENDPOINT: scoring.score_history_payloads,
-    }
-    if endpoint not in scorers:
-        raise ValueError(f"Unknown endpoint {endpoint!r}: expected one of {list(scorers)}")
+    if endpoint not in (scoring.FEATURES_ENDPOINT, scoring.HISTORY_ENDPOINT):
+        raise ValueError(f"Unknown endpoint {endpoint!r}")
     calls = read_table(spark, requests, SCHEMAS["score_requests"]).where(F.col("endpoint") == endpoint)
-    return record_requests(scorers[endpoint](versions.resolve_models(calls, read_table(spark, registry))), output)
+    resolved = versions.resolve_models(calls, read_table(spark, registry))
+    if endpoint == scoring.FEATURES_ENDPOINT:
+        return record_requests(scoring.score_feature_payloads(resolved), output)
+    sides = read_side_inputs(spark, covariates, tax_calendar)
+    return record_requests(scoring.score_history_payloads(resolved, lookback, sides), output)
 
 
 def request_logs(spark: SparkSession, output: str) -> tuple[DayLog, DayLog]:
     """The log of served predictions and the quarantine of refused requests."""
-    refused = f"{SCHEMAS['score_requests']}, model_version bigint, error string"
-    return DayLog(spark, f"{output}/predictions"), DayLog(spark, f"{output}/refused", refused, "request_id", "received_at")
+    schema = f"{SCHEMAS['score_requests']}, model_version bigint, error string"
+    quarantine = DayLog(spark, f"{output}/refused", schema, identity="request_id", time="received_at")
+    return DayLog(spark, f"{output}/predictions"), quarantine
 
 
 def record_requests(scored: DataFrame, output: str) -> DataFrame:

@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.operators.features.covariates import DailyTable
+from ledgercast.operators.features.covariates import DailyTable, SideInputs
 from ledgercast.sources.files import format_of, read_table
 from ledgercast.sources.payloads import tax_dates, unreadable_payloads
 from ledgercast.sources.storage import is_file
+from ledgercast.sources.tables import load
+
+
+def read_side_inputs(spark: SparkSession, covariates: str | None, tax_calendar: str | None) -> SideInputs:
+    """The covariates and tax deadlines at the given locations."""
+    return SideInputs(read_covariates(spark, covariates), read_tax_days(spark, tax_calendar))
+
+
+def standard_side_inputs(spark: SparkSession, data_dir: str) -> SideInputs:
+    """The market rates and tax deadlines among the standard tables."""
+    rates, deadlines = load(spark, data_dir, "macro_rates"), load(spark, data_dir, "tax_calendar")
+    return SideInputs(DailyTable.covariates(rates), DailyTable.events(deadlines))
 
 
 def read_covariates(spark: SparkSession, path: str | None) -> DailyTable | None:

@@ -1,6 +1,7 @@
 WITH blocks AS (
     SELECT *,
-        least((row_number() OVER (w ORDER BY value_date) - 1) // greatest(10, count(*) OVER w // 3), 2)::INT + 1 AS block_no
+        least((row_number() OVER (w ORDER BY value_date) - 1) // greatest(10, count(*) OVER w // 3), 2)::INT + 1
+            AS block_no
     FROM ({{_held_out}})
     WINDOW w AS (PARTITION BY series_id)
 )

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgercast.operators.evaluation import accuracy_report, backtest, daily_profits
 from ledgercast.operators.features.builder import FeatureState
-from ledgercast.operators.features.covariates import DailyTable
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.splits import numbered
 from ledgercast.panel import LEDGER
 from ledgercast.plans.features.jobs import build_feature_table
+from ledgercast.plans.side_inputs import standard_side_inputs
 from ledgercast.plans.training import jobs, workflows
 from ledgercast.sources.storage import run_folder
 from ledgercast.sources.tables import PREDICTORS, load, location
@@ -100,13 +100,12 @@ def backtest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yardstick for models: accuracy and profit of a trailing seven-row mean, after the models' warm-up."""
-    trailing_mean = Lookback(lags=(), windows=(7,)).over_rows()["target_rolling_mean_7"]
-    forecasts = numbered(load(spark, data_dir, "ledger_days")).withColumn("prediction", trailing_mean)
+    rows = Lookback(lags=(), windows=(7,)).over_rows(numbered(load(spark, data_dir, "ledger_days")))
+    forecasts = rows.withColumnRenamed("target_rolling_mean_7", "prediction")
     report = accuracy_report(forecasts.where(F.col("row_no") > Lookback().depth), LEDGER.keys)
     return report.select("series_id", "n_rows", "mae", "rmse", "mape", "profit")
 
 
 def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    rates = DailyTable.covariates(load(spark, data_dir, "macro_rates"))
-    tax_days = DailyTable.events(load(spark, data_dir, "tax_calendar"))
-    return FeatureState.fit(rates).training_rows(load(spark, data_dir, "ledger_days"), rates, tax_days)
+    sides = standard_side_inputs(spark, data_dir)
+    return FeatureState.fit(sides.covariates).training_rows(load(spark, data_dir, "ledger_days"), sides)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -12,10 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgercast.functions.columns import named, nullify_non_finite
+from ledgercast.session import task_count
 from ledgercast.sources import versioned
-from ledgercast.sources.storage import is_file
+from ledgercast.sources.storage import file_size, holds_foreign_files, is_file
 
 FORMATS = ("parquet", "csv", "json", versioned.SUFFIX)
+ROW_GROUP_BYTES = 128 << 20
 
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -60,13 +62,27 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None, infer_
     return nullify_non_finite((reader.schema(schema) if schema else reader).load(path))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` and return it as read back, so later steps do not compute it again."""
+def fan_out(table: DataFrame, path: str) -> DataFrame:
+    """Spread the table read from ``path`` over all tasks if it is one modest file, ahead of heavy work per row.
+
+    Such a file may be a single row group, which one task would have to process alone. Anything else is left as it is.
+    """
+    size = file_size(table.sparkSession, path)
+    return table.repartition(task_count(table.sparkSession)) if size and size <= ROW_GROUP_BYTES else table
+
+
+def write_table(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Write a table and return it as read back, so that later steps do not compute it again.
+
+    It replaces a table written there before, but refuses to replace anything else.
+    """
     spark, file_format = df.sparkSession, format_of(path, tuple(_WRITE_OPTIONS))
+    if holds_foreign_files(spark, path):
+        raise FileExistsError(f"{path} holds something other than a table written by Spark.")
     if file_format == "csv":
         nested = [name for name, kind in df.dtypes if kind.startswith(("array", "map", "struct"))]
         df = df.withColumns({name: F.to_json(named(name)) for name in nested})
-    df.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).mode("overwrite").save(path)
+    df.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **(options or {})).mode("overwrite").save(path)
     return spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).schema(df.schema).load(path)
 
 

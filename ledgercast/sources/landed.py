@@ -36,6 +36,7 @@ def scan_landing_area(spark: SparkSession, folder: str, series_pattern: str = r"
         F.col("path").alias("file_path"),
         F.regexp_extract("path", series_pattern, 1).try_cast("bigint").alias("series_id"),
         F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("file_text"),
     )
 
@@ -149,9 +150,11 @@ def newest_files(
 ) -> DataFrame:
     """Each series' newest non-empty file with one of the suffixes; nulls if it has none.
 
-    Once a series has a file of the preferred name, only such files count, even if they are all empty.
+    Once a series has a file of the preferred name, only such files count, even if they are all empty. On a
+    scanned landing area this needs the listing only and opens no file.
     """
-    path, size = F.col("file_path"), F.octet_length("file_text").cast("bigint")
+    path = F.col("file_path")
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("file_text").cast("bigint")
     candidate = F.exists(F.lit(list(suffixes)), lambda suffix: path.endswith(suffix))
     preference = F.struct(
         (F.substring_index(path, "/", -1) != preferred_name).alias("other_name"),

@@ -52,12 +52,13 @@ def start_change_alarms(
         chunks = list(chunks)
         memory = state.get[0] if state.exists else chunks[0]["memory"].iloc[0]
         last_day, gain, *remembered = (BEFORE_ANY_DAY, 1.0) if memory is None else map(float, memory)
-        fresh, late = split_by_lateness(chunks, int(last_day))
-        trace = variance_scan(fresh["value"].to_numpy(), gain, detector, State(*remembered))
-        state.update(([float(fresh["day"].to_numpy().max(initial=int(last_day))), gain, *trace.state],))
+        fresh, late, last_day = split_by_lateness(chunks, int(last_day))
+        trace = variance_scan(fresh.values, gain, detector, State(*remembered))
+        state.update(([float(last_day), gain, *trace.state],))
         for rows, statistic, red in ((fresh, trace.statistic, trace.red), (late, np.nan, False)):
-            if len(rows):
-                yield rows.drop(columns="memory").assign(statistic=statistic, red=red)
+            if rows.days.size:
+                verdict = {"statistic": statistic, "red": red}
+                yield pd.DataFrame({"series_id": key[0], "day": rows.days, "value": rows.values, **verdict})
 
     rows = labelled(days).select("series_id", F.unix_date(LEDGER.time).alias("day"), F.col("balance").alias("value"))
     traced = rows.join(warmed_up, "series_id", "left").groupBy("series_id")

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgercast.functions.calendar import utc_day
 from ledgercast.operators.monitoring.predictions import daily_statistics
 from ledgercast.operators.skew import Grouping
 from ledgercast.sources.day_log import DayLog
-from ledgercast.sources.storage import materialize
 from ledgercast.sources.versioned import VersionedTable
-from ledgercast.streaming.runtime import start
+from ledgercast.streaming.runtime import start, start_appending
 
 SEEN = "prediction_id string, series_id bigint, created_at timestamp, prediction double"
+SEEN_COLUMNS = ("prediction_id", "series_id", "created_at", "prediction")
 
 
 def daily_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -35,17 +37,12 @@ def start_daily_monitor(log: DataFrame, bins: str, output: str, every: str | Non
         table, seen = daily_table(spark, output), DayLog(spark, f"{output}/seen", SEEN)
         if table.has_batch(batch_id):
             return
-        seen.append(batch)
-        rows = seen.read_days(seen.days_of(batch))
+        days = seen.days_of(batch)
+        seen.append(batch, days)
+        rows = seen.read_days(days)
         table.commit(daily_statistics(rows, spark.read.parquet(bins), Grouping.measure(rows)), batch_id)
 
-    narrow = log.select("prediction_id", "series_id", "created_at", "prediction")
-    return start(log.sparkSession, narrow.writeStream.foreachBatch(refresh), output, every)
-
-
-def matches_table(spark: SparkSession, output: str) -> VersionedTable:
-    """Every streamed prediction with the best report on it so far."""
-    return VersionedTable(spark, f"{output}/matches.versioned", utc_day(F.col("created_at")))
+    return start(log.sparkSession, log.select(*SEEN_COLUMNS).writeStream.foreachBatch(refresh), output, every)
 
 
 def start_actuals_matching(
@@ -56,30 +53,40 @@ def start_actuals_matching(
     disorder: str = "1 day",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Match each prediction with the latest true value reported within ``wait_hours`` of it.
+    """Match each prediction with the true values reported within ``wait_hours`` of it.
 
-    Every prediction is stored at once as unmatched and updated as reports come in, so the table is complete at all
-    times. The join lets go of a prediction when the slower stream has passed its waiting time; either stream may
-    be out of order by up to ``disorder``.
+    Every prediction is appended at once as ``waiting`` and again for each report that it is ``matched`` with, so
+    nothing is held back and nothing is rewritten; :func:`read_matches` picks the winners. The join lets go of a
+    prediction when the slower stream has passed its waiting time. Either stream may be out of order by ``disorder``.
     """
-    predictions = log.select("prediction_id", "series_id", "prediction", "created_at")
-    predictions = predictions.withWatermark("created_at", disorder)
+    predictions = _without_nearby_copies(log.select(*SEEN_COLUMNS)).withWatermark("created_at", disorder)
     reports = actuals.select(F.col("prediction_id").alias("reported_id"), "actual", "reported_at")
-    reports = reports.withWatermark("reported_at", disorder).where("reported_id IS NOT NULL AND actual IS NOT NULL")
+    reports = _without_nearby_copies(reports).withWatermark("reported_at", disorder)
     in_time = F.expr(
-        "prediction_id = reported_id AND reported_at >= created_at "
+        "prediction_id = reported_id AND actual IS NOT NULL AND reported_at >= created_at "
         f"AND reported_at <= created_at + INTERVAL {int(wait_hours)} HOURS"
     )
     matched = predictions.dropDuplicates(["prediction_id", "created_at"]).join(reports, in_time).drop("reported_id")
-    candidates = matched.unionByName(predictions, allowMissingColumns=True)
+    outcome = F.when(F.col("actual").isNull(), "waiting").otherwise("matched")
+    rows = matched.unionByName(predictions, allowMissingColumns=True).withColumn("outcome", outcome)
+    return start_appending(rows, output, every)
+
 
-    def best(rows: DataFrame) -> DataFrame:
-        latest = rows.groupBy(*predictions.columns).agg(F.max(F.struct("reported_at", "actual")).alias("report"))
-        return latest.select(*predictions.columns, "report.actual", "report.reported_at")
+def read_matches(spark: SparkSession, output: str) -> DataFrame:
+    """Each streamed prediction with its latest matching report, on a tie the greatest; nulls if it has none."""
+    stored = spark.read.schema(f"{SEEN}, actual double, reported_at timestamp").parquet(f"{output}/rows")
+    latest = stored.groupBy(*SEEN_COLUMNS).agg(F.max(F.struct("reported_at", "actual")).alias("report"))
+    return latest.select(*SEEN_COLUMNS, "report.actual", "report.reported_at")
+
+
+def _without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch.
+
+    Stateful operators combine nothing before their shuffle, so a flood of retries would all land on one task.
+    """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table, changes = matches_table(batch.sparkSession, output), materialize(best(batch))
-        if not table.has_batch(batch_id) and not changes.isEmpty():
-            table.upsert(changes, lambda stored, fresh: best(stored.unionByName(fresh)), batch_id)
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return start(log.sparkSession, candidates.writeStream.foreachBatch(upsert), output, every)
+    return stream.mapInArrow(distinct, stream.schema)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -10,13 +11,21 @@ import pandas as pd
 BEFORE_ANY_DAY = np.iinfo(np.int32).min
 
 
-def split_by_lateness(chunks: Iterator[pd.DataFrame], last_day: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """A series' new rows in order of ``day``, and the late ones: those of a day that has been processed already.
+class Rows(NamedTuple):
+    """Day numbers and the values that belong to them."""
 
-    Of several rows for one new day the one with the lowest value counts, whatever order they came in.
+    days: np.ndarray
+    values: np.ndarray
+
+
+def split_by_lateness(chunks: Sequence[pd.DataFrame], last_day: int) -> tuple[Rows, Rows, int]:
+    """A series' new rows in order of ``day``, the late ones, and the last day afterwards.
+
+    A row is late if its day, or a later one, has been processed. Of several rows for one new day the one with the
+    lowest ``value`` counts, whatever order they came in.
     """
-    rows = pd.concat(chunks, ignore_index=True)
-    order = np.lexsort((rows["value"].to_numpy(), rows["day"].to_numpy()))
-    days = rows["day"].to_numpy()[order].astype(np.int64)
-    fresh = np.diff(np.maximum(days, last_day), prepend=last_day) > 0
-    return rows.take(order[fresh]), rows.take(order[~fresh])
+    days, values = (np.concatenate([chunk[name].to_numpy() for chunk in chunks]) for name in ("day", "value"))
+    order = np.lexsort((values, days))
+    days, values = days[order], values[order]
+    fresh = np.diff(np.maximum(days, last_day).astype(np.int64), prepend=last_day) > 0
+    return Rows(days[fresh], values[fresh]), Rows(days[~fresh], values[~fresh]), max(last_day, int(days[-1]))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.operators.monitoring.anomalies import fit_detectors
+from ledgercast.operators.monitoring.anomalies import fit_detectors, save_detectors
 from ledgercast.operators.monitoring.predictions import frozen_bins
 from ledgercast.panel import LEDGER
 from ledgercast.sources.files import write_table
@@ -36,7 +36,7 @@ def stream_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day of the monitored period, tested against the isolation forest of its series' earlier days."""
     output, (history, monitored) = run_folder(spark, "stream-anomalies"), _periods(spark, data_dir)
     saved = f"{output}/detectors.parquet"
-    write_table(fit_detectors(history, AMOUNTS).drop(LEDGER.time, "anomaly_score"), saved)
+    save_detectors(fit_detectors(history, AMOUNTS).drop(LEDGER.time, "anomaly_score"), saved)
     replay(partial(detectors.start_anomaly_tests, detectors=saved, output=output), output, _by_day(monitored))
     return detectors.read_verdicts(spark, output)
 
@@ -70,7 +70,7 @@ def stream_late_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed prediction with the latest true value reported within seven days of it, if any."""
     output, actuals = run_folder(spark, "stream-actuals"), _by_instant(load(spark, data_dir, "actuals"), "reported_at")
     replay(partial(monitoring.start_actuals_matching, output=output), output, _log_slices(spark, data_dir), actuals)
-    return monitoring.matches_table(spark, output).read().drop("created_at")
+    return monitoring.read_matches(spark, output).drop("created_at")
 
 
 def _periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -80,8 +80,7 @@ def _periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _log_slices(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    log = load(spark, data_dir, "prediction_log").select("prediction_id", "series_id", "created_at", "prediction")
-    return _by_instant(log, "created_at")
+    return _by_instant(load(spark, data_dir, "prediction_log").select(*monitoring.SEEN_COLUMNS), "created_at")
 
 
 def _by_day(days: DataFrame) -> list[DataFrame]:

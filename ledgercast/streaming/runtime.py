@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from ledgercast.functions.columns import nullify_non_finite
 from ledgercast.session import concurrently, task_count
 
-SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 REPLAY_BATCHES = 3
 
 
@@ -27,17 +26,23 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str
     """Start a stream that runs at the interval ``every`` or, without one, until it has caught up.
 
     A stream keeps its shuffle width for life and adaptive execution cannot narrow it, so where the session sets
-    none, it is sized to the cluster and not left at Spark's 200.
+    none, it is sized to the cluster and not left at Spark's 200. No stream here emits anything merely because time
+    has passed, so batches without data are not run. The stream copies these settings; the session gets its own back.
     """
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if spark.conf.get(SHUFFLE_SETTING, None):
-        return writer.start()
-    spark.conf.set(SHUFFLE_SETTING, task_count(spark))
+    settings = {
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
         return writer.start()
     finally:
-        spark.conf.unset(SHUFFLE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def start_appending(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

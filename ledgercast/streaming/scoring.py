@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgercast.functions.columns import finite
+from ledgercast.operators.features.covariates import SideInputs
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.models import scoring
 from ledgercast.operators.models.registry import resolve_models, serving_models
@@ -41,17 +42,22 @@ def start_request_scoring(requests: DataFrame, registry: str, output: str, every
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
-    """Every recorded request with its prediction or its error, from the log and the quarantine."""
+    """Every recorded request with its prediction or, unless a retry has since succeeded, its error."""
     served, refused = (day_log.read() for day_log in request_logs(spark, output))
     successes = served.selectExpr(
         "bigint(prediction_id) AS request_id", "series_id", "log_date", "bigint(model_version)", "prediction"
     )
     failures = refused.select("request_id", "series_id", "log_date", "model_version", "error")
-    return successes.unionByName(failures, allowMissingColumns=True)
+    return successes.unionByName(failures.join(successes, "request_id", "left_anti"), allowMissingColumns=True)
 
 
 def start_day_scoring(
-    days: DataFrame, registry: str, output: str, lookback: Lookback = Lookback(), every: str | None = None
+    days: DataFrame,
+    registry: str,
+    output: str,
+    lookback: Lookback = Lookback(),
+    sides: SideInputs = SideInputs(),
+    every: str | None = None,
 ) -> StreamingQuery:
     """Score each arriving ledger day with its series' serving model, from a remembered window of balances.
 
@@ -62,10 +68,10 @@ def start_day_scoring(
 
     def remember(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last_day, window = state.get if state.exists else (BEFORE_ANY_DAY, [np.nan] * depth)
-        fresh, late = split_by_lateness(chunks, last_day)
-        stretches = [[*window, *rows["value"].tolist()] for rows in (fresh, late)]
-        state.update((int(fresh["day"].to_numpy().max(initial=last_day)), stretches[0][-depth:]))
-        arrived = [rows["day"].tolist() for rows in (fresh, late)]
+        fresh, late, last_day = split_by_lateness(list(chunks), last_day)
+        stretches = [[*window, *rows.values.tolist()] for rows in (fresh, late)]
+        state.update((last_day, stretches[0][-depth:]))
+        arrived = [rows.days.tolist() for rows in (fresh, late)]
         yield pd.DataFrame({"series_id": key[0], "late": [False, True], "days": arrived, "values": stretches})
 
     def score(batch: DataFrame, batch_id: int) -> None:
@@ -80,7 +86,7 @@ def start_day_scoring(
             F.get("values", F.col("place") + depth).alias("balance"),
             F.slice("values", F.col("place") + 1, depth).alias("earlier"),
         )
-        scored = scoring.score_after_history(rows, F.col(LEDGER.time), lookback, F.when(F.col("late"), "late"))
+        scored = scoring.score_after_history(rows, LEDGER.time, lookback, sides, F.when(F.col("late"), "late"))
         outcome = F.coalesce("error", F.lit("scored")).alias("outcome")
         forecasts = scored.select(*LEDGER.index, "model.model_version", "prediction", "balance", outcome)
         forecasts.write.parquet(f"{output}/forecasts/batch={batch_id}", "overwrite", "outcome")

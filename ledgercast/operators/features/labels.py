@@ -23,6 +23,6 @@ def label_from_tail(
     labels = from_end(source.select(*panel.index, panel.target), panel.time)
     matched = from_end(features.drop(panel.time, panel.target), order).join(labels, [*panel.keys, "_from_end"], "left")
     unmatched = F.col(panel.time).isNull()
-    judged = matched.withColumn("_refused", F.bool_or(unmatched).over(panel.whole))
+    assessed = matched.withColumn("_refused", F.bool_or(unmatched).over(panel.whole))
     refused = matched.where(unmatched).groupBy(*panel.keys).agg(F.count("*").alias("surplus_rows"))
-    return judged.where(~F.col("_refused")).drop("_from_end", "_refused"), refused
+    return assessed.where(~F.col("_refused")).drop("_from_end", "_refused"), refused

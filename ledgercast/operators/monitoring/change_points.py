@@ -61,7 +61,7 @@ def change_points_after_baseline(
 ) -> DataFrame:
     """Per logged series: whether the variance detector alarms on its served predictions, having seen its baseline.
 
-    If no served prediction has a value the baseline itself is judged; under ``min_values`` in all nothing is.
+    If no served prediction has a value the baseline itself is assessed; under ``min_values`` in all nothing is.
     """
     keys = list(grouping.keys)
 

@@ -21,7 +21,7 @@ def decide(reports: DataFrame, thresholds: Thresholds = Thresholds(), keys: Sequ
     """One ``decision`` per series and report date, from its newest report of each kind; either may be absent.
 
     The first rule that matches wins: *blocked* if the data is too poor to train on, *skip* if there is too little
-    of it to judge, *retrain* on a grown error, critical drift or a streak of anomalies, and otherwise *skip*.
+    of it to assess, *retrain* on a grown error, critical drift or a streak of anomalies, and otherwise *skip*.
     """
     report = F.struct("report_kind", "report_id", "created_at", "report_status", "need_retrain", "reasons", "metrics")
 

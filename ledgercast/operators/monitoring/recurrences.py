@@ -63,14 +63,14 @@ def variance_scan(values: np.ndarray, gain: float, detector: Detector, state: St
         errors = np.square(values - means)
     variances, *error_state = _weighted_means(errors, detector.beta, state.error_sum, state.error_weight, 1.0)
     statistics = _roberts(_log_ratios(errors, variances, gain), state.statistic, detector.ceiling)
-    return _judge(means, variances, statistics, detector, State(*value_state, *error_state, *state[4:]))
+    return _with_alarms(means, variances, statistics, detector, State(*value_state, *error_state, *state[4:]))
 
 
 def mean_scan(values: np.ndarray, detector: Detector, state: State = State()) -> Trace:
     """The one-sided CUSUM statistic for a rise in mean. The trace's detail is the value's z-score.
 
-    The variance estimate follows the squared gap between the z-score and the raw mean. That mixes two scales, but
-    it is the definition that alarm thresholds have been tuned on.
+    The variance estimate follows the squared gap between the z-score and the raw mean. That mixes two scales on
+    purpose, and means that the alarms depend on the unit of the values.
     """
     value_sum, value_weight, error_sum, error_weight, statistic, alarms = state
     keep_mean, keep_error, shift, rows = 1 - detector.alpha, 1 - detector.beta, detector.mean_shift, []
@@ -82,7 +82,7 @@ def mean_scan(values: np.ndarray, detector: Detector, state: State = State()) ->
         error_sum, error_weight = keep_error * error_sum + (z - mean) * (z - mean), keep_error * error_weight + 1
         rows.append((mean, z, statistic))
     state = State(value_sum, value_weight, error_sum, error_weight, statistic, alarms)
-    return _judge(*np.reshape(rows, (-1, 3)).T, detector, state)
+    return _with_alarms(*np.reshape(rows, (-1, 3)).T, detector, state)
 
 
 def stretch_effect(values: np.ndarray, gain: float, detector: Detector, assumed: State) -> list[float]:
@@ -130,7 +130,7 @@ def _roberts(log_ratios: np.ndarray, start: float, ceiling: float) -> np.ndarray
     return np.fromiter(steps, float)[1:]
 
 
-def _judge(means: np.ndarray, details: np.ndarray, statistics: np.ndarray, detector: Detector, state: State) -> Trace:
+def _with_alarms(means: np.ndarray, details: np.ndarray, statistics: np.ndarray, detector: Detector, state: State) -> Trace:
     alarms, bits = statistics > detector.threshold, np.arange(detector.window)[::-1]
     flags = np.concatenate((int(state.alarms) >> bits & 1, alarms))
     running = np.cumsum(flags)

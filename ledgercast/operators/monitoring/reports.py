@@ -36,7 +36,7 @@ def drift_report(
 ) -> DataFrame:
     """Per series: the drift ``status`` over all columns, its ``reasons``, and the metrics of each column.
 
-    Numeric columns are judged by their stability index, in order of name; once one is critical, later ones are
+    Numeric columns are assessed by their stability index, in order of name; once one is critical, later ones are
     named only if they are critical too. Other columns warn if a category's share has moved far.
     """
     keys, by_column = list(panel.keys), grouping.by("column_name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from ledgercast.sources.storage import materialize
 from ledgercast.sources.tables import AMOUNTS, SCHEMAS
 from ledgercast.sources.versioned import VersionedTable, month_of
 
+log = logging.getLogger(__name__)
+
 ARRIVAL = "_arrival"
 # A day without one of these indicators is of no use to the models.
 REQUIRED_INDICATORS = (
@@ -99,6 +102,8 @@ def _read_deliveries(
     if single_series:
         raw = raw.withColumns({key: F.lit(0).cast("bigint") for key in panel.keys})
     require_columns(raw, [*panel.keys, date_column])
+    if panel.target not in raw.columns:
+        log.warning("%s has no target column %r among %s", source, panel.target, raw.columns)
 
     if sequence_column not in raw.columns:
         arrival = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
@@ -160,7 +165,7 @@ def merge_feed(
 
 
 def check_files(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Judge every dropped ledger file, and list the refused ones in ``<output>/refused.csv``.
+    """Assess every dropped ledger file, and list the refused ones in ``<output>/refused.csv``.
 
     ``files`` is a Parquet table with one row per file, or the folder that the files were dropped in.
     """
@@ -250,10 +255,11 @@ def assemble(spark: SparkSession, ledger: str, downloads: str, tax_calendar: str
 
 
 def export(spark: SparkSession, source: str, destination: str, schema: str | None = None) -> DataFrame:
-    """Copy a table to the format named by the destination's suffix, replacing an earlier export."""
+    """Copy a table to the format named by the destination's suffix, replacing an earlier export, and read it back."""
     if source.rstrip("/") == destination.rstrip("/"):
         raise ValueError("A table cannot be exported onto itself.")
-    return write_table(fan_out(read_table(spark, source, schema), source), destination)
+    write_table(fan_out(read_table(spark, source, schema), source), destination)
+    return read_table(spark, destination, schema)
 
 
 def archive_predictions(spark: SparkSession, source: str, log: str) -> DataFrame:

@@ -17,8 +17,8 @@ WITH sides AS (
 )
 SELECT series_id,
     CASE WHEN max(psi) >= 0.25 THEN 'critical' WHEN count(finding) > 0 THEN 'warning' ELSE 'ok' END AS status,
-    last(column_name ORDER BY psi, column_name) FILTER (psi IS NOT NULL) AS most_drifted_column,
-    max(psi) AS max_psi, max(ks_statistic) AS max_ks_statistic, max(max_share_delta) AS max_share_delta,
+    last(column_name ORDER BY round(psi, 9), column_name) FILTER (psi IS NOT NULL) AS most_drifted_column,
+    round(max(psi), 9) AS max_psi, max(ks_statistic) AS max_ks_statistic, max(max_share_delta) AS max_share_delta,
     coalesce(string_agg('data_drift:' || column_name || ':' || finding, ',' ORDER BY column_name), '') AS reasons
 FROM findings
 GROUP BY series_id

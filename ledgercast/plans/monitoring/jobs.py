@@ -25,14 +25,14 @@ from ledgercast.sources.tables import AMOUNTS, SCHEMAS
 
 @dataclass(frozen=True)
 class _Check:
-    """A report whose inputs have been read: the series that they mention, and how to judge any list of series."""
+    """A report whose inputs have been read: the series that they mention, and how to assess any list of series."""
 
     kind: str
     series: DataFrame
-    judge: Callable[[DataFrame], DataFrame]
+    assess: Callable[[DataFrame], DataFrame]
 
     def publish(self, series: DataFrame, output: str, day: date, thresholds: Thresholds) -> DataFrame:
-        report = reports.stamped(self.judge(series), self.kind, day, datetime.now(timezone.utc), thresholds)
+        report = reports.stamped(self.assess(series), self.kind, day, datetime.now(timezone.utc), thresholds)
         return write_dated(report, f"{output}/{self.kind}s.json", day)
 
 

@@ -23,7 +23,7 @@ WITH quality AS ({{data_quality}}), sides AS (
     SELECT DISTINCT series_id, 'data_drift:' || column_name || ':category_share_delta'
     FROM ({{_category_shares}})
     WHERE status = 'warning'
-), judged AS (
+), assessed AS (
     SELECT series_id, bool_or(reason LIKE 'alert:%') AS poor, bool_or(reason LIKE '%psi>critical') AS drifting,
         coalesce(string_agg(nullif(reason, ''), ',' ORDER BY reason), '') AS reasons
     FROM findings
@@ -31,4 +31,4 @@ WITH quality AS ({{data_quality}}), sides AS (
 )
 SELECT series_id, CASE WHEN poor OR drifting THEN 'critical' WHEN reasons <> '' THEN 'warning' ELSE 'ok' END AS status,
     drifting AND NOT poor AS need_retrain, reasons
-FROM judged
+FROM assessed

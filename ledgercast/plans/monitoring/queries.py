@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercast.functions.distributions import snap
 from ledgercast.functions.status import comma_joined, grade
 from ledgercast.operators.monitoring import change_points, drift, predictions, quality, reports
 from ledgercast.operators.monitoring.thresholds import Thresholds
@@ -62,7 +63,7 @@ def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One drift verdict per series over all its numeric and categorical columns, naming the one that moved most."""
     ledger = spread(load(spark, data_dir, "ledger_days"), LEDGER.keys)
-    worst = F.array_max(F.transform("numeric", lambda column: F.struct(column["psi"], column["column_name"])))
+    worst = F.array_max(F.transform("numeric", lambda column: F.struct(snap(column["psi"]), column["column_name"])))
     worst = worst.cast("struct<psi: double, name: string>")
     return reports.drift_report(drift.sides_around(ledger, MONITORING_START), SERIES).select(
         "series_id",

@@ -52,7 +52,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' predictors, judged on its earlier rows: dropped as mostly missing, constant or redundant."""
+    """Each series' predictors, assessed on its earlier rows: dropped as mostly missing, constant or redundant."""
     output = run_folder(spark, "selection")
     jobs.select(spark, location(data_dir, "ledger_days"), output, candidates=PREDICTORS)
     scores, _ = jobs.load_selection(spark, f"{output}/selection")
@@ -81,7 +81,7 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' surviving predictors ranked by correlation and mutual information, keeping the best three."""
-    ranked = filters.judge_features(early_rows(load(spark, data_dir, "ledger_days")), PREDICTORS).where("selected")
+    ranked = filters.assess_features(early_rows(load(spark, data_dir, "ledger_days")), PREDICTORS).where("selected")
     kept = (F.col("score_rank") <= TOP_FEATURES).alias("kept")
     return ranked.select("series_id", "feature", "correlation", "mutual_info", "combined_score", "score_rank", kept)
 

@@ -16,10 +16,10 @@ WITH cells AS (SELECT *, series_id AS scope FROM ({{_early_cells}})), pairs AS (
     JOIN fit x ON x.scope = pairs.scope AND x.ordinal = a
     JOIN fit y ON y.scope = pairs.scope AND y.ordinal = b
     WHERE pairs.correlation > 0.95
-), judged AS (
+), assessed AS (
     SELECT *, coalesce(unfit, if(list_contains(losers, ordinal), 'high_correlation', NULL)) AS drop_reason
     FROM profile LEFT JOIN fit USING (scope, ordinal) LEFT JOIN ({{_pruning}}) USING (scope)
 )
 SELECT scope AS series_id, column_name AS feature, missing_rate, n_unique, correlation,
     drop_reason IS NULL AS selected, drop_reason
-FROM judged
+FROM assessed

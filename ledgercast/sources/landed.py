@@ -1,6 +1,6 @@
 """Ledger files dropped in an object store, each with its own format and header.
 
-The input has one row per file: ``file_path``, ``series_id``, ``modified_at`` and ``file_text``. Files are judged
+The input has one row per file: ``file_path``, ``series_id``, ``modified_at`` and ``file_text``. Files are assessed
 and parsed inside their row, so any number of layouts is read in one scan and a bad file cannot affect another.
 """
 

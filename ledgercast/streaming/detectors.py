@@ -77,12 +77,12 @@ def start_change_alarms(
         "statistic",
         (F.col("statistic") > detector.threshold).alias("alarm"),
         F.when(on_time, regime(F.col("red"))).alias("regime"),
-        F.when(on_time, "judged").otherwise("late").alias("outcome"),
+        F.when(on_time, "on_time").otherwise("late").alias("outcome"),
     )
     return start_appending(alarms, output, every)
 
 
-def read_alarms(spark: SparkSession, output: str, outcome: str = "judged") -> DataFrame:
+def read_alarms(spark: SparkSession, output: str, outcome: str = "on_time") -> DataFrame:
     """The stored alarms or, with the outcome ``late``, the rows that were set aside."""
     return spark.read.schema(ALARMS).parquet(f"{output}/rows").where(F.col("outcome") == outcome).drop("outcome")
 

@@ -44,7 +44,7 @@ def folder(request, data_dir, table, stored):
     return stored(files, "landed_files").rpartition("/")[0]
 
 
-def judged(folder):
+def assessed(folder):
     return [(f, *brute_force.ledger_file(f["file_path"], f["file_text"])) for f in records(folder, "landed_files")]
 
 
@@ -55,7 +55,7 @@ def test_verdicts(spark, folder):
             status,
             *((len(body), ",".join(sorted(body[0])), "balance" in body[0]) if body else [None] * 3),
         )
-        for file, status, body in judged(folder)
+        for file, status, body in assessed(folder)
     ]
     verdicts = queries.check_landed_files(spark, folder)
     assert rows(verdicts, "file_path", "status", "n_rows", "column_names", "has_target") == sorted(expected)
@@ -65,7 +65,7 @@ def test_rows(spark, folder):
     expected = [
         (file["file_path"], number, file["series_id"], brute_force.iso_day(str(row["date"]).strip(" ")))
         + tuple(brute_force.decimal(row.get(name)) for name in AMOUNTS)
-        for file, _, body in judged(folder)
+        for file, _, body in assessed(folder)
         for number, row in enumerate(body or (), start=1)
     ]
     assert rows(queries.read_landed_files(spark, folder)) == sorted(expected)
@@ -73,7 +73,7 @@ def test_rows(spark, folder):
 
 def test_column_types(spark, folder):
     expected = []
-    for file, _, body in judged(folder):
+    for file, _, body in assessed(folder):
         for name in set(body[0] if body else ()) - {"date"}:
             values = [row[name] for row in body if row[name] is not None]
             numbers = sum(brute_force.decimal(value) is not None for value in values)

@@ -53,7 +53,7 @@ def ridge(penalty: float) -> Candidate:
     return Candidate(f"ridge_{penalty}", "linear", LinearRegression(regParam=penalty, solver="normal"))
 
 
-def huber(iterations: int = 30) -> Candidate:
+def huber(iterations: int = 20) -> Candidate:
     """Linear regression that spikes in the target cannot pull far."""
     return Candidate("huber", "robust_linear", LinearRegression(loss="huber", regParam=0.001, maxIter=iterations))
 

@@ -18,7 +18,7 @@ from ledgercast.operators.monitoring.recurrences import (
     variance_scan,
 )
 from ledgercast.operators.series import map_series, pack, spread, unpack
-from ledgercast.operators.skew import Grouping, running_sum
+from ledgercast.operators.skew import Grouping, hot_keys_apart, running_sum
 from ledgercast.panel import LEDGER, Panel
 from ledgercast.sources.storage import materialize
 
@@ -56,6 +56,7 @@ def _alarms(df: DataFrame, scan: Callable[[np.ndarray, float], tuple], detail: s
     return unpack(traces, panel.keys, [panel.time, *fields]).withColumn("regime", regime(F.col("regime")))
 
 
+@hot_keys_apart
 def change_points_after_baseline(
     served: DataFrame, baseline: DataFrame, grouping: Grouping, detector: Detector = Detector(), min_values: int = 10
 ) -> DataFrame:
@@ -71,26 +72,25 @@ def change_points_after_baseline(
     rows = timeline(baseline, False, F.unix_date("value_date"), F.lit("")).union(
         timeline(served, True, F.unix_micros("created_at"), F.col("prediction_id"))
     )
-    chunks = _chunks(rows, grouping, detector)
 
     def tally(values: np.ndarray, gain: float, entry: np.ndarray, n_logged: int) -> tuple:
         trace = variance_scan(values, gain, detector, State(*entry.tolist()))
-        windows = (slice(0, None), slice(values.size - n_logged, None))
-        return tuple([trace.alarm[w].size, int(trace.alarm[w].sum()), int(trace.red[w].sum())] for w in windows)
-
-    tallies = map_series(chunks, tally, ["values", "gain", "entry", "n_logged"], "all array<long>, own array<long>")
-    whole, own = ([F.sum(F.col(name)[place]) for place in range(3)] for name in ("all", "own"))
-    size, alarms, reds = (
-        F.when(whole[0] < min_values, None).when(own[0] > 0, of_own).otherwise(of_whole)
-        for of_own, of_whole in zip(own, whole)
-    )
+        starts = 0, values.size - n_logged
+        return tuple((values.size - at, int(trace.alarm[at:].sum()), int(trace.red[at:].sum())) for at in starts)
+
+    def recent(count: str) -> Column:
+        counted = F.when(F.sum("of_log.size") > 0, F.sum(f"of_log.{count}")).otherwise(F.sum(f"of_all.{count}"))
+        return F.when(F.sum("of_all.size") >= min_values, counted)
+
+    inputs, counts = ["values", "gain", "entry", "n_logged"], "struct<size: bigint, alarms: bigint, reds: bigint>"
+    tallies = map_series(_chunks(rows, grouping, detector), tally, inputs, f"of_all {counts}, of_log {counts}")
     report = tallies.groupBy(*keys).agg(
         F.bool_or("logged").alias("logged"),
-        whole[0].alias("n_values"),
-        size.alias("recent_window"),
-        alarms.alias("recent_alarms"),
-        (alarms > 0).alias("change_point_detected"),
-        (reds > 0).alias("red_detected"),
+        F.sum("of_all.size").alias("n_values"),
+        recent("size").alias("recent_window"),
+        recent("alarms").alias("recent_alarms"),
+        (recent("alarms") > 0).alias("change_point_detected"),
+        (recent("reds") > 0).alias("red_detected"),
     )
     return report.where("logged").drop("logged")
 
@@ -98,8 +98,7 @@ def change_points_after_baseline(
 def _chunks(rows: DataFrame, grouping: Grouping, detector: Detector) -> DataFrame:
     """Each series as bounded arrays of ``values``, with its ``gain`` and the detector's exact state on ``entry``.
 
-    A short series is one chunk. The recurrence over a long one is sequential, but the effect of a chunk on the
-    state is a dozen numbers. So all chunks are scanned in parallel, and only their effects are chained in order.
+    A short series is one chunk; a long one is ranked across the cluster and cut by rank.
     """
     keys, chunk_keys, value = list(grouping.keys), [*grouping.keys, "chunk"], F.col("value")
     totals = F.bool_or("logged").alias("logged"), F.count(F.when(F.col("logged"), value)).alias("n_logged")
@@ -115,6 +114,16 @@ def _chunks(rows: DataFrame, grouping: Grouping, detector: Detector) -> DataFram
     series = counted.groupBy(*keys).agg(gain_of("value"), (F.max(number) > 0).alias("is_cut"))
     chunks = grouping.attach(chunks.withColumn("values", F.array_compact("values")), series, "chunk")
     chunks = materialize(spread(chunks, chunk_keys))
+    entries = _entry_states(chunks.where("is_cut").select(*chunk_keys, "values", "gain"), keys, detector)
+    return chunks.join(entries, chunk_keys, "left").withColumn("entry", F.coalesce("entry", fresh))
+
+
+def _entry_states(chunks: DataFrame, keys: list[str], detector: Detector) -> DataFrame:
+    """The detector's state on ``entry`` to each chunk.
+
+    The recurrence is sequential, but the effect of a chunk on the state is a dozen numbers. So all chunks are
+    scanned in parallel from an assumed state, and only their effects are chained in order to correct it.
+    """
 
     def effect(values: np.ndarray, gain: float, entry: np.ndarray) -> tuple:
         return (stretch_effect(values, gain, detector, State(*entry.tolist())),)
@@ -122,12 +131,11 @@ def _chunks(rows: DataFrame, grouping: Grouping, detector: Detector) -> DataFram
     def chain(effects: np.ndarray) -> tuple:
         return ([list(state) for state in accumulate(effects[:-1], after_stretch, initial=State())],)
 
-    cut = chunks.where("is_cut").select(*chunk_keys, "values", "gain")
-    entered = cut.withColumn("entry", fresh)
+    entered = chunks.withColumn("entry", F.lit(list(State())))
     for _ in range(HAND_OVERS):
         effects = map_series(entered, effect, ["values", "gain", "entry"], "effect array<double>")
         ordered = pack(effects, keys, "chunk", effects=F.col("effect"))
         chained = map_series(ordered, chain, ["effects"], "entry array<array<double>>")
         entries = unpack(chained, keys, ["chunk", "entry"])
-        entered = cut.join(entries, chunk_keys, "left")
-    return chunks.join(entries, chunk_keys, "left").withColumn("entry", F.coalesce("entry", fresh))
+        entered = chunks.join(entries, [*keys, "chunk"], "left")
+    return entries

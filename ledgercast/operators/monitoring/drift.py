@@ -27,7 +27,7 @@ from ledgercast.functions.distributions import (
 )
 from ledgercast.operators.profiles import stack_columns
 from ledgercast.operators.quantiles import ranked_quantiles
-from ledgercast.operators.skew import Grouping, running_sum
+from ledgercast.operators.skew import Grouping, hot_keys_apart, running_sum
 from ledgercast.panel import LEDGER, Panel
 from ledgercast.sources.storage import materialize
 
@@ -73,6 +73,7 @@ def moment_shift(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
     return moments.withColumns({"mean_shift": shift / unit, "std_ratio": F.col("current_std") / unit})
 
 
+@hot_keys_apart
 def population_stability(sides: DataFrame, grouping: Grouping) -> DataFrame:
     """Each group's ``psi`` over the deciles of its daily baseline; null under two values on either side.
 
@@ -164,16 +165,6 @@ def sketch_drift(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.percentile_approx(before, levels, SKETCH_ACCURACY).alias("before"),
         F.percentile_approx(now, levels, SKETCH_ACCURACY).alias("now"),
     )
-
-    def steps(side: str, step: int) -> Column:
-        return F.transform(side, lambda point: F.struct(point.alias("at"), F.lit(step).alias("step")))
-
-    def walk(state: Column, point: Column) -> Column:
-        widest = F.greatest(state["widest"], F.when(point["at"] > state["at"], F.abs(state["gap"])))
-        return F.struct(point["at"].alias("at"), (state["gap"] + point["step"]).alias("gap"), widest.alias("widest"))
-
-    merged = F.sort_array(F.concat(steps("before", 1), steps("now", -1)))
-    widest = F.aggregate(merged, F.expr("named_struct('at', double('-inf'), 'gap', 0, 'widest', 0)"), walk)["widest"]
     return sketches.select(
         *keys,
         "n_baseline",
@@ -181,10 +172,24 @@ def sketch_drift(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
         "n_distinct",
         F.get("before", SKETCH_POINTS // 2 - 1).alias("baseline_median"),
         F.get("now", SKETCH_POINTS // 2 - 1).alias("current_median"),
-        F.when(_comparable(), widest / SKETCH_POINTS).alias("ks_statistic"),
+        F.when(_comparable(), _widest_gap("before", "now") / SKETCH_POINTS).alias("ks_statistic"),
     )
 
 
+def _widest_gap(first: str, second: str) -> Column:
+    """For two equally long arrays: the largest difference, over all x, between their numbers of values at most x."""
+
+    def steps(values: str, step: int) -> Column:
+        return F.transform(values, lambda value: F.struct(value.alias("at"), F.lit(step).alias("step")))
+
+    def walk(state: Column, point: Column) -> Column:
+        widest = F.greatest(state["widest"], F.when(point["at"] > state["at"], F.abs(state["gap"])))
+        return F.struct(point["at"].alias("at"), (state["gap"] + point["step"]).alias("gap"), widest.alias("widest"))
+
+    merged = F.sort_array(F.concat(steps(first, 1), steps(second, -1)))
+    return F.aggregate(merged, F.expr("named_struct('at', double('-inf'), 'gap', 0, 'widest', 0)"), walk)["widest"]
+
+
 def category_shares(
     sides: DataFrame, grouping: Grouping, columns: Sequence[str], null_as_category: bool = False
 ) -> DataFrame:

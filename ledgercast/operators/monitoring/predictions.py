@@ -18,7 +18,7 @@ from ledgercast.functions.distributions import bin_counts, bin_number, decile_ed
 from ledgercast.functions.metrics import error_metrics
 from ledgercast.functions.parsing import parse_iso_day, parse_json
 from ledgercast.operators.quantiles import with_exact_quantiles
-from ledgercast.operators.skew import Grouping
+from ledgercast.operators.skew import Grouping, hot_keys_apart
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 FENCE_WIDTH = 1.5
@@ -95,6 +95,7 @@ def latest_reports(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     return usable.agg(F.max(F.struct("reported_at", "actual"))["actual"].alias("reported"))
 
 
+@hot_keys_apart
 def flag_outliers(served: DataFrame, grouping: Grouping) -> DataFrame:
     """Add the series' exact quartiles as ``quantiles``, and whether the row is ``flagged`` by Tukey's fences."""
     rows = with_exact_quantiles(served, grouping, "prediction", QUARTILES, "prediction_id")

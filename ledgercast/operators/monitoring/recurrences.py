@@ -130,7 +130,9 @@ def _roberts(log_ratios: np.ndarray, start: float, ceiling: float) -> np.ndarray
     return np.fromiter(steps, float)[1:]
 
 
-def _with_alarms(means: np.ndarray, details: np.ndarray, statistics: np.ndarray, detector: Detector, state: State) -> Trace:
+def _with_alarms(
+    means: np.ndarray, details: np.ndarray, statistics: np.ndarray, detector: Detector, state: State
+) -> Trace:
     alarms, bits = statistics > detector.threshold, np.arange(detector.window)[::-1]
     flags = np.concatenate((int(state.alarms) >> bits & 1, alarms))
     running = np.cumsum(flags)

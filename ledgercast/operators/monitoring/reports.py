@@ -23,7 +23,7 @@ from ledgercast.operators.monitoring.predictions import error_against_baseline,
 from ledgercast.operators.monitoring.quality import count_defects, rate_quality
 from ledgercast.operators.monitoring.thresholds import Thresholds
 from ledgercast.operators.profiles import stack_columns
-from ledgercast.operators.skew import Grouping
+from ledgercast.operators.skew import Grouping, hot_keys_apart
 from ledgercast.panel import LEDGER, Panel
 
 DATA_REPORT = "data_report"
@@ -31,6 +31,7 @@ PREDICTION_REPORT = "prediction_report"
 QUALITY_ALERT = "alert:data_quality_critical"
 
 
+@hot_keys_apart
 def drift_report(
     sides: DataFrame, grouping: Grouping, thresholds: Thresholds = Thresholds(), panel: Panel = LEDGER
 ) -> DataFrame:
@@ -40,7 +41,7 @@ def drift_report(
     named only if they are critical too. Other columns warn if a category's share has moved far.
     """
     keys, by_column = list(panel.keys), grouping.by("column_name")
-    values = stack_columns(sides, [*keys, "is_current"], numeric_columns(sides, panel.index))
+    values = stack_columns(grouping.gather(sides), [*keys, "is_current"], numeric_columns(sides, panel.index))
     numeric = _joined(
         drift.moment_shift(values, by_column.keys),
         by_column.keys,

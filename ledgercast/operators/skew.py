@@ -7,14 +7,17 @@ them over many tasks. Where there are none, its methods are the plain window or
 
 from __future__ import annotations
 
+import inspect
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import aliased
+from ledgercast.operators.series import spread
 from ledgercast.session import task_count
 from ledgercast.sources.storage import materialize
 
@@ -61,6 +64,7 @@ class Grouping:
     is_hot: Column | None = None
     ways: int = 1
     max_rows: int = DEFAULT_GROUP_ROWS
+    others_are_small: bool = True
 
     @classmethod
     def measure(cls, df: DataFrame, keys: Sequence[str] = ("series_id",)) -> Grouping:
@@ -73,7 +77,8 @@ class Grouping:
         if not hot:
             return cls(tuple(keys), max_rows=max_rows)
         ways = min(4 * math.ceil(hot[0]["size"] / max_rows), 2 * task_count(spark))
-        return cls(tuple(keys), fingerprint.isin([row["key"] for row in hot]), ways, max_rows)
+        is_hot = fingerprint.isin([row["key"] for row in hot])
+        return cls(tuple(keys), is_hot, ways, max_rows, others_are_small=len(hot) < MAX_HOT_KEYS)
 
     @property
     def skewed(self) -> bool:
@@ -84,6 +89,10 @@ class Grouping:
         """The same groups, divided further."""
         return replace(self, keys=(*self.keys, *more_keys))
 
+    def gather(self, df: DataFrame) -> DataFrame:
+        """Bring the rows of each group together if all groups are small, so that later steps share one shuffle."""
+        return df if self.skewed else spread(df.dropna(subset=list(self.keys)), self.keys)
+
     def attach(self, rows: DataFrame, table: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Join each of ``rows`` to its group's single row in ``table``, with a left or inner join.
 
@@ -127,6 +136,29 @@ class Grouping:
         return joined.withColumns(combined).drop("_piece", "_carried")
 
 
+def hot_keys_apart(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a per-group operator once for the hot keys and once, with its plain and cheaper plan, for all others.
+
+    The operator must have a parameter ``grouping``, and every table that it takes must have the key columns.
+    """
+
+    @wraps(operator)
+    def apart(*args, **kwargs) -> DataFrame:
+        given = inspect.signature(operator).bind(*args, **kwargs).arguments
+        grouping = given["grouping"]
+        if not (grouping.skewed and grouping.others_are_small):
+            return operator(**given)
+
+        def run(rows: Column, part: Grouping) -> DataFrame:
+            tables = {name: table.where(rows) for name, table in given.items() if isinstance(table, DataFrame)}
+            return operator(**{**given, **tables, "grouping": part})
+
+        hot = run(grouping.is_hot, replace(grouping, others_are_small=False))
+        return run(~grouping.is_hot, replace(grouping, is_hot=None)).unionByName(hot)
+
+    return apart
+
+
 def _accumulate(df: DataFrame, keys: Sequence[str], order: Sequence[str], running: dict[str, Running]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     frames = {own: window.rowsBetween(Window.unboundedPreceding, 0 if own else -1) for own in (True, False)}

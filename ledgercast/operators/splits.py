@@ -64,6 +64,13 @@ def split_labelled(df: DataFrame, part: Column, panel: Panel = LEDGER) -> DataFr
     return parted.where(F.col("split").isNotNull()).drop("row_no", "series_rows")
 
 
+def split_train_rows(parted: DataFrame, name: str, part: Column, panel: Panel = LEDGER) -> DataFrame:
+    """Split the train rows of an already split table again, into the column ``name``; it is null on other rows."""
+    is_train = F.col("split") == "train"
+    renumbered = numbered(parted, panel).withColumn("series_rows", F.count_if(is_train).over(panel.whole))
+    return renumbered.withColumn(name, F.when(is_train, part)).drop("row_no", "series_rows")
+
+
 def early_rows(df: DataFrame, validation_share: float = VALIDATION_SHARE, panel: Panel = LEDGER) -> DataFrame:
     """The labelled rows that precede the held-out share: what feature selection may look at."""
     return numbered(labelled(df, panel), panel).where(is_early(validation_share)).drop("row_no", "series_rows")

@@ -13,7 +13,6 @@ from ledgercast.operators.monitoring import change_points, drift, predictions, q
 from ledgercast.operators.monitoring.thresholds import Thresholds
 from ledgercast.operators.profiles import stack_columns
 from ledgercast.operators.quantiles import approximate_quantiles
-from ledgercast.operators.series import spread
 from ledgercast.operators.skew import Grouping
 from ledgercast.panel import LEDGER
 from ledgercast.plans.monitoring import inputs, jobs
@@ -41,14 +40,14 @@ def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population stability index of every numeric column per series, and the status that it earns."""
-    values = _measures(spread(load(spark, data_dir, "ledger_days"), LEDGER.keys))
+    values = _measures(SERIES.gather(load(spark, data_dir, "ledger_days")))
     indices = drift.population_stability(values, SERIES_COLUMNS)
     return indices.withColumn("status", LEVELS.psi_status(F.col("psi")))
 
 
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A two-sample Kolmogorov-Smirnov test of every numeric column per series."""
-    values = _measures(spread(load(spark, data_dir, "ledger_days"), LEDGER.keys))
+    values = _measures(SERIES.gather(load(spark, data_dir, "ledger_days")))
     return drift.ks_test(drift.value_counts(values, SERIES_COLUMNS.keys), SERIES_COLUMNS)
 
 
@@ -62,7 +61,7 @@ def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One drift verdict per series over all its numeric and categorical columns, naming the one that moved most."""
-    ledger = spread(load(spark, data_dir, "ledger_days"), LEDGER.keys)
+    ledger = load(spark, data_dir, "ledger_days")
     worst = F.array_max(F.transform("numeric", lambda column: F.struct(snap(column["psi"]), column["column_name"])))
     worst = worst.cast("struct<psi: double, name: string>")
     return reports.drift_report(drift.sides_around(ledger, MONITORING_START), SERIES).select(

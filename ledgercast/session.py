@@ -19,7 +19,10 @@ SETTINGS = {
     # Rows here are narrow but costly (windows, parsing), so small shuffles should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a wide plan.
+    # Stages and micro-batches repeat the same generated code; these two let it be compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

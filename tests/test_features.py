@@ -29,6 +29,16 @@ def test_known_values_after_the_warm_up(table):
     ]
 
 
+def test_features_never_look_ahead_or_at_other_series(table):
+    def features(own_tail, other, later_rate):
+        ledger = table(BALANCES, *series(1, [*range(34), *own_tail]), *series(2, other))
+        sides = SideInputs(DailyTable.covariates(table(RATES, (1, day(1), 1.0), (2, day(36), later_rate))))
+        built = FeatureState.fit(sides.covariates).training_rows(ledger, sides).drop("balance")
+        return rows(built.where((F.col("series_id") == 1) & (F.col("value_date") <= day(35))))
+
+    assert features([0, 0], range(50), 2.0) == features([99, None, 7], [], -5.0) != []
+
+
 def test_rows_and_arrays_give_the_same_features(table):
     values = [None if n == 4 else value for n, value in enumerate(np.random.default_rng(0).normal(size=45).tolist())]
     lookback = Lookback()

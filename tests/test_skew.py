@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgercast.operators import skew
 from ledgercast.operators.features.scaling import pooled_medians
 from ledgercast.operators.quantiles import exact_quantiles
 from ledgercast.operators.skew import Grouping, running_max, running_min, running_sum
@@ -37,11 +38,30 @@ def test_running_aggregates_and_totals_equal_plain_windows(events, tiny_groups):
     assert compute(Grouping.measure(events)) == compute(Grouping(("series_id",)))
 
 
-def test_a_salted_join_spreads_the_hot_key_and_keeps_every_row(table, events, tiny_groups):
-    names = table("series_id int, name string", (1, "hot"), (3, "cold"), (9, "unused")).hint("shuffle_hash")
+@pytest.mark.parametrize("limit, spread_keys", [(1000, {1, 2}), (1, {1, 2, 3, 4})])
+def test_small_groups_take_the_plain_plan_only_if_every_hot_key_is_known(
+    events, tiny_groups, monkeypatch, limit, spread_keys
+):
+    @skew.hot_keys_apart
+    def marked(df, grouping):
+        return df.withColumn("spread", F.lit(grouping.skewed))
+
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", limit)
+    result = marked(events, Grouping.measure(events))
+    assert rows(result.drop("spread")) == rows(events)
+    assert {key for (key,) in rows(result.where("spread"), "series_id")} == spread_keys
+
+
+def test_a_salted_join_spreads_the_hot_key_and_keeps_every_row(spark, table, events, tiny_groups):
+    names = table("series_id int, name string", (1, "hot"), (3, "cold"), (9, "unused")).hint("merge")
     joined = Grouping.measure(events).attach(events, names, "place")
     assert rows(joined) == rows(events.join(names, "series_id", "left"))
-    assert "salt" in joined._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        placed = rows(joined, "series_id", "name", "spark_partition_id()")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len({task for key, _, task in placed if key == 1}) > 1
 
 
 @pytest.mark.parametrize("split", [False, True])

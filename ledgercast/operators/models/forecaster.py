@@ -37,15 +37,20 @@ class Candidate:
 
 
 def random_forest(trees: int = 300, depth: int = 5) -> Candidate:
-    """A random forest whose splits each choose among the square root of the number of features."""
-    estimator = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED)
+    """A random forest whose splits each choose among the square root of the number of features.
+
+    Its histograms are kept small enough for a processor's cache, which outweighs the extra passes that this takes.
+    """
+    estimator = RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", maxMemoryInMB=2, seed=SEED
+    )
     return Candidate(f"random_forest_{trees}x{depth}", "random_forest", estimator, task_rows=500_000 // trees)
 
 
 def gradient_boosting(trees: int = 100, depth: int = 3, learning_rate: float = 0.1) -> Candidate:
     """Gradient-boosted trees on the squared error."""
     estimator = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=learning_rate, lossType="squared", seed=SEED)
-    return Candidate(f"gradient_boosting_{trees}x{depth}", "gradient_boosting", estimator)
+    return Candidate(f"gradient_boosting_{trees}x{depth}", "gradient_boosting", estimator, task_rows=12_000)
 
 
 def ridge(penalty: float) -> Candidate:

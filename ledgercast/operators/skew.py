@@ -90,7 +90,11 @@ class Grouping:
         return replace(self, keys=(*self.keys, *more_keys))
 
     def gather(self, df: DataFrame) -> DataFrame:
-        """Bring the rows of each group together if all groups are small, so that later steps share one shuffle."""
+        """Bring the rows of each group together if all groups are small, so that later steps share one shuffle.
+
+        A row without a key belongs to no group. Joins say so of their own accord; saying it here for all keeps the
+        shuffle identical in every branch of a plan, which is what lets Spark reuse it.
+        """
         return df if self.skewed else spread(df.dropna(subset=list(self.keys)), self.keys)
 
     def attach(self, rows: DataFrame, table: DataFrame, spread_by: str, how: str = "left") -> DataFrame:

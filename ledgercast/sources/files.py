@@ -29,7 +29,7 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {
     "parquet": {},
     # A bare empty field is always null. Naming a null marker that never occurs keeps "" as empty text.
-    "csv": {**_CSV, "multiLine": True, "nullValue": "\uffff", "timeZone": "UTC"},
+    "csv": {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue": "\uffff", "timeZone": "UTC"},
     "json": {"timeZone": "UTC"},
 }
 
@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None, infer_
 
     A declared ``schema`` is matched to the stored columns by name: absent columns are null and others are left
     out. Without one, CSV columns are typed by Spark unless ``infer_types`` is off, which keeps them as text.
-    A single JSON file is one document (an array of rows or one object); a JSON folder has a row per line.
+    JSON has one row per line, or is a single file that holds an array of rows or one object.
     """
     file_format = format_of(path)
     if file_format == versioned.SUFFIX:
@@ -56,12 +56,26 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None, infer_
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     if file_format == "csv":
         table = reader.option("inferSchema", infer_types and schema is None).load(path)
+        _refuse_repeated_headers(reader.options(header=False, inferSchema=False).load(path))
         return nullify_non_finite(conform(table, schema) if schema else table)
     if file_format == "json":
-        reader = reader.option("multiLine", is_file(spark, path))
+        reader = reader.option("multiLine", _is_json_document(spark, path))
     return nullify_non_finite((reader.schema(schema) if schema else reader).load(path))
 
 
+def _refuse_repeated_headers(lines: DataFrame) -> None:
+    """Spark would quietly number headers that differ in case only, which hides the collision."""
+    header = [name.lower() for name in lines.first() or () if name]
+    if len(set(header)) < len(header):
+        raise ValueError(f"Repeated column names in the header {header}")
+
+
+def _is_json_document(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file whose first line is not a whole object."""
+    whole_object = F.col("value").rlike(r"\A\s*\{.*\}\s*\z")
+    return is_file(spark, path) and spark.read.text(path).limit(1).where(whole_object).isEmpty()
+
+
 def fan_out(table: DataFrame, path: str) -> DataFrame:
     """Spread the table read from ``path`` over all tasks if it is one modest file, ahead of heavy work per row.
 

@@ -26,6 +26,7 @@ def test_a_single_series_csv_is_cleaned_in_file_order(spark, tmp_path, out):
     "name, text, message",
     [
         ("a.csv", "series_id,date_text,Net Flow,net_flow\n", "Repeated"),
+        ("a.csv", "series_id,date_text,Balance,balance\n", "Repeated"),
         ("a.csv", "series_id,balance\n", "absent"),
         ("a.json", "[]", "Unsupported"),
     ],

@@ -39,9 +39,18 @@ def test_writing_never_replaces_files_of_other_origin(table, tmp_path):
         assert (tmp_path / file).read_text() == "precious"
 
 
-def test_a_json_file_is_one_document_and_non_finite_numbers_are_null(spark, tmp_path):
-    (tmp_path / "a.json").write_text('[\n{"x": 1.5},\n{"x": NaN}, {"x": -Infinity}\n]')
-    assert rows(read_table(spark, str(tmp_path / "a.json"))) == [(None,), (None,), (1.5,)]
+@pytest.mark.parametrize("text", ['[\n{"x": 1.5},\n{"x": NaN}\n]', '{"x": 1.5}\n{"x": -Infinity}\n'])
+def test_a_json_file_is_a_document_or_lines_and_non_finite_numbers_are_null(spark, tmp_path, text):
+    (tmp_path / "a.json").write_text(text)
+    assert rows(read_table(spark, str(tmp_path / "a.json"))) == [(None,), (1.5,)]
+
+
+def test_csv_files_whose_headers_disagree_are_not_read_by_position(spark, tmp_path):
+    (tmp_path / "t.csv").mkdir()
+    (tmp_path / "t.csv" / "a").write_text("income,outcome\n1,2\n")
+    (tmp_path / "t.csv" / "b").write_text("outcome,income\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
+        read_table(spark, str(tmp_path / "t.csv")).collect()
 
 
 @pytest.mark.parametrize("name, text", [("t.json", '{"dates": ["2021-01-02", "x"]}'), ("t.csv", "day\n2021-01-02\n")])

@@ -34,9 +34,13 @@ JOBS: tuple[Callable, ...] = (
     features.impute_medians,
     features.relabel_features,
     selection.select,
+    selection.select_by_lasso,
+    selection.select_by_forest,
     selection.compare_selectors,
     training.train,
     training.train_on_holdout,
+    training.train_each_series,
+    training.search_best_model,
     training.evaluate,
     workflows.train_and_deploy,
     workflows.reproduce,

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.catalog import JOBS, named_queries
 from ledgercast.session import build_session
-from ledgercast.sources.files import write_table
+from ledgercast.sources.files import read_table, write_table
 
-CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
+CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, DataFrame: str}
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,13 +55,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgercast").setLevel(logging.INFO)
 
-    values = {}
+    spark, values = SparkSession.getActiveSession() or build_session(), {}
     for name, kind, default in _parameters(options["job"]):
-        if dataclasses.is_dataclass(kind):
+        if kind is SparkSession:
+            values[name] = spark
+        elif kind is DataFrame:
+            values[name] = read_table(spark, options[name])
+        elif dataclasses.is_dataclass(kind):
             values[name] = kind(**{field: options[f"{name}_{field}"] for field in get_type_hints(kind)})
         else:
             values[name] = options.get(name, default)
-    result = options["job"](SparkSession.getActiveSession() or build_session(), **values)
+    result = options["job"](**values)
     if isinstance(result, DataFrame):
         result.show(truncate=40)
     else:
@@ -70,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parameters(job: Callable) -> list[tuple[str, Any, Any]]:
     kinds = get_type_hints(job)
-    return [(name, kinds[name], p.default) for name, p in inspect.signature(job).parameters.items() if name != "spark"]
+    return [(name, kinds[name], p.default) for name, p in inspect.signature(job).parameters.items()]
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:

@@ -69,7 +69,7 @@ def cell_named(cells: Column, header: Column, name: str | Column) -> Column:
 
 def csv_is_closed(text: Column) -> Column:
     """Whether every quoted field of a CSV text has its closing quote."""
-    return text.rlike(rf"\A{_CSV_FIELD}(?:[,\r\n]{_CSV_FIELD})*+\z")
+    return ~text.contains('"') | text.rlike(rf"\A{_CSV_FIELD}(?:[,\r\n]{_CSV_FIELD})*+\z")
 
 
 def csv_rows(text: Column) -> Column:
@@ -79,8 +79,8 @@ def csv_rows(text: Column) -> Column:
 
 
 def _csv_fields(record: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_FIELD})"), 1)
-    return F.transform(fields, _unquote)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_FIELD})"), 1)
+    return F.transform(F.when(record.contains('"'), matched).otherwise(F.split(record, ",")), _unquote)
 
 
 def _unquote(field: Column) -> Column:

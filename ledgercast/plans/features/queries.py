@@ -13,10 +13,11 @@ from ledgercast.operators.features.history import Lookback, day_lags, densify, m
 from ledgercast.operators.features.research import FLOWS, fill_daily
 from ledgercast.panel import LEDGER
 from ledgercast.plans.features import jobs
+from ledgercast.plans.ingest.feeds import STANDARD_FEED
 from ledgercast.plans.ingest.jobs import preprocess
 from ledgercast.session import concurrently
 from ledgercast.sources.storage import run_folder
-from ledgercast.sources.tables import AMOUNTS, CATEGORIES, FEED_NOTES, FEED_START, PREDICTORS, load, location
+from ledgercast.sources.tables import CATEGORIES, FEED_START, PREDICTORS, load, location
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def build_features_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(
         spark,
         lambda: jobs.fit_feature_state(spark, f"{output}/feature_state.json", rates, fit_before=FEED_START),
-        lambda: preprocess(spark, feed, output, amounts=AMOUNTS, ignored=FEED_NOTES),
+        lambda: preprocess(spark, feed, output, STANDARD_FEED),
     )
     features = jobs.build_feature_table(spark, f"{output}/ledger.parquet", output, "inference", rates, taxes)
     return features.drop(LEDGER.target)

@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.functions.columns import named, require_columns
 from ledgercast.operators import cleaning
 from ledgercast.operators.features.covariates import DailyTable
 from ledgercast.panel import LEDGER, Panel
+from ledgercast.plans.ingest.feeds import STANDARD_FEED, FeedLayout, read_feed
 from ledgercast.session import concurrently
 from ledgercast.sources import landed, payloads
 from ledgercast.sources.day_log import DayLog
-from ledgercast.sources.files import fan_out, format_of, read_table, write_table
+from ledgercast.sources.files import fan_out, read_table, write_table
 from ledgercast.sources.storage import materialize
 from ledgercast.sources.tables import AMOUNTS, SCHEMAS
 from ledgercast.sources.versioned import VersionedTable, month_of
 
-log = logging.getLogger(__name__)
-
-ARRIVAL = "_arrival"
 # A day without one of these indicators is of no use to the models.
 REQUIRED_INDICATORS = (
     "digitalization_level",
@@ -35,87 +31,29 @@ REQUIRED_INDICATORS = (
 
 
 def preprocess(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    date_column: str = "date_text",
-    sequence_column: str = "feed_seq",
-    amounts: tuple[str, ...] | None = None,
-    ignored: tuple[str, ...] = (),
-    single_series: bool = False,
-    panel: Panel = LEDGER,
+    spark: SparkSession, source: str, output: str, layout: FeedLayout = FeedLayout(), panel: Panel = LEDGER
 ) -> DataFrame:
     """Clean a raw CSV or Parquet table into a typed ledger with one row per series and day.
 
-    Column names are normalised first. The target and ``amounts`` are parsed as numbers, junk becoming null; if
-    no amounts are named, every text column whose values are all numbers is converted. Of several rows for a day
-    the one with the highest ``sequence_column`` wins or, if there is no such column, the last in file order.
-    ``single_series`` supplies a constant key for input that has none.
-
+    ``layout`` names the date column and says how the rest is read; ``panel`` names the keys and the target.
     Writes ``ledger.parquet``, ``quarantine.parquet`` and ``quality_report.json`` under ``output``.
     """
-    raw, parsed = _read_deliveries(spark, source, date_column, sequence_column, amounts, ignored, single_series, panel)
+    feed = read_feed(spark, source, layout, panel)
     ledger, _ = concurrently(
         spark,
-        lambda: write_table(
-            cleaning.clean_ledger(parsed, ARRIVAL, panel).drop(ARRIVAL), f"{output}/ledger.parquet"
-        ),
-        lambda: write_table(
-            cleaning.rejected_deliveries(raw, cleaning.normalize_header(date_column)), f"{output}/quarantine.parquet"
-        ),
+        lambda: write_table(feed.cleaned, f"{output}/ledger.parquet"),
+        lambda: write_table(feed.rejected, f"{output}/quarantine.parquet"),
     )
-    _write_cleaning_report(parsed, ledger, source, output, panel)
+    _write_cleaning_report(feed.parsed, ledger, source, output, panel)
     return ledger
 
 
 def report_preprocessing(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    date_column: str = "date_text",
-    sequence_column: str = "feed_seq",
-    amounts: tuple[str, ...] | None = None,
-    ignored: tuple[str, ...] = (),
-    single_series: bool = False,
-    panel: Panel = LEDGER,
+    spark: SparkSession, source: str, output: str, layout: FeedLayout = FeedLayout(), panel: Panel = LEDGER
 ) -> DataFrame:
     """Report what cleaning would do to a raw table, writing ``quality_report.json`` and nothing else."""
-    _, parsed = _read_deliveries(spark, source, date_column, sequence_column, amounts, ignored, single_series, panel)
-    ledger = cleaning.clean_ledger(parsed, ARRIVAL, panel).drop(ARRIVAL)
-    return _write_cleaning_report(parsed, ledger, source, output, panel)
-
-
-def _read_deliveries(
-    spark: SparkSession,
-    source: str,
-    date_column: str,
-    sequence_column: str,
-    amounts: tuple[str, ...] | None,
-    ignored: tuple[str, ...],
-    single_series: bool,
-    panel: Panel,
-) -> tuple[DataFrame, DataFrame]:
-    """The raw rows, and the parsed rows with their order of arrival."""
-    format_of(source, ("csv", "parquet"))
-    raw = cleaning.normalize_columns(read_table(spark, source, infer_types=False))
-    date_column = cleaning.normalize_header(date_column)
-    if single_series:
-        raw = raw.withColumns({key: F.lit(0).cast("bigint") for key in panel.keys})
-    require_columns(raw, [*panel.keys, date_column])
-    if panel.target not in raw.columns:
-        log.warning("%s has no target column %r among %s", source, panel.target, raw.columns)
-
-    if sequence_column not in raw.columns:
-        arrival = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    elif dict(raw.dtypes)[sequence_column] == "string":
-        arrival = F.struct(named(sequence_column).try_cast("bigint"), named(sequence_column))
-    else:
-        arrival = named(sequence_column)
-    kept = raw.drop(*ignored)
-    if amounts is None:
-        amounts = cleaning.numeric_text_columns(kept, [*panel.keys, date_column, sequence_column])
-    numbers = [name for name in kept.columns if name in amounts or name == panel.target]
-    return raw, cleaning.parse_deliveries(kept.withColumn(ARRIVAL, arrival), date_column, numbers, panel)
+    feed = read_feed(spark, source, layout, panel)
+    return _write_cleaning_report(feed.parsed, feed.cleaned, source, output, panel)
 
 
 def _write_cleaning_report(parsed: DataFrame, ledger: DataFrame, source: str, output: str, panel: Panel) -> DataFrame:
@@ -134,9 +72,7 @@ def merge_feed(
     feed: str,
     output: str,
     history: str | None = None,
-    date_column: str = "date_text",
-    sequence_column: str = "feed_seq",
-    amounts: tuple[str, ...] = AMOUNTS,
+    layout: FeedLayout = STANDARD_FEED,
     panel: Panel = LEDGER,
 ) -> DataFrame:
     """Upsert the cleaned feed into the stored ledger ``<output>/ledger.versioned``.
@@ -148,11 +84,7 @@ def merge_feed(
     table = VersionedTable(spark, f"{output}/ledger.versioned", month_of(panel.time))
     if history is None and not table.exists():
         raise ValueError(f"{table.path} does not exist yet, so the history to start it from is needed.")
-    known = table.read() if table.exists() else read_table(spark, history)
-    used = {*known.columns, date_column, sequence_column}
-    delivered = map(cleaning.normalize_header, read_table(spark, feed, infer_types=False).columns)
-    ignored = tuple(name for name in delivered if name not in used)
-    fresh = preprocess(spark, feed, f"{output}/feed", date_column, sequence_column, amounts, ignored, panel=panel)
+    fresh = preprocess(spark, feed, f"{output}/feed", layout, panel)
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return cleaning.merge_rows(stored.drop("merge_action"), changes, panel)
@@ -160,7 +92,7 @@ def merge_feed(
     if table.exists():
         table.upsert(fresh, merge)
     else:
-        table.commit(merge(known, fresh))
+        table.commit(merge(read_table(spark, history), fresh))
     return table.read()
 
 

@@ -10,23 +10,24 @@ from pyspark.sql import functions as F
 from ledgercast.operators.cleaning import reconcile
 from ledgercast.panel import LEDGER
 from ledgercast.plans.ingest import jobs
+from ledgercast.plans.ingest.feeds import STANDARD_FEED
 from ledgercast.session import concurrently
 from ledgercast.sources import landed
 from ledgercast.sources.storage import run_folder
-from ledgercast.sources.tables import AMOUNTS, CATEGORIES, FEED_NOTES, SCHEMAS, load, location
+from ledgercast.sources.tables import AMOUNTS, CATEGORIES, SCHEMAS, load, location
 
 
 def preprocess_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw feed into a typed ledger, keeping the last delivery of each series and day."""
     feed, output = location(data_dir, "ledger_feed"), run_folder(spark, "preprocess")
-    ledger = jobs.preprocess(spark, feed, output, amounts=AMOUNTS, ignored=FEED_NOTES)
+    ledger = jobs.preprocess(spark, feed, output, STANDARD_FEED)
     return ledger.select(*LEDGER.index, *AMOUNTS, *CATEGORIES, "feed_seq")
 
 
 def preprocess_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the feed rows that cleaning rejects, supersedes and keeps, with missing values and date range."""
     feed, output = location(data_dir, "ledger_feed"), run_folder(spark, "preprocess-report")
-    report = jobs.report_preprocessing(spark, feed, output, amounts=AMOUNTS, ignored=FEED_NOTES)
+    report = jobs.report_preprocessing(spark, feed, output, STANDARD_FEED)
     return report.drop("missing_feed_seq", "columns", "source", "created_at")
 
 

@@ -86,7 +86,7 @@ def csv_grid(text: Column) -> Column:
 def _json_grid(text: Column) -> Column:
     def tabulate(objects: Column) -> Column:
         def under(header: Column) -> Column:
-            rows = F.transform(objects, lambda entries: F.transform(header, lambda key: last_entry(entries, key)))
+            rows = F.transform(objects, lambda entries: _cells_under(header, entries))
             return F.struct(header.alias("header"), rows.alias("rows"))
 
         keys = F.array_distinct(F.flatten(F.transform(objects, lambda entries: F.map_keys(entries))))
@@ -96,6 +96,11 @@ def _json_grid(text: Column) -> Column:
     return bind(listed.otherwise(parse_json(text, "array<map<string, string>>")), tabulate)
 
 
+def _cells_under(header: Column, entries: Column) -> Column:
+    looked_up = F.transform(header, lambda key: last_entry(entries, key))
+    return F.when(F.map_keys(entries) == header, F.map_values(entries)).otherwise(looked_up)
+
+
 def file_verdicts(parsed: DataFrame) -> DataFrame:
     """Each parsed file's status and, for loadable ones, its row count, column names and whether it has a target."""
     ok = F.col("status") == "ok"

@@ -21,8 +21,6 @@ PREDICTORS = (
 )
 MEASURES = (*AMOUNTS, *PREDICTORS)
 CATEGORIES = ("channel", "desk")
-# Feed columns that describe the delivery and not the day.
-FEED_NOTES = ("received_at", "memo")
 
 # Stored history before this day is the baseline that later days are monitored against.
 MONITORING_START = date(2021, 7, 1)

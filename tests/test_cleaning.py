@@ -4,6 +4,7 @@ import pytest
 
 from ledgercast.operators import cleaning
 from ledgercast.plans.ingest import jobs
+from ledgercast.plans.ingest.feeds import FeedLayout
 from ledgercast.sources.files import read_table
 from tests.samples import FEED, day, delivery, rows
 
@@ -13,7 +14,7 @@ def test_a_single_series_csv_is_cleaned_in_file_order(spark, tmp_path, out):
     source.write_text(
         " Date ,Balance,Fee p.a.,Note\n2021-01-01,1,0.5,7\n2021/01/01,n/a,0.6,x\n20210102,3,,9\nTotal,4,1.1,\n"
     )
-    ledger = jobs.preprocess(spark, str(source), out, date_column="Date", single_series=True)
+    ledger = jobs.preprocess(spark, str(source), out, FeedLayout(date_column="Date", single_series=True))
     assert rows(ledger) == [(0, day(1), None, 0.6, "x"), (0, day(2), 3.0, None, "9")]
     assert ledger.columns == ["series_id", "value_date", "balance", "fee_p.a.", "note"]
     assert rows(read_table(spark, f"{out}/quarantine.parquet"), "date", "reject_reason") == [("Total", "invalid_date")]

@@ -4,8 +4,9 @@ import pytest
 
 from ledgercast.catalog import JOBS
 from ledgercast.cli import build_parser, main
+from ledgercast.operators.features.history import Lookback
 from ledgercast.sources.files import read_table
-from tests.samples import day, rows
+from tests.samples import BALANCES, day, rows, wandering_ledger
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -17,7 +18,7 @@ def test_every_job_explains_itself(job, capsys):
 
 def test_jobs_take_their_parameters_and_settings_as_options(spark, tmp_path, out):
     (tmp_path / "raw.csv").write_text("Day,Net\n2021-01-01,1\n2021-01-02,2\n2021-01-03,4\n")
-    options = "--date-column day --single-series --panel-target net"
+    options = "--layout-date-column day --layout-single-series --panel-target net"
     main(f"preprocess --source {tmp_path}/raw.csv --output {out} {options}".split())
     options = "--panel-target net --lookback-lags 2 --lookback-windows"
     main(f"build-feature-table --source {out}/ledger.parquet --output {out} {options}".split())
@@ -26,6 +27,12 @@ def test_jobs_take_their_parameters_and_settings_as_options(spark, tmp_path, out
     ]
 
 
+def test_a_job_that_takes_a_table_is_given_its_location(spark, table, stored, out):
+    lagged = stored(Lookback((1,), ()).over_rows(table(BALANCES, *wandering_ledger(2))).dropna(), "lagged")
+    main(["train-each-series", "--table", lagged, "--output", out])
+    assert read_table(spark, f"{out}/models.parquet").count() == 2
+
+
 def test_a_named_query_can_be_written_to_a_table(spark, data_dir, out):
     main(["query", "--name", "accuracy_profit_report", "--data-dir", data_dir, "--output", f"{out}.csv"])
     assert not read_table(spark, f"{out}.csv").isEmpty()

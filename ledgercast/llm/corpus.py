@@ -25,13 +25,15 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def one_per_id(docs: DataFrame) -> DataFrame:
-    """The rows that an id can refer to: none without a ``doc_id``, and of those that share one the greatest.
+def ids_are_unique(docs: DataFrame) -> bool:
+    """Whether no two rows share a ``doc_id``. Asking shuffles that column alone, and normally spares the texts."""
+    return docs.select("doc_id").groupBy("doc_id").count().where("count > 1").isEmpty()
 
-    Ids are normally unique. Only the id column is shuffled to find that out, and then the rows stay where they are.
-    """
+
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """The rows that an id can refer to: none without a ``doc_id``, and of those that share one the greatest."""
     identified = docs.where(F.col("doc_id").isNotNull())
-    if identified.select("doc_id").groupBy("doc_id").count().where("count > 1").isEmpty():
+    if ids_are_unique(identified):
         return identified
     greatest = F.max(F.struct(*map(named, docs.columns))).alias("row")
     return identified.groupBy("doc_id").agg(greatest).select("row.*")

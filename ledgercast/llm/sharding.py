@@ -3,29 +3,28 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import bind, named
-from ledgercast.llm.corpus import quotient
+from ledgercast.llm.corpus import ids_are_unique, quotient
 
 # Charged to every record besides its texts, which also bounds the records of a bucket.
 RECORD_OVERHEAD = 256
+_COPIES_AT_ONCE = 1 << 16
 
 
-def shuffle_into_shards(
-    records: DataFrame, shards: int, key: Sequence[str] = ("doc_id",), seed: int = 0, bucket_bytes: int = 64 << 20
-) -> DataFrame:
+def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 64 << 20) -> DataFrame:
     """Put the records in a uniformly random order, and cut that into shards whose counts are at most one apart.
 
-    A seeded hash of ``key`` scatters the records over as many buckets as it takes to keep them near ``bucket_bytes``.
-    Each bucket is then shuffled in its own task, so the records cross the network once. The order depends on the
-    records and the arguments only, not on the cluster or on how the input is partitioned.
+    A seeded hash of ``doc_id`` scatters the records over as many buckets as it takes to keep them near
+    ``bucket_bytes``. Each bucket is then shuffled in its own task, so the records cross the network once. The order
+    depends on the records and the arguments only, not on the cluster or on how the input is partitioned.
 
-    Returns every record with ``shard`` and ``slot`` (gapless from 0), which replace columns of those names. Null keys
-    and repeated rows get slots like any other; records with equal keys share a bucket, so let the key tell them apart.
+    Returns every record with ``shard`` and ``slot`` (gapless from 0), which replace columns of those names. Repeated
+    rows, and rows that share or lack an id, each get a slot and are scattered independently of each other.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -33,10 +32,9 @@ def shuffle_into_shards(
     count, total_bytes = records.agg(F.count("*"), F.sum(_record_bytes(records))).first()
     buckets = max(shards, math.ceil((total_bytes or 0) / bucket_bytes))
 
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *map(named, key)), F.lit(buckets)).cast("int")
-    scattered = records.select(bucket.alias("bucket"), F.struct(*map(named, records.columns)).alias("record"))
-    sortable = [name for name, kind in records.dtypes if name not in key and "map<" not in kind and kind != "variant"]
-    arrival = Window.partitionBy("bucket").orderBy(*[F.col("record")[name] for name in (*key, *sortable)])
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "identity"), F.lit(buckets)).cast("int")
+    scattered = _identified(records).withColumn("bucket", bucket)
+    arrival = Window.partitionBy("bucket").orderBy("identity")
     numbered = scattered.repartitionById(buckets, "bucket").withColumn("index", F.row_number().over(arrival) - 1)
 
     position = F.col("first") + F.col("places")[F.col("index")]
@@ -96,6 +94,18 @@ def fisher_yates(size: Column, pick: Callable[[Column], Column]) -> Column:
     )
 
 
+def _identified(records: DataFrame) -> DataFrame:
+    """Each ``record`` with an ``identity``: its id, or else a hash of its content and its number among equal rows."""
+    record = F.struct(*map(named, records.columns)).alias("record")
+    if ids_are_unique(records):
+        return records.select(F.col("doc_id").alias("identity"), record)
+    first, last = F.col("first"), F.col("count") - 1
+    counted = records.select(record).groupBy("record").count().withColumn("content", F.xxhash64(F.to_json("record")))
+    batches = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
+    copies = batches.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))))
+    return copies.select(F.xxhash64("content", "copy").alias("identity"), "record")
+
+
 def _permutations(scattered: DataFrame, buckets: int, seed: int) -> DataFrame:
     """Per bucket, the records in all buckets before it and the place of each of its own."""
     sizes = scattered.groupBy("bucket").agg(F.count("*").alias("size"))

@@ -15,6 +15,9 @@ SLICE_BYTES = 1 << 19
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Masks that keep the lowest 0 to 8 bytes of a 64-bit value.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit values."""

@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercast.llm.corpus import texts
+from ledgercast.llm.decontamination import find_leaks
 from ledgercast.llm.exact_dedup import DigestIndex
+from ledgercast.llm.mixing import mix_sources, words
+from ledgercast.llm.near_duplicates import jaccard_classes
 from ledgercast.llm.sharding import shuffle_into_shards, write_shards
+from ledgercast.llm.substring_dedup import remove_repeats
+from ledgercast.llm.token_counts import count_tokens
+from ledgercast.llm.token_store import write_tokens
+from ledgercast.llm.tokenization import TokenizerFile
+from ledgercast.llm.toxicity import fit_toxicity
 from ledgercast.llm.url_filter import RULE_SCHEMA, judge_urls
 from ledgercast.sources.files import small_table
 from ledgercast.sources.storage import run_folder
 from ledgercast.sources.tables import location
 
 SHARDS = 8
+CONTEXT_TOKENS = 4096
+END_ID = 2
+STORE_TOKENIZER = "word_bpe_49k.json"
+COUNT_TOKENIZER = "piece_bpe_32k.model"
+# Sources take these weights in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
 # The crawl policy, as verdict, host and path.
 URL_RULES = (
     ("allow", "com", "/"),
@@ -28,6 +46,39 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(location(data_dir, name))
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return load(spark, data_dir, "labels").where(~held_out())
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark as completion tasks: the last quarter of an item's words is the answer, the rest the question."""
+    items = load(spark, data_dir, "benchmark").select("item_id", words().alias("words"))
+    asked = F.ceil(F.size("words") * 0.75).cast("int")
+    return items.select(
+        "item_id",
+        F.array_join(F.slice("words", F.lit(1), asked), " ").alias("question"),
+        F.array_join(F.slice("words", asked + 1, F.size("words")), " ").alias("answer"),
+    )
+
+
+def source_weights(sources: Sequence[str | None]) -> dict[str | None, float]:
+    """The weight of each of the sorted sources."""
+    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, and list from its files where each lies and a checksum of its ids."""
+    docs, tokenizer = load(spark, data_dir, "documents"), TokenizerFile(STORE_TOKENIZER)
+    store = write_tokens(docs, run_folder(spark, "tokens"), tokenizer, END_ID, by_word=True)
+    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit all documents to a new digest index, and say for each which document stays for its text."""
     verdicts = DigestIndex(spark, run_folder(spark, "digest-index")).admit(load(spark, data_dir, "documents"))
@@ -49,6 +100,60 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all documents whose five-word shingles are at least 80% alike, and give each its class and link count."""
+    return jaccard_classes(load(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether benchmark items have leaked into it, how many, and which one most completely."""
+    docs = load(spark, data_dir, "documents")
+    closest = F.max(F.struct("overlap", "item_id", "question_overlap", "answer_overlap"))
+    leaks = find_leaks(docs, benchmark_items(spark, data_dir))
+    leaks = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), closest.alias("closest"))
+    judged = docs.select("doc_id").join(leaks, "doc_id", "left")
+    judged = judged.select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "closest.*")
+    return judged.fillna(0, ["n_items", "overlap"])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all passages of 50 bytes or more that an earlier document has, and summarise what is left of each."""
+    return remove_repeats(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, at the corpus' own size, and count the words taken from each document."""
+    usage = mix_sources(load(spark, data_dir, "documents"), source_weights).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the toxicity model on the training labels, and score every document."""
+    docs = texts(load(spark, data_dir, "documents"))
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
+    assessed = docs.select("doc_id", F.inline(F.array(model.assess(spark, F.col("text")))))
+    return assessed.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tokens of every document through a new cache, and flag those that overflow the context."""
+    docs, tokenizer = load(spark, data_dir, "documents"), TokenizerFile(COUNT_TOKENIZER)
+    counts = count_tokens(docs, tokenizer, run_folder(spark, "token-count-cache"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URL of every page by the crawl policy; a URL that no rule fits is allowed."""
     return judge_urls(load(spark, data_dir, "pages"), small_table(spark, URL_RULES, RULE_SCHEMA))

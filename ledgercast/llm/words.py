@@ -6,12 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgercast.llm.arrays import GOLDEN, bounds_of, eight_bytes, flat_bytes, ranges, scramble
+from ledgercast.llm.arrays import GOLDEN, LOW_BYTES, bounds_of, eight_bytes, flat_bytes, ranges, scramble
 
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
 def spaced_words(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +42,10 @@ def _hash_runs(text: pa.Array, belongs: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     # A word is hashed eight bytes at a time. Most have no more than their first eight.
     cells, lengths = eight_bytes(content), ends - starts
-    hashes = scramble(cells[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+    hashes = scramble(cells[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
     longer = np.flatnonzero(lengths > 8)
     further = (lengths[longer] - 1) // 8
     offsets, word = 8 * ranges(1, further), np.repeat(longer, further)
-    rest = cells[starts[word] + offsets] & _LOW_BYTES[np.minimum(lengths[word] - offsets, 8)]
+    rest = cells[starts[word] + offsets] & LOW_BYTES[np.minimum(lengths[word] - offsets, 8)]
     hashes[longer] += np.add.reduceat(scramble(rest ^ scramble(offsets)), bounds_of(further)[:-1])
     return scramble(hashes), np.diff(np.searchsorted(starts, bounds))

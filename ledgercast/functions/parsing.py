@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ ANY_DAY = r"\A *+(?!0000)([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2}) *+\z"
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,\r\n]*+'
 
+# A JSON key that no input can know.
+_SEAL = uuid.uuid4().hex[:16]
+
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number with optional sign, point, exponent and surrounding spaces."""
@@ -45,15 +50,20 @@ def file_suffix(path: Column) -> Column:
 def parse_json(text: Column, shape: str, single_quotes: bool = False) -> Column:
     """Text that is, as a whole, JSON of the type ``shape``; otherwise null.
 
-    On its own ``from_json`` ignores whatever follows the first value and salvages parts of broken input.
-    Wrapping the text in an object with a closing field, and asking for the corrupt record, rules out both.
+    On its own ``from_json`` ignores whatever follows the first value and salvages parts of broken input. So the text
+    is parsed between two sealed keys of an object, and counts only if that has exactly these and nothing is corrupt.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}')),
-        f"body {shape}, closed boolean, fault string",
+        F.concat(F.lit(f'{{"sealed":{{"{_SEAL}<":'), text, F.lit(f',"{_SEAL}>":null}}}}')),
+        f"sealed map<string, {shape}>, fault string",
         {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": str(single_quotes).lower()},
     )
-    return bind(envelope, lambda parsed: F.when(parsed["closed"] & parsed["fault"].isNull(), parsed["body"]))
+
+    def content(parsed: Column) -> Column:
+        intact = F.map_keys(parsed["sealed"]) == F.lit([f"{_SEAL}<", f"{_SEAL}>"])
+        return F.when(intact & parsed["fault"].isNull(), parsed["sealed"][f"{_SEAL}<"])
+
+    return bind(envelope, content)
 
 
 def last_entry(entries: Column, key: Column) -> Column:

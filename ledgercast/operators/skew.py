@@ -16,15 +16,16 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.functions.columns import aliased
+from ledgercast.functions.columns import aliased, named, quote
 from ledgercast.operators.series import spread
 from ledgercast.session import task_count
 from ledgercast.sources.storage import materialize
 
 GROUP_ROWS_SETTING = "spark.ledgercast.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
-# Any key beyond this many holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# Oversized keys are remembered by their hash slot, which bounds the list however many they are. A small key that
+# shares a slot with one is spread as well, which changes no result.
+HOT_SLOTS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -71,14 +72,13 @@ class Grouping:
         """Find the keys with more rows than ``spark.ledgercast.maxGroupRows``, reading the key columns only."""
         spark = df.sparkSession
         max_rows = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-        fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+        slot = f"pmod(hash({', '.join(f'string({quote(key)})' for key in keys)}), {HOT_SLOTS})"
         sizes = df.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > max_rows)
-        hot = sizes.select(fingerprint.alias("key"), "size").orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
-        if not hot:
+        slots, largest = sizes.agg(F.collect_set(F.expr(slot)), F.max("size")).first()
+        if not slots:
             return cls(tuple(keys), max_rows=max_rows)
-        ways = min(4 * math.ceil(hot[0]["size"] / max_rows), 2 * task_count(spark))
-        is_hot = fingerprint.isin([row["key"] for row in hot])
-        return cls(tuple(keys), is_hot, ways, max_rows, others_are_small=len(hot) < MAX_HOT_KEYS)
+        ways = min(4 * math.ceil(largest / max_rows), 2 * task_count(spark))
+        return cls(tuple(keys), F.expr(f"{slot} IN ({', '.join(map(str, sorted(slots)))})"), ways, max_rows)
 
     @property
     def skewed(self) -> bool:
@@ -97,6 +97,16 @@ class Grouping:
         """
         return df if self.skewed else spread(df.dropna(subset=list(self.keys)), self.keys)
 
+    def share(self, df: DataFrame) -> DataFrame:
+        """Gather a table that several branches of a plan read, so that it is scanned and shuffled once for all of them.
+
+        The rows cross the shuffle packed. Otherwise each branch would push its own columns and filters below it.
+        """
+        if self.skewed:
+            return df
+        packed = F.array(F.struct(*[named(name) for name in df.columns if name not in self.keys])).alias("_row")
+        return self.gather(df.select(*self.keys, packed)).select(*self.keys, F.inline_outer("_row"))
+
     def attach(self, rows: DataFrame, table: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Join each of ``rows`` to its group's single row in ``table``, with a left or inner join.
 

@@ -7,7 +7,7 @@ WITH lists AS (
 ), winners AS (
     SELECT topic, try_cast(record ->> 'date' AS INT) AS of_year, try_cast(record ->> 'value' AS DOUBLE) AS amount
     FROM records
-    WHERE amount IS NOT NULL
+    WHERE amount IS NOT NULL AND json_type(record -> 'value') <> 'VARCHAR'
     QUALIFY row_number() OVER (PARTITION BY topic, of_year ORDER BY payload_id DESC, place) = 1
 )
 SELECT value_date,

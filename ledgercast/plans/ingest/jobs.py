@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from ledgercast.plans.ingest.feeds import STANDARD_FEED, FeedLayout, read_feed
 from ledgercast.session import concurrently
 from ledgercast.sources import landed, payloads
 from ledgercast.sources.day_log import DayLog
-from ledgercast.sources.files import fan_out, read_table, write_table
+from ledgercast.sources.files import read_table, write_table
 from ledgercast.sources.storage import materialize
 from ledgercast.sources.tables import AMOUNTS, SCHEMAS
 from ledgercast.sources.versioned import VersionedTable, month_of
@@ -111,15 +111,45 @@ def load_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     parsed = materialize(landed.parse_files(_landed_files(spark, files)))
     rows, _ = concurrently(
         spark,
-        lambda: write_table(landed.file_rows(parsed), f"{output}/rows.parquet"),
+        lambda: write_table(landed.file_rows(parsed).drop("date_text"), f"{output}/rows.parquet"),
         lambda: _write_refused(parsed, output),
     )
     return rows
 
 
+def ingest_snapshots(spark: SparkSession, files: str, output: str, named_files: tuple[str, ...] = ()) -> DataFrame:
+    """Clean one dropped file per series into ``<output>/ledger.parquet``, keeping the last row of each day.
+
+    A series' file is the one among ``named_files``, if that exists, and otherwise its newest snapshot. If it cannot be
+    loaded, no older one stands in; ``sources.csv`` names each series' file and status. Rows without a valid day go to
+    ``quarantine.parquet``, and ``quality_report.json`` counts what was kept.
+    """
+    dropped = _landed_files(spark, files)
+    chosen = landed.newest_files(dropped).drop("size_bytes")
+    if named_files:
+        named = dropped.where(F.col("file_path").isin(*named_files)).select(chosen.columns)
+        named = cleaning.keep_latest(named, LEDGER.keys, "file_path")
+        chosen = chosen.join(named, "series_id", "left_anti").unionByName(named)
+    parsed = materialize(landed.parse_files(dropped.join(chosen, "file_path", "left_semi")))
+    rows = landed.file_rows(parsed)
+    days = cleaning.clean_ledger(rows.drop("date_text", "file_path"), "row_no").join(chosen, "series_id")
+
+    reason = F.when(F.col("date_text").isNull(), "missing_date").otherwise("invalid_date")
+    rejected = rows.where(F.col(LEDGER.time).isNull()).withColumn("reject_reason", reason)
+    sources = chosen.join(parsed.select("series_id", "status"), "series_id", "left").fillna({"status": "no_snapshot"})
+    ledger, *_ = concurrently(
+        spark,
+        lambda: write_table(days, f"{output}/ledger.parquet"),
+        lambda: write_table(rejected, f"{output}/quarantine.parquet"),
+        lambda: write_table(sources, f"{output}/sources.csv"),
+    )
+    _write_cleaning_report(rows, ledger.select(*LEDGER.index, *AMOUNTS), files, output, LEDGER)
+    return ledger
+
+
 def _landed_files(spark: SparkSession, files: str) -> DataFrame:
     if files.lower().endswith(".parquet"):
-        return fan_out(read_table(spark, files, SCHEMAS["landed_files"]), files)
+        return read_table(spark, files, SCHEMAS["landed_files"])
     return landed.scan_landing_area(spark, files)
 
 
@@ -128,16 +158,26 @@ def _write_refused(files: DataFrame, output: str) -> None:
     write_table(refused, f"{output}/refused.csv")
 
 
-def build_quotes(spark: SparkSession, downloads: str, output: str) -> DataFrame:
-    """Turn downloaded quote pages into the daily table ``<output>/quotes.csv`` and list the unreadable pages."""
+def build_quotes(
+    spark: SparkSession, downloads: str, output: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Turn downloaded quote pages into the daily table ``<output>/quotes.csv`` and list the unreadable pages.
+
+    The table spans all quoted days, unless a first or last day is given.
+    """
     source = read_table(spark, downloads, SCHEMAS["source_payloads"])
-    return _publish_download(payloads.daily_quotes(source), source, "quotes", output)
+    return _publish_download(payloads.daily_quotes(source, first_day, last_day), source, "quotes", output)
+
 
+def build_indicators(
+    spark: SparkSession, downloads: str, output: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Turn downloaded yearly indicators into the daily table ``<output>/indicator.csv``, listing unreadable ones.
 
-def build_indicators(spark: SparkSession, downloads: str, output: str) -> DataFrame:
-    """Turn downloaded yearly indicators into the daily table ``<output>/indicator.csv``, listing unreadable ones."""
+    The table spans all years that have a value, unless a first or last day is given.
+    """
     source = read_table(spark, downloads, SCHEMAS["source_payloads"])
-    return _publish_download(payloads.daily_indicators(source), source, "indicator", output)
+    return _publish_download(payloads.daily_indicators(source, first_day, last_day), source, "indicator", output)
 
 
 def build_calendar(spark: SparkSession, downloads: str, tax_calendar: str, output: str) -> DataFrame:
@@ -162,11 +202,28 @@ def _publish_download(table: DataFrame, source: DataFrame, kind: str, output: st
     return published
 
 
-def assemble(spark: SparkSession, ledger: str, downloads: str, tax_calendar: str, rates: str, output: str) -> DataFrame:
+def assemble(
+    spark: SparkSession,
+    ledger: str,
+    downloads: str,
+    tax_calendar: str,
+    rates: str,
+    output: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Enrich the ledger with the calendar, indicators, index close and exchange rate of exactly each day.
 
-    A day that any of these lacks is left out. The daily tables and ``dataset.csv`` are written under ``output``.
+    The dataset spans the whole ledger, unless a first or last day is given. A day that any of the daily tables lacks
+    is left out. These tables and ``dataset.csv`` are written under ``output``.
     """
+    dataset = read_table(spark, ledger, SCHEMAS["ledger_days"]).select(*LEDGER.index, *AMOUNTS)
+    earliest, latest = dataset.agg(F.min(LEDGER.time), F.max(LEDGER.time)).first()
+    span = first_day or earliest, last_day or latest
+
+    def indicators() -> DataFrame:
+        complete = build_indicators(spark, downloads, output, *span).dropna(subset=REQUIRED_INDICATORS)
+        return complete.drop("migration_balance")
 
     def exchange_rates() -> DataFrame:
         revisions = read_table(spark, rates, SCHEMAS["macro_rates"]).groupBy(F.col("rate_date").alias("value_date"))
@@ -176,11 +233,10 @@ def assemble(spark: SparkSession, ledger: str, downloads: str, tax_calendar: str
     daily_tables = concurrently(
         spark,
         lambda: build_calendar(spark, downloads, tax_calendar, output),
-        lambda: build_indicators(spark, downloads, output).dropna(subset=REQUIRED_INDICATORS).drop("migration_balance"),
-        lambda: build_quotes(spark, downloads, output).drop("quoted"),
+        indicators,
+        lambda: build_quotes(spark, downloads, output, *span).drop("quoted"),
         exchange_rates,
     )
-    dataset = fan_out(read_table(spark, ledger, SCHEMAS["ledger_days"]).select(*LEDGER.index, *AMOUNTS), ledger)
     for table in daily_tables:
         dataset = DailyTable.latest(table, "value_date", table.columns[1:]).join_on_day(dataset, "inner")
     return write_table(dataset, f"{output}/dataset.csv")
@@ -190,7 +246,7 @@ def export(spark: SparkSession, source: str, destination: str, schema: str | Non
     """Copy a table to the format named by the destination's suffix, replacing an earlier export, and read it back."""
     if source.rstrip("/") == destination.rstrip("/"):
         raise ValueError("A table cannot be exported onto itself.")
-    write_table(fan_out(read_table(spark, source, schema), source), destination)
+    write_table(read_table(spark, source, schema), destination)
     return read_table(spark, destination, schema)
 
 

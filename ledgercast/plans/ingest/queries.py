@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from ledgercast.sources import landed
 from ledgercast.sources.storage import run_folder
 from ledgercast.sources.tables import AMOUNTS, CATEGORIES, SCHEMAS, load, location
 
+# The first and last day of the standard modelling dataset.
+DATASET_SPAN = date(2017, 1, 1), date(2021, 12, 31)
+
 
 def preprocess_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw feed into a typed ledger, keeping the last delivery of each series and day."""
@@ -54,7 +58,7 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each loadable file are numeric, and the role that each would play in a model."""
-    return landed.file_columns(landed.parse_files(load(spark, data_dir, "landed_files", heavy=True)))
+    return landed.file_columns(landed.parse_files(load(spark, data_dir, "landed_files")))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +66,12 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.newest_files(load(spark, data_dir, "landed_files"))
 
 
+def ingest_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger that each series' newest dropped file gives, with the file and row that each day comes from."""
+    ledger = jobs.ingest_snapshots(spark, location(data_dir, "landed_files"), run_folder(spark, "snapshots"))
+    return ledger.select(*LEDGER.index, *AMOUNTS, "file_path", "modified_at", "row_no")
+
+
 def ledger_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger exported as Parquet, CSV and JSON, each copy as read back from its files."""
     source, output = location(data_dir, "ledger_days"), run_folder(spark, "export")
@@ -89,12 +99,13 @@ def archive_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quotes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series of index closes from the downloaded pages."""
-    return jobs.build_quotes(spark, location(data_dir, "source_payloads"), run_folder(spark, "quotes"))
+    return jobs.build_quotes(spark, location(data_dir, "source_payloads"), run_folder(spark, "quotes"), *DATASET_SPAN)
 
 
 def indicators_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded yearly economic indicators as one wide daily table."""
-    return jobs.build_indicators(spark, location(data_dir, "source_payloads"), run_folder(spark, "indicators"))
+    downloads = location(data_dir, "source_payloads")
+    return jobs.build_indicators(spark, downloads, run_folder(spark, "indicators"), *DATASET_SPAN)
 
 
 def workday_tax_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +122,4 @@ def read_tax_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling dataset: the ledger with each day's calendar, indicators, index close and exchange rate."""
     inputs = [location(data_dir, name) for name in ("ledger_days", "source_payloads", "tax_calendar", "macro_rates")]
-    return jobs.assemble(spark, *inputs, run_folder(spark, "dataset"))
+    return jobs.assemble(spark, *inputs, run_folder(spark, "dataset"), *DATASET_SPAN)

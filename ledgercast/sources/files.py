@@ -12,12 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgercast.functions.columns import named, nullify_non_finite
-from ledgercast.session import task_count
 from ledgercast.sources import versioned
-from ledgercast.sources.storage import file_size, holds_foreign_files, is_file
+from ledgercast.sources.storage import holds_foreign_files, is_file
 
 FORMATS = ("parquet", "csv", "json", versioned.SUFFIX)
-ROW_GROUP_BYTES = 128 << 20
 
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -76,15 +74,6 @@ def _is_json_document(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) and spark.read.text(path).limit(1).where(whole_object).isEmpty()
 
 
-def fan_out(table: DataFrame, path: str) -> DataFrame:
-    """Spread the table read from ``path`` over all tasks if it is one modest file, ahead of heavy work per row.
-
-    Such a file may be a single row group, which one task would have to process alone. Anything else is left as it is.
-    """
-    size = file_size(table.sparkSession, path)
-    return table.repartition(task_count(table.sparkSession)) if size and size <= ROW_GROUP_BYTES else table
-
-
 def write_table(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write a table and return it as read back, so that later steps do not compute it again.
 

@@ -116,7 +116,10 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
 
 
 def file_rows(parsed: DataFrame, amounts: Sequence[str] = AMOUNTS) -> DataFrame:
-    """The data rows of all loadable files as one typed table; a bad cell becomes null and its row stays."""
+    """The data rows of all loadable files as one typed table; a bad cell becomes null and its row stays.
+
+    ``date_text`` is the day as it was written.
+    """
     rows = parsed.where(F.col("status") == "ok").select(
         "file_path", "series_id", "header", F.posexplode("rows").alias("position", "cells")
     )
@@ -125,6 +128,7 @@ def file_rows(parsed: DataFrame, amounts: Sequence[str] = AMOUNTS) -> DataFrame:
         "file_path",
         (F.col("position") + 1).alias("row_no"),
         "series_id",
+        cell_named(cells, header, DATE_HEADER).alias("date_text"),
         parse_iso_day(F.trim(cell_named(cells, header, DATE_HEADER))).alias("value_date"),
         *[parse_decimal(cell_named(cells, header, name)).alias(name) for name in amounts],
     )

@@ -1,14 +1,15 @@
 """Answers of outside sources, as downloaded: index quotes, yearly indicators, working days and tax deadlines.
 
 The input has one row per download: ``payload_id`` (higher is newer), ``source_kind``, ``topic`` and ``payload``.
-Every reader returns one row per calendar day, so its result is small however many downloads there are.
+Every reader returns one row per calendar day, so its result is small however many downloads there are. Where
+a reader takes a ``first`` and a ``last`` day, they default to the span of the downloads.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.calendar import days_of_year
@@ -16,9 +17,6 @@ from ledgercast.functions.columns import bind
 from ledgercast.functions.parsing import cell_named, file_suffix, last_entry, parse_decimal, parse_iso_day, parse_json
 from ledgercast.sources.landed import csv_grid
 
-FIRST_DAY = date(2017, 1, 1)
-LAST_DAY = date(2021, 12, 31)
-
 # Columns of the daily indicator table. Each is the topic of its downloads, except the derived trade balance.
 INDICATORS = (
     "digitalization_level",
@@ -48,13 +46,14 @@ TAX_TYPES = (
 TAX_DATE_KEYS = ("tax_dates", "dates", "date")
 
 
-def calendar_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """Every day from ``first`` to ``last`` as ``value_date``."""
-    days = spark.range((last - first).days + 1, numPartitions=1)
-    return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("value_date"))
+def calendar_spine(dated: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Every ``value_date`` from ``first`` to ``last``, which default to the earliest and latest one of ``dated``."""
+    start, end = F.lit(first) if first else F.min("value_date"), F.lit(last) if last else F.max("value_date")
+    span = dated.agg(F.when(start <= end, F.sequence(start, end)).alias("days"))
+    return span.select(F.explode("days").alias("value_date"))
 
 
-def daily_quotes(payloads: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+def daily_quotes(payloads: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The index ``close`` of every day, 0 where it is not ``quoted``. The newest page and its last row win."""
     rows = _decoded(payloads, "quotes").select(
         "payload_id", F.col("content.columns").alias("header"), F.posexplode("content.data").alias("position", "cells")
@@ -63,23 +62,23 @@ def daily_quotes(payloads: DataFrame, first: date = FIRST_DAY, last: date = LAST
     quotes = rows.groupBy(parse_iso_day(cell_named(cells, header, "TRADEDATE")).alias("value_date")).agg(
         F.max_by(parse_decimal(cell_named(cells, header, "CLOSE")), F.struct("payload_id", "position")).alias("close")
     )
-    days = calendar_spine(payloads.sparkSession, first, last).join(quotes, "value_date", "left")
+    days = calendar_spine(quotes, first, last).join(quotes, "value_date", "left")
     return days.select(
         "value_date", F.coalesce("close", F.lit(0.0)).alias("close"), F.col("close").isNotNull().alias("quoted")
     )
 
 
-def daily_indicators(payloads: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
-    """Each yearly indicator repeated on every day of its year. The newest download that has a value wins."""
+def daily_indicators(payloads: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Each yearly indicator repeated on every day of its year. The newest download that has a number wins."""
     records = _decoded(payloads, "indicator").select(
         "payload_id", "topic", F.posexplode("content").alias("position", "record")
     )
     records = records.select(
         "topic",
         F.col("record.date").try_cast("int").alias("year"),
-        parse_decimal(F.col("record.value")).alias("value"),
+        parse_decimal(F.to_json("record.value")).alias("value"),
         F.struct("payload_id", -F.col("position")).alias("precedence"),
-    ).dropna(subset=["year", "value"])
+    ).where(F.col("year").between(date.min.year, date.max.year) & F.col("value").isNotNull())
 
     def yearly_value(topic: str) -> Column:
         if topic == "trade_balance":
@@ -87,7 +86,8 @@ def daily_indicators(payloads: DataFrame, first: date = FIRST_DAY, last: date =
         return F.max_by("value", F.when(F.col("topic") == topic, F.col("precedence")))
 
     years = records.groupBy("year").agg(*[yearly_value(name).alias(name) for name in INDICATORS])
-    days = calendar_spine(payloads.sparkSession, first, last).withColumn("year", F.year("value_date"))
+    covered = years.select(F.explode(days_of_year(F.col("year"))).alias("value_date"))
+    days = calendar_spine(covered, first, last).withColumn("year", F.year("value_date"))
     return days.join(years, "year", "left").select("value_date", *INDICATORS)
 
 
@@ -135,7 +135,7 @@ def _quote_page(text: Column) -> Column:
 
 
 def _indicator_records(text: Column) -> Column:
-    return parse_json(F.get(parse_json(text, "array<string>"), 1), "array<struct<date: string, value: string>>")
+    return parse_json(F.get(parse_json(text, "array<string>"), 1), "array<struct<date: string, value: variant>>")
 
 
 def _topic_year() -> Column:

@@ -53,12 +53,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes of a single file; None for anything else."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
-
-
 def holds_foreign_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, or a folder with anything in it but the parts and markers that Spark writes."""
     file_system, pattern = _resolve(spark, f"{path}/{{part-*,_*,.*}}")

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgercast.sources.files import fan_out, read_table
+from ledgercast.sources.files import read_table
 
 AMOUNTS = ("income", "outcome", "balance")
 PREDICTORS = (
@@ -66,7 +66,6 @@ def location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, data_dir: str, name: str, heavy: bool = False) -> DataFrame:
-    """A standard table under its declared schema. Say ``heavy`` if much work per row precedes the first shuffle."""
-    table = read_table(spark, location(data_dir, name), SCHEMAS[name])
-    return fan_out(table, location(data_dir, name)) if heavy else table
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A standard table under its declared schema."""
+    return read_table(spark, location(data_dir, name), SCHEMAS[name])

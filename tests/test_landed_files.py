@@ -9,7 +9,7 @@ from ledgercast.sources import landed
 from ledgercast.sources.files import read_table
 from ledgercast.sources.tables import AMOUNTS, SCHEMAS
 from tests import brute_force
-from tests.samples import at, records, rows
+from tests.samples import at, day, records, rows
 
 ODD_FILES = {
     "quoted.CSV": ' Date ,BALANCE,Note\r\n2021-01-01,"1.5","two\r\nlines, ""quoted"""\r\n\r\n 2021-01-02 ,1d\r\n',
@@ -29,6 +29,7 @@ ODD_FILES = {
     "holes.json": '[{"date": "2021-01-01"}, null]',
     "scalar.json": "7",
     "tail.json": '{"date": "2021-01-01"} {"date": "2021-01-02"}',
+    "second_value.json": '{"date": "2021-01-01"},"x":1',
     "cased.json": '[{"date": "2021-01-01"}, {"Date": "2021-01-02"}]',
     "ledger.csv.tmp": "date\n2021-01-01\n",
     "long.csv": "date,balance\n" + '2021-01-01,"1.25"\n' * 20_000,
@@ -83,6 +84,35 @@ def test_column_types(spark, folder):
     assert rows(queries.infer_numeric_columns(spark, folder)) == sorted(expected)
 
 
+def test_snapshots_of_the_sample_keep_the_last_row_of_each_day(spark, data_dir):
+    chosen = {row.file_path for row in queries.latest_snapshot(spark, data_dir).collect()}
+    expected = {
+        (file["series_id"], on): (file["file_path"], number, brute_force.decimal(row.get("balance")))
+        for file, _, body in assessed(data_dir)
+        for number, row in enumerate(body or (), start=1)
+        if file["file_path"] in chosen and (on := brute_force.iso_day(str(row["date"]).strip(" ")))
+    }
+    found = rows(queries.ingest_latest_snapshot(spark, data_dir), "series_id", "value_date", "file_path", "row_no", "balance")
+    assert found == sorted(key + value for key, value in expected.items()) != []
+
+
+def test_a_named_file_goes_before_the_newest_and_no_older_one_stands_in(spark, table, stored, out):
+    files = table(
+        SCHEMAS["landed_files"],
+        ("1/named.csv", 1, at(1), "date,balance\n2021-01-01,1\nTotal,9\n2021-01-01,\n"),
+        ("1/newest.csv", 1, at(2), "date,balance\n2021-01-02,2\n"),
+        ("2/older.csv", 2, at(1), "date,balance\n2021-01-03,3\n"),
+        ("2/newest.json", 2, at(2), '[{"date": '),
+        ("3/notes.txt", 3, at(1), "x"),
+    )
+    ledger = jobs.ingest_snapshots(spark, stored(files, "files"), out, ("1/named.csv", "2/absent.csv"))
+    assert rows(ledger, "series_id", "value_date", "balance", "row_no") == [(1, day(1), None, 3)]
+    statuses = rows(read_table(spark, f"{out}/sources.csv"), "series_id", "status")
+    assert statuses == [(1, "ok"), (2, "unreadable"), (3, "no_snapshot")]
+    assert rows(read_table(spark, f"{out}/quarantine.parquet"), "date_text", "reject_reason") == [("Total", "invalid_date")]
+    assert rows(read_table(spark, f"{out}/quality_report.json"), "invalid_dates", "duplicated_dates") == [(1, 1)]
+
+
 def test_an_empty_file_of_the_preferred_name_hides_the_others(table):
     files = table(
         SCHEMAS["landed_files"],

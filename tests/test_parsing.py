@@ -37,6 +37,10 @@ def test_json_must_be_whole_and_of_the_declared_shape(table):
         '{"a": 1} tail',
         '{"a": 1}{"b": 2}',
         '{"a": 1}}',
+        '{"a":1},"b":2',
+        '{"a":1},"body":{"a":2}',
+        '{"a":1},"closed":true}',
+        '{"a":1}},"sealed":{"b":{"a":2}',
         '{"a": 1',
         '{"a": 1,}',
         "{'a': 1}",

@@ -4,11 +4,11 @@ import json
 from collections import Counter
 from csv import DictReader
 
-from ledgercast.plans.ingest import queries
+from ledgercast.plans.ingest import jobs, queries
 from ledgercast.sources import payloads
 from ledgercast.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.samples import at, day, records, rows
+from tests.samples import BALANCES, at, day, records, rows
 
 
 def downloads(table, kind, *topics_and_texts):
@@ -28,22 +28,36 @@ def test_the_newest_page_wins_even_with_a_null_close(table):
     )
     expected = [(day(1), 0.0, False), (day(2), 2.5, True), (day(3), 0.0, False)]
     assert rows(payloads.daily_quotes(source, day(1), day(3))) == expected
+    assert rows(payloads.daily_quotes(source)) == expected[:2]
     assert rows(payloads.unreadable_payloads(source, "quotes"), "topic") == [("cut",)]
 
 
-def test_a_null_indicator_does_not_replace_an_older_value(table):
+def test_an_indicator_that_is_no_number_does_not_replace_an_older_value(table):
     def answer(*values):
         return json.dumps([{"page": 1}, [{"date": "2021", "value": value} for value in values]])
 
-    source = downloads(
-        table, "indicator", ("exports", answer(10, 99)), ("exports", answer(None)), ("imports", answer(4)), (
-            "imports", "?"
-        )
-    )
+    exports = answer(10, 99), answer(None), answer("99"), answer(50) + ',"x":1'
+    source = downloads(table, "indicator", *[("exports", text) for text in exports], ("imports", answer(4)))
+    assert rows(payloads.daily_indicators(source), "min(value_date)", "count(trade_balance)") == [(day(1), 365)]
     daily = payloads.daily_indicators(source, day(0), day(1))
     assert rows(daily, "value_date", "trade_balance") == [(day(0), None), (day(1), 6.0)]
 
 
+def test_assembling_keeps_the_days_of_any_year(spark, table, stored, out):
+    quotes = json.dumps({"history": {"columns": ["TRADEDATE", "CLOSE"], "data": [["2022-01-02", 7]]}})
+    yearly = json.dumps([{}, [{"date": "2022", "value": 1}]])
+    source = downloads(table, "indicator", *[(name, yearly) for name in (*payloads.INDICATORS, "exports", "imports")])
+    source = source.union(downloads(table, "quotes", ("page", quotes)))
+    inputs = {
+        "ledger": table(BALANCES, (1, day(366), 1.0), (1, day(367), 2.0)),
+        "downloads": source.union(downloads(table, "workdays", ("2022", "0" * 365))),
+        "tax_calendar": table(SCHEMAS["tax_calendar"]),
+        "rates": table("rate_seq bigint, rate_date date, usd_rate double", (1, day(366), 70.0), (2, day(367), 71.0)),
+    }
+    dataset = jobs.assemble(spark, output=out, **{name: stored(df, name) for name, df in inputs.items()})
+    assert rows(dataset, "value_date", "close") == [(day(366), 0.0), (day(367), 7.0)]
+
+
 def test_workday_codes_must_cover_their_year(table):
     source = downloads(table, "workdays", ("2020", "1" + "0" * 365), ("2020", "0" * 365), ("20x1", "0" * 365))
     taxes = table(

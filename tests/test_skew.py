@@ -27,6 +27,11 @@ def test_only_a_table_with_oversized_groups_is_skewed(events, request):
     assert rows(events.where(Grouping.measure(events).is_hot).select("series_id").distinct()) == [(1,), (2,)]
 
 
+def test_every_oversized_key_is_spread_however_many_there_are(spark, tiny_groups):
+    events = spark.range(30_000).select((F.col("id") % 5000).alias("series_id"))
+    assert events.where(~Grouping.measure(events).is_hot).isEmpty()
+
+
 def test_running_aggregates_and_totals_equal_plain_windows(events, tiny_groups):
     def compute(grouping):
         value = F.col("value")
@@ -38,15 +43,15 @@ def test_running_aggregates_and_totals_equal_plain_windows(events, tiny_groups):
     assert compute(Grouping.measure(events)) == compute(Grouping(("series_id",)))
 
 
-@pytest.mark.parametrize("limit, spread_keys", [(1000, {1, 2}), (1, {1, 2, 3, 4})])
-def test_small_groups_take_the_plain_plan_only_if_every_hot_key_is_known(
-    events, tiny_groups, monkeypatch, limit, spread_keys
+@pytest.mark.parametrize("slots, spread_keys", [(skew.HOT_SLOTS, {1, 2}), (1, {1, 2, 3, 4})])
+def test_small_groups_take_the_plain_plan_unless_they_share_a_hot_slot(
+    events, tiny_groups, monkeypatch, slots, spread_keys
 ):
     @skew.hot_keys_apart
     def marked(df, grouping):
         return df.withColumn("spread", F.lit(grouping.skewed))
 
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", limit)
+    monkeypatch.setattr(skew, "HOT_SLOTS", slots)
     result = marked(events, Grouping.measure(events))
     assert rows(result.drop("spread")) == rows(events)
     assert {key for (key,) in rows(result.where("spread"), "series_id")} == spread_keys

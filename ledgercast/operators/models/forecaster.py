@@ -2,55 +2,54 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import quote, require_columns
 from ledgercast.operators.features.scaling import pooled_medians
-from ledgercast.operators.series import spread
 from ledgercast.panel import LEDGER, Panel
 from ledgercast.sources.storage import materialize, read_document, write_document
 
 SEED = 42
 VECTOR = "feature_vector"
+FOREST_DEPTH = 5
+
+# MLlib draws its samples per partition, so their number is part of what defines a tree model. It is therefore a
+# setting of its own, saved with the model, and follows neither the size of the data nor the session's shuffle width.
+PARTITIONS_SETTING = "spark.ledgercast.trainingPartitions"
+DEFAULT_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A named, unfitted MLlib regressor.
-
-    A task gets at least ``task_rows`` rows: an estimator that makes hundreds of light passes over a modest table
-    would otherwise spend its time scheduling them.
-    """
+    """A named, unfitted MLlib regressor."""
 
     name: str
     family: str
     estimator: Estimator
-    task_rows: int = 40_000
 
 
-def random_forest(trees: int = 300, depth: int = 5) -> Candidate:
-    """A random forest whose splits each choose among the square root of the number of features.
+def training_partitions(spark: SparkSession) -> int:
+    """The number of partitions, and so of tasks, that models are fitted on."""
+    return int(spark.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
 
-    Its histograms are kept small enough for a processor's cache, which outweighs the extra passes that this takes.
-    """
-    estimator = RandomForestRegressor(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", maxMemoryInMB=2, seed=SEED
-    )
-    return Candidate(f"random_forest_{trees}x{depth}", "random_forest", estimator, task_rows=500_000 // trees)
+
+def random_forest(trees: int = 300, depth: int = FOREST_DEPTH) -> Candidate:
+    """A random forest of bootstrapped trees whose splits each choose among all features."""
+    estimator = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=SEED)
+    return Candidate(f"random_forest_{trees}x{depth}", "random_forest", estimator)
 
 
 def gradient_boosting(trees: int = 100, depth: int = 3, learning_rate: float = 0.1) -> Candidate:
     """Gradient-boosted trees on the squared error."""
     estimator = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=learning_rate, lossType="squared", seed=SEED)
-    return Candidate(f"gradient_boosting_{trees}x{depth}", "gradient_boosting", estimator, task_rows=12_000)
+    return Candidate(f"gradient_boosting_{trees}x{depth}", "gradient_boosting", estimator)
 
 
 def ridge(penalty: float) -> Candidate:
@@ -58,19 +57,21 @@ def ridge(penalty: float) -> Candidate:
     return Candidate(f"ridge_{penalty}", "linear", LinearRegression(regParam=penalty, solver="normal"))
 
 
-def huber(iterations: int = 20) -> Candidate:
-    """Linear regression that spikes in the target cannot pull far."""
-    return Candidate("huber", "robust_linear", LinearRegression(loss="huber", regParam=0.001, maxIter=iterations))
+def huber(bend: float = 1.35, iterations: int = 20) -> Candidate:
+    """Linear regression that spikes in the target cannot pull far: errors count linearly beyond ``bend`` scales."""
+    estimator = LinearRegression(loss="huber", regParam=0.001, maxIter=iterations, epsilon=bend)
+    return Candidate(f"huber_{bend}", "robust_linear", estimator)
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A fitted model, the features it takes in order, and the medians that stand in for missing ones."""
+    """A fitted model, the features it takes in order, the medians that stand in for missing ones, and its layout."""
 
     name: str
     features: tuple[str, ...]
     medians: dict[str, float]
     model: Transformer
+    partitions: int
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add a ``prediction`` to every row."""
@@ -91,14 +92,14 @@ class Forecaster:
         """Store the model and, last, its ``signature.json``, so that a half-written model cannot be loaded."""
         PipelineModel([self.model]).write().overwrite().save(f"{path}/stages")
         signature = {"name": self.name, "features": self.features, "dtype": "double", "medians": self.medians}
-        write_document(spark, f"{path}/signature.json", signature)
+        write_document(spark, f"{path}/signature.json", {**signature, "partitions": self.partitions})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forecaster:
         """Read a model stored by :meth:`save`."""
         signature = read_document(spark, f"{path}/signature.json")
         model = PipelineModel.load(f"{path}/stages").stages[0]
-        return cls(signature["name"], tuple(signature["features"]), signature["medians"], model)
+        return cls(signature["name"], tuple(signature["features"]), signature["medians"], model, signature["partitions"])
 
 
 @dataclass(frozen=True)
@@ -109,6 +110,7 @@ class TrainingSet:
     n_rows: int
     features: tuple[str, ...]
     medians: dict[str, float]
+    partitions: int
 
     @classmethod
     def prepare(cls, df: DataFrame, features: Sequence[str], panel: Panel = LEDGER, impute: bool = True) -> TrainingSet:
@@ -117,19 +119,26 @@ class TrainingSet:
         The rows are laid out by series and date, so a fit does not depend on the order in which they came.
         """
         medians = pooled_medians(df, features) if impute else {}
-        laid_out = spread(df, panel.index).sortWithinPartitions(*panel.index)
+        partitions = training_partitions(df.sparkSession)
+        laid_out = df.repartition(partitions, *panel.index).sortWithinPartitions(*panel.index)
         label = F.col(panel.target).cast("double").alias("label")
         vectors = materialize(laid_out.select(_vector(features, medians).alias(VECTOR), label))
-        return cls(vectors, vectors.count(), tuple(features), medians)
+        return cls(vectors, vectors.count(), tuple(features), medians, partitions)
+
+    def restricted_to(self, positions: Sequence[int]) -> TrainingSet:
+        """The same rows with only the features at these positions."""
+        cells = self.vectors.select(vector_to_array(F.col(VECTOR)).alias("cells"), "label")
+        kept = array_to_vector(F.expr(f"array({', '.join(f'cells[{place}]' for place in positions)})"))
+        features = tuple(self.features[place] for place in positions)
+        return replace(self, vectors=cells.select(kept.alias(VECTOR), "label"), features=features)
 
     def fit(self, candidate: Candidate) -> Forecaster:
         """Fit one candidate."""
         if not self.n_rows:
             raise ValueError("No series has enough labelled rows to train on.")
         estimator = candidate.estimator.copy().setFeaturesCol(VECTOR).setLabelCol("label")
-        vectors = self.vectors.coalesce(min(math.ceil(self.n_rows / candidate.task_rows), 2**31 - 1))
-        model = estimator.setPredictionCol("prediction").fit(vectors)
-        return Forecaster(candidate.name, self.features, self.medians, model)
+        model = estimator.setPredictionCol("prediction").fit(self.vectors)
+        return Forecaster(candidate.name, self.features, self.medians, model, self.partitions)
 
 
 def _vector(features: Sequence[str], medians: dict[str, float]) -> Column:

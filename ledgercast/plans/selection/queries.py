@@ -23,6 +23,9 @@ from ledgercast.sources.tables import CATEGORIES, MEASURES, PREDICTORS, load, lo
 
 TOP_FEATURES = 3
 
+# Forest elimination compares 38, 27, 16 and 5 of the research features.
+STUDY = stability.StudySettings(elimination_step=11)
+
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values of every column of every series, flagging mostly missing and constant ones."""
@@ -137,7 +140,7 @@ def selection_study(spark: SparkSession, data_dir: str) -> DataFrame:
     output = run_folder(spark, "selection-study")
     inputs = [location(data_dir, name) for name in ("ledger_days", "macro_rates", "tax_calendar")]
     build_research_table(spark, *inputs, output)
-    return jobs.compare_selectors(spark, f"{output}/research_features.parquet", output)
+    return jobs.compare_selectors(spark, f"{output}/research_features.parquet", output, STUDY)
 
 
 def _research_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from ledgercast.operators.models import search
+from ledgercast.operators.models.forecaster import ridge
 from ledgercast.operators.skew import GROUP_ROWS_SETTING
 from ledgercast.session import build_session
 
@@ -28,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", "sf0.001"))
 
 
@@ -56,6 +60,12 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def quick_search(monkeypatch):
+    """Let every model search try one cheap candidate."""
+    monkeypatch.setattr(search, "default_candidates", lambda _: [ridge(0.01)])
+
+
 @pytest.fixture
 def tiny_groups(spark):
     """Treat every group of more than a few rows as oversized, so that small tables take the paths for skew."""

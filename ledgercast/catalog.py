@@ -20,6 +20,7 @@ JOBS: tuple[Callable, ...] = (
     ingest.merge_feed,
     ingest.check_files,
     ingest.load_files,
+    ingest.ingest_snapshots,
     ingest.build_quotes,
     ingest.build_indicators,
     ingest.build_calendar,
@@ -50,6 +51,7 @@ JOBS: tuple[Callable, ...] = (
     serving.gate_candidates,
     serving.reload_serving_models,
     serving.evaluate_registered,
+    serving.replay_validation,
     serving.forecast,
     serving.score_requests,
     monitoring.check_data,

@@ -3,33 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.calendar import CALENDAR_FIELDS, calendar_fields
 from ledgercast.functions.columns import align_columns, quote, require_columns
-from ledgercast.operators.features.covariates import TAX_FLAG, DailyTable, SideInputs
+from ledgercast.operators.features.covariates import TAX_FLAG, SideInputs
 from ledgercast.operators.features.history import Lookback
-from ledgercast.operators.features.scaling import Scaling, apply_shared_scaling, fit_shared_scaling
+from ledgercast.operators.features.scaling import Scaling, apply_scaling, apply_shared_scaling, fit_shared_scaling
 from ledgercast.panel import LEDGER, Panel
-from ledgercast.sources.storage import read_document, write_document
+from ledgercast.sources.files import write_table
+from ledgercast.sources.storage import absolute, read_document, write_document
 
 
 @dataclass(frozen=True)
 class FeatureState:
-    """Everything needed to build the same features again: settings, covariate scaling and column order."""
+    """Everything needed to build the same features again: settings, covariate scaling and column order.
+
+    It also records what the features were fitted with: the shared ``covariates``, whether there was a
+    ``tax_calendar``, and the ledger's ``own_columns``, whose scaling per series is the table at ``own_scaling``.
+    """
 
     panel: Panel
     lookback: Lookback
     scaling: Scaling
     columns: tuple[str, ...]
+    covariates: tuple[str, ...] = ()
+    tax_calendar: bool = False
+    own_columns: tuple[str, ...] = ()
+    own_scaling: str | None = None
 
     @classmethod
     def fit(
         cls,
-        covariates: DailyTable | None = None,
+        sides: SideInputs = SideInputs(),
         lookback: Lookback = Lookback(),
         use_calendar: bool = True,
         use_tax_days: bool = True,
@@ -38,9 +47,9 @@ class FeatureState:
     ) -> FeatureState:
         """Fix the feature columns and learn the scaling of the covariates.
 
-        ``own_columns`` are ledger columns to use as they are. Name only those known before the day's target is.
+        ``own_columns`` are ledger columns to use as features. Name only those known before the day's target is.
         """
-        shared = covariates.columns if covariates else []
+        shared = sides.covariates.columns if sides.covariates else []
         columns = (
             *lookback.names,
             *(CALENDAR_FIELDS if use_calendar else ()),
@@ -50,7 +59,26 @@ class FeatureState:
         )
         if len({*columns, *panel.index, panel.target}) != len(columns) + len(panel.index) + 1:
             raise ValueError(f"A covariate among {[*shared, *own_columns]} repeats the name of another column.")
-        return cls(panel, lookback, fit_shared_scaling(covariates.rows, shared) if covariates else {}, columns)
+        scaling = fit_shared_scaling(sides.covariates.rows, shared) if shared else {}
+        return cls(panel, lookback, scaling, columns, tuple(shared), sides.tax_days is not None, tuple(own_columns))
+
+    def with_own_scaling(self, scaling: DataFrame, folder: str) -> FeatureState:
+        """The state that standardises its own columns by this table, which is stored in ``folder``."""
+        write_table(scaling, f"{folder}/own_scaling.parquet")
+        return replace(self, own_scaling=absolute(scaling.sparkSession, f"{folder}/own_scaling.parquet"))
+
+    def absent_sides(self, sides: SideInputs, features: Sequence[str]) -> list[str]:
+        """The side inputs that these features were fitted with and that ``sides`` lacks."""
+        absent = [f"covariates ({name})" for name in self.covariates if name in features and name not in sides.names]
+        return absent + ["tax_calendar"] * (self.tax_calendar and TAX_FLAG in features and sides.tax_days is None)
+
+    def describe_days(self, rows: DataFrame, sides: SideInputs, day: str) -> DataFrame:
+        """Add every feature that is not of the target's past: the calendar, and all covariates with their scaling."""
+        rows = sides.attach(rows.withColumns(calendar_fields(F.col(day))), replace(self.panel, time=day))
+        rows = align_columns(rows, dict.fromkeys((*rows.columns, *self.columns)))
+        if self.own_scaling:
+            rows = apply_scaling(rows, rows.sparkSession.read.parquet(self.own_scaling), self.panel.keys)
+        return apply_shared_scaling(rows, self.scaling)
 
     def transform(self, ledger: DataFrame, sides: SideInputs = SideInputs()) -> DataFrame:
         """One row per ledger row: its index, the fitted columns in order, and its target.
@@ -61,8 +89,7 @@ class FeatureState:
         panel = self.panel
         require_columns(ledger, panel.index)
         rows = align_columns(ledger, [*panel.index, panel.target, *[n for n in self.columns if n in ledger.columns]])
-        rows = self.lookback.over_rows(rows, panel).withColumns(calendar_fields(F.col(panel.time)))
-        rows = apply_shared_scaling(sides.attach(rows, panel), self.scaling)
+        rows = self.describe_days(self.lookback.over_rows(rows, panel), sides, panel.time)
         return align_columns(rows, [*panel.index, *self.columns, panel.target])
 
     def training_rows(self, ledger: DataFrame, sides: SideInputs = SideInputs()) -> DataFrame:
@@ -83,4 +110,8 @@ class FeatureState:
             Lookback(**{name: tuple(rows) for name, rows in saved["lookback"].items()}),
             {name: tuple(moments) for name, moments in saved["scaling"].items()},
             tuple(saved["columns"]),
+            tuple(saved["covariates"]),
+            saved["tax_calendar"],
+            tuple(saved["own_columns"]),
+            saved["own_scaling"],
         )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,13 @@ class Lookback:
         if any(rows < 1 for rows in (*self.lags, *self.windows)):
             raise ValueError("Lags and windows must be at least 1, or a row would see its own target.")
 
+    @classmethod
+    def covering(cls, features: Iterable[str]) -> Lookback:
+        """The lags and windows that these feature names stand for. Other names are passed over."""
+        found = [match for name in features if (match := re.fullmatch(r"target_(lag|rolling_mean|rolling_std)_(\d+)", name))]
+        lags, windows = ({int(match[2]) for match in found if (match[1] == "lag") == is_lag} for is_lag in (True, False))
+        return cls(tuple(sorted(lags)), tuple(sorted(windows)))
+
     @property
     def depth(self) -> int:
         """How many earlier rows the features reach back."""

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.skew import Grouping, running_max, running_min, running_sum
 
 SERIES = "series_id"
@@ -40,9 +41,19 @@ def recent_runs(versions: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def serving_models(versions: DataFrame, alias: str = CHAMPION) -> DataFrame:
-    """Per series, the ``model`` of its highest version that holds the alias, or else of its highest version."""
+    """Per series, the ``model`` of its highest version that holds the alias, or else of its highest version.
+
+    ``served_as`` is that alias, or ``latest``.
+    """
     precedence = F.struct(has_alias(alias), "model_version", "run_id")
-    return versions.groupBy(SERIES).agg(F.max_by(_model(versions), precedence).alias("model"))
+    served_as = F.when(F.bool_or(has_alias(alias)), alias).otherwise("latest").alias("served_as")
+    return versions.groupBy(SERIES).agg(F.max_by(_model(versions), precedence).alias("model"), served_as)
+
+
+def lookback_of(versions: DataFrame) -> Lookback:
+    """All lags and windows that the signatures of these versions ask for."""
+    names = versions.select(F.explode("model_inputs.feature")).distinct()
+    return Lookback.covering(name for (name,) in names.collect())
 
 
 def resolve_models(requests: DataFrame, versions: DataFrame, as_of_request: bool = False) -> DataFrame:
@@ -62,7 +73,7 @@ def resolve_models(requests: DataFrame, versions: DataFrame, as_of_request: bool
     asked = F.when(pinned.isNotNull(), F.array(_route("pinned", pinned)))
     asked = asked.otherwise(F.array_compact(F.array(_route("alias", alias), F.lit("latest"))))
 
-    distinct = requests.distinct()
+    distinct = requests.dropDuplicates(["request_id"])
     offers = versions.select(
         SERIES,
         F.explode(offered).alias("route"),
@@ -135,14 +146,18 @@ def apply_verdicts(versions: DataFrame, verdicts: DataFrame) -> DataFrame:
     return moved.withColumns(tags).drop("gained", "lost")
 
 
+def is_pending(ordered_at: Column) -> Column:
+    """Whether a version has an order that has not been carried out."""
+    return ordered_at.isNotNull() & F.coalesce(F.col("promoted_at") < ordered_at, F.lit(True))
+
+
 def apply_orders(versions: DataFrame, ordered_at: Column, alias: str = CHAMPION) -> DataFrame:
     """Carry out manual promotions. ``ordered_at`` is the time of a version's order, null if it has none.
 
     In each series the latest order, on a tie that of the highest version, takes the alias from all others. An
     order that has been carried out is not repeated, so it cannot undo a later promotion.
     """
-    versions = with_bookkeeping(versions)
-    pending = ordered_at.isNotNull() & F.coalesce(F.col("promoted_at") < ordered_at, F.lit(True))
+    versions, pending = with_bookkeeping(versions), is_pending(ordered_at)
     order = F.struct(ordered_at, F.col("model_version").alias("winner"), pending.alias("pending"))
     latest = versions.where(ordered_at.isNotNull()).groupBy(SERIES).agg(F.max(order).alias("order"))
     moved = _move_alias(versions, latest.where("order.pending").select(SERIES, "order.winner"), alias)

@@ -11,7 +11,7 @@ from ledgercast.functions.columns import named, numeric_columns, require_columns
 from ledgercast.operators import splits
 from ledgercast.operators.features import scaling
 from ledgercast.operators.features.builder import FeatureState
-from ledgercast.operators.features.covariates import DAY, DailyTable
+from ledgercast.operators.features.covariates import DAY, DailyTable, SideInputs
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.features.labels import label_from_tail
 from ledgercast.operators.features.research import FLOWS, research_features
@@ -39,7 +39,7 @@ def fit_feature_state(
     known = read_covariates(spark, covariates)
     if known and fit_before:
         known = DailyTable(known.rows.where(F.col(DAY) < fit_before))
-    fitted = FeatureState.fit(known, lookback, use_calendar, use_tax_days, panel)
+    fitted = FeatureState.fit(SideInputs(known), lookback, use_calendar, use_tax_days, panel)
     fitted.save(spark, state)
     return fitted
 
@@ -62,7 +62,7 @@ def build_feature_table(
 
     In ``train`` mode the state is fitted and saved (by default as ``<output>/feature_state.json``), incomplete
     rows are dropped, and ``feature_schema.json`` records the columns and their sources. In ``inference`` mode
-    the saved state is applied as it is and every row is kept.
+    the saved state is applied as it is and every row is kept. ``own_columns`` are standardised within each series.
     """
     if mode not in ("train", "inference"):
         raise ValueError(f"Unknown mode {mode!r}: expected train or inference")
@@ -74,8 +74,10 @@ def build_feature_table(
     if mode == "inference":
         return write_table(FeatureState.load(spark, state).transform(ledger, sides), f"{output}/features.parquet")
 
-    require_columns(ledger, [*panel.index, panel.target])
-    fitted = FeatureState.fit(sides.covariates, lookback, use_calendar, use_tax_days, panel, own_columns)
+    require_columns(ledger, [*panel.index, panel.target, *own_columns])
+    fitted = FeatureState.fit(sides, lookback, use_calendar, use_tax_days, panel, own_columns)
+    if own_columns:
+        fitted = fitted.with_own_scaling(scaling.fit_scaling(ledger, panel.keys, own_columns), output)
     features = write_table(fitted.training_rows(ledger, sides), f"{output}/features.parquet")
     fitted.save(spark, state)
     description = {

@@ -1,7 +1,7 @@
 """Jobs that change the stored model registry, and jobs that score with it and log the predictions.
 
-Where a job builds features itself, give it the ``covariates``, ``tax_calendar`` and ``lookback`` that the registered
-models were trained with.
+Where a job builds features itself, lags, windows and scaling come from each model. It needs the ``covariates`` and
+``tax_calendar`` that the models were fitted with, and names the ones that it lacks.
 """
 
 from __future__ import annotations
@@ -13,25 +13,35 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.calendar import utc_midnight
 from ledgercast.operators.evaluation import accuracy_report
-from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.models import registry as versions
 from ledgercast.operators.models import scoring
 from ledgercast.operators.models.forecaster import Forecaster
 from ledgercast.operators.models.registry import CHAMPION, SERIES
+from ledgercast.panel import LEDGER
 from ledgercast.plans.side_inputs import read_side_inputs
 from ledgercast.session import concurrently
 from ledgercast.sources.day_log import DayLog
 from ledgercast.sources.files import empty_table, read_table, write_table
-from ledgercast.sources.storage import materialize
+from ledgercast.sources.storage import absolute, materialize
 from ledgercast.sources.tables import SCHEMAS
-from ledgercast.sources.versioned import VersionedTable
+from ledgercast.sources.versioned import VersionedTable, bucket_of
 
+# A new registry is divided into this many buckets of series. A change rewrites only the buckets that it touches.
+BUCKETS_SETTING = "spark.ledgercast.registryBuckets"
+DEFAULT_BUCKETS = 16
 
-def open_registry(spark: SparkSession, registry: str, seed: str | None = None) -> tuple[VersionedTable, DataFrame]:
-    """The stored registry and its rows, which until its first commit are those of the table ``seed``, or none."""
-    table, schema = VersionedTable(spark, registry), SCHEMAS["model_versions"]
+
+def open_registry(
+    spark: SparkSession, registry: str, seed: str | None = None, series: DataFrame | None = None
+) -> tuple[VersionedTable, DataFrame]:
+    """The stored registry and its rows: all, or those of the buckets that hold ``series``.
+
+    Until its first commit the rows are all those of the table ``seed``, or none.
+    """
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    table, schema = VersionedTable(spark, registry, bucket_of(SERIES, buckets)), SCHEMAS["model_versions"]
     if table.exists():
-        return table, versions.with_bookkeeping(table.read())
+        return table, versions.with_bookkeeping(table.read(None if series is None else table.parts_of(series)))
     return table, versions.with_bookkeeping(read_table(spark, seed, schema) if seed else empty_table(spark, schema))
 
 
@@ -39,7 +49,7 @@ def promote_version(
     spark: SparkSession, registry: str, series: int, version: int, alias: str = CHAMPION, seed: str | None = None
 ) -> DataFrame:
     """Give one version of one series an alias now, and return the registry. An unknown version is refused."""
-    table, known = open_registry(spark, registry, seed)
+    table, known = open_registry(spark, registry, seed, spark.range(1).select(F.lit(series).alias(SERIES)))
     ordered = (F.col(SERIES) == series) & (F.col("model_version") == version)
     if known.where(ordered).isEmpty():
         raise ValueError(f"Series {series} has no version {version} in {registry}")
@@ -49,8 +59,10 @@ def promote_version(
 
 def carry_out_orders(spark: SparkSession, registry: str, seed: str | None = None) -> DataFrame:
     """Carry out the promotions that operators have ordered through ``promote_at``, and return the registry."""
-    table, known = open_registry(spark, registry, seed)
-    table.commit(versions.apply_orders(known, F.col("promote_at")))
+    ordered_at = F.col("promote_at")
+    pending = open_registry(spark, registry, seed)[1].where(versions.is_pending(ordered_at))
+    table, known = open_registry(spark, registry, seed, pending)
+    table.commit(versions.apply_orders(known, ordered_at))
     return table.read()
 
 
@@ -58,8 +70,8 @@ def gate_candidates(
     spark: SparkSession, registry: str, min_improvement: float = 0.0, seed: str | None = None
 ) -> DataFrame:
     """Promote each series' newest version if it is no worse than the champion, and return the verdicts."""
-    table, known = open_registry(spark, registry, seed)
-    verdicts = materialize(versions.promotion_verdicts(known, min_improvement))
+    verdicts = materialize(versions.promotion_verdicts(open_registry(spark, registry, seed)[1], min_improvement))
+    table, known = open_registry(spark, registry, seed, verdicts.where("promote"))
     table.commit(versions.apply_verdicts(known, verdicts))
     return verdicts
 
@@ -68,7 +80,7 @@ def reload_serving_models(spark: SparkSession, registry: str, output: str) -> Da
     """Write which version serves each series to ``serving.parquet``, once every saved model among them has loaded."""
     serving = versions.serving_models(versions.with_bookkeeping(read_table(spark, registry)))
     serving = serving.select(SERIES, "model.*")
-    for (path,) in serving.select("model_uri").dropna().distinct().collect():
+    for (path,) in serving.select("model_uri").dropna().distinct().toLocalIterator():
         Forecaster.load(spark, path)
     return write_table(serving, f"{output}/serving.parquet")
 
@@ -81,18 +93,42 @@ def evaluate_registered(
     version: int | None = None,
     covariates: str | None = None,
     tax_calendar: str | None = None,
-    lookback: Lookback = Lookback(),
 ) -> DataFrame:
     """Score a labelled ledger with each series' champion, or the given version, and write ``evaluation.json``."""
     wanted = versions.has_alias(CHAMPION) if version is None else F.col("model_version") == version
-    models = versions.serving_models(read_table(spark, registry).where(wanted))
-    sides = read_side_inputs(spark, covariates, tax_calendar)
-    scored = scoring.score_ledger(read_table(spark, source), models, lookback, sides)
+    scored = _scored_days(spark, source, read_table(spark, registry).where(wanted), covariates, tax_calendar)
     report = accuracy_report(scored, [SERIES, "model.model_version", "model.run_id"])
     provenance = {"registry": F.lit(registry), "source": F.lit(source)}
     return write_table(report.withColumns(provenance), f"{output}/evaluation.json")
 
 
+def replay_validation(
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    run: str,
+    covariates: str | None = None,
+    tax_calendar: str | None = None,
+) -> DataFrame:
+    """Forecast a training run's validation days again, from the ledger and through the model as it is deployed.
+
+    Returns the ``replay_mae`` of each series whose champion that run is. It equals the run's validation error unless
+    serving builds other features than training did.
+    """
+    deployed = versions.has_alias(CHAMPION) & (F.col("model_uri") == absolute(spark, f"{run}/model"))
+    scored = _scored_days(spark, source, open_registry(spark, registry)[1].where(deployed), covariates, tax_calendar)
+    days = read_table(spark, f"{run}/predictions.parquet").where(F.col("split") == "validation")
+    report = accuracy_report(scored.join(days, LEDGER.index, "left_semi"), [SERIES])
+    return report.select(SERIES, F.col("mae").alias("replay_mae"))
+
+
+def _scored_days(
+    spark: SparkSession, source: str, known: DataFrame, covariates: str | None, tax_calendar: str | None
+) -> DataFrame:
+    sides = read_side_inputs(spark, covariates, tax_calendar)
+    return scoring.score_ledger(read_table(spark, source), versions.serving_models(known), versions.lookback_of(known), sides)
+
+
 def forecast(
     spark: SparkSession,
     source: str,
@@ -100,18 +136,18 @@ def forecast(
     log: str,
     covariates: str | None = None,
     tax_calendar: str | None = None,
-    lookback: Lookback = Lookback(),
 ) -> DataFrame:
     """Forecast the day after each series' last with its serving model, and append the forecasts to ``log``.
 
     A forecast's id and time follow from its series, day and version, so a rerun logs nothing twice.
     """
-    models = versions.serving_models(read_table(spark, registry))
+    known = read_table(spark, registry)
+    models, lookback = versions.serving_models(known), versions.lookback_of(known)
     sides = read_side_inputs(spark, covariates, tax_calendar)
     forecasts = materialize(scoring.forecast_following_day(read_table(spark, source), models, lookback, sides))
     identity = F.concat_ws("/", F.lit("forecast"), SERIES, "forecast_date", "model.model_version")
     midnight = utc_midnight(F.col("forecast_date"))
-    DayLog(spark, log).append(scoring.log_records(forecasts, identity, midnight, F.lit(CHAMPION), "batch"))
+    DayLog(spark, log).append(scoring.log_records(forecasts, identity, midnight, F.col("served_as"), "batch"))
     return forecasts
 
 
@@ -123,25 +159,27 @@ def score_requests(
     endpoint: str = scoring.FEATURES_ENDPOINT,
     covariates: str | None = None,
     tax_calendar: str | None = None,
-    lookback: Lookback = Lookback(),
+    required: tuple[str, ...] = (),
 ) -> DataFrame:
     """Score each request to one endpoint once, with the model version that it asks for.
 
+    History records must carry the columns that their model was fitted with, and those that are ``required`` of all.
     Successes are appended to ``<output>/predictions`` and refused requests to ``<output>/refused``.
     """
     if endpoint not in (scoring.FEATURES_ENDPOINT, scoring.HISTORY_ENDPOINT):
         raise ValueError(f"Unknown endpoint {endpoint!r}")
     calls = read_table(spark, requests, SCHEMAS["score_requests"]).where(F.col("endpoint") == endpoint)
-    resolved = versions.resolve_models(calls, read_table(spark, registry))
+    known = read_table(spark, registry)
+    resolved = versions.resolve_models(calls, known)
     if endpoint == scoring.FEATURES_ENDPOINT:
         return record_requests(scoring.score_feature_payloads(resolved), output)
     sides = read_side_inputs(spark, covariates, tax_calendar)
-    return record_requests(scoring.score_history_payloads(resolved, lookback, sides), output)
+    return record_requests(scoring.score_history_payloads(resolved, versions.lookback_of(known), sides, required), output)
 
 
 def request_logs(spark: SparkSession, output: str) -> tuple[DayLog, DayLog]:
     """The log of served predictions and the quarantine of refused requests."""
-    schema = f"{SCHEMAS['score_requests']}, model_version bigint, error string"
+    schema = f"{SCHEMAS['score_requests']}, model_version bigint, error string, problem_columns array<string>"
     quarantine = DayLog(spark, f"{output}/refused", schema, identity="request_id", time="received_at")
     return DayLog(spark, f"{output}/predictions"), quarantine
 

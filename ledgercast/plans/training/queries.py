@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from ledgercast.operators.evaluation import accuracy_report, backtest, daily_profits
 from ledgercast.operators.features.builder import FeatureState
 from ledgercast.operators.features.history import Lookback
+from ledgercast.operators.models.scoring import following_days
 from ledgercast.operators.splits import numbered
 from ledgercast.panel import LEDGER
 from ledgercast.plans.features.jobs import build_feature_table
-from ledgercast.plans.side_inputs import standard_side_inputs
+from ledgercast.plans.serving import jobs as serving
+from ledgercast.plans.side_inputs import read_side_inputs, standard_side_inputs
 from ledgercast.plans.training import jobs, workflows
-from ledgercast.sources.storage import run_folder
+from ledgercast.sources.files import empty_table, read_table
+from ledgercast.sources.storage import read_document, run_folder
 from ledgercast.sources.tables import PREDICTORS, load, location
 
 HELD_OUT = replace(LEDGER, target="actual")
@@ -63,17 +66,30 @@ def train_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled training job: per series, its new version, whether that was promoted, and what now serves."""
+    return _deploy(spark, data_dir, run_folder(spark, "deploy"))
+
+
+def forecast_with_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy, then forecast every series' next day from the stored registry, with that day's features beside it.
+
+    ``replay_mae`` shows that a promoted model serves as it was trained: it equals the run's validation error.
+    """
     workspace = run_folder(spark, "deploy")
-    return workflows.train_and_deploy(
-        spark,
-        feed=location(data_dir, "ledger_feed"),
-        history=location(data_dir, "ledger_days"),
-        registry=f"{workspace}/registry.versioned",
-        workspace=workspace,
-        covariates=location(data_dir, "macro_rates"),
-        tax_calendar=location(data_dir, "tax_calendar"),
-        registry_seed=location(data_dir, "model_versions"),
-    )
+    promotions = _deploy(spark, data_dir, workspace).select("series_id", "promoted")
+    deployment, sides = read_document(spark, f"{workspace}/deployment.json"), _side_tables(data_dir)
+    stored = deployment["ledger"], f"{workspace}/registry.versioned"
+    forecasts = serving.forecast(spark, *stored, f"{workspace}/forecasts", *sides)
+    forecasts = forecasts.join(promotions, "series_id", "left").fillna({"promoted": False})
+    replayed = empty_table(spark, "series_id bigint, replay_mae double")
+    if deployment["run"]:
+        replayed = serving.replay_validation(spark, *stored, deployment["run"], *sides)
+
+    state = FeatureState.load(spark, deployment["feature_state"])
+    days = following_days(read_table(spark, deployment["ledger"]), state.lookback.depth)
+    days = state.describe_days(state.lookback.over_array(days, "earlier"), read_side_inputs(spark, *sides), "forecast_date")
+    outcomes = forecasts.select("series_id", "promoted", "model.model_version", "prediction", "error")
+    described = days.select("series_id", "forecast_date", *state.columns)
+    return described.join(outcomes, "series_id").join(replayed, "series_id", "left")
 
 
 def reproduce_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +122,16 @@ def naive_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("series_id", "n_rows", "mae", "rmse", "mape", "profit")
 
 
+def _side_tables(data_dir: str) -> tuple[str, str]:
+    return location(data_dir, "macro_rates"), location(data_dir, "tax_calendar")
+
+
+def _deploy(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame:
+    feed, history, seed = (location(data_dir, name) for name in ("ledger_feed", "ledger_days", "model_versions"))
+    registry = f"{workspace}/registry.versioned"
+    return workflows.train_and_deploy(spark, feed, history, registry, workspace, *_side_tables(data_dir), seed)
+
+
 def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = standard_side_inputs(spark, data_dir)
-    return FeatureState.fit(sides.covariates).training_rows(load(spark, data_dir, "ledger_days"), sides)
+    return FeatureState.fit(sides).training_rows(load(spark, data_dir, "ledger_days"), sides)

@@ -12,30 +12,38 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgercast.functions.columns import quote
 from ledgercast.sources.storage import commit_document, list_names, read_document
 
 SUFFIX = "versioned"
+ONE_PART = "'all'"
 
 
-def month_of(day: str) -> Column:
+def month_of(day: str) -> str:
     """A part name such as 2021-09, for tables whose changes cluster in recent months."""
-    return F.col(day).cast("string").substr(1, 7)
+    return f"substr(string({quote(day)}), 1, 7)"
+
+
+def bucket_of(key: str, buckets: int) -> str:
+    """A part name by the hash of a key, for tables of which a change touches a few keys."""
+    return f"pmod(hash(string({quote(key)})), {int(buckets)})"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at ``path``, divided into parts by the expression ``part``, with one writer at a time.
+    """A table at ``path``, divided into parts by the SQL expression ``part``, with one writer at a time.
 
-    ``part`` must give a short, non-null name such as a day or a month. Without it the table is one part.
+    ``part`` must give a short, non-null name such as a day or a month. Without it the table is one part. The
+    expression is stored with the first commit, and from then on the stored one counts.
     """
 
     spark: SparkSession
     path: str
-    part: Column | None = None
+    part: str = ONE_PART
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -53,19 +61,15 @@ class VersionedTable:
         ]
         return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this micro-batch of the stream that feeds the table is already in it."""
-        return self._manifest()["batch_id"] >= batch_id
-
-    def commit(self, rows: DataFrame, batch_id: int = -1) -> None:
+    def commit(self, rows: DataFrame) -> None:
         """Replace the parts that ``rows`` fall into and keep all others."""
         manifest = self._manifest()
         version = manifest["version"] + 1
         folder = f"data/{version:08d}-{uuid.uuid4().hex[:8]}"
-        part = F.lit("all") if self.part is None else self.part.cast("string")
-        rows.withColumn("part", part).hint("rebalance", "part").write.parquet(
-            f"{self.path}/{folder}", partitionBy="part"
-        )
+        divided = rows.withColumn("part", F.expr(manifest["part"]).cast("string"))
+        if manifest["part"] != ONE_PART:
+            divided = divided.hint("rebalance", "part")
+        divided.write.parquet(f"{self.path}/{folder}", partitionBy="part")
         names = list_names(self.spark, f"{self.path}/{folder}")
         written = {name.removeprefix("part="): folder for name in names if name.startswith("part=")}
         commit_document(
@@ -73,26 +77,24 @@ class VersionedTable:
             f"{self.path}/manifests/{version:08d}.json",
             {
                 "version": version,
-                "batch_id": max(batch_id, manifest["batch_id"]),
+                "part": manifest["part"],
                 "parts": {**manifest["parts"], **written},
                 "schema": rows.schema.jsonValue(),
             },
         )
 
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int = -1
-    ) -> None:
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Commit ``merge(stored, changes)``, where ``stored`` holds only the parts that ``changes`` touch."""
-        stored = self.read(self._parts_of(changes)) if self.exists() else changes.limit(0)
-        self.commit(merge(stored, changes), batch_id)
+        stored = self.read(self.parts_of(changes)) if self.exists() else changes.limit(0)
+        self.commit(merge(stored, changes))
 
-    def _parts_of(self, rows: DataFrame) -> set[str] | None:
-        if self.part is None:
-            return None
-        return {part for (part,) in rows.select(self.part.cast("string")).distinct().collect()}
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that these rows fall into."""
+        names = rows.select(F.expr(self._manifest()["part"]).cast("string"))
+        return {part for (part,) in names.distinct().collect()}
 
     def _manifest(self) -> dict:
         names = [n for n in list_names(self.spark, f"{self.path}/manifests") if re.fullmatch(r"\d+\.json", n)]
         if not names:
-            return {"version": -1, "batch_id": -1, "parts": {}}
+            return {"version": -1, "part": self.part, "parts": {}}
         return read_document(self.spark, f"{self.path}/manifests/{names[-1]}")

@@ -33,7 +33,7 @@ def test_features_never_look_ahead_or_at_other_series(table):
     def features(own_tail, other, later_rate):
         ledger = table(BALANCES, *series(1, [*range(34), *own_tail]), *series(2, other))
         sides = SideInputs(DailyTable.covariates(table(RATES, (1, day(1), 1.0), (2, day(36), later_rate))))
-        built = FeatureState.fit(sides.covariates).training_rows(ledger, sides).drop("balance")
+        built = FeatureState.fit(sides).training_rows(ledger, sides).drop("balance")
         return rows(built.where((F.col("series_id") == 1) & (F.col("value_date") <= day(35))))
 
     assert features([0, 0], range(50), 2.0) == features([99, None, 7], [], -5.0) != []
@@ -61,7 +61,7 @@ def test_a_panel_may_have_its_own_names_and_several_keys(table):
         "bank string, unit int, on date, net int", *[("b", u, day(n), n * u) for u in (1, 2) for n in (1, 2)]
     )
     shared = DailyTable.covariates(table("date date, `день (1/0)` boolean", (day(1), True)), "date", None)
-    state = FeatureState.fit(shared, Lookback((1,), ()), False, False, Panel(("bank", "unit"), "on", "net"))
+    state = FeatureState.fit(SideInputs(shared), Lookback((1,), ()), False, False, Panel(("bank", "unit"), "on", "net"))
     assert rows(state.training_rows(ledger, SideInputs(shared))) == [
         ("b", 1, day(2), 1.0, 1.0, 2),
         ("b", 2, day(2), 2.0, 1.0, 4),

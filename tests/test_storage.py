@@ -74,10 +74,9 @@ def test_an_upsert_rewrites_only_its_parts_and_a_failed_one_changes_nothing(spar
     with pytest.raises(Exception, match="stopped"):
         ledger.upsert(changes, lambda old, new: old.union(new).where(F.raise_error("stopped").isNull()))
     assert rows(ledger.read(), "balance") == [(1.0,), (2.0,)]
-    ledger.upsert(changes, lambda old, new: old.union(new), batch_id=4)
+    ledger.upsert(changes, lambda old, new: old.union(new))
     assert rows(read_table(spark, ledger.path), "balance") == [(1.0,), (2.0,), (3.0,)]
     assert ledger.read(["2021-01"]).inputFiles() == january
-    assert ledger.has_batch(4) and not ledger.has_batch(5)
 
 
 def test_a_log_holds_each_prediction_once_and_reads_only_the_days_asked_for(spark, table, out):

@@ -40,8 +40,8 @@ def fit_detectors(
 
 
 def save_detectors(detectors: DataFrame, path: str) -> DataFrame:
-    """Store fitted detectors as Parquet, in row groups small enough for a reader to hold a batch of forests."""
-    return write_table(detectors, path, {"parquet.block.size": 16 << 20})
+    """Store fitted detectors as Parquet, sorted by series in small row groups, so that a reader can pick out a few."""
+    return write_table(detectors.sortWithinPartitions(detectors.columns[0]), path, {"parquet.block.size": 16 << 20})
 
 
 def fitted_flags(detectors: DataFrame, panel: Panel = LEDGER) -> DataFrame:

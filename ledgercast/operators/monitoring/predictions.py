@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.calendar import utc_day
 from ledgercast.functions.columns import aliased, bind, finite
-from ledgercast.functions.distributions import bin_counts, bin_number, decile_edges, snap, stability_index
+from ledgercast.functions.distributions import BINS, bin_counts, bin_number, decile_edges, snap, stability_index
 from ledgercast.functions.metrics import error_metrics
 from ledgercast.functions.parsing import parse_iso_day, parse_json
 from ledgercast.operators.quantiles import with_exact_quantiles
@@ -23,6 +23,10 @@ from ledgercast.operators.skew import Grouping, hot_keys_apart
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 FENCE_WIDTH = 1.5
 FENCE_TOLERANCE = 1e-9
+# ``scatter`` is the sum of squared deviations; ``before`` and ``now`` are the baseline's and the day's bin counts.
+DAY_TALLIES = """
+    series_id bigint, log_date date, n_predictions bigint, n_missing bigint, mean_prediction double, scatter double,
+    before array<bigint>, now array<bigint>"""
 
 
 def served_once(log: DataFrame, *columns: str | Column) -> DataFrame:
@@ -127,20 +131,44 @@ def frozen_bins(baseline: DataFrame, keys: Sequence[str]) -> DataFrame:
     return binned.groupBy(*keys, "edges").agg(bin_counts("bin").alias("before"))
 
 
-def daily_statistics(served: DataFrame, bins: DataFrame, grouping: Grouping) -> DataFrame:
-    """Per series and ``log_date``: counts and moments of the predictions, and their ``psi`` in the frozen bins."""
+def tally_days(served: DataFrame, bins: DataFrame, grouping: Grouping) -> DataFrame:
+    """The ``DAY_TALLIES`` of these predictions in the frozen bins."""
     keys, value = list(grouping.keys), F.col("prediction")
     rows = grouping.attach(served.withColumn("snapped", snap(value)), bins.drop("before"), "prediction_id")
-    days = rows.withColumn("bin", bin_number(F.col("snapped"), F.col("edges"))).groupBy(*keys, "log_date")
-    days = days.agg(
+    rows = rows.withColumn("bin", bin_number(F.col("snapped"), F.col("edges")))
+    days = rows.groupBy(*keys, utc_day(F.col("created_at")).alias("log_date")).agg(
         F.count(value).alias("n_predictions"),
         F.count_if(value.isNull()).alias("n_missing"),
         F.avg(value).alias("mean_prediction"),
-        spread_of("prediction").alias("std_prediction"),
+        (F.var_pop(value) * F.count(value)).alias("scatter"),
         bin_counts("bin").alias("now"),
     )
-    psi = F.when(F.col("n_predictions") >= 2, stability_index(F.col("before"), F.col("now")))
-    return days.join(bins.drop("edges"), keys, "left").withColumn("psi", psi).drop("before", "now")
+    return days.join(bins.drop("edges"), keys, "left")
+
+
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """One of the ``DAY_TALLIES`` per series and day. Deviations are taken from the joint mean, and lose no digits."""
+    keys, n, mean = ["series_id", "log_date"], F.col("n_predictions"), F.col("mean_prediction")
+    day = Window.partitionBy(*keys)
+    centred = tallies.withColumn("joint_mean", F.try_divide(F.sum(n * mean).over(day), F.sum(n).over(day)))
+    return centred.groupBy(*keys).agg(
+        F.sum(n).alias("n_predictions"),
+        F.sum("n_missing").alias("n_missing"),
+        F.max("joint_mean").alias("mean_prediction"),
+        F.sum(F.col("scatter") + n * F.pow(mean - F.col("joint_mean"), 2)).alias("scatter"),
+        F.max("before").alias("before"),
+        F.array(*[F.sum(F.col("now")[place]) for place in range(BINS)]).alias("now"),
+    )
+
+
+def daily_statistics(tallies: DataFrame) -> DataFrame:
+    """From merged tallies: the counts, mean and sample deviation of each day's predictions, and their ``psi``."""
+    n = F.col("n_predictions")
+    measures = {
+        "std_prediction": F.sqrt(F.col("scatter") / F.greatest(n - 1, F.lit(1))),
+        "psi": F.when(n >= 2, stability_index(F.col("before"), F.col("now"))),
+    }
+    return tallies.withColumns(measures).drop("scatter", "before", "now")
 
 
 def spread_of(column: str) -> Column:

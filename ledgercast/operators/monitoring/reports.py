@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.functions.calendar import iso_text
@@ -29,6 +29,8 @@ from ledgercast.panel import LEDGER, Panel
 DATA_REPORT = "data_report"
 PREDICTION_REPORT = "prediction_report"
 QUALITY_ALERT = "alert:data_quality_critical"
+# A report lists the categories of a column that moved most, up to this many. ``drift.category_shares`` has all.
+LISTED_CATEGORIES = 1_000
 
 
 @hot_keys_apart
@@ -40,8 +42,12 @@ def drift_report(
     Numeric columns are assessed by their stability index, in order of name; once one is critical, later ones are
     named only if they are critical too. Other columns warn if a category's share has moved far.
     """
+    return _drift_report(grouping.share(sides), grouping, thresholds, panel)
+
+
+def _drift_report(sides: DataFrame, grouping: Grouping, thresholds: Thresholds, panel: Panel) -> DataFrame:
     keys, by_column = list(panel.keys), grouping.by("column_name")
-    values = stack_columns(grouping.gather(sides), [*keys, "is_current"], numeric_columns(sides, panel.index))
+    values = stack_columns(sides, [*keys, "is_current"], numeric_columns(sides, panel.index))
     numeric = _joined(
         drift.moment_shift(values, by_column.keys),
         by_column.keys,
@@ -49,7 +55,10 @@ def drift_report(
         drift.ks_test(drift.value_counts(values, by_column.keys), by_column).drop("n_baseline", "n_current"),
     )
     shares = drift.category_shares(sides, grouping, category_columns(sides, [*panel.index, "is_current"]))
-    categorical = shares.groupBy(*by_column.keys).agg(F.max("share_delta").alias("max_share_delta"))
+    place = F.row_number().over(Window.partitionBy(*by_column.keys).orderBy(F.desc("share_delta"), "category"))
+    listed = F.sort_array(F.collect_list(F.struct("category", "baseline_share", "current_share", "share_delta")))
+    categorical = shares.withColumn("place", place).where(F.col("place") <= LISTED_CATEGORIES).groupBy(*by_column.keys)
+    categorical = categorical.agg(F.max("share_delta").alias("max_share_delta"), listed.alias("categories"))
     columns = _nested(numeric, keys, "numeric").unionByName(_nested(categorical, keys, "categorical"), True)
     series = columns.groupBy(*keys).agg(*[F.sort_array(F.collect_list(n)).alias(n) for n in ("numeric", "categorical")])
 
@@ -72,6 +81,7 @@ def drift_report(
     )
 
 
+@hot_keys_apart
 def data_report(
     series: DataFrame,
     current: DataFrame,
@@ -84,10 +94,11 @@ def data_report(
     """For each of ``series``: the quality of its parsed ``current`` rows and their drift from its ``baseline``.
 
     Only columns that both tables have are looked at. Critical drift asks for retraining, unless the data is too
-    poor to train on.
+    poor to train on. Both tables are shuffled together, once, and every check reads that shuffle.
     """
-    keys, sides = list(panel.keys), drift.sides_of(baseline, current)
-    drifts = drift_report(sides, grouping, thresholds, panel)
+    keys, sides = list(panel.keys), grouping.share(drift.sides_of(baseline, current))
+    current, baseline = sides.where("is_current"), sides.where("NOT is_current")
+    drifts = _drift_report(sides, grouping, thresholds, panel)
     checks = _joined(
         series,
         keys,
@@ -110,6 +121,7 @@ def data_report(
     return _verdict(rated, keys, reasons, poor | drifting, drifting & ~poor, metrics)
 
 
+@hot_keys_apart
 def prediction_report(
     series: DataFrame,
     served: DataFrame,
@@ -121,15 +133,17 @@ def prediction_report(
 ) -> DataFrame:
     """For each of ``series``: drift, anomalies, change points and live error of its ``served`` predictions.
 
-    Critical drift and a streak of anomalous days are critical. They, and a grown error, ask for retraining.
+    Critical drift and a streak of anomalous days are critical. They, and a grown error, ask for retraining. Each of
+    the two tables is shuffled once, and every check reads these shuffles.
     """
-    keys = list(grouping.keys)
+    keys, served, baseline = list(grouping.keys), grouping.share(served), grouping.share(baseline)
     sides = drift.sides_of(baseline.select(*keys, "prediction"), served).withColumnRenamed("prediction", "value")
     anomalies = anomaly_report(flag_predictions(served, baseline, grouping), keys)
     checks = _joined(
         series,
         keys,
         summarise_predictions(served, grouping),
+        _nested(summarise_predictions(baseline, Grouping(grouping.keys)), keys, "baseline_summary"),
         drift.population_stability(sides, grouping).drop("n_current"),
         error_against_baseline(served, baseline, keys, baseline_mae),
         change_points_after_baseline(served, baseline, grouping).drop("n_values"),

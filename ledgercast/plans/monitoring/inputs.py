@@ -1,19 +1,21 @@
 """Reading what monitoring looks at.
 
-Monitoring has to report that an input is broken, not break with it. So an input that cannot be opened is logged
-and read as having no rows.
+Monitoring has to report that an input is broken, not break with it. So an input that cannot be opened, or of which
+any file turns out to be damaged, is read as having no rows, and the report says why. Part of it is never judged.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+import re
+from collections.abc import Callable
 from datetime import date
+from typing import TypeVar
+from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.calendar import utc_midnight
@@ -24,11 +26,16 @@ from ledgercast.operators.skew import Grouping
 from ledgercast.panel import LEDGER
 from ledgercast.sources.day_log import DayLog
 from ledgercast.sources.files import FORMATS, conform, empty_table, read_table
+from ledgercast.sources.storage import absolute, exists
 from ledgercast.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 DATE_COLUMNS = ("value_date", "date_text", "date")
+DATA_INPUTS = ("current", "history")
+PREDICTION_INPUTS = ("prediction_log", "baseline", "actuals")
 
 
 def date_column(table: DataFrame) -> str | None:
@@ -36,20 +43,6 @@ def date_column(table: DataFrame) -> str | None:
     return next((name for name in DATE_COLUMNS if name in table.columns), None)
 
 
-def read_fresh_data(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger rows as they were delivered, under normalised column names."""
-    with _tolerating(path):
-        table = cleaning.normalize_columns(read_table(spark, path))
-        require_columns(table, LEDGER.keys)
-        return table
-    return empty_table(spark, SCHEMAS["ledger_days"])
-
-
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned ledger that fresh data is compared with. Its dates play no part, so they may be absent."""
-    return read_fresh_data(spark, path).drop(*DATE_COLUMNS).withColumn(LEDGER.time, F.lit(None).cast("date"))
-
-
 def parse_like(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Raw rows in those columns of the history that they have, parsed to its types. Absent dates are null."""
     dated = raw if date_column(raw) else raw.withColumn(LEDGER.time, F.lit(None).cast("date"))
@@ -62,56 +55,113 @@ def read_prediction_log(
     spark: SparkSession, path: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """The predictions of a range of UTC days, from a table or from a log kept by day."""
-    with _tolerating(path):
-        if not path.lower().endswith(tuple(f".{suffix}" for suffix in FORMATS)):
-            return DayLog(spark, path).read(first_day or date.min, last_day or date.max).drop("log_date")
-        rows, created_at = conform(read_table(spark, path), SCHEMAS["prediction_log"]), F.col("created_at")
-        if first_day:
-            rows = rows.where(created_at >= utc_midnight(F.lit(first_day)))
-        return rows.where(created_at < utc_midnight(F.lit(last_day) + 1)) if last_day else rows
-    return empty_table(spark, SCHEMAS["prediction_log"])
-
-
-def read_baseline_predictions(spark: SparkSession, path: str | None) -> DataFrame:
-    """Held-out predictions from training time, such as a training run stores; its train rows are left out."""
-    if path:
-        with _tolerating(path):
-            table = _with_standard_names(read_table(spark, path))
+    if not path.lower().endswith(tuple(f".{suffix}" for suffix in FORMATS)):
+        if not exists(spark, path):
+            raise FileNotFoundError(f"There is no log at {path}")
+        return DayLog(spark, path).read(first_day or date.min, last_day or date.max).drop("log_date")
+    rows, created_at = conform(read_table(spark, path), SCHEMAS["prediction_log"]), F.col("created_at")
+    if first_day:
+        rows = rows.where(created_at >= utc_midnight(F.lit(first_day)))
+    return rows.where(created_at < utc_midnight(F.lit(last_day) + 1)) if last_day else rows
+
+
+class Inputs:
+    """The locations of a monitoring run by name, and the ``failures`` of those that could not be read."""
+
+    def __init__(self, spark: SparkSession, **locations: str | None):
+        self._spark, self._locations = spark, {name: path for name, path in locations.items() if path}
+        self.failures: dict[str, str] = {}
+
+    def surviving(self, work: Callable[[], T]) -> T:
+        """Do work that reads these inputs. Whenever a file of one fails, start again without that input."""
+        while True:
+            try:
+                return work()
+            except (PySparkException, Py4JJavaError) as failure:
+                if not self._blame(failure):
+                    raise
+
+    def described(self, names: tuple[str, ...]) -> Column:
+        """For a report: the ``name``, ``location`` and read ``error`` of each of these inputs."""
+        fields = [{"name": n, "location": self._locations.get(n), "error": self.failures.get(n)} for n in names]
+        return F.array(*[F.struct(*[F.lit(text).cast("string").alias(key) for key, text in one.items()]) for one in fields])
+
+    def fresh_data(self, name: str = "current") -> DataFrame:
+        """Ledger rows as they were delivered, under normalised column names."""
+
+        def read(path: str) -> DataFrame:
+            table = cleaning.normalize_columns(read_table(self._spark, path))
+            require_columns(table, LEDGER.keys)
+            return table
+
+        return self._open(name, read, SCHEMAS["ledger_days"])
+
+    def history(self) -> DataFrame:
+        """The cleaned ledger that fresh data is compared with. Its dates play no part, so they may be absent."""
+        return self.fresh_data("history").drop(*DATE_COLUMNS).withColumn(LEDGER.time, F.lit(None).cast("date"))
+
+    def prediction_log(self, first_day: date | None, last_day: date | None) -> DataFrame:
+        """The logged predictions of a range of UTC days."""
+
+        def read(path: str) -> DataFrame:
+            return read_prediction_log(self._spark, path, first_day, last_day)
+
+        return self._open("prediction_log", read, SCHEMAS["prediction_log"])
+
+    def baseline(self) -> DataFrame:
+        """Held-out predictions from training time, such as a training run stores; its train rows are left out."""
+
+        def read(path: str) -> DataFrame:
+            table = _with_standard_names(read_table(self._spark, path))
             require_columns(table, [*LEDGER.keys, "prediction"])
             held_out = table.where(F.col("split") != "train") if "split" in table.columns else table
             return conform(held_out, SCHEMAS["baseline_predictions"])
-    return empty_table(spark, SCHEMAS["baseline_predictions"])
 
+        return self._open("baseline", read, SCHEMAS["baseline_predictions"])
+
+    def with_actuals(self, logged: DataFrame, grouping: Grouping) -> DataFrame:
+        """Each logged prediction once with its true value, matched by id if the actuals carry one, else by day."""
 
-def served_with_actuals(logged: DataFrame, path: str | None, grouping: Grouping) -> tuple[DataFrame, bool]:
-    """Each logged prediction once with its true value, and whether the actuals at ``path`` were unreadable.
+        def read(path: str) -> DataFrame:
+            table = _with_standard_names(read_table(self._spark, path))
+            require_columns(table, ["actual"] if "prediction_id" in table.columns else ["actual", *LEDGER.index])
+            return table
 
-    Actuals are matched by prediction id if they carry one, and otherwise by day.
-    """
-    served = predictions.served_once(logged, "created_at", "actual")
-    if path is None:
-        return served, False
-    with _tolerating(path):
-        table = _with_standard_names(read_table(logged.sparkSession, path))
-        by_id = "prediction_id" in table.columns
-        require_columns(table, ["actual"] if by_id else ["actual", *LEDGER.index])
+        table, served = self._open("actuals", read, SCHEMAS["actuals"]), predictions.served_once(logged, "created_at", "actual")
         reports = conform(table, SCHEMAS["actuals"])
-        if by_id:
-            return predictions.attach_actuals_by_id(served, reports).select(*served.columns), False
+        if "prediction_id" in table.columns:
+            return predictions.attach_actuals_by_id(served, reports).select(*served.columns)
         feature_date = predictions.feature_date(F.col("features")).alias("feature_date")
         dated = predictions.served_once(logged, "created_at", "actual", feature_date)
-        return predictions.attach_actuals_by_date(dated, reports, grouping).select(*served.columns), False
-    return served, True
+        return predictions.attach_actuals_by_date(dated, reports, grouping).select(*served.columns)
+
+    def _open(self, name: str, read: Callable[[str], DataFrame], schema: str) -> DataFrame:
+        if name in self._locations and name not in self.failures:
+            try:
+                return read(self._locations[name])
+            except (PySparkException, Py4JJavaError, OSError, ValueError) as failure:
+                self._give_up(name, _file_error(failure) or str(failure).partition("\n")[0])
+        return empty_table(self._spark, schema)
+
+    def _blame(self, failure: Exception) -> bool:
+        """Give up the inputs that hold the file which this failure names, and say whether there were any."""
+        error, known = _file_error(failure) or "", len(self.failures)
+        for name in self._locations.keys() - self.failures.keys():
+            folder = urlparse(absolute(self._spark, self._locations[name])).path
+            if re.search(re.escape(folder) + r"(/|\.?(\s|$))", unquote(error)):
+                self._give_up(name, error)
+        return len(self.failures) > known
+
+    def _give_up(self, name: str, error: str) -> None:
+        log.warning("%s cannot be read and is treated as absent: %s", self._locations[name], error)
+        self.failures[name] = error
+
+
+def _file_error(failure: Exception) -> str | None:
+    found = re.search(r"\[FAILED_READ_FILE.*", str(failure))
+    return found and found[0]
 
 
 def _with_standard_names(table: DataFrame) -> DataFrame:
     aliases = {LEDGER.target: "actual", "date": LEDGER.time}
     return table.withColumnsRenamed({old: new for old, new in aliases.items() if new not in table.columns})
-
-
-@contextmanager
-def _tolerating(path: str) -> Iterator[None]:
-    try:
-        yield
-    except (PySparkException, Py4JJavaError, OSError, ValueError) as failure:
-        log.warning("%s cannot be read and is treated as absent: %s", path, str(failure).partition("\n")[0])

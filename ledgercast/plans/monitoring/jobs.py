@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.operators.monitoring import anomalies, predictions, reports
@@ -25,15 +25,16 @@ from ledgercast.sources.tables import AMOUNTS, SCHEMAS
 
 @dataclass(frozen=True)
 class _Check:
-    """A report whose inputs have been read: the series that they mention, and how to assess any list of series."""
+    """A report whose inputs are open: where they lie, the series that they mention, and how to assess any series."""
 
     kind: str
+    inputs: Column
     series: DataFrame
     assess: Callable[[DataFrame], DataFrame]
 
     def publish(self, series: DataFrame, output: str, day: date, thresholds: Thresholds) -> DataFrame:
         report = reports.stamped(self.assess(series), self.kind, day, datetime.now(timezone.utc), thresholds)
-        return write_dated(report, f"{output}/{self.kind}s.json", day)
+        return write_dated(report.withColumn("inputs", self.inputs), f"{output}/{self.kind}s.json", day)
 
 
 def check_data(
@@ -46,10 +47,11 @@ def check_data(
 ) -> DataFrame:
     """Check fresh raw data for quality and for drift from the baseline, into ``<output>/data_reports.json``.
 
-    An input that cannot be read counts as having no rows, which the report then says; it does not fail the job.
+    An input that cannot be read does not fail the job. It counts as having no rows, and ``inputs`` says why.
     """
-    check = _data_check(spark, current, baseline, thresholds)
-    return check.publish(_series_of(check), output, report_date or _today(), thresholds)
+    sources = inputs.Inputs(spark, current=current, history=baseline)
+    checks = [partial(_data_check, sources, thresholds)]
+    return _publish(spark, sources, checks, output, report_date or _today(), thresholds)[0]
 
 
 def check_predictions(
@@ -66,12 +68,12 @@ def check_predictions(
 ) -> DataFrame:
     """Check served predictions for drift, anomalies, change points and error, into ``prediction_reports.json``.
 
-    The log is a table or a folder kept by day, of which only the given range is read. An absent log or baseline,
-    and unreadable actuals, give warnings and not failures.
+    The log is a table or a folder kept by day, of which only the given range is read. A log, baseline or actuals
+    that cannot be read give warnings and not failures, and ``inputs`` says why.
     """
-    logged = inputs.read_prediction_log(spark, prediction_log, first_day, last_day)
-    check = _prediction_check(logged, baseline, actuals, baseline_mae, thresholds)
-    return check.publish(_series_of(check), output, report_date or last_day or _today(), thresholds)
+    sources = inputs.Inputs(spark, prediction_log=prediction_log, baseline=baseline, actuals=actuals)
+    checks = [partial(_prediction_check, sources, first_day, last_day, baseline_mae, thresholds)]
+    return _publish(spark, sources, checks, output, report_date or last_day or _today(), thresholds)[0]
 
 
 def decide_retraining(
@@ -117,15 +119,15 @@ def run_daily_cycle(
     with its location, which suits the ``only_series`` argument of the training workflow. A rerun for the same date
     requests only series that it has not requested before. Returns the decisions with both reports' statuses.
     """
-    logged = inputs.read_prediction_log(spark, prediction_log, first_day, last_day)
-    checks = concurrently(
-        spark,
-        lambda: _data_check(spark, current, history, thresholds),
-        lambda: _prediction_check(logged, baseline, actuals, None, thresholds),
+    sources = inputs.Inputs(
+        spark, current=current, history=history, prediction_log=prediction_log, baseline=baseline, actuals=actuals
     )
-    series = _series_of(*checks)
-    data, served = concurrently(spark, *[partial(c.publish, series, output, report_date, thresholds) for c in checks])
-    written = [f"{output}/{check.kind}s.json" for check in checks]
+    checks = [
+        partial(_data_check, sources, thresholds),
+        partial(_prediction_check, sources, first_day, last_day, None, thresholds),
+    ]
+    data, served = _publish(spark, sources, checks, output, report_date, thresholds)
+    written = [f"{output}/{kind}s.json" for kind in (reports.DATA_REPORT, reports.PREDICTION_REPORT)]
     decisions = decide_retraining(spark, *written, output, report_date, thresholds)
     _request_training(decisions.where("need_retrain"), f"{output}/training_requests/{report_date}", retrain)
 
@@ -182,27 +184,45 @@ def report_anomalous_predictions(
     return anomalies.anomaly_report(write_table(flags, f"{output}/flags.parquet"), LEDGER.keys)
 
 
-def _data_check(spark: SparkSession, current: str, baseline: str, thresholds: Thresholds) -> _Check:
-    history, raw = inputs.read_history(spark, baseline), inputs.read_fresh_data(spark, current)
-    has_dates = inputs.date_column(raw) is not None
-    parsed, grouping = concurrently(
-        spark, lambda: materialize(inputs.parse_like(raw, history)), lambda: Grouping.measure(raw)
-    )
+def _publish(
+    spark: SparkSession,
+    sources: inputs.Inputs,
+    openers: list[Callable[[], _Check]],
+    output: str,
+    day: date,
+    thresholds: Thresholds,
+) -> list[DataFrame]:
+    """Write these reports for all series that any of them mentions."""
+
+    def attempt() -> list[DataFrame]:
+        checks = concurrently(spark, *openers)
+        series = _series_of(*checks)
+        return concurrently(spark, *[partial(check.publish, series, output, day, thresholds) for check in checks])
+
+    return sources.surviving(attempt)
+
+
+def _data_check(sources: inputs.Inputs, thresholds: Thresholds) -> _Check:
+    history, raw = sources.history(), sources.fresh_data()
+    parsed, grouping, has_dates = inputs.parse_like(raw, history), Grouping.measure(raw), bool(inputs.date_column(raw))
+    parsed = materialize(parsed) if grouping.skewed else parsed
     return _Check(
         reports.DATA_REPORT,
-        parsed.select(*LEDGER.keys).union(history.select(*LEDGER.keys)),
+        sources.described(inputs.DATA_INPUTS),
+        raw.select(*LEDGER.keys).union(history.select(*LEDGER.keys)),
         lambda series: reports.data_report(series, parsed, history, grouping, thresholds, has_dates),
     )
 
 
 def _prediction_check(
-    logged: DataFrame, baseline: str | None, actuals: str | None, baseline_mae: float | None, thresholds: Thresholds
+    sources: inputs.Inputs, first: date | None, last: date | None, baseline_mae: float | None, thresholds: Thresholds
 ) -> _Check:
-    known, grouping = inputs.read_baseline_predictions(logged.sparkSession, baseline), Grouping.measure(logged)
-    matched, unreadable = inputs.served_with_actuals(logged, actuals, grouping)
-    served = materialize(matched)
+    logged, known = sources.prediction_log(first, last), sources.baseline()
+    grouping = Grouping.measure(logged)
+    served, unreadable = materialize(sources.with_actuals(logged, grouping)), "actuals" in sources.failures
     return _Check(
         reports.PREDICTION_REPORT,
+        sources.described(inputs.PREDICTION_INPUTS),
         logged.select(*LEDGER.keys).union(known.select(*LEDGER.keys)),
         lambda series: reports.prediction_report(series, served, known, grouping, baseline_mae, unreadable, thresholds),
     )

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercast.functions.calendar import utc_day
 from ledgercast.functions.distributions import snap
 from ledgercast.functions.status import comma_joined, grade
 from ledgercast.operators.monitoring import change_points, drift, predictions, quality, reports
@@ -16,8 +15,9 @@ from ledgercast.operators.quantiles import approximate_quantiles
 from ledgercast.operators.skew import Grouping
 from ledgercast.panel import LEDGER
 from ledgercast.plans.monitoring import inputs, jobs
+from ledgercast.plans.training import workflows
 from ledgercast.sources.storage import run_folder
-from ledgercast.sources.tables import CATEGORIES, MEASURES, MONITORING_START, load, location
+from ledgercast.sources.tables import CATEGORIES, FEED_START, MEASURES, MONITORING_START, load, location
 
 LEVELS = Thresholds()
 SERIES = Grouping(LEDGER.keys)
@@ -77,7 +77,7 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass screen of every numeric column of the whole panel for drift and cardinality."""
-    return drift.sketch_drift(_measures(load(spark, data_dir, "ledger_days", heavy=True)), ["column_name"])
+    return drift.sketch_drift(_measures(load(spark, data_dir, "ledger_days")), ["column_name"])
 
 
 def parse_logged_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,28 +203,47 @@ def publish_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_monitoring_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily monitoring job end to end: both reports' statuses, the decision, and whether training is requested."""
-    cycle = jobs.run_daily_cycle(
-        spark,
-        report_date=datetime.now(timezone.utc).date(),
-        current=location(data_dir, "ledger_feed"),
-        history=location(data_dir, "ledger_days"),
-        prediction_log=location(data_dir, "prediction_log"),
-        output=run_folder(spark, "monitoring"),
-        baseline=location(data_dir, "baseline_predictions"),
-        actuals=location(data_dir, "actuals"),
-    )
-    return cycle.select(
+    """The daily monitoring job end to end: both reports' statuses, and the decision that training was started on."""
+    return _cycle(spark, data_dir).select(
         "series_id",
         "data_status",
         "prediction_status",
         "data_rows",
         "n_predictions",
-        (F.col("decision") == "blocked").alias("blocked"),
+        "blocked",
         "decision",
         F.col("need_retrain").alias("retrain_requested"),
-        comma_joined("reasons"),
+        "reasons",
+    )
+
+
+def monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor, retrain and deploy only the series that call for it, and say what serves each series afterwards."""
+    rates, taxes, seed = (location(data_dir, name) for name in ("macro_rates", "tax_calendar", "model_versions"))
+    decided = "series_id", "blocked", "decision", "reasons"
+    trained = "n_train", "n_validation", "new_version", "validation_mae", "incumbent_version", "incumbent_mae"
+    cycle = _cycle(spark, data_dir, covariates=rates, tax_calendar=taxes, registry_seed=seed)
+    return cycle.select(*decided, *trained, "retrain_result", "serving_version")
+
+
+def _cycle(spark: SparkSession, data_dir: str, **training: str) -> DataFrame:
+    """Monitor the whole log and retrain, as of the last day on which the feed delivered."""
+    workspace = run_folder(spark, "monitoring")
+    last_delivery = load(spark, data_dir, "ledger_feed").agg(F.max(utc_day(F.col("received_at")))).first()[0]
+    cycle = workflows.monitor_and_retrain(
+        spark,
+        report_date=last_delivery or FEED_START,
+        feed=location(data_dir, "ledger_feed"),
+        history=location(data_dir, "ledger_days"),
+        prediction_log=location(data_dir, "prediction_log"),
+        registry=f"{workspace}/registry.versioned",
+        workspace=workspace,
+        baseline=location(data_dir, "baseline_predictions"),
+        actuals=location(data_dir, "actuals"),
+        log_days=None,
+        **training,
     )
+    return cycle.withColumns({"blocked": F.col("decision") == "blocked", "reasons": comma_joined("reasons")})
 
 
 def _measures(ledger: DataFrame) -> DataFrame:

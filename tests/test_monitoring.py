@@ -1,11 +1,14 @@
 """Reports, decisions and the daily cycle."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from ledgercast.operators.monitoring.decisions import decide
 from ledgercast.operators.monitoring.thresholds import Thresholds
 from ledgercast.plans.monitoring import jobs, queries
+from ledgercast.plans.monitoring.inputs import Inputs
 from ledgercast.sources.files import read_table
 from ledgercast.sources.tables import SCHEMAS
 from tests.samples import BALANCES, LOG, at, day, logged, rows, series
@@ -50,6 +53,7 @@ def test_every_finding_of_the_data_report(spark, table, stored, out):
     }
     shown = "metrics.numeric[0].ks_statistic", "thresholds.min_rows", "report_date"
     assert rows(report.where("series_id = 5"), *shown) == [(1.0, 30, day(200))]
+    assert rows(report.where("series_id = 6"), "inline(metrics.categorical[0].categories)") == [("a", 1, 0, 1), ("b", 0, 1, 1)]
 
 
 def test_unreadable_or_dateless_data_gives_a_report(spark, table, stored, out):
@@ -72,6 +76,41 @@ def test_absent_prediction_inputs_give_warnings(spark, table, stored, out):
     }
 
 
+@pytest.mark.parametrize(
+    "damaged, reason",
+    [
+        ("current", "data_quality:missing_current_data"),
+        ("history", "data_drift:missing_reference_data"),
+        ("prediction_log", "prediction_logs:missing"),
+        ("baseline", "prediction_drift:missing_reference_predictions"),
+        ("actuals", "quality:missing_actuals"),
+    ],
+)
+def test_a_cut_off_part_makes_its_whole_input_unreadable(spark, table, stored, out, damaged, reason):
+    days = table(BALANCES, *series(1, STEADY))
+    tables = {"current": days, "history": days}
+    if damaged not in tables:
+        log = table(LOG, *[logged(str(n), 1, n, value) for n, value in enumerate(STEADY)])
+        tables = {"prediction_log": log, "baseline": days.withColumnRenamed("balance", "prediction"), "actuals": days}
+    paths = {name: stored(df, f"the {name}") for name, df in tables.items()}
+    # Made up for the test: half of a good part, under a name that Spark does not take the schema from.
+    good = max(Path(paths[damaged]).glob("part-*")).read_bytes()
+    Path(paths[damaged], "part-99999.parquet").write_bytes(good[: len(good) // 2])
+
+    if "current" in paths:
+        (report,) = jobs.check_data(spark, *paths.values(), out).collect()
+    else:
+        (report,) = jobs.check_predictions(spark, output=out, **paths).collect()
+        assert damaged == "baseline" or report.metrics.baseline_summary.n_predictions == len(STEADY)
+    assert reason in report.reasons and {one.name: one.location for one in report.inputs} == paths
+    assert [(one.name, "part-99999" in one.error) for one in report.inputs if one.error] == [(damaged, True)]
+
+
+def test_a_failure_that_is_not_an_input_s_is_raised(spark, out):
+    with pytest.raises(Exception, match="out of luck"):
+        Inputs(spark, current=out).surviving(spark.range(1).selectExpr(f"raise_error('{out} out of luck')").collect)
+
+
 def test_daily_actuals_a_day_range_and_a_given_baseline_error(spark, table, stored, out):
     log = stored(table(LOG, *[logged(str(n), 1, n, 1.0) for n in range(96)]), "log")
     actuals = stored(table(BALANCES, *series(1, [100, 3, 5, 100])), "actuals")
@@ -166,10 +205,13 @@ def test_the_cycle_hands_over_only_series_to_retrain_and_only_once(spark, table,
     assert handed_over == [(1,)]
 
 
-def test_the_cycle_agrees_with_both_reports_on_the_sample(spark, data_dir):
+def test_the_cycle_agrees_with_both_reports_and_trains_what_it_decides(spark, data_dir, out, quick_search, monkeypatch):
     data = {row.series_id: row for row in queries.monitor_data(spark, data_dir).collect()}
     served = {row.series_id: row for row in queries.monitor_predictions(spark, data_dir).collect()}
+    monkeypatch.setattr(queries, "run_folder", lambda *_: out)
     cycle = queries.daily_monitoring_cycle(spark, data_dir).collect()
+    trained = rows(read_table(spark, f"{out}/registry.versioned"), "series_id")
+    assert trained == sorted((row.series_id,) for row in cycle if row.retrain_requested)
     assert sorted(row.series_id for row in cycle) == sorted({*data, *served})
     for row in cycle:
         of_data, of_served = data.get(row.series_id), served.get(row.series_id)

@@ -12,7 +12,7 @@ from ledgercast.operators.models import search
 from ledgercast.operators.models.forecaster import random_forest
 from ledgercast.plans.ingest.jobs import assemble
 from ledgercast.plans.monitoring import jobs as monitoring
-from ledgercast.plans.monitoring.inputs import read_baseline_predictions
+from ledgercast.plans.monitoring.inputs import Inputs
 from ledgercast.plans.selection.jobs import select_by_forest, select_by_lasso
 from ledgercast.plans.training.jobs import train_each_series, train_on_holdout
 from ledgercast.sources.files import read_table
@@ -56,7 +56,7 @@ def test_holdout_training_writes_metrics_and_a_baseline_for_monitoring(spark, la
     train_on_holdout(spark, stored(lagged, "lagged"), out)
     metrics = read_table(spark, f"{out}/metrics.json").dropna(subset=["mae", "rmse", "mape", "r2", "profit"])
     assert rows(metrics, "split", "n_rows", "key_rate") == [("train", 188, 0.21), ("validation", 48, 0.21)]
-    assert rows(read_baseline_predictions(spark, f"{out}/predictions.parquet"), "count(actual)") == [(48,)]
+    assert rows(Inputs(spark, baseline=f"{out}/predictions.parquet").baseline(), "count(actual)") == [(48,)]
 
 
 def test_series_models_are_saved_with_signature_and_validation_error(spark, lagged, out):

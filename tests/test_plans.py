@@ -7,6 +7,11 @@ import re
 import pytest
 
 from ledgercast.catalog import named_queries
+from ledgercast.operators.models.registry import resolve_models
+from ledgercast.operators.monitoring.reports import data_report, prediction_report
+from ledgercast.operators.skew import Grouping
+from ledgercast.plans.monitoring.inputs import parse_like
+from ledgercast.sources.tables import load
 
 
 def plan_of(spark, data_dir, name):
@@ -47,3 +52,37 @@ def test_scans_read_only_the_columns_that_are_used(spark, data_dir):
 
 def test_recent_runs_are_trimmed_before_the_shuffle(spark, data_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(spark, data_dir, "list_recent_runs"))
+
+
+def executed_shuffles(df):
+    """The shuffles that ran to compute a table, as their keys and columns. One that several branches read counts once."""
+    df.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    ran = set(re.findall(r"- Exchange \((\d+)\)", text.getvalue().partition("== Initial Plan ==")[0]))
+    described = re.findall(r"\((\d+)\) Exchange\nInput.*?: \[(.*)\]\nArguments: \w+\((\w+)", text.getvalue())
+    return [(key, columns) for number, columns, key in described if number in ran]
+
+
+def test_each_side_of_a_report_is_shuffled_once(spark, data_dir):
+    history, baseline = load(spark, data_dir, "ledger_days"), load(spark, data_dir, "baseline_predictions")
+    series, grouping = history.select("series_id").distinct(), Grouping(("series_id",))
+    current = parse_like(load(spark, data_dir, "ledger_feed"), history)
+    served = load(spark, data_dir, "prediction_log")
+    reports = {1: data_report(series, current, history, grouping), 2: prediction_report(series, served, baseline, grouping)}
+    for expected, report in reports.items():
+        carried = [columns for _, columns in executed_shuffles(report)]
+        assert sum("_row#" in columns for columns in carried) == expected
+        assert not any(re.search(r"\b(value|prediction|balance|value_date)#", columns) for columns in carried)
+
+
+def test_request_payloads_are_shuffled_once(spark, data_dir):
+    requests, versions = load(spark, data_dir, "score_requests"), load(spark, data_dir, "model_versions")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shuffles = executed_shuffles(resolve_models(requests, versions))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Deduplication carries every column but the key as a value and a flag, under names of its own.
+    widths = sorted(len(columns.split(",")) for _, columns in shuffles)
+    assert not any("payload" in columns for _, columns in shuffles) and widths.count(2 * len(requests.columns) - 1) == 1

@@ -17,8 +17,10 @@ from ledgercast.operators.monitoring.recurrences import Detector, State, varianc
 from ledgercast.operators.series import map_series, pack, spread
 from ledgercast.operators.splits import labelled
 from ledgercast.panel import LEDGER
+from ledgercast.sources.ranges import read_for_series
+from ledgercast.sources.storage import commit_document, exists
 from ledgercast.sources.tables import AMOUNTS
-from ledgercast.streaming.ordering import BEFORE_ANY_DAY, split_by_lateness
+from ledgercast.streaming.ordering import BEFORE_ANY_DAY, NewDays, Rows
 from ledgercast.streaming.runtime import start, start_appending
 
 ALARMS = """
@@ -46,36 +48,50 @@ def warm_up_detectors(history: DataFrame, detector: Detector = Detector()) -> Da
 def start_change_alarms(
     days: DataFrame, warmed_up: DataFrame, output: str, detector: Detector = Detector(), every: str | None = None
 ) -> StreamingQuery:
-    """Raise volatility alarms on each arriving balance. A row of a day that is already processed is set aside."""
+    """Raise volatility alarms on each arriving balance. A row of a day that is already processed is set aside.
 
-    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        chunks = list(chunks)
-        memory = state.get[0] if state.exists else chunks[0]["memory"].iloc[0]
-        last_day, gain, *remembered = (BEFORE_ANY_DAY, 1.0) if memory is None else map(float, memory)
-        fresh, late, last_day = split_by_lateness(chunks, int(last_day))
-        trace = variance_scan(fresh.values, gain, detector, State(*remembered))
-        state.update(([float(last_day), gain, *trace.state],))
-        for rows, statistic, red in ((fresh, trace.statistic, trace.red), (late, np.nan, False)):
-            if rows.days.size:
-                verdict = {"statistic": statistic, "red": red}
-                yield pd.DataFrame({"series_id": key[0], "day": rows.days, "value": rows.values, **verdict})
+    The ``warmed_up`` detectors enter as a second stream that delivers once, and from then on live in the state store.
+    """
 
+    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        def verdicts(rows: Rows, statistic: np.ndarray | float, red: np.ndarray | bool, on_time: bool) -> list:
+            columns = {"day": rows.days, "value": rows.values, "statistic": statistic, "red": red, "on_time": on_time}
+            return [pd.DataFrame({"series_id": key[0], **columns})] if rows.days.size else []
+
+        last_day, gain, *remembered = state.get[0] if state.exists else (BEFORE_ANY_DAY, 1.0)
+        arrived = NewDays(int(last_day))
+        for chunk in chunks:
+            is_memory = chunk["day"].to_numpy() == BEFORE_ANY_DAY
+            if is_memory.any():
+                last_day, gain, *remembered = map(float, chunk["memory"].iloc[is_memory.argmax()])
+                arrived.processed_until, chunk = int(last_day), chunk[~is_memory]
+            yield from verdicts(arrived.take(chunk), 0.0, False, on_time=False)
+        trace = variance_scan(arrived.fresh.values, gain, detector, State(*remembered))
+        state.update(([float(arrived.last_day), gain, *trace.state],))
+        yield from verdicts(arrived.fresh, trace.statistic, trace.red, on_time=True)
+
+    spark, initial = days.sparkSession, f"{output}/initial_state"
+    if not exists(spark, f"{initial}.done"):
+        warmed_up.write.parquet(initial, "overwrite")
+        commit_document(spark, f"{initial}.done", {})
+    memories = spark.readStream.schema(warmed_up.schema).parquet(initial).withColumn("day", F.lit(BEFORE_ANY_DAY))
     rows = labelled(days).select("series_id", F.unix_date(LEDGER.time).alias("day"), F.col("balance").alias("value"))
-    traced = rows.join(warmed_up, "series_id", "left").groupBy("series_id")
+    traced = rows.unionByName(memories, allowMissingColumns=True).groupBy("series_id")
     traced = traced.applyInPandasWithState(
         advance,
-        "series_id bigint, day int, value double, statistic double, red boolean",
+        "series_id bigint, day int, value double, statistic double, red boolean, on_time boolean",
         "memory array<double>",
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    on_time = F.col("statistic").isNotNull()
+    on_time = F.col("on_time")
+    statistic = F.when(on_time, F.col("statistic"))
     alarms = traced.select(
         "series_id",
         F.date_from_unix_date("day").alias(LEDGER.time),
         F.col("value").alias("balance"),
-        "statistic",
-        (F.col("statistic") > detector.threshold).alias("alarm"),
+        statistic.alias("statistic"),
+        (statistic > detector.threshold).alias("alarm"),
         F.when(on_time, regime(F.col("red"))).alias("regime"),
         F.when(on_time, "on_time").otherwise("late").alias("outcome"),
     )
@@ -96,7 +112,7 @@ def start_anomaly_tests(
     """
 
     def test(batch: DataFrame, batch_id: int) -> None:
-        verdicts = flag_new_rows(batch, batch.sparkSession.read.parquet(detectors), columns)
+        verdicts = flag_new_rows(batch, read_for_series(detectors, batch), columns)
         verdicts.write.parquet(f"{output}/verdicts/batch={batch_id}", "overwrite")
 
     return start(days.sparkSession, days.writeStream.foreachBatch(test), output, every)

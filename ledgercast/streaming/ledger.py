@@ -9,39 +9,40 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgercast.operators import cleaning
 from ledgercast.panel import LEDGER
 from ledgercast.session import concurrently
-from ledgercast.sources.storage import materialize
+from ledgercast.sources.change_log import ChangeLog
 from ledgercast.sources.tables import AMOUNTS, CATEGORIES
-from ledgercast.sources.versioned import VersionedTable, month_of
 from ledgercast.streaming.runtime import start
 
+LEDGER_ROWS = """
+    series_id bigint, value_date date, income double, outcome double, balance double, channel string, desk string,
+    feed_seq bigint, deliveries bigint"""
 
-def ledger_table(spark: SparkSession, output: str) -> VersionedTable:
+
+def ledger_table(spark: SparkSession, output: str) -> ChangeLog:
     """The ledger that the stream maintains."""
-    return VersionedTable(spark, f"{output}/ledger.versioned", month_of(LEDGER.time))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return cleaning.keep_latest(rows, LEDGER.index, "feed_seq", deliveries=F.sum("deliveries"))
+
+    return ChangeLog(spark, f"{output}/ledger", LEDGER_ROWS, merge)
 
 
 def start_ledger_upsert(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Upsert each batch of the feed, keeping the highest ``feed_seq`` of each day and counting its ``deliveries``.
 
-    The stored table is the only state, so no correction is ever too late. Rows without a usable date go to
-    ``<output>/quarantine``.
+    The stored table is the only state, so no correction is ever too late, and a batch writes only its own days. Rows
+    without a usable date go to ``<output>/quarantine``.
     """
 
-    def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return cleaning.keep_latest(stored.unionByName(fresh), LEDGER.index, "feed_seq", deliveries=F.sum("deliveries"))
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = ledger_table(batch.sparkSession, output)
-        if table.has_batch(batch_id):
-            return
         parsed = cleaning.parse_deliveries(batch, "date_text", AMOUNTS)
         parsed = parsed.select(*LEDGER.index, *AMOUNTS, *CATEGORIES, "feed_seq")
         rejected = cleaning.rejected_deliveries(batch, "date_text")
-        fresh, _ = concurrently(
+        fresh = cleaning.clean_ledger(parsed, "feed_seq", deliveries=F.count("*"))
+        concurrently(
             batch.sparkSession,
-            lambda: materialize(cleaning.clean_ledger(parsed, "feed_seq", deliveries=F.count("*"))),
+            lambda: ledger_table(batch.sparkSession, output).append(fresh, batch_id),
             lambda: rejected.write.parquet(f"{output}/quarantine/batch={batch_id}", "overwrite"),
         )
-        table.upsert(fresh, merge, batch_id)
 
     return start(feed.sparkSession, feed.writeStream.foreachBatch(upsert), output, every)

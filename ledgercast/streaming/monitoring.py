@@ -1,92 +1,101 @@
-"""Monitoring the prediction stream: daily statistics, and true values that arrive later."""
+"""Monitoring the prediction stream: daily statistics, and true values that arrive later.
+
+A watermark would drop late rows, and state without one would grow for ever. So these streams keep what they have
+seen in narrow logs by day, of which a batch reads only the stretches of time that its own rows can match.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgercast.operators.monitoring.predictions import daily_statistics
+from ledgercast.operators.monitoring import predictions
 from ledgercast.operators.skew import Grouping
+from ledgercast.session import concurrently
+from ledgercast.sources.change_log import ChangeLog
 from ledgercast.sources.day_log import DayLog
-from ledgercast.sources.versioned import VersionedTable
-from ledgercast.streaming.runtime import start, start_appending
+from ledgercast.sources.ranges import TimeRanges, read_for_series
+from ledgercast.sources.storage import materialize
+from ledgercast.streaming.runtime import start
 
 SEEN = "prediction_id string, series_id bigint, created_at timestamp, prediction double"
 SEEN_COLUMNS = ("prediction_id", "series_id", "created_at", "prediction")
+REPORTED = "report_key string, prediction_id string, actual double, reported_at timestamp"
+
+
+def daily_tallies(spark: SparkSession, output: str) -> ChangeLog:
+    """The counts, moments and bin counts per series and UTC day that the daily monitor adds to."""
+    return ChangeLog(spark, f"{output}/daily", predictions.DAY_TALLIES, predictions.merge_tallies)
 
 
-def daily_table(spark: SparkSession, output: str) -> VersionedTable:
-    """The statistics per series and UTC day that the daily monitor keeps current."""
-    return VersionedTable(spark, f"{output}/daily.versioned", F.col("log_date"))
+def read_daily_statistics(spark: SparkSession, output: str) -> DataFrame:
+    """The current statistics per series and UTC day."""
+    return predictions.daily_statistics(daily_tallies(spark, output).read())
 
 
 def start_daily_monitor(log: DataFrame, bins: str, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each series' daily counts, moments and drift current, against the frozen bins in the table ``bins``.
 
-    A watermark would drop late rows and hold back the last day, and deduplicating without one would grow the
-    state store for ever. So predictions are recorded once each in a narrow log kept by day, and only the days that
-    a batch touches are summarised again.
+    A batch tallies only the predictions that are new, however late they are.
     """
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table, seen = daily_table(spark, output), DayLog(spark, f"{output}/seen", SEEN)
-        if table.has_batch(batch_id):
-            return
-        days = seen.days_of(batch)
-        seen.append(batch, days)
-        rows = seen.read_days(days)
-        table.commit(daily_statistics(rows, spark.read.parquet(bins), Grouping.measure(rows)), batch_id)
+    def tally(batch: DataFrame, batch_id: int) -> None:
+        seen, times = DayLog(batch.sparkSession, f"{output}/seen", SEEN), TimeRanges(batch, "created_at")
+        fresh = materialize(seen.unlogged(batch, times))
+        tallies = predictions.tally_days(fresh, read_for_series(bins, fresh), Grouping.measure(fresh))
+        # In this order, a batch that is run again either finds its tallies stored or its rows still unseen.
+        daily_tallies(batch.sparkSession, output).append(tallies, batch_id)
+        seen.append(fresh, times)
 
-    return start(log.sparkSession, log.select(*SEEN_COLUMNS).writeStream.foreachBatch(refresh), output, every)
+    return start(log.sparkSession, log.select(*SEEN_COLUMNS).writeStream.foreachBatch(tally), output, every)
 
 
-def start_actuals_matching(
-    log: DataFrame,
-    actuals: DataFrame,
-    output: str,
-    wait_hours: int = 168,
-    disorder: str = "1 day",
-    every: str | None = None,
-) -> StreamingQuery:
-    """Match each prediction with the true values reported within ``wait_hours`` of it.
-
-    Every prediction is appended at once as ``waiting`` and again for each report that it is ``matched`` with, so
-    nothing is held back and nothing is rewritten; :func:`read_matches` picks the winners. The join lets go of a
-    prediction when the slower stream has passed its waiting time. Either stream may be out of order by ``disorder``.
-    """
-    predictions = _without_nearby_copies(log.select(*SEEN_COLUMNS)).withWatermark("created_at", disorder)
-    reports = actuals.select(F.col("prediction_id").alias("reported_id"), "actual", "reported_at")
-    reports = _without_nearby_copies(reports).withWatermark("reported_at", disorder)
-    in_time = F.expr(
-        "prediction_id = reported_id AND actual IS NOT NULL AND reported_at >= created_at "
-        f"AND reported_at <= created_at + INTERVAL {int(wait_hours)} HOURS"
-    )
-    matched = predictions.dropDuplicates(["prediction_id", "created_at"]).join(reports, in_time).drop("reported_id")
-    outcome = F.when(F.col("actual").isNull(), "waiting").otherwise("matched")
-    rows = matched.unionByName(predictions, allowMissingColumns=True).withColumn("outcome", outcome)
-    return start_appending(rows, output, every)
-
-
-def read_matches(spark: SparkSession, output: str) -> DataFrame:
+def matches_table(spark: SparkSession, output: str) -> ChangeLog:
     """Each streamed prediction with its latest matching report, on a tie the greatest; nulls if it has none."""
-    stored = spark.read.schema(f"{SEEN}, actual double, reported_at timestamp").parquet(f"{output}/rows")
-    latest = stored.groupBy(*SEEN_COLUMNS).agg(F.max(F.struct("reported_at", "actual")).alias("report"))
-    return latest.select(*SEEN_COLUMNS, "report.actual", "report.reported_at")
 
+    def merge(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(*SEEN_COLUMNS).agg(F.max(F.struct("reported_at", "actual")).alias("report"))
+        return latest.select(*SEEN_COLUMNS, "report.actual", "report.reported_at")
 
-def _without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch.
+    return ChangeLog(spark, f"{output}/matches", f"{SEEN}, actual double, reported_at timestamp", merge)
 
-    Stateful operators combine nothing before their shuffle, so a flood of retries would all land on one task.
-    """
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+def start_actuals_matching(
+    log: DataFrame, actuals: DataFrame, output: str, wait_hours: int = 168, every: str | None = None
+) -> StreamingQuery:
+    """Match each prediction with the true values stamped within ``wait_hours`` of it, whenever either is delivered.
 
-    return stream.mapInArrow(distinct, stream.schema)
+    A prediction is stored at once, and again whenever a report matches it. Each side of a batch is joined with the
+    stored rows of the other that lie within the waiting time of its stamps. So a prediction whose time is over costs
+    nothing more, unless a delayed report asks for it.
+    """
+    wait = timedelta(hours=wait_hours)
+    in_time = (F.unix_micros("reported_at") - F.unix_micros("created_at")).between(0, wait // timedelta(microseconds=1))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        spark, batch = batch.sparkSession, materialize(batch.distinct())
+        served = batch.where(F.col("report_key").isNull()).select(*SEEN_COLUMNS)
+        reports = batch.where(F.col("report_key").isNotNull()).drop(*SEEN_COLUMNS[1:])
+        served_log = DayLog(spark, f"{output}/predictions", SEEN)
+        report_log = DayLog(spark, f"{output}/reports", REPORTED, identity="report_key", time="reported_at")
+        asked_for, answering, *_ = concurrently(
+            spark,
+            lambda: TimeRanges(reports, "reported_at", before=wait),
+            lambda: TimeRanges(served, "created_at", after=wait),
+            lambda: served_log.append(served),
+            lambda: report_log.append(reports),
+        )
+        named = served_log.read_during(asked_for).join(reports.select("prediction_id").distinct(), "prediction_id")
+        waiting = served.unionByName(named).distinct()
+        reported = reports.unionByName(report_log.read_during(answering))
+        pairs = Grouping.measure(reported, ["prediction_id"]).attach(reported, waiting, "report_key", "inner")
+        table = matches_table(spark, output)
+        table.append(table.merge(pairs.where(in_time).unionByName(served, allowMissingColumns=True)), batch_id)
+
+    usable = actuals.select("prediction_id", "actual", "reported_at").dropna()
+    keyed = usable.withColumn("report_key", F.concat_ws("/", F.unix_micros("reported_at"), "actual", "prediction_id"))
+    both = log.select(*SEEN_COLUMNS).unionByName(keyed, allowMissingColumns=True)
+    return start(log.sparkSession, both.writeStream.foreachBatch(match), output, every)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +17,27 @@ class Rows(NamedTuple):
     values: np.ndarray
 
 
-def split_by_lateness(chunks: Sequence[pd.DataFrame], last_day: int) -> tuple[Rows, Rows, int]:
-    """A series' new rows in order of ``day``, the late ones, and the last day afterwards.
+class NewDays:
+    """Gathers a series' ``fresh`` rows chunk by chunk. It holds one row per new day, however often that is repeated.
 
     A row is late if its day, or a later one, has been processed. Of several rows for one new day the one with the
-    lowest ``value`` counts, whatever order they came in.
+    lowest ``value`` counts, whatever order they came in, and the others are late too.
     """
-    days, values = (np.concatenate([chunk[name].to_numpy() for chunk in chunks]) for name in ("day", "value"))
-    order = np.lexsort((values, days))
-    days, values = days[order], values[order]
-    fresh = np.diff(np.maximum(days, last_day).astype(np.int64), prepend=last_day) > 0
-    return Rows(days[fresh], values[fresh]), Rows(days[~fresh], values[~fresh]), max(last_day, int(days[-1]))
+
+    def __init__(self, processed_until: int):
+        self.processed_until = processed_until
+        self.fresh = Rows(np.zeros(0, np.int32), np.zeros(0))
+
+    @property
+    def last_day(self) -> int:
+        """The last day once the fresh rows are processed."""
+        return int(self.fresh.days.max(initial=self.processed_until))
+
+    def take(self, chunk: pd.DataFrame) -> Rows:
+        """Add rows with a ``day`` and a ``value``, and hand back those that have turned out to be late."""
+        days, values = (np.concatenate((held, chunk[name])) for held, name in zip(self.fresh, ("day", "value")))
+        order = np.lexsort((values, days))
+        days, values = days[order], values[order]
+        is_fresh = np.diff(np.maximum(days, self.processed_until).astype(np.int64), prepend=self.processed_until) > 0
+        self.fresh = Rows(days[is_fresh], values[is_fresh])
+        return Rows(days[~is_fresh], values[~is_fresh])

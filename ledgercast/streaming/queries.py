@@ -27,7 +27,7 @@ def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility alarms on each balance of the monitored period, from detectors warmed up on the time before."""
     output, (history, monitored) = run_folder(spark, "stream-alarms"), _periods(spark, data_dir)
-    warmed_up = write_table(detectors.warm_up_detectors(history), f"{output}/warmed_up.parquet")
+    warmed_up = detectors.warm_up_detectors(history)
     replay(partial(detectors.start_change_alarms, warmed_up=warmed_up, output=output), output, _by_day(monitored))
     return detectors.read_alarms(spark, output).drop("balance")
 
@@ -61,16 +61,16 @@ def stream_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, moments and drift of the prediction stream per series and UTC day."""
     output = run_folder(spark, "stream-monitor")
     bins = f"{output}/bins.parquet"
-    write_table(frozen_bins(load(spark, data_dir, "baseline_predictions"), LEDGER.keys), bins)
+    write_table(frozen_bins(load(spark, data_dir, "baseline_predictions"), LEDGER.keys).orderBy(*LEDGER.keys), bins)
     replay(partial(monitoring.start_daily_monitor, bins=bins, output=output), output, _log_slices(spark, data_dir))
-    return monitoring.daily_table(spark, output).read()
+    return monitoring.read_daily_statistics(spark, output)
 
 
 def stream_late_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed prediction with the latest true value reported within seven days of it, if any."""
     output, actuals = run_folder(spark, "stream-actuals"), _by_instant(load(spark, data_dir, "actuals"), "reported_at")
     replay(partial(monitoring.start_actuals_matching, output=output), output, _log_slices(spark, data_dir), actuals)
-    return monitoring.read_matches(spark, output).drop("created_at")
+    return monitoring.matches_table(spark, output).read().drop("created_at")
 
 
 def _periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -27,12 +27,14 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str
 
     A stream keeps its shuffle width for life and adaptive execution cannot narrow it, so where the session sets
     none, it is sized to the cluster and not left at Spark's 200. No stream here emits anything merely because time
-    has passed, so batches without data are not run. The stream copies these settings; the session gets its own back.
+    has passed, so batches without data are not run. Times are written in the form that Parquet can skip by. The stream
+    copies these settings; the session gets its own back.
     """
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     settings = {
         "spark.sql.shuffle.partitions": str(task_count(spark)),
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     unset = [name for name in settings if spark.conf.get(name, None) is None]

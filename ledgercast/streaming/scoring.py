@@ -15,11 +15,12 @@ from ledgercast.functions.columns import finite
 from ledgercast.operators.features.covariates import SideInputs
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.models import scoring
-from ledgercast.operators.models.registry import resolve_models, serving_models
+from ledgercast.operators.models.registry import lookback_of, resolve_models, serving_models
 from ledgercast.panel import LEDGER
 from ledgercast.plans.serving.jobs import record_requests, request_logs
-from ledgercast.sources.files import read_table
-from ledgercast.streaming.ordering import BEFORE_ANY_DAY, split_by_lateness
+from ledgercast.sources.ranges import read_for_series
+from ledgercast.sources.storage import materialize
+from ledgercast.streaming.ordering import BEFORE_ANY_DAY, NewDays, Rows
 from ledgercast.streaming.runtime import start
 
 DAY_FORECASTS = """
@@ -29,12 +30,12 @@ DAY_FORECASTS = """
 def start_request_scoring(requests: DataFrame, registry: str, output: str, every: str | None = None) -> StreamingQuery:
     """Score feature requests with the versions that existed when they were received, and log each once.
 
-    The registry is read again for every batch, so new versions take over without a restart. Retries are
-    recognised by the logs themselves, however late they come.
+    Every batch reads its own series from the registry again, so new versions take over without a restart. Retries
+    are recognised by the logs themselves, however late they come.
     """
 
     def score(batch: DataFrame, _: int) -> None:
-        resolved = resolve_models(batch, read_table(batch.sparkSession, registry), as_of_request=True)
+        resolved = resolve_models(batch, read_for_series(registry, batch), as_of_request=True)
         record_requests(scoring.score_feature_payloads(resolved), output)
 
     calls = requests.where(F.col("endpoint") == scoring.FEATURES_ENDPOINT)
@@ -61,21 +62,30 @@ def start_day_scoring(
 ) -> StreamingQuery:
     """Score each arriving ledger day with its series' serving model, from a remembered window of balances.
 
-    Python only keeps that window; features and predictions are computed in the JVM. Rows are appended under
-    ``<output>/forecasts`` by ``outcome``: scored, late, no_model or short_history.
+    Python only keeps that window, which is as long as ``lookback`` reaches; a model that needs more stops the stream.
+    Features and predictions are computed in the JVM. Rows are appended under ``<output>/forecasts`` by ``outcome``:
+    scored, late, no_model, short_history or missing_covariate.
     """
     depth = max(lookback.depth, 1)
 
     def remember(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        def stretch(rows: Rows, late: bool) -> list:
+            columns = {"days": [rows.days.tolist()], "values": [[*window, *rows.values.tolist()]]}
+            return [pd.DataFrame({"series_id": key[0], "late": late, **columns})] if rows.days.size else []
+
         last_day, window = state.get if state.exists else (BEFORE_ANY_DAY, [np.nan] * depth)
-        fresh, late, last_day = split_by_lateness(list(chunks), last_day)
-        stretches = [[*window, *rows.values.tolist()] for rows in (fresh, late)]
-        state.update((last_day, stretches[0][-depth:]))
-        arrived = [rows.days.tolist() for rows in (fresh, late)]
-        yield pd.DataFrame({"series_id": key[0], "late": [False, True], "days": arrived, "values": stretches})
+        arrived = NewDays(last_day)
+        for chunk in chunks:
+            yield from stretch(arrived.take(chunk), late=True)
+        state.update((arrived.last_day, [*window, *arrived.fresh.values.tolist()][-depth:]))
+        yield from stretch(arrived.fresh, late=False)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        models = serving_models(read_table(batch.sparkSession, registry))
+        batch = materialize(batch)
+        models = serving_models(read_for_series(registry, batch))
+        needed = lookback_of(models.select("model.*"))
+        if needed.depth > depth:
+            raise ValueError(f"A serving model looks back {needed.depth} rows, but this stream remembers {depth}.")
         stretches = batch.withColumn("values", F.transform("values", finite)).join(models, "series_id", "left")
         rows = stretches.select("series_id", "late", "model", "values", F.posexplode("days").alias("place", "day"))
         rows = rows.select(
@@ -86,7 +96,7 @@ def start_day_scoring(
             F.get("values", F.col("place") + depth).alias("balance"),
             F.slice("values", F.col("place") + 1, depth).alias("earlier"),
         )
-        scored = scoring.score_after_history(rows, LEDGER.time, lookback, sides, F.when(F.col("late"), "late"))
+        scored = scoring.score_after_history(rows, LEDGER.time, needed, sides, F.when(F.col("late"), "late"))
         outcome = F.coalesce("error", F.lit("scored")).alias("outcome")
         forecasts = scored.select(*LEDGER.index, "model.model_version", "prediction", "balance", outcome)
         forecasts.write.parquet(f"{output}/forecasts/batch={batch_id}", "overwrite", "outcome")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.monitoring.predictions import frozen_bins
@@ -60,6 +61,12 @@ def test_an_older_delivery_never_wins_and_a_replayed_batch_counts_once(spark, ta
     assert rows(stored, "feed_seq", "balance", "deliveries") == [(5, 5.0, 2), (9, None, 2)]
     assert rows(spark.read.parquet(f"{out}/quarantine"), "feed_seq") == [(6,)]
 
+    ledger.ledger_table(spark, out).compact()
+    replay(partial(ledger.start_ledger_upsert, output=out), out, [table(FEED, delivery(10, 1, "2021-01-01", "1"))])
+    stored = ledger.ledger_table(spark, out).read()
+    assert rows(stored, "feed_seq", "deliveries") == [(9, 2), (10, 3)]
+    assert {Path(file).parent.name for file in stored.inputFiles()} == {"through-2", "batch-3"}
+
 
 def test_alarms_continue_from_the_history_and_late_days_are_set_aside(spark, table, out):
     values = np.random.default_rng(9).normal(size=30).tolist()
@@ -144,36 +151,57 @@ def test_the_daily_monitor_counts_very_late_rows_and_ignores_repeats(spark, tabl
     first = logged("a", 1, 1, 1.0)
     batches = [table(LOG, first), table(LOG, logged("b", 1, 2400, None)), table(LOG, first, logged("c", 1, 2, 3.0))]
     replay(stopping_before_each_commit(partial(monitoring.start_daily_monitor, bins=bins), out), out, batches)
-    daily = monitoring.daily_table(spark, out).read()
+    daily = monitoring.read_daily_statistics(spark, out)
     shown = "log_date", "n_predictions", "n_missing", "mean_prediction", "psi > 0"
     assert rows(daily, *shown) == [(day(1), 2, 0, 2.0, True), (day(101), 0, 1, None, None)]
 
 
 @pytest.mark.parametrize("ahead", ["predictions", "actuals"])
-def test_matches_depend_on_timestamps_only_and_old_predictions_are_let_go(spark, table, out, ahead):
+def test_matches_depend_on_timestamps_only_however_late_rows_are_delivered(spark, table, out, ahead):
     def reported(prediction_id, value, hours):
         return 1, prediction_id, None, value, at(hours)
 
-    log = [[logged(name, 1, 0, 1.0) for name in "aabcd"], [logged("last", 1, 2000, 1.0)]]
+    log = [[logged(name, 1, 0, 1.0) for name in "aabcdf"], [logged("last", 1, 2000, 1.0)]]
     reports = [
         [reported("a", 1.0, 0), reported("b", 1.0, -1), reported("c", 5.0, 1), reported("c", float("nan"), 2)],
         [reported("a", 3.0, 168), reported("a", 2.0, 168), reported("d", 1.0, 169), reported(None, 1.0, 2000)],
     ]
-    pause = [[], []]
-    log, reports = (log + pause, pause + reports) if ahead == "predictions" else (pause + log, reports + pause)
-    log.append([logged("last", 1, 2000, 1.0)])
-    reports.append([reported("unknown", 1.0, 2000)])
-    started = []
-
-    def launch(*streams):
-        started.append(monitoring.start_actuals_matching(*streams, output=out))
-        return started[-1]
-
-    deliveries = [
-        [table(schema, *part) for part in (*parts, parts[-1])] for schema, parts in ((LOG, log), (ACTUALS, reports))
-    ]
-    replay(launch, out, *deliveries)
-    matches = rows(monitoring.read_matches(spark, out), "prediction_id", "actual")
-    assert matches == [("a", 3.0), ("b", None), ("c", 5.0), ("d", None), ("last", None)]
-    remembered = {state.operatorName: state.numRowsTotal for state in started[-1].lastProgress.stateOperators}
-    assert remembered == {"dedupe": 1, "symmetricHashJoin": 3}
+    reports[0].append(reported("e", 6.0, 3))
+    log, reports = (log + [[]], [[]] + reports) if ahead == "predictions" else ([[]] + log, reports + [[]])
+    log.append([logged("e", 1, 0, 1.0), logged("a", 1, 0, 1.0)])
+    reports.append([reported("f", 7.0, 10)])
+    deliveries = [[table(schema, *part) for part in parts] for schema, parts in ((LOG, log), (ACTUALS, reports))]
+    launch = partial(monitoring.start_actuals_matching, output=out)
+    replay(stopping_before_each_commit(launch, out) if ahead == "actuals" else launch, out, *deliveries)
+    matches = dict(rows(monitoring.matches_table(spark, out).read(), "prediction_id", "actual"))
+    assert matches == {"a": 3.0, "b": None, "c": 5.0, "d": None, "e": 6.0, "f": 7.0, "last": None}
+
+
+@pytest.mark.parametrize("stream", ["ledger", "monitor", "scoring"])
+def test_a_small_batch_does_not_pay_for_a_large_store(spark, table, stored, out, stream):
+    def delivered(row, schema, first, count):
+        numbered = table(schema, row).withColumn("n", F.explode(F.sequence(F.lit(first), F.lit(first + count - 1))))
+        instant, own = F.timestamp_millis(F.unix_millis(F.lit(at(0))) + F.col("n")), numbered.columns[0]
+        changed = {own: F.col("n").cast(numbered.schema[own].dataType), numbered.columns[2]: instant}
+        return numbered.withColumns({**changed, "series_id": F.col("n").cast("long")}).drop("n")
+
+    bins = stored(frozen_bins(table("series_id bigint, prediction double", (1, 0.0), (1, 9.0)), ["series_id"]), "bins")
+    launch, row, schema = {
+        "ledger": (ledger.start_ledger_upsert, delivery(0, 0, "2021-01-01", "1"), FEED),
+        "monitor": (partial(monitoring.start_daily_monitor, bins=bins), logged("", 0, 0, 1.0), LOG),
+        "scoring": (
+            partial(scoring.start_request_scoring, registry=stored(table(VERSIONS, version(1, 1)), "versions")),
+            (0, 0, at(0), "/predict_from_features", None, None, "{}"),
+            REQUESTS,
+        ),
+    }[stream]
+    replay(partial(launch, output=out), out, [delivered(row, schema, 0, 30_000)])
+    large = {file for file in Path(out).rglob("*.parquet") if file.stat().st_size > 50_000}
+    # Made up for the test: the stored rows are wiped and only the footers left, so that reading them would fail.
+    for file in large:
+        content = file.read_bytes()
+        file.write_bytes(content[-10_000:].rjust(len(content), b"\0"))
+    before = set(Path(out).rglob("*.parquet"))
+    replay(partial(launch, output=out), out, [delivered(row, schema, 30_000, 10)])
+    written = [file.stat().st_size for file in set(Path(out).rglob("*.parquet")) - before if "inbox" not in str(file)]
+    assert any("inbox" not in str(file) for file in large) and 0 < sum(written) < 30_000

@@ -46,4 +46,5 @@ def _oriented(rows: DataFrame, one: Column, other: Column) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether no node that has a smaller neighbour has any other."""
     ends = edges.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
-    return ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("n")).where("end = 0 AND n > 1").isEmpty()
+    degrees = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("degree"))
+    return degrees.where("end = 0 AND degree > 1").isEmpty()

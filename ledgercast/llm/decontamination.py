@@ -135,7 +135,8 @@ def _weighted_items(items: DataFrame, settings: LeakSettings) -> tuple[DataFrame
         hashes, counts = bare_words(text.fill_null(""))
         return list_array(hashes.view(np.int64), counts)
 
-    items = items.select(F.col("item_id").cast("long"), *[hashed(F.col(name)).alias(name) for name in ("question", "answer")])
+    parts = [hashed(F.col(name)).alias(name) for name in ("question", "answer")]
+    items = items.select(F.col("item_id").cast("long"), *parts)
     items = items.distinct().select(
         F.xxhash64("item_id", "question", F.size("question"), "answer").alias("item"),
         "item_id",

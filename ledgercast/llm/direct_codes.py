@@ -29,7 +29,8 @@ def encode(ids: np.ndarray, widths: Sequence[int] | None = None) -> list[dict]:
         raise ValueError(f"Chunks of {widths} bits cannot hold the id {ids.max()}.")
     levels = []
     for width in widths:
-        level = {"width": width, "chunks": _pack(ids & np.uint32((1 << width) - 1), width), "continues": b"", "ranks": b""}
+        chunks = _pack(ids & np.uint32((1 << width) - 1), width)
+        level = {"width": width, "chunks": chunks, "continues": b"", "ranks": b""}
         levels.append(level)
         ids = ids >> np.uint32(width)
         goes_on = ids != 0
@@ -62,7 +63,8 @@ def scan(levels: Sequence[Mapping], count: int) -> np.ndarray:
     chunks = np.frombuffer(level["chunks"], "<u8")[:, None] >> _shifts(width)
     ids = chunks.ravel()[:count].astype(np.uint32) & np.uint32((1 << width) - 1)
     if level["continues"]:
-        going_on = np.flatnonzero(np.unpackbits(np.frombuffer(level["continues"], np.uint8), bitorder="little").view(bool))
+        bits = np.unpackbits(np.frombuffer(level["continues"], np.uint8), bitorder="little")
+        going_on = np.flatnonzero(bits.view(bool))
         ids[going_on] |= scan(levels[1:], len(going_on)) << np.uint32(width)
     return ids
 

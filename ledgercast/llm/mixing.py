@@ -52,7 +52,7 @@ class Mixture:
     """A planned mix.
 
     ``sizes`` has per document ``doc_id``, ``source``, ``size``, ``source_size`` and ``target``. A row of ``spans`` says
-    that the block in ``shard`` and ``slot`` holds, from position ``at``, ``length`` tokens of ``doc_id`` from ``start``.
+    that the block in ``shard`` and ``slot`` holds, from place ``at``, ``length`` tokens of ``doc_id`` from ``start``.
     """
 
     docs: DataFrame
@@ -110,7 +110,8 @@ def mix_sources(
     slots = _slots(spark, np.array(totals, np.int64), np.rint(targets).astype(np.int64), settings)
     spans = slots.join(_packed(sizes, settings), ["source_no", "block"]).where(F.col("at") < F.col("wanted"))
     length = F.least("length", F.col("wanted") - F.col("at")).alias("length")
-    return Mixture(docs, tokens, sizes.drop("source_no"), spans.select("shard", "slot", "at", "doc_id", "start", length))
+    spans = spans.select("shard", "slot", "at", "doc_id", "start", length)
+    return Mixture(docs, tokens, sizes.drop("source_no"), spans)
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], settings: MixSettings) -> list[float]:
@@ -176,12 +177,17 @@ def _packed(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     begin = F.greatest(first, F.col("block") * width)
     length = F.least(end, (F.col("block") + 1) * width) - begin
     return cut.select(
-        "source_no", "block", (begin % width).alias("at"), "doc_id", (begin - first).alias("start"), length.alias("length")
+        "source_no",
+        "block",
+        (begin % width).alias("at"),
+        "doc_id",
+        (begin - first).alias("start"),
+        length.alias("length"),
     )
 
 
 def _slots(spark: SparkSession, sizes: np.ndarray, targets: np.ndarray, settings: MixSettings) -> DataFrame:
-    """For each ``slot`` of each ``shard`` its source, its ``block``, and how many of that block's tokens are ``wanted``."""
+    """For each ``slot`` of each ``shard`` its source, its ``block``, and how many tokens of that are ``wanted``."""
     width, seed = settings.block_tokens, settings.seed
     per_epoch = -(-sizes // width)
     epochs, rest = np.divmod(targets, np.maximum(sizes, 1))

@@ -64,7 +64,7 @@ class JoinSettings:
         return depths
 
     def least_agreement(self) -> int:
-        """Pairs whose signatures agree in fewer bytes are not verified. That takes the last 1% of the allowed misses."""
+        """Pairs whose signatures agree in fewer bytes are not verified, which takes 1% of the allowed misses."""
         size, p = self.trees * TREE_DEPTH, Fraction(self.threshold).limit_denominator(10**6)
         at_most = accumulate(math.comb(size, k) * p**k * (1 - p) ** (size - k) for k in range(size + 1))
         return next(k for k, chance in enumerate(at_most) if chance > self._allowed_misses(0.01))
@@ -94,14 +94,16 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
 def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     sketches = stored(_sketches(docs, settings), "minhash-sketches")
-    sets = sketches.groupBy("digest", "size", "signature").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    equal = sketches.groupBy("digest", "size", "signature")
+    sets = equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     sets = stored(sets, "shingle-sets")
 
     # Tiles are searched on signatures first, so that texts are fetched only for the members that meet a candidate.
     search = TileSearch(settings)
     tiles = _tiles(sets.drop("digest"), settings)
     involved = stored(_by_tile(tiles).mapInArrow(search.screen, tiles.schema), "tile-members")
-    verified = _by_tile(involved.join(docs, "doc_id")).mapInArrow(search.verify, "set_id bigint, links bigint, root bigint")
+    with_texts = _by_tile(involved.join(docs, "doc_id"))
+    verified = with_texts.mapInArrow(search.verify, "set_id bigint, links bigint, root bigint")
     verified = stored(verified, "tile-links")
 
     roots = connected_components(verified.select("set_id", "root")).toDF("set_id", "root")
@@ -136,7 +138,8 @@ def _sketches(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The members of all tiles. ``side`` tells the two blocks of a tile apart, and is 0 where a block meets itself."""
-    prefixes = [F.substring("signature", tree * TREE_DEPTH + 1, n) for tree, n in enumerate(settings.shortest_prefixes())]
+    depths = settings.shortest_prefixes()
+    prefixes = [F.substring("signature", tree * TREE_DEPTH + 1, depth) for tree, depth in enumerate(depths)]
     subtrees = F.array(*[F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)])
     salt = F.pmod(F.hash("doc_id"), F.lit(_SALTS)).alias("salt")
     leaves = sets.select("doc_id", "size", salt, F.posexplode(subtrees).alias("tree", "subtree"))
@@ -144,7 +147,9 @@ def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     members = F.count("*")
     load = F.ceil(F.greatest(members / settings.block_documents, F.sum("size") / settings.block_shingles))
     shared = leaves.groupBy("subtree").agg(
-        members.alias("members"), F.least(load, members).alias("blocks"), F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
+        members.alias("members"),
+        F.least(load, members).alias("blocks"),
+        F.expr("bit_or(shiftleft(1L, salt))").alias("salts"),
     )
     salts = F.filter(F.lit(list(range(_SALTS))), lambda one: F.getbit("salts", one) == 1)
     shared = shared.where("members > 1").select("subtree", "blocks", F.explode(salts).alias("salt"))
@@ -203,7 +208,7 @@ class TileSearch:
         return left[linked], right[linked]
 
     def _candidates(self, tiles: pa.RecordBatch) -> np.ndarray:
-        """The pairs of rows to verify here. Of all trees where two documents meet, the one with the longest match does."""
+        """The pairs of rows to verify here. A pair that meets in several trees belongs to that of its longest match."""
         tree, side, size = (tiles[name].to_numpy() for name in ("tree", "side", "size"))
         symbols = flat_bytes(tiles["signature"])[0].reshape(tiles.num_rows, -1)
         labels = symbols.view(">u8").astype(np.uint64)
@@ -221,7 +226,7 @@ class TileSearch:
 
 
 def _climb(tile: np.ndarray, label: np.ndarray, shortest: np.ndarray) -> Iterator[np.ndarray]:
-    """Shorten the prefix of every leaf of sorted tries down to ``shortest``, and give the later leaves that it meets."""
+    """Shorten the prefix of each leaf of sorted tries down to ``shortest``, pairing it with the later leaves met."""
     met = np.arange(len(label)) + 1
     for depth in range(TREE_DEPTH, shortest.min() - 1, -1):
         starts, sizes = runs(tile, label >> np.uint64(8 * (TREE_DEPTH - depth)))

@@ -74,7 +74,8 @@ def fisher_yates(size: Column, pick: Callable[[Column], Column]) -> Column:
             own_step = place(visit) * base + place(visit)
             return (visit > own_step) & (F.coalesce(F.get(visits, k - 1), F.lit(-1)) <= own_step)
 
-        hops = F.transform(F.filter(visits, evicts_first), lambda v: F.when(step(v) < size, step(v)).otherwise(place(v)))
+        firsts = F.filter(visits, evicts_first)
+        hops = F.transform(firsts, lambda visit: F.when(step(visit) < size, step(visit)).otherwise(place(visit)))
         doublings = F.sequence(F.lit(0), F.ceil(F.log2(size)))
         return F.aggregate(doublings, hops, lambda ahead, _: F.transform(ahead, lambda at: ahead[at]))
 

@@ -189,7 +189,8 @@ def _repeated_windows(pieces: DataFrame, piece_bytes: int, settings: RepeatSetti
     length, tasks = settings.length, task_count(pieces.sparkSession)
     blocks = max(tasks, math.ceil(piece_bytes / settings.block_bytes))
     pieces = pieces.withColumn("block", F.pmod("anchor", F.lit(blocks))).drop("anchor")
-    sizes = pieces.groupBy("block").agg(F.round(F.sum(F.length("piece")) / settings.block_bytes).cast("int").alias("parts"))
+    parts = F.round(F.sum(F.length("piece")) / settings.block_bytes).cast("int")
+    sizes = pieces.groupBy("block").agg(parts.alias("parts"))
     # Fewer rows than there are blocks.
     swollen = F.broadcast(stored(sizes.where("parts > 1"), "swollen-blocks"))
     part = F.coalesce(F.pmod(F.hash("doc_id", "start"), F.col("parts")) + 1, F.lit(0))
@@ -202,12 +203,14 @@ def _repeated_windows(pieces: DataFrame, piece_bytes: int, settings: RepeatSetti
     judged = stored(grouped.applyInArrow(judge, "doc_id bigint, start int, windows int, undecided binary"), "repeats")
 
     offset = F.col("offset")
-    undecided = judged.where("undecided IS NOT NULL").withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+    undecided = judged.where("undecided IS NOT NULL").selectExpr("*", "explode(sequence(0, windows - 1)) AS offset")
     undecided = undecided.select(
-        "doc_id", (F.col("start") + offset).alias("start"), F.substring("undecided", offset + 1, F.lit(length)).alias("window")
+        "doc_id",
+        (F.col("start") + offset).alias("start"),
+        F.substring("undecided", offset + 1, F.lit(length)).alias("window"),
     )
     earliest = undecided.groupBy("window").agg(F.min("doc_id").alias("earliest"))
-    late = lookup(undecided, earliest, "window", spread_by="start").where("doc_id > earliest")
+    late = lookup(undecided, earliest, "window", spread_by="doc_id").where("doc_id > earliest")
     decided = judged.where("undecided IS NULL").drop("undecided")
     return decided.unionByName(late.select("doc_id", "start", F.lit(1).alias("windows")))
 

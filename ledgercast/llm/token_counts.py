@@ -41,7 +41,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
             counts[portion] = encoder().encode(text[portion])[1]
         return pa.array(counts)
 
-    keys = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), content_digest("text").alias("digest"))
+    n_bytes = F.octet_length("text").cast("long")
+    keys = docs.select("doc_id", n_bytes.alias("n_bytes"), content_digest("text").alias("digest"))
     keys = stored(keys, "content-digests")
     firsts = keys.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     misses = stored(firsts.join(cached_counts(spark, cache, version), "digest", "left_anti"), "cache-misses")

@@ -116,7 +116,8 @@ class TokenStore:
         directory = self._segments.select("start", "n_tokens", pages.alias("page"))
         asked = positions.select(position.cast("long").alias("position")).distinct()
         located = asked.withColumn("page", quotient(position, _PAGE_TOKENS)).join(directory, "page")
-        wanted = located.where(position.between(start, last)).groupBy("start").agg(F.collect_list(position).alias("positions"))
+        by_segment = located.where(position.between(start, last)).groupBy("start")
+        wanted = by_segment.agg(F.collect_list(position).alias("positions"))
         requests = self._segments.select("start", "levels").join(stored(wanted, "token-positions"), "start")
         return requests.mapInArrow(pick, "position bigint, token_id bigint")
 

@@ -192,7 +192,8 @@ def _word_scores(counts: DataFrame, settings: ToxicitySettings) -> tuple[np.ndar
 
     def own_log_odds(toxic: Column, clean: Column) -> Column:
         odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
-        return F.when((F.abs(odds) >= settings.min_log_odds) & (g_statistic(toxic, clean) >= settings.min_evidence), odds)
+        is_clear = g_statistic(toxic, clean) >= settings.min_evidence
+        return F.when(is_clear & (F.abs(odds) >= settings.min_log_odds), odds)
 
     toxic, clean = F.col("toxic"), F.col("clean")
     variants = {
@@ -206,7 +207,8 @@ def _word_scores(counts: DataFrame, settings: ToxicitySettings) -> tuple[np.ndar
     words = table["word"].to_numpy().view(np.uint64)
     log_odds = np.stack([table[name].to_numpy() for name in variants])
     own = ~np.isnan(log_odds[2])
-    other_toxic, other_clean = toxic_total - table["toxic"].to_numpy()[own].sum(), clean_total - table["clean"].to_numpy()[own].sum()
+    other_toxic = toxic_total - table["toxic"].to_numpy()[own].sum()
+    other_clean = clean_total - table["clean"].to_numpy()[own].sum()
     background = math.log((other_toxic / share + prior) / (other_clean / (1 - share) + prior))
     order = np.argsort(words)
     log_odds = np.pad(log_odds[:, order], ((0, 0), (0, 1)), constant_values=np.nan)

@@ -52,7 +52,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     fitting = sweep(under_hosts, path_key, rules.select(F.concat_ws("#", "host_key", "path").alias("prefix"), "blocks"))
 
     top = F.try_element_at("stack", F.lit(-1))
-    ranked = F.when(top.isNotNull(), F.struct(top["length"].alias("length"), "host_length", top["blocks"].alias("blocks")))
+    rank = F.struct(top["length"].alias("length"), "host_length", top["blocks"].alias("blocks"))
+    ranked = F.when(top.isNotNull(), rank)
     winners = fitting.groupBy(*parts.columns).agg(F.max(ranked).alias("best"))
     rule = F.concat(
         F.right(F.col("host"), F.col("best.host_length") - 1),
@@ -70,7 +71,8 @@ def sweep(points: DataFrame, key: Column, prefixes: DataFrame) -> DataFrame:
     the bit, and the end pops it. Flips are associative: the sorted events are cut into even ranges, also in the middle
     of one busy host, and each range begins with the stack that those before it leave.
     """
-    intervals = prefixes.select("prefix", (F.length("prefix") * 2 + F.col("blocks").cast("int")).alias("frame")).distinct()
+    frame = F.length("prefix") * 2 + F.col("blocks").cast("int")
+    intervals = prefixes.select("prefix", frame.alias("frame")).distinct()
     # At most two frames per character of the longest rule.
     frames = sorted(row.frame for row in intervals.select("frame").distinct().collect())
     known, words = F.lit(frames).cast("array<int>"), [f"word_{w}" for w in range(len(frames) // 64 + 1)]

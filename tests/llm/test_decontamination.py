@@ -24,7 +24,7 @@ def test_wand_retrieves_exactly_the_items_above_the_threshold(block_size, thresh
     items, terms = np.nonzero(impacts)
     hits = InvertedIndex(terms, items, impacts[items, terms], block_size).search(*np.nonzero(asked), threshold)
     scores = asked @ impacts.T
-    assert sorted(hits) == [(query, item, scores[query, item]) for query, item in np.argwhere(scores >= threshold)] != []
+    assert hits and sorted(hits) == [(*pair, scores[*pair]) for pair in np.argwhere(scores >= threshold)]
 
 
 def test_leaks_are_found_wherever_they_lie(corpus, rows_of):
@@ -73,7 +73,8 @@ def test_the_sample_against_a_search_for_every_item(spark, data_dir, sample, sam
         return set(zip(words, words[1:], words[2:], words[3:]))
 
     items = [grams(row["text"]) for row in sample("benchmark")]
-    share = {i: max(len(item & own) / len(item) for item in items) for i, own in zip(sample_texts, map(grams, sample_texts.values()))}
+    held = {i: grams(text) for i, text in sample_texts.items()}
+    share = {i: max(len(item & own) / len(item) for item in items) for i, own in held.items()}
     found = {row.doc_id: row.contaminated for row in contaminated_documents(spark, data_dir).collect()}
     assert found.keys() == share.keys() and any(found.values())
     assert all(found[i] == (share[i] > 0.5) for i in found if not 0.25 < share[i] < 0.6)

@@ -59,7 +59,7 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised():
     settings, texts = JoinSettings(recall=0.9, trees=8), [[f"{n}w{k}" for k in range(104)] for n in range(3000)]
     whole, cut = (shingle_sets(pa.array([" ".join(words[:n]) for words in texts]), 5) for n in (104, 84))
     agree = (signatures(whole, 8) == signatures(cut, 8)).reshape(len(texts), 8, -1)
-    met = np.any([agree[:, tree, :depth].all(axis=1) for tree, depth in enumerate(settings.shortest_prefixes())], axis=0)
+    met = np.any([agree[:, tree, :n].all(axis=1) for tree, n in enumerate(settings.shortest_prefixes())], axis=0)
     assert agree.mean() == pytest.approx(0.8, abs=0.01) and 0.885 < met.mean() < 0.93
 
 

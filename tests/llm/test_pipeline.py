@@ -17,7 +17,8 @@ INSULT, ITEM = "grumpf snarg blech", prose(30, "item")
 
 @pytest.fixture
 def side_tables(tmp_path):
-    pq.write_table(pa.table({"doc_id": range(200), "toxic": [int(n % 10 == 0) for n in range(200)]}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": range(200), "toxic": [int(n % 10 == 0) for n in range(200)]})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [0, 1], "text": [ITEM, None]}), tmp_path / "benchmark.parquet")
     return str(tmp_path)
 

@@ -56,7 +56,8 @@ def test_odd_rows_all_get_slots_and_copies_are_scattered(corpus, out):
     assert {(row["bucket"], row["a.b"]) for row in written} == {("extra", "extra")}
     assert min(Counter(row.shard for row in written if row.text == "copy")[shard] for shard in range(3)) > 60
 
-    slots = [slot for file in sorted(Path(out).glob("shard=1/*.parquet")) for slot in pq.read_table(file)["slot"].to_pylist()]
+    files = sorted(Path(out).glob("shard=1/*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
     assert slots == list(range(len(slots)))
 
 

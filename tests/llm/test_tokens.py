@@ -119,4 +119,5 @@ def test_only_distinct_misses_are_encoded(spark, corpus, piece_ids, word_ids, ou
 
 def test_the_sample_is_counted_as_the_library_does(spark, data_dir, sample_texts, piece_ids):
     counts = {i: (len(text.encode()), len(piece_ids(text))) for i, text in sample_texts.items()}
-    assert sorted(token_counts(spark, data_dir).collect()) == [(i, b, n, n > 4096) for i, (b, n) in sorted(counts.items())]
+    expected = [(i, n_bytes, n_tokens, n_tokens > 4096) for i, (n_bytes, n_tokens) in sorted(counts.items())]
+    assert sorted(token_counts(spark, data_dir).collect()) == expected

@@ -31,8 +31,8 @@ class Lookback:
     @classmethod
     def covering(cls, features: Iterable[str]) -> Lookback:
         """The lags and windows that these feature names stand for. Other names are passed over."""
-        found = [match for name in features if (match := re.fullmatch(r"target_(lag|rolling_mean|rolling_std)_(\d+)", name))]
-        lags, windows = ({int(match[2]) for match in found if (match[1] == "lag") == is_lag} for is_lag in (True, False))
+        found = [re.fullmatch(r"target_(?:lag_(\d+)|rolling_(?:mean|std)_(\d+))", name) for name in features]
+        lags, windows = ({int(match[group]) for match in found if match and match[group]} for group in (1, 2))
         return cls(tuple(sorted(lags)), tuple(sorted(windows)))
 
     @property

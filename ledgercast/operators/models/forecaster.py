@@ -99,7 +99,8 @@ class Forecaster:
         """Read a model stored by :meth:`save`."""
         signature = read_document(spark, f"{path}/signature.json")
         model = PipelineModel.load(f"{path}/stages").stages[0]
-        return cls(signature["name"], tuple(signature["features"]), signature["medians"], model, signature["partitions"])
+        features = tuple(signature["features"])
+        return cls(signature["name"], features, signature["medians"], model, signature["partitions"])
 
 
 @dataclass(frozen=True)

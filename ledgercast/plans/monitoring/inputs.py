@@ -84,7 +84,8 @@ class Inputs:
     def described(self, names: tuple[str, ...]) -> Column:
         """For a report: the ``name``, ``location`` and read ``error`` of each of these inputs."""
         fields = [{"name": n, "location": self._locations.get(n), "error": self.failures.get(n)} for n in names]
-        return F.array(*[F.struct(*[F.lit(text).cast("string").alias(key) for key, text in one.items()]) for one in fields])
+        entries = [[F.lit(text).cast("string").alias(key) for key, text in one.items()] for one in fields]
+        return F.array(*map(F.struct, entries))
 
     def fresh_data(self, name: str = "current") -> DataFrame:
         """Ledger rows as they were delivered, under normalised column names."""
@@ -127,7 +128,8 @@ class Inputs:
             require_columns(table, ["actual"] if "prediction_id" in table.columns else ["actual", *LEDGER.index])
             return table
 
-        table, served = self._open("actuals", read, SCHEMAS["actuals"]), predictions.served_once(logged, "created_at", "actual")
+        table = self._open("actuals", read, SCHEMAS["actuals"])
+        served = predictions.served_once(logged, "created_at", "actual")
         reports = conform(table, SCHEMAS["actuals"])
         if "prediction_id" in table.columns:
             return predictions.attach_actuals_by_id(served, reports).select(*served.columns)

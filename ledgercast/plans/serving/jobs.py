@@ -126,7 +126,8 @@ def _scored_days(
     spark: SparkSession, source: str, known: DataFrame, covariates: str | None, tax_calendar: str | None
 ) -> DataFrame:
     sides = read_side_inputs(spark, covariates, tax_calendar)
-    return scoring.score_ledger(read_table(spark, source), versions.serving_models(known), versions.lookback_of(known), sides)
+    models, lookback = versions.serving_models(known), versions.lookback_of(known)
+    return scoring.score_ledger(read_table(spark, source), models, lookback, sides)
 
 
 def forecast(
@@ -174,7 +175,8 @@ def score_requests(
     if endpoint == scoring.FEATURES_ENDPOINT:
         return record_requests(scoring.score_feature_payloads(resolved), output)
     sides = read_side_inputs(spark, covariates, tax_calendar)
-    return record_requests(scoring.score_history_payloads(resolved, versions.lookback_of(known), sides, required), output)
+    scored = scoring.score_history_payloads(resolved, versions.lookback_of(known), sides, required)
+    return record_requests(scored, output)
 
 
 def request_logs(spark: SparkSession, output: str) -> tuple[DayLog, DayLog]:

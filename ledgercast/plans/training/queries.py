@@ -86,7 +86,8 @@ def forecast_with_deployed_model(spark: SparkSession, data_dir: str) -> DataFram
 
     state = FeatureState.load(spark, deployment["feature_state"])
     days = following_days(read_table(spark, deployment["ledger"]), state.lookback.depth)
-    days = state.describe_days(state.lookback.over_array(days, "earlier"), read_side_inputs(spark, *sides), "forecast_date")
+    days = state.lookback.over_array(days, "earlier")
+    days = state.describe_days(days, read_side_inputs(spark, *sides), "forecast_date")
     outcomes = forecasts.select("series_id", "promoted", "model.model_version", "prediction", "error")
     described = days.select("series_id", "forecast_date", *state.columns)
     return described.join(outcomes, "series_id").join(replayed, "series_id", "left")

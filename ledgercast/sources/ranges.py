@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 from operator import or_
@@ -40,7 +39,7 @@ class TimeRanges:
         return {str(first + timedelta(days=n)) for first, last in spans for n in range((last - first).days + 1)}
 
     def cover(self, time: str) -> Column:
-        """A filter that Parquet can skip row groups by. It holds for all these times, and leaves out the widest gaps."""
+        """A filter that Parquet can skip row groups by. It holds for all these times, but not in the widest gaps."""
         spans = self._spans
         if not spans:
             return F.lit(False)

@@ -92,7 +92,8 @@ def test_snapshots_of_the_sample_keep_the_last_row_of_each_day(spark, data_dir):
         for number, row in enumerate(body or (), start=1)
         if file["file_path"] in chosen and (on := brute_force.iso_day(str(row["date"]).strip(" ")))
     }
-    found = rows(queries.ingest_latest_snapshot(spark, data_dir), "series_id", "value_date", "file_path", "row_no", "balance")
+    ledger = queries.ingest_latest_snapshot(spark, data_dir)
+    found = rows(ledger, "series_id", "value_date", "file_path", "row_no", "balance")
     assert found == sorted(key + value for key, value in expected.items()) != []
 
 
@@ -109,7 +110,8 @@ def test_a_named_file_goes_before_the_newest_and_no_older_one_stands_in(spark, t
     assert rows(ledger, "series_id", "value_date", "balance", "row_no") == [(1, day(1), None, 3)]
     statuses = rows(read_table(spark, f"{out}/sources.csv"), "series_id", "status")
     assert statuses == [(1, "ok"), (2, "unreadable"), (3, "no_snapshot")]
-    assert rows(read_table(spark, f"{out}/quarantine.parquet"), "date_text", "reject_reason") == [("Total", "invalid_date")]
+    quarantine = read_table(spark, f"{out}/quarantine.parquet")
+    assert rows(quarantine, "date_text", "reject_reason") == [("Total", "invalid_date")]
     assert rows(read_table(spark, f"{out}/quality_report.json"), "invalid_dates", "duplicated_dates") == [(1, 1)]
 
 

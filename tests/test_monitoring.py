@@ -53,7 +53,8 @@ def test_every_finding_of_the_data_report(spark, table, stored, out):
     }
     shown = "metrics.numeric[0].ks_statistic", "thresholds.min_rows", "report_date"
     assert rows(report.where("series_id = 5"), *shown) == [(1.0, 30, day(200))]
-    assert rows(report.where("series_id = 6"), "inline(metrics.categorical[0].categories)") == [("a", 1, 0, 1), ("b", 0, 1, 1)]
+    desks = rows(report.where("series_id = 6"), "inline(metrics.categorical[0].categories)")
+    assert desks == [("a", 1, 0, 1), ("b", 0, 1, 1)]
 
 
 def test_unreadable_or_dateless_data_gives_a_report(spark, table, stored, out):

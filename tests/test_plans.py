@@ -55,7 +55,7 @@ def test_recent_runs_are_trimmed_before_the_shuffle(spark, data_dir):
 
 
 def executed_shuffles(df):
-    """The shuffles that ran to compute a table, as their keys and columns. One that several branches read counts once."""
+    """The keys and columns of the shuffles that ran for a table. One that several branches read counts once."""
     df.collect()
     with contextlib.redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
@@ -69,7 +69,10 @@ def test_each_side_of_a_report_is_shuffled_once(spark, data_dir):
     series, grouping = history.select("series_id").distinct(), Grouping(("series_id",))
     current = parse_like(load(spark, data_dir, "ledger_feed"), history)
     served = load(spark, data_dir, "prediction_log")
-    reports = {1: data_report(series, current, history, grouping), 2: prediction_report(series, served, baseline, grouping)}
+    reports = {
+        1: data_report(series, current, history, grouping),
+        2: prediction_report(series, served, baseline, grouping),
+    }
     for expected, report in reports.items():
         carried = [columns for _, columns in executed_shuffles(report)]
         assert sum("_row#" in columns for columns in carried) == expected

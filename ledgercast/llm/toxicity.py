@@ -26,6 +26,8 @@ _SCAN_SCHEMA = "struct<n_words: bigint, segments: array<struct<start: bigint, en
 _SEGMENTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 # Whatever the examples say, ordinary words must lower a segment's score, or segments would never end.
 _HIGHEST_BACKGROUND = -0.001
+# Keeps the decay finite when all clean segments score the least that a word can.
+_LEAST_EXCESS = 0.1
 # The intercept and slope that the calibration starts from, and keeps when there are no examples.
 _DEFAULT_CALIBRATION = (-3.0, 1.5)
 
@@ -36,16 +38,16 @@ class ToxicitySettings:
 
     It learns from at most ``max_examples`` labelled documents, chosen by a hash of their id. The Dirichlet priors add
     ``prior_count`` occurrences to each word, divided between the classes by their size. A word gets log-odds of its own
-    if their size reaches ``min_log_odds`` and its G statistic ``min_evidence`` (p = 0.001); the ``max_words`` clearest
-    are kept, and all other words share one value. A passage is significant if clean text of the document's length is
-    expected to hold at most ``max_e_value`` segments as high.
+    if their size reaches ``min_log_odds`` and its G statistic ``min_evidence`` (p = 0.0001); the ``max_words``
+    clearest are kept, and all other words share one value. A passage is significant if clean text of the document's
+    length is expected to hold at most ``max_e_value`` segments as high.
     """
 
     max_examples: int = 500_000
     max_words: int = 500_000
     prior_count: float = 5.0
     min_log_odds: float = 1.0
-    min_evidence: float = 10.83
+    min_evidence: float = 15.14
     max_e_value: float = 0.05
 
 
@@ -220,9 +222,10 @@ def _chance_law(clean: DataFrame, settings: ToxicitySettings) -> ChanceLaw:
 
     Exact log-odds would decay at rate 1. That counts as one more segment, and decides when there are no others.
     """
-    excess = clean.select(F.explode("segments.score").alias("score")).select(F.col("score") - settings.min_log_odds)
-    count, median = excess.toDF("excess").agg(F.count("*"), F.median(F.round("excess", 2))).first()
-    decay = (count + 1) / (count * (median or 0) / math.log(2) + 1)
+    scores = clean.select(F.explode("segments.score").alias("score"))
+    count, median = scores.agg(F.count("*"), F.median(F.round("score", 2))).first()
+    excess = max((median or 0) - settings.min_log_odds, _LEAST_EXCESS)
+    decay = (count + 1) / (count * excess / math.log(2) + 1)
     n_words = clean.agg(F.sum("n_words")).first()[0] or 1
     return ChanceLaw((count + 1) * math.exp(decay * settings.min_log_odds) / n_words, decay, settings.max_e_value)
 

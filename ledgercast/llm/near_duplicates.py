@@ -20,7 +20,7 @@ from itertools import accumulate, cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import binary_array, document_slices, flat_bytes, owners, portions, ranges, runs
@@ -81,40 +81,70 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     being paired. Within a group of *different* texts that are all alike the comparisons are quadratic, as exact link
     counts demand, and spread over tiles. Rows that share an id are one document, and rows without one are left out.
     """
-    return _classes(one_per_id(texts(docs)), settings)
+    forest = Forest(one_per_id(texts(docs)), settings)
+    verified = forest.verify(forest.leaves.withColumn("others", F.sequence(F.lit(0), F.col("blocks") - 1)))
+    links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
+    judged = forest.classes(connected_components(verified.drop("links"))).join(links, "set_id", "left")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return forest.per_document(judged.select("digest", "class_id", n_links.alias("n_links")))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Of each class of ``jaccard_classes`` the one document with the smallest id, with all its columns."""
+    """Of each class of ``jaccard_classes`` the one document with the smallest id, with all its columns.
+
+    Classes need no link between documents that are connected already, which keeps a huge group of near copies linear.
+    Each block first meets only itself. Every tree cuts such a group into other blocks, so that alone connects nearly
+    all of it, and only what has stayed outside is then compared with the rest.
+    """
     docs = one_per_id(docs)
-    surplus = _classes(texts(docs), settings).where("doc_id != class_id").select("doc_id")
-    surplus = stored(surplus, "near-duplicates")
+    forest = Forest(texts(docs), settings)
+    roots = connected_components(forest.verify(forest.leaves.withColumn("others", F.array("block"))).drop("links"))
+    unmet = stored(_across_classes(forest.leaves.where("blocks > 1"), roots, settings), "unmet-leaves")
+    if not unmet.isEmpty():
+        roots = connected_components(roots.union(forest.verify(unmet).drop("links")))
+    classes = forest.per_document(forest.classes(roots).select("digest", "class_id"))
+    surplus = stored(classes.where("doc_id != class_id").select("doc_id"), "near-duplicates")
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
-def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    sketches = stored(_sketches(docs, settings), "minhash-sketches")
-    equal = sketches.groupBy("digest", "size", "signature")
-    sets = equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    sets = stored(sets, "shingle-sets")
+class Forest:
+    """The forest of a corpus with unique ids. Each distinct shingle set enters once, under its smallest id.
 
-    # Tiles are searched on signatures first, so that texts are fetched only for the members that meet a candidate.
-    search = TileSearch(settings)
-    tiles = _tiles(sets.drop("digest"), settings)
-    involved = stored(_by_tile(tiles).mapInArrow(search.screen, tiles.schema), "tile-members")
-    with_texts = _by_tile(involved.join(docs, "doc_id"))
-    verified = with_texts.mapInArrow(search.verify, "set_id bigint, links bigint, root bigint")
-    verified = stored(verified, "tile-links")
+    ``leaves`` lists the sets that share a ``subtree`` with another, each with its ``block`` among the ``blocks`` there.
+    """
 
-    roots = connected_components(verified.select("set_id", "root")).toDF("set_id", "root")
-    links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
-    judged = sets.withColumnRenamed("doc_id", "set_id").join(links, "set_id", "left").join(roots, "set_id", "left")
-    judged = judged.select(
-        "digest",
-        F.coalesce("root", "set_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    return lookup(sketches.select("doc_id", "digest"), judged, "digest", spread_by="doc_id").drop("digest")
+    def __init__(self, docs: DataFrame, settings: JoinSettings):
+        self._texts, self._search = docs.toDF("set_id", "text"), TileSearch(settings)
+        self._sketches = stored(_sketches(docs, settings), "minhash-sketches")
+        equal = self._sketches.groupBy("digest", "size", "signature")
+        self._sets = stored(equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")), "shingle-sets")
+        self.leaves = stored(_shared_leaves(self._sets, settings), "forest-leaves")
+
+    def verify(self, leaves: DataFrame) -> DataFrame:
+        """Let each leaf's block meet its ``others``. Per tile and linked set: ``set_id``, ``links`` and ``root``.
+
+        Tiles are searched on signatures first, so that texts are fetched only for the members that meet a candidate.
+        """
+        own, other = F.col("block"), F.col("other")
+        members = leaves.drop("size").join(self._sets, "set_id").withColumn("other", F.explode("others"))
+        members = members.select(
+            F.xxhash64("subtree", "tree", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            # Tells the two blocks of a tile apart, and is 0 where a block meets itself.
+            F.signum(own - other).cast("int").alias("side"),
+            *("tree", "set_id", "size", "copies", "signature"),
+        )
+        involved = stored(_by_tile(members).mapInArrow(self._search.screen, members.schema), "tile-members")
+        with_texts = _by_tile(involved.join(self._texts, "set_id"))
+        return stored(with_texts.mapInArrow(self._search.verify, "set_id bigint, links bigint, root bigint"), "links")
+
+    def classes(self, roots: DataFrame) -> DataFrame:
+        """The sets with their ``class_id``, given the components of their links."""
+        rooted = self._sets.join(roots.toDF("set_id", "root"), "set_id", "left")
+        return rooted.withColumn("class_id", F.coalesce("root", "set_id"))
+
+    def per_document(self, findings: DataFrame) -> DataFrame:
+        """Hand what was found for each set's ``digest`` to all documents with that set."""
+        return lookup(self._sketches.select("doc_id", "digest"), findings, "digest", spread_by="doc_id").drop("digest")
 
 
 def _sketches(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -136,32 +166,50 @@ def _sketches(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id bigint, digest binary, size bigint, signature binary")
 
 
-def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The members of all tiles. ``side`` tells the two blocks of a tile apart, and is 0 where a block meets itself."""
+def _shared_leaves(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Subtrees are counted together with the salts that their leaves have, so that the join back is salted for free."""
     depths = settings.shortest_prefixes()
     prefixes = [F.substring("signature", tree * TREE_DEPTH + 1, depth) for tree, depth in enumerate(depths)]
     subtrees = F.array(*[F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)])
-    salt = F.pmod(F.hash("doc_id"), F.lit(_SALTS)).alias("salt")
-    leaves = sets.select("doc_id", "size", salt, F.posexplode(subtrees).alias("tree", "subtree"))
+    salt = F.pmod(F.hash("set_id"), F.lit(_SALTS)).alias("salt")
+    leaves = sets.select("set_id", "size", salt, F.posexplode(subtrees).alias("tree", "subtree"))
 
-    members = F.count("*")
-    load = F.ceil(F.greatest(members / settings.block_documents, F.sum("size") / settings.block_shingles))
     shared = leaves.groupBy("subtree").agg(
-        members.alias("members"),
-        F.least(load, members).alias("blocks"),
+        F.count("*").alias("members"),
+        _blocks_for(F.count("*"), F.sum("size"), settings).alias("blocks"),
         F.expr("bit_or(shiftleft(1L, salt))").alias("salts"),
     )
     salts = F.filter(F.lit(list(range(_SALTS))), lambda one: F.getbit("salts", one) == 1)
     shared = shared.where("members > 1").select("subtree", "blocks", F.explode(salts).alias("salt"))
-    placed = leaves.drop("size").join(shared, ["subtree", "salt"]).join(sets, "doc_id")
-
-    own, other = F.pmod(F.xxhash64("subtree", "doc_id"), F.col("blocks")), F.col("other")
-    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("subtree", "tree", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        "tree",
-        F.signum(own - other).cast("int").alias("side"),
-        *sets.columns,
+    return leaves.join(shared, ["subtree", "salt"]).drop("salt").withColumn("block", _block_among(F.col("blocks")))
+
+
+def _across_classes(leaves: DataFrame, roots: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Cut subtrees anew. The largest class in each gets blocks of its own, which meet only those of the outsiders."""
+    leaves = leaves.join(roots.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.nvl("root", "set_id"))
+    classes = leaves.groupBy("subtree", "root").agg(F.count("*").alias("members"), F.sum("size").alias("size"))
+    largest = F.max(F.struct("members", "size", "root"))
+    outside = [F.sum(name) - largest[name] for name in ("members", "size")]
+    cuts = classes.groupBy("subtree").agg(
+        largest["root"].alias("largest"),
+        _blocks_for(largest["members"], largest["size"], settings).alias("inner"),
+        _blocks_for(*outside, settings).alias("outer"),
     )
+    inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
+    return lookup(leaves, cuts.where(outer > 0), "subtree", spread_by="set_id").withColumns(
+        {
+            "block": F.when(is_inside, outer + _block_among(inner)).otherwise(_block_among(outer)),
+            "others": F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1),
+        }
+    )
+
+
+def _blocks_for(members: Column, shingles: Column, settings: JoinSettings) -> Column:
+    return F.least(members, F.ceil(F.greatest(members / settings.block_documents, shingles / settings.block_shingles)))
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("subtree", "set_id"), blocks)
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
@@ -188,7 +236,7 @@ class TileSearch:
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each member with links in its tile their number, copies counted, and the smallest id that they reach."""
         for tiles in _whole_tiles(batches):
-            ids, copies = tiles["doc_id"].to_numpy(), tiles["copies"].to_numpy()
+            ids, copies = tiles["set_id"].to_numpy(), tiles["copies"].to_numpy()
             left, right = self._links(tiles)
             links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
             group, smallest = local_roots(len(ids), left, right), ids.copy()

@@ -29,7 +29,7 @@ def test_wand_retrieves_exactly_the_items_above_the_threshold(block_size, thresh
 
 def test_leaks_are_found_wherever_they_lie(corpus, rows_of):
     items = [(n, prose(20 + n, f"question {n}"), prose(6, f"answer {n}")) for n in range(20)]
-    items += [items[0], (20, prose(15, 20), None), (21, None, None), (22, "?!", ""), (23, prose(12, 23), "42")]
+    items += [items[0], (20, prose(15, "open"), None), (21, None, None), (22, "?!", ""), (23, prose(12, "sum"), "42")]
     whole = {n: f"{question} {answer or ''}" for n, question, answer in items}
     planted = {100 + n: (19, f"{prose(n, n)} {whole[19]} {prose(n % 3 * 40, -n)}") for n in range(95)}
     planted |= {

@@ -9,7 +9,7 @@ import pytest
 
 from ledgercast.llm.components import connected_components, local_roots
 from ledgercast.llm.minhash import shingle_sets, signatures
-from ledgercast.llm.near_duplicates import JoinSettings, jaccard_classes
+from ledgercast.llm.near_duplicates import Forest, JoinSettings, drop_near_duplicates, jaccard_classes
 from ledgercast.llm.queries import near_duplicate_classes
 from tests.llm.samples import ODD_ROWS, documents_of, edited, prose
 
@@ -42,6 +42,20 @@ def test_chains_crowds_ties_and_odd_rows(corpus):
     assert sorted(found.collect()) == brute_force(documents_of(rows))
 
 
+def test_dropping_finds_the_same_classes_without_comparing_a_crowd_with_itself(corpus, monkeypatch):
+    def counting(forest, leaves, verify=Forest.verify):
+        tile_rows.append(leaves.selectExpr("sum(size(others))").first()[0])
+        return verify(forest, leaves)
+
+    crowd, long, tile_rows = prose(200, "crowd"), prose(30_000, "long"), []
+    texts = [edited(crowd, 200, n) for n in range(200)] + [edited(crowd, 20, n) for n in range(3)]
+    texts = dict(enumerate([*texts, *(edited(long, 100, n) for n in range(3))]))
+    monkeypatch.setattr(Forest, "verify", counting)
+    kept = drop_near_duplicates(corpus(texts.items()), JoinSettings(block_documents=4, block_shingles=20_000))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({root for _, root, _ in brute_force(texts)})
+    assert len(tile_rows) == 2 and sum(tile_rows) < 3 * 32 * len(texts)
+
+
 def test_a_lower_threshold_climbs_higher(spark, corpus):
     settings = JoinSettings(threshold=0.5, shingle_words=2)
     assert max(settings.shortest_prefixes()) < min(JoinSettings().shortest_prefixes())

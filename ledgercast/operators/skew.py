@@ -95,7 +95,8 @@ class Grouping:
         A row without a key belongs to no group. Joins say so of their own accord; saying it here for all keeps the
         shuffle identical in every branch of a plan, which is what lets Spark reuse it.
         """
-        return df if self.skewed else spread(df.dropna(subset=list(self.keys)), self.keys)
+        has_keys = " AND ".join(f"{quote(key)} IS NOT NULL" for key in self.keys)
+        return df if self.skewed else spread(df.where(has_keys), self.keys)
 
     def share(self, df: DataFrame) -> DataFrame:
         """Gather a table that several branches of a plan read, so that it is scanned and shuffled once for all of them.

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.sources.files import conform
-from ledgercast.sources.storage import commit_document, exists, list_names
+from ledgercast.sources.storage import finished_attempt, list_names, write_once
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class ChangeLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the changes of a micro-batch, unless an earlier attempt has."""
-        self._publish(rows, f"batch-{batch_id}")
+        write_once(conform(rows, self.schema), f"{self.path}/batch-{batch_id}")
 
     def read(self) -> DataFrame:
         """The merged table."""
@@ -36,7 +36,7 @@ class ChangeLog:
         """Store the merged table, from which readers then start. Run this now and then; the stream need not stop."""
         rows, through = self._merged()
         if through >= 0:
-            self._publish(rows, f"through-{through}")
+            write_once(rows, f"{self.path}/through-{through}")
 
     def _merged(self) -> tuple[DataFrame, int]:
         names = list_names(self.spark, self.path)
@@ -45,11 +45,6 @@ class ChangeLog:
             for kind in ("batch", "through")
         )
         start = max(compacted, default=-1)
-        folders = [f"through-{start}"] * bool(compacted) + [f"batch-{number}" for number in batches if number > start]
-        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
-        return self.merge(rows), max([start, *batches])
-
-    def _publish(self, rows: DataFrame, name: str) -> None:
-        if not exists(self.spark, f"{self.path}/{name}.done"):
-            conform(rows, self.schema).write.parquet(f"{self.path}/{name}", "overwrite")
-            commit_document(self.spark, f"{self.path}/{name}.done", {})
+        live = [f"through-{start}"] * bool(compacted) + [f"batch-{number}" for number in batches if number > start]
+        folders = [finished_attempt(self.spark, f"{self.path}/{name}") for name in live]
+        return self.merge(self.spark.read.schema(self.schema).parquet(*folders)), max([start, *batches])

@@ -101,6 +101,19 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write a Parquet table unless an earlier attempt has. Each attempt gets its own folder, which a marker names."""
+    if not exists(df.sparkSession, f"{path}.done"):
+        attempt = uuid.uuid4().hex[:8]
+        df.write.parquet(f"{path}/{attempt}")
+        commit_document(df.sparkSession, f"{path}.done", {"attempt": attempt})
+
+
+def finished_attempt(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table of :func:`write_once`."""
+    return f"{path}/{read_document(spark, f'{path}.done')['attempt']}"
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

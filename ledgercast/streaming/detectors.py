@@ -18,7 +18,7 @@ from ledgercast.operators.series import map_series, pack, spread
 from ledgercast.operators.splits import labelled
 from ledgercast.panel import LEDGER
 from ledgercast.sources.ranges import read_for_series
-from ledgercast.sources.storage import commit_document, exists
+from ledgercast.sources.storage import finished_attempt, write_once
 from ledgercast.sources.tables import AMOUNTS
 from ledgercast.streaming.ordering import BEFORE_ANY_DAY, NewDays, Rows
 from ledgercast.streaming.runtime import start, start_appending
@@ -71,10 +71,9 @@ def start_change_alarms(
         yield from verdicts(arrived.fresh, trace.statistic, trace.red, on_time=True)
 
     spark, initial = days.sparkSession, f"{output}/initial_state"
-    if not exists(spark, f"{initial}.done"):
-        warmed_up.write.parquet(initial, "overwrite")
-        commit_document(spark, f"{initial}.done", {})
-    memories = spark.readStream.schema(warmed_up.schema).parquet(initial).withColumn("day", F.lit(BEFORE_ANY_DAY))
+    write_once(warmed_up, initial)
+    memories = spark.readStream.schema(warmed_up.schema).parquet(finished_attempt(spark, initial))
+    memories = memories.withColumn("day", F.lit(BEFORE_ANY_DAY))
     rows = labelled(days).select("series_id", F.unix_date(LEDGER.time).alias("day"), F.col("balance").alias("value"))
     traced = rows.unionByName(memories, allowMissingColumns=True).groupBy("series_id")
     traced = traced.applyInPandasWithState(

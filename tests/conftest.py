@@ -62,8 +62,8 @@ def out(tmp_path):
 
 @pytest.fixture
 def quick_search(monkeypatch):
-    """Let every model search try one cheap candidate."""
-    monkeypatch.setattr(search, "default_candidates", lambda _: [ridge(0.01)])
+    """Let every model search try two cheap candidates."""
+    monkeypatch.setattr(search, "default_candidates", lambda _: [ridge(0.3), ridge(0.01)])
 
 
 @pytest.fixture

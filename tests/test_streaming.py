@@ -65,7 +65,7 @@ def test_an_older_delivery_never_wins_and_a_replayed_batch_counts_once(spark, ta
     replay(partial(ledger.start_ledger_upsert, output=out), out, [table(FEED, delivery(10, 1, "2021-01-01", "1"))])
     stored = ledger.ledger_table(spark, out).read()
     assert rows(stored, "feed_seq", "deliveries") == [(9, 2), (10, 3)]
-    assert {Path(file).parent.name for file in stored.inputFiles()} == {"through-2", "batch-3"}
+    assert {Path(file).parents[1].name for file in stored.inputFiles()} == {"through-2", "batch-3"}
 
 
 def test_alarms_continue_from_the_history_and_late_days_are_set_aside(spark, table, out):

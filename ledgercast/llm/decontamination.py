@@ -71,7 +71,7 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, stride: int, settings: LeakSettings):
         self._stride, self._settings = stride, settings
-        # Items of like length have like impacts, which keeps the bounds of blocks tight.
+        # Longer items have lower impacts. In this order blocks have tight bounds, and those of the lists fall quickly.
         items = items.take(np.argsort(flat_list(items["words"])[1], kind="stable"))
         self._item_ids, self._question_lengths = items["item_id"].to_pylist(), items["question_length"].to_numpy()
         words, lengths = flat_list(items["words"])

@@ -11,9 +11,9 @@ IMPACT_SCALE = 1 << 20
 
 
 class InvertedIndex:
-    """Posting lists of items, numbered from 0, with the highest impact of each list and of each block of it.
+    """Posting lists of items, numbered from 0, with the highest impact in each block and in the rest of each list.
 
-    A query's score for an item is the sum of the item's impacts over the query's distinct terms.
+    A query's score for an item is the sum of the item's impacts, each from 0 to 1, over the query's distinct terms.
     """
 
     def __init__(self, terms: np.ndarray, items: np.ndarray, impacts: np.ndarray, block_size: int = 16):
@@ -33,7 +33,10 @@ class InvertedIndex:
 
         list_starts, lengths = runs(term[self._lists])
         self._heads = self._lists[list_starts]
-        self._list_max = np.maximum.reduceat(self._impact[self._lists], list_starts)[term]
+        # A running maximum from the back, which each list's lower offset keeps out of the list before it.
+        offsets = -2 * IMPACT_SCALE * term[self._lists]
+        self._rest_max = np.empty_like(self._impact)
+        self._rest_max[self._lists] = np.maximum.accumulate((self._impact[self._lists] + offsets)[::-1])[::-1] - offsets
         block_starts, block_lengths = runs(term[self._lists], ranges(0, lengths) // block_size)
         self._block_max = np.maximum.reduceat(self._impact[self._lists], block_starts)
         self._block_keys = self._keys[block_starts + block_lengths - 1]
@@ -51,7 +54,7 @@ class InvertedIndex:
             first, count = runs(query)
 
             # The pivot is the first cursor at which the lists' bounds add up to the threshold: no earlier item can.
-            reach = bounds_of(self._list_max.take(posting))
+            reach = bounds_of(self._rest_max.take(posting))
             pivot = np.searchsorted(reach, reach[first] + needed) - 1
             going = pivot < first + count
             staying = np.repeat(going, count)

@@ -191,8 +191,7 @@ def _repeated_windows(pieces: DataFrame, piece_bytes: int, settings: RepeatSetti
     pieces = pieces.withColumn("block", F.pmod("anchor", F.lit(blocks))).drop("anchor")
     parts = F.round(F.sum(F.length("piece")) / settings.block_bytes).cast("int")
     sizes = pieces.groupBy("block").agg(parts.alias("parts"))
-    # Fewer rows than there are blocks.
-    swollen = F.broadcast(stored(sizes.where("parts > 1"), "swollen-blocks"))
+    swollen = stored(sizes.where("parts > 1"), "swollen-blocks")
     part = F.coalesce(F.pmod(F.hash("doc_id", "start"), F.col("parts")) + 1, F.lit(0))
     dealt = pieces.join(swollen, "block", "left").select("block", part.alias("part"), "doc_id", "start", "piece")
 

@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from ledgercast.functions import parsing
+from ledgercast.operators.monitoring.predictions import feature_date, logged_features
+from tests.samples import LOG, logged, rows
 
 
 def parsed(table, parse, texts):
@@ -53,6 +55,13 @@ def test_json_must_be_whole_and_of_the_declared_shape(table):
     assert_parses(table, lambda text: parsing.parse_json(text, "map<string, string>"), cases)
 
 
+def test_logged_features_with_a_second_value_give_nothing(table):
+    whole, two_values = '{"date": "2021-01-01"}', '{"date": "2021-01-01"},"x":1'
+    assert_parses(table, feature_date, {whole: date(2021, 1, 1), two_values: None})
+    log = table(LOG, logged("whole", 1, 0, 1.0, whole), logged("two values", 1, 0, 1.0, two_values))
+    assert rows(logged_features(log), "prediction_id") == [("whole",)]
+
+
 def test_the_last_of_a_repeated_json_key_counts(table):
     def lookup(text):
         return parsing.last_entry(parsing.parse_json(text, "map<string, string>"), F.lit("a"))

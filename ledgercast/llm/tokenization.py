@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Callable, Sequence
 from importlib.metadata import version
 from itertools import chain
@@ -20,7 +21,9 @@ from ledgercast.llm.arrays import GOLDEN, LOW_BYTES, bounds_of, eight_bytes, fla
 from ledgercast.llm.corpus import per_worker
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_PROBE = " Two  words,\tit's 12 ÉTÉ\n\nend. "
+_PROBE = f" Two  words,\tit's 12 ÉTÉ camelCase {'long' * 40}\n\nend. "
+# No two of these letters combine into another character.
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 class TokenizerFile:
@@ -45,10 +48,12 @@ class TokenizerFile:
         kind = JsonEncoder if self.library == "tokenizers" else PieceEncoder
         if not by_word:
             return per_worker(spark, self.content, kind)
-        encoder = kind(self.content)
-        if not np.array_equal(encoder.encode(pa.array([_PROBE]))[0], encoder.encode(pa.array(_PROBE.split()))[0]):
+        word_kind = PlainWordEncoder if kind is JsonEncoder else kind
+        whole, _ = kind(self.content).encode(pa.array([_PROBE]))
+        apart, _ = word_kind(self.content).encode(pa.array(_PROBE.split()))
+        if not np.array_equal(whole, apart):
             raise ValueError("This tokenizer's ids depend on the white space between words.")
-        return per_worker(spark, self.content, lambda content: WordMemo(kind(content)))
+        return per_worker(spark, self.content, lambda content: WordMemo(word_kind(content)))
 
 
 class Encoder:
@@ -89,6 +94,39 @@ class JsonEncoder(Encoder):
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+class PlainWordEncoder(JsonEncoder):
+    """Encodes single words. One of Latin letters, perhaps with a closing mark, goes straight to the tokenizer's model.
+
+    Normalising and splitting a short word costs four times as much as encoding it. For such a word their outcome is
+    known from asking the tokenizer once about each letter and mark. Any other word takes the whole way.
+    """
+
+    def __init__(self, content: bytes):
+        super().__init__(content)
+        spelt = {letter: re.fullmatch(r"a(\S+)a", self._pieces(f"a{letter}a")) for letter in _LATIN_LETTERS}
+        self._spelling = {ord(letter): found[1] for letter, found in spelt.items() if found}
+        marks = ["", *(mark for mark in ".,;:!?" if self._pieces(f"a{mark}") == f"a {mark}")]
+        self._mark_ids = dict(zip(marks, super()._ids(marks)))
+        letters, closing = "".join(map(chr, self._spelling)), "|".join(map(re.escape, marks))
+        usable = letters and not any(set(special) <= {*letters, *marks} for special in self._special)
+        self._plain = re.compile(f"([{letters}]+)({closing})" if usable else "(?!)")
+
+    def _pieces(self, text: str) -> str:
+        """What the model would be given for this text, with spaces between the pieces."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else " ".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+    def _ids(self, texts: list[str]) -> Sequence[list[int]]:
+        tokenize, matches = self._tokenizer.model.tokenize, list(map(self._plain.fullmatch, texts))
+        others = iter(super()._ids([word for word, plain in zip(texts, matches) if not plain]))
+
+        def plain_ids(letters: str, mark: str) -> list[int]:
+            return [token.id for token in tokenize(letters.translate(self._spelling))] + self._mark_ids[mark]
+
+        return [plain_ids(*plain.groups()) if plain else next(others) for plain in matches]
+
+
 class PieceEncoder(Encoder):
     """A model of the ``sentencepiece`` library."""
 

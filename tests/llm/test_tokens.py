@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from itertools import accumulate
+from itertools import accumulate, cycle, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from ledgercast.llm import direct_codes
 from ledgercast.llm.queries import COUNT_TOKENIZER, STORE_TOKENIZER, stored_token_ids, token_counts
 from ledgercast.llm.token_counts import count_tokens
 from ledgercast.llm.token_store import TokenStore, write_tokens
-from ledgercast.llm.tokenization import JsonEncoder, TokenizerFile, WordMemo
+from ledgercast.llm.tokenization import PlainWordEncoder, TokenizerFile, WordMemo
 from tests.llm.samples import ODD_ROWS, documents_of, prose
 
 FRAGMENTS = [*"aZÉΣİ1'.\u0301\x00\x1c \t\n\x0b\x85\u00a0\u2003🙂", "'s", "<|endoftext|>", "abcdefgh", "x" * 23]
@@ -35,7 +35,7 @@ def piece_ids():
 
 @pytest.fixture(scope="module")
 def tiny_memo():
-    return WordMemo(JsonEncoder(TokenizerFile(STORE_TOKENIZER).content), capacity=40)
+    return WordMemo(PlainWordEncoder(TokenizerFile(STORE_TOKENIZER).content), capacity=40)
 
 
 @pytest.mark.parametrize("count", [0, 1, 511, 512, 513, 5000])
@@ -63,6 +63,12 @@ def test_encoding_word_by_word_changes_no_id(word_ids, tiny_memo, texts):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [word_ids(text) for text in texts]
 
 
+def test_latin_letters_are_spelt_as_the_library_does(word_ids, tiny_memo):
+    letters = [chr(code) for code in range(0x21, 0x370)]
+    text = " ".join(a + b + mark for (a, b), mark in zip(product(letters, letters[::7]), cycle(["", ".", "?", "'"])))
+    assert tiny_memo.encode(pa.array([text]))[0].tolist() == word_ids(text)
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_run_word_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         TokenizerFile("byte_bpe_50k.json").on_workers(spark, by_word=True)

@@ -23,8 +23,8 @@ from ledgercast.sources.tables import CATEGORIES, MEASURES, PREDICTORS, load, lo
 
 TOP_FEATURES = 3
 
-# Forest elimination compares 38, 27, 16 and 5 of the research features.
-STUDY = stability.StudySettings(elimination_step=11)
+# Forest elimination compares 38, 21 and 5 of the research features.
+STUDY = stability.StudySettings(elimination_step=17)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

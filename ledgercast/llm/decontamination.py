@@ -33,6 +33,9 @@ class LeakSettings:
     in runs of ``gram`` words that the passage has too; a shorter question or answer must occur whole. Words are runs
     of letters and digits in any case.
 
+    Passages have ``passage_words`` words and overlap by half. For an item that is longer than that half, they are
+    doubled until it is not, so every item lies whole in some passage and none widens those of the others.
+
     An index of about ``index_words`` words is broadcast. A larger benchmark is indexed in parts, with one scan each.
     """
 
@@ -41,22 +44,27 @@ class LeakSettings:
     gram: int = 4
     k1: float = 1.2
     b: float = 0.75
+    passage_words: int = 128
     index_words: int = 1_000_000
 
+    def strides(self, item_words: np.ndarray) -> np.ndarray:
+        """For items of these lengths, the words from the start of one passage to that of the next."""
+        shortest = max(1, self.passage_words // 2)
+        return shortest << np.frexp((item_words - 1) // shortest)[1].astype(np.int64)
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """One row for each document and test item (``item_id``, ``question``, ``answer``) that has leaked into it.
 
     The row describes the passage with the most overlap, the first on a tie: the word where it starts, its relative
     ``bm25`` score, and the shares found of the whole item, its question and its answer (null if that has no words).
-    Passages overlap by the length of the longest item, so any leak lies whole in one. The corpus is scanned, never
-    shuffled. Every row is searched, repeated ones and those without an id too; an item without words matches nothing.
+    The corpus is scanned, never shuffled. Every row is searched, repeated ones and those without an id too; an item
+    without words matches nothing.
     """
     indexed, n_words = _weighted_items(items, settings)
-    longest = indexed.agg(F.max(F.size("words"))).first()[0] or 1
     parts = max(1, math.ceil(n_words / settings.index_words))
     part_of = F.pmod(F.col("item"), F.lit(parts))
-    found = [_search(texts(docs), indexed.where(part_of == part).toArrow(), longest, settings) for part in range(parts)]
+    found = [_search(texts(docs), indexed.where(part_of == part).toArrow(), settings) for part in range(parts)]
     return reduce(DataFrame.unionByName, found)
 
 
@@ -67,7 +75,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, settings: LeakSettings
 
 
 class ItemIndex:
-    """A part of the benchmark as a worker holds it: its inverted index, and the words to verify hits with."""
+    """Items of one ``stride`` as a worker holds them: their inverted index, and the words to verify hits with."""
 
     def __init__(self, items: pa.Table, stride: int, settings: LeakSettings):
         self._stride, self._settings = stride, settings
@@ -79,9 +87,8 @@ class ItemIndex:
         terms, term_counts = flat_list(items["terms"])
         self._index = InvertedIndex(terms.view(np.uint64), owners(term_counts), flat_list(items["impacts"])[0])
 
-    def leaks(self, doc_ids: pa.Array, text: pa.Array) -> list[tuple]:
-        """The rows of ``LEAK_SCHEMA`` for these documents."""
-        words, counts = bare_words(text)
+    def leaks(self, doc_ids: pa.Array, words: np.ndarray, counts: np.ndarray) -> list[tuple]:
+        """The rows of ``LEAK_SCHEMA`` for these documents, given all their words and how many each has."""
         bounds, stride = bounds_of(counts), self._stride
         passages = np.maximum(1, -(-counts // stride) - 1)
         doc, offset = owners(passages), ranges(0, passages) * stride
@@ -115,14 +122,21 @@ def _covered_words(part: np.ndarray, passage: np.ndarray, gram: int) -> int:
     return len(distinct((shared[:, None] + np.arange(gram)).ravel()))
 
 
-def _search(docs: DataFrame, items: pa.Table, stride: int, settings: LeakSettings) -> DataFrame:
-    index = per_worker(docs.sparkSession, items, lambda table: ItemIndex(table, stride, settings))
+def _indexes(items: pa.Table, settings: LeakSettings) -> list[ItemIndex]:
+    strides = settings.strides(flat_list(items["words"])[1])
+    return [ItemIndex(items.filter(strides == stride), stride, settings) for stride in np.unique(strides).tolist()]
+
+
+def _search(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> DataFrame:
+    indexes = per_worker(docs.sparkSession, items, lambda table: _indexes(table, settings))
     schema = StructType.fromDDL(LEAK_SCHEMA)
     row_type = pa.struct(to_arrow_schema(schema))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, text in document_slices(batches):
-            yield pa.RecordBatch.from_struct_array(pa.array(index().leaks(doc_ids, text), row_type))
+            words, counts = bare_words(text)
+            leaks = [leak for index in indexes() for leak in index.leaks(doc_ids, words, counts)]
+            yield pa.RecordBatch.from_struct_array(pa.array(leaks, row_type))
 
     return stored(docs.mapInArrow(search, schema), "leaks")
 

@@ -49,6 +49,19 @@ def test_leaks_are_found_wherever_they_lie(corpus, rows_of):
     assert set(overlaps.values()) == {(1, 1)}
 
 
+def test_a_very_long_item_is_found_and_does_not_widen_the_passages_of_short_ones(corpus, rows_of):
+    short, long = prose(24, "short").split(), prose(5_000, "long")
+    # A sixth of the short item every 400 words: no passage of its own size holds more than that.
+    scattered = " ".join(f"{' '.join(short[at : at + 4])} {prose(400, at)}" for at in range(0, 24, 4))
+    docs = corpus([(1, scattered), (2, f"{prose(7_000, 2)} {long} {prose(9_000, -2)}"), (3, " ".join(short))])
+    leaks = find_leaks(docs, rows_of(ITEMS, [(1, " ".join(short), None), (2, long, None)])).collect()
+    assert sorted((row.doc_id, row.item_id, row.overlap) for row in leaks) == [(2, 2, 1.0), (3, 1, 1.0)]
+
+
+def test_passages_double_until_they_overlap_by_the_whole_item():
+    assert LeakSettings().strides(np.array([1, 64, 65, 128, 129, 5_000])).tolist() == [64, 64, 128, 128, 256, 8192]
+
+
 def test_scores_follow_the_bm25_formula(corpus, rows_of):
     items = [text.split() for text in ("a b c d e f f g h", "a b x", "a h y z z")]
 

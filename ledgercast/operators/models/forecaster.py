@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgercast.functions.columns import quote, require_columns
 from ledgercast.operators.features.scaling import pooled_medians
 from ledgercast.panel import LEDGER, Panel
-from ledgercast.sources.storage import materialize, read_document, write_document
+from ledgercast.sources.storage import materialize, read_document, write_document, write_folder
 
 SEED = 42
 VECTOR = "feature_vector"
@@ -90,7 +90,7 @@ class Forecaster:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model and, last, its ``signature.json``, so that a half-written model cannot be loaded."""
-        PipelineModel([self.model]).write().overwrite().save(f"{path}/stages")
+        write_folder(spark, f"{path}/stages", PipelineModel([self.model]).save)
         signature = {"name": self.name, "features": self.features, "dtype": "double", "medians": self.medians}
         write_document(spark, f"{path}/signature.json", {**signature, "partitions": self.partitions})
 

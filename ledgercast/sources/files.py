@@ -13,7 +13,15 @@ from pyspark.sql.types import StructType
 
 from ledgercast.functions.columns import named, nullify_non_finite
 from ledgercast.sources import versioned
-from ledgercast.sources.storage import holds_foreign_files, is_file
+from ledgercast.sources.storage import (
+    draft_folder,
+    exists,
+    holds_foreign_files,
+    is_file,
+    list_names,
+    publish_folder,
+    write_folder,
+)
 
 FORMATS = ("parquet", "csv", "json", versioned.SUFFIX)
 
@@ -77,7 +85,7 @@ def _is_json_document(spark: SparkSession, path: str) -> bool:
 def write_table(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write a table and return it as read back, so that later steps do not compute it again.
 
-    It replaces a table written there before, but refuses to replace anything else.
+    It takes the place of a table written there before, which is kept, but refuses to take that of anything else.
     """
     spark, file_format = df.sparkSession, format_of(path, tuple(_WRITE_OPTIONS))
     if holds_foreign_files(spark, path):
@@ -85,7 +93,8 @@ def write_table(df: DataFrame, path: str, options: Mapping[str, object] | None =
     if file_format == "csv":
         nested = [name for name, kind in df.dtypes if kind.startswith(("array", "map", "struct"))]
         df = df.withColumns({name: F.to_json(named(name)) for name in nested})
-    df.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **(options or {})).mode("overwrite").save(path)
+    writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **(options or {}))
+    write_folder(spark, path, writer.save)
     return spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).schema(df.schema).load(path)
 
 
@@ -94,9 +103,16 @@ def write_dated(reports: DataFrame, path: str, day: date | None = None) -> DataF
 
     Returns the reports as read back: those of ``day`` if it is given, otherwise of every published date.
     """
-    writer = reports.hint("rebalance", "report_date").write.options(**_WRITE_OPTIONS["json"])
-    writer.partitionBy("report_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").json(path)
-    published = reports.sparkSession.read.options(**_READ_OPTIONS["json"]).schema(reports.schema).json(path)
+    spark = reports.sparkSession
+    writer = reports.hint("rebalance", "report_date").write.options(**_WRITE_OPTIONS["json"]).partitionBy("report_date")
+    if exists(spark, path):
+        writer.json(draft := draft_folder(path))
+        for name in list_names(spark, draft):
+            if name.startswith("report_date="):
+                publish_folder(spark, f"{draft}/{name}", f"{path}/{name}")
+    else:
+        writer.json(path)
+    published = spark.read.options(**_READ_OPTIONS["json"]).schema(reports.schema).json(path)
     return published if day is None else published.where(F.col("report_date") == day)
 
 

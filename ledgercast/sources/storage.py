@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +103,35 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def write_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` make the folder ``path``. An earlier one stays in place until the new one is complete."""
+    if not exists(spark, path):
+        write(path)
+        return
+    draft = draft_folder(absolute(spark, path).rpartition("/")[0])
+    write(draft)
+    publish_folder(spark, draft, path)
+
+
+def draft_folder(parent: str) -> str:
+    """A new location inside ``parent`` that readers of ``parent`` pass over."""
+    return f"{parent}/_drafts/{uuid.uuid4().hex}"
+
+
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder the name ``path``. What had that name is kept beside it, under ``_previous``."""
+    file_system, location = _resolve(spark, path)
+    moves = [(_resolve(spark, draft)[1], location)]
+    if file_system.exists(location):
+        parent, _, name = absolute(spark, path).rpartition("/")
+        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        moves.insert(0, (location, _resolve(spark, f"{parent}/_previous/{version}/{name}")[1]))
+    for source, target in moves:
+        file_system.mkdirs(file_system.makeQualified(target).getParent())
+        if not file_system.rename(source, target):
+            raise OSError(f"Could not move {source.toString()} to {target.toString()}")
+
+
 def write_once(df: DataFrame, path: str) -> None:
     """Write a Parquet table unless an earlier attempt has. Each attempt gets its own folder, which a marker names."""
     if not exists(df.sparkSession, f"{path}.done"):

@@ -18,7 +18,7 @@ from ledgercast.operators.series import map_series, pack, spread
 from ledgercast.operators.splits import labelled
 from ledgercast.panel import LEDGER
 from ledgercast.sources.ranges import read_for_series
-from ledgercast.sources.storage import finished_attempt, write_once
+from ledgercast.sources.storage import finished_attempt, write_folder, write_once
 from ledgercast.sources.tables import AMOUNTS
 from ledgercast.streaming.ordering import BEFORE_ANY_DAY, NewDays, Rows
 from ledgercast.streaming.runtime import start, start_appending
@@ -112,7 +112,7 @@ def start_anomaly_tests(
 
     def test(batch: DataFrame, batch_id: int) -> None:
         verdicts = flag_new_rows(batch, read_for_series(detectors, batch), columns)
-        verdicts.write.parquet(f"{output}/verdicts/batch={batch_id}", "overwrite")
+        write_folder(batch.sparkSession, f"{output}/verdicts/batch={batch_id}", verdicts.write.parquet)
 
     return start(days.sparkSession, days.writeStream.foreachBatch(test), output, every)
 

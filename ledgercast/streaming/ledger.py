@@ -10,6 +10,7 @@ from ledgercast.operators import cleaning
 from ledgercast.panel import LEDGER
 from ledgercast.session import concurrently
 from ledgercast.sources.change_log import ChangeLog
+from ledgercast.sources.storage import write_folder
 from ledgercast.sources.tables import AMOUNTS, CATEGORIES
 from ledgercast.streaming.runtime import start
 
@@ -42,7 +43,7 @@ def start_ledger_upsert(feed: DataFrame, output: str, every: str | None = None)
         concurrently(
             batch.sparkSession,
             lambda: ledger_table(batch.sparkSession, output).append(fresh, batch_id),
-            lambda: rejected.write.parquet(f"{output}/quarantine/batch={batch_id}", "overwrite"),
+            lambda: write_folder(batch.sparkSession, f"{output}/quarantine/batch={batch_id}", rejected.write.parquet),
         )
 
     return start(feed.sparkSession, feed.writeStream.foreachBatch(upsert), output, every)

@@ -19,7 +19,7 @@ from ledgercast.operators.models.registry import lookback_of, resolve_models, se
 from ledgercast.panel import LEDGER
 from ledgercast.plans.serving.jobs import record_requests, request_logs
 from ledgercast.sources.ranges import read_for_series
-from ledgercast.sources.storage import materialize
+from ledgercast.sources.storage import materialize, write_folder
 from ledgercast.streaming.ordering import BEFORE_ANY_DAY, NewDays, Rows
 from ledgercast.streaming.runtime import start
 
@@ -99,7 +99,8 @@ def start_day_scoring(
         scored = scoring.score_after_history(rows, LEDGER.time, needed, sides, F.when(F.col("late"), "late"))
         outcome = F.coalesce("error", F.lit("scored")).alias("outcome")
         forecasts = scored.select(*LEDGER.index, "model.model_version", "prediction", "balance", outcome)
-        forecasts.write.parquet(f"{output}/forecasts/batch={batch_id}", "overwrite", "outcome")
+        by_outcome = forecasts.write.partitionBy("outcome")
+        write_folder(forecasts.sparkSession, f"{output}/forecasts/batch={batch_id}", by_outcome.parquet)
 
     rows = days.select("series_id", F.unix_date(LEDGER.time).alias("day"), F.col("balance").alias("value"))
     remembered = rows.groupBy("series_id").applyInPandasWithState(

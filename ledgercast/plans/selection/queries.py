@@ -23,8 +23,7 @@ from ledgercast.sources.tables import CATEGORIES, MEASURES, PREDICTORS, load, lo
 
 TOP_FEATURES = 3
 
-# Forest elimination compares 38, 21 and 5 of the research features, on two inner folds.
-STUDY = stability.StudySettings(elimination_step=17, elimination_folds=2)
+STUDY = stability.StudySettings()
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

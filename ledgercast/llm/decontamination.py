@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,8 +33,8 @@ class LeakSettings:
     in runs of ``gram`` words that the passage has too; a shorter question or answer must occur whole. Words are runs
     of letters and digits in any case.
 
-    Passages have ``passage_words`` words and overlap by half. For an item that is longer than that half, they are
-    doubled until it is not, so every item lies whole in some passage and none widens those of the others.
+    Items are searched in classes by length: up to ``short_item_words`` words, up to four times that, and so on. The
+    passages for a class overlap by its longest item, so each lies whole in one, and long items widen only their own.
 
     An index of about ``index_words`` words is broadcast. A larger benchmark is indexed in parts, with one scan each.
     """
@@ -44,13 +44,13 @@ class LeakSettings:
     gram: int = 4
     k1: float = 1.2
     b: float = 0.75
-    passage_words: int = 128
+    short_item_words: int = 128
     index_words: int = 1_000_000
 
-    def strides(self, item_words: np.ndarray) -> np.ndarray:
-        """For items of these lengths, the words from the start of one passage to that of the next."""
-        shortest = max(1, self.passage_words // 2)
-        return shortest << np.frexp((item_words - 1) // shortest)[1].astype(np.int64)
+    def strides(self, item_lengths: Iterable[int]) -> list[int]:
+        """The longest of these lengths in each class, ascending: the words from one passage's start to the next."""
+        by_class = {(((n - 1) // self.short_item_words).bit_length() + 1) // 2: n for n in sorted(item_lengths)}
+        return list(by_class.values())
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -62,9 +62,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
     without words matches nothing.
     """
     indexed, n_words = _weighted_items(items, settings)
+    # Items of n words in all have fewer than sqrt(2n) different lengths.
+    strides = settings.strides(indexed.agg(F.collect_set(F.size("words"))).first()[0])
     parts = max(1, math.ceil(n_words / settings.index_words))
     part_of = F.pmod(F.col("item"), F.lit(parts))
-    found = [_search(texts(docs), indexed.where(part_of == part).toArrow(), settings) for part in range(parts)]
+    found = [_search(texts(docs), indexed.where(part_of == part).toArrow(), strides, settings) for part in range(parts)]
     return reduce(DataFrame.unionByName, found)
 
 
@@ -122,13 +124,13 @@ def _covered_words(part: np.ndarray, passage: np.ndarray, gram: int) -> int:
     return len(distinct((shared[:, None] + np.arange(gram)).ravel()))
 
 
-def _indexes(items: pa.Table, settings: LeakSettings) -> list[ItemIndex]:
-    strides = settings.strides(flat_list(items["words"])[1])
-    return [ItemIndex(items.filter(strides == stride), stride, settings) for stride in np.unique(strides).tolist()]
+def _indexes(items: pa.Table, strides: list[int], settings: LeakSettings) -> list[ItemIndex]:
+    classes = np.searchsorted(strides, flat_list(items["words"])[1])
+    return [ItemIndex(items.filter(classes == one), strides[one], settings) for one in np.unique(classes)]
 
 
-def _search(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> DataFrame:
-    indexes = per_worker(docs.sparkSession, items, lambda table: _indexes(table, settings))
+def _search(docs: DataFrame, items: pa.Table, strides: list[int], settings: LeakSettings) -> DataFrame:
+    indexes = per_worker(docs.sparkSession, items, lambda table: _indexes(table, strides, settings))
     schema = StructType.fromDDL(LEAK_SCHEMA)
     row_type = pa.struct(to_arrow_schema(schema))
 

@@ -58,8 +58,8 @@ def test_a_very_long_item_is_found_and_does_not_widen_the_passages_of_short_ones
     assert sorted((row.doc_id, row.item_id, row.overlap) for row in leaks) == [(2, 2, 1.0), (3, 1, 1.0)]
 
 
-def test_passages_double_until_they_overlap_by_the_whole_item():
-    assert LeakSettings().strides(np.array([1, 64, 65, 128, 129, 5_000])).tolist() == [64, 64, 128, 128, 256, 8192]
+def test_passages_overlap_by_the_longest_item_of_each_class():
+    assert LeakSettings().strides([5_000, 1, 128, 129, 512, 513, 60, 700]) == [128, 512, 700, 5_000]
 
 
 def test_scores_follow_the_bm25_formula(corpus, rows_of):

@@ -54,6 +54,11 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
+def first_whole_day(instant: Column) -> Column:
+    """The first UTC day that begins at or after a timestamp."""
+    return utc_day(F.timestamp_micros(F.unix_micros(instant) - 1)) + 1
+
+
 def utc_midnight(day: Column) -> Column:
     """The instant at which a UTC day begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)

@@ -57,7 +57,7 @@ def rejected_deliveries(raw: DataFrame, date_column: str) -> DataFrame:
     return raw.where(day_of(raw, date_column).isNull()).withColumn("reject_reason", reason)
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str], sequence: str, **totals: Column) -> DataFrame:
+def keep_latest(df: DataFrame, keys: Sequence[str], sequence: str | Column, **totals: Column) -> DataFrame:
     """Per key, the whole row with the highest ``sequence``, and optionally ``totals`` over all its rows.
 
     This is an aggregation rather than a window, so a key restated millions of times shrinks before the shuffle.

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgercast.functions.columns import named, quote
 from ledgercast.panel import LEDGER, Panel
 
+_FEATURE_NAME = r"target_(?:lag_(\d+)|rolling_(?:mean|std)_(\d+))"
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -31,7 +33,7 @@ class Lookback:
     @classmethod
     def covering(cls, features: Iterable[str]) -> Lookback:
         """The lags and windows that these feature names stand for. Other names are passed over."""
-        found = [re.fullmatch(r"target_(?:lag_(\d+)|rolling_(?:mean|std)_(\d+))", name) for name in features]
+        found = [re.fullmatch(_FEATURE_NAME, name) for name in features]
         lags, windows = ({int(match[group]) for match in found if match and match[group]} for group in (1, 2))
         return cls(tuple(sorted(lags)), tuple(sorted(windows)))
 
@@ -72,6 +74,16 @@ class Lookback:
         return side_by_side.selectExpr(*kept, *[f"{value} AS {name}" for name, value in zip(self.names, values)])
 
 
+def rows_needed(features: Column) -> Column:
+    """How many earlier rows an array of feature names reaches back; 0 if none is of the target's past."""
+
+    def reach(name: Column) -> Column:
+        whole = rf"\A{_FEATURE_NAME}\z"
+        return F.when(name.rlike(whole), F.regexp_replace(name, whole, "$1$2").cast("int")).otherwise(0)
+
+    return F.array_max(F.array_append(F.transform(features, reach), 0))
+
+
 def _sum(terms: Sequence[str]) -> str:
     """A sum as a balanced tree, which stays shallow however long the window is."""
     half = len(terms) // 2

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgercast.functions.calendar import first_whole_day
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.skew import Grouping, running_max, running_min, running_sum
 
@@ -194,6 +195,18 @@ def champion_changes(versions: DataFrame) -> DataFrame:
     )
 
 
+def champion_terms(changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per series, each ``model`` that was champion at a UTC midnight, and the day ``since`` which it serves.
+
+    ``changes`` is a table like that of :func:`champion_changes`. Only the last change before each midnight counts, so
+    the calendar bounds the terms of a series. A version that the registry lacks serves as no model.
+    """
+    by_day = changes.groupBy(SERIES, first_whole_day(F.col("changed_at")).alias("since"))
+    terms = by_day.agg(F.max_by("model_version", F.struct("changed_at", "change_no")).alias("model_version"))
+    models = versions.groupBy(SERIES, "model_version").agg(F.max_by(_model(versions), "run_id").alias("model"))
+    return terms.join(models, [SERIES, "model_version"], "left").select(SERIES, "since", "model")
+
+
 def new_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """Number one new run per series after its highest version, leaving out runs that are already registered."""
     highest = versions.groupBy(SERIES).agg(F.max("model_version").alias("model_version"))

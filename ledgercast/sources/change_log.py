@@ -2,49 +2,120 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgercast.sources.files import conform
-from ledgercast.sources.storage import finished_attempt, list_names, write_once
+from ledgercast.sources.storage import exists, finished_attempt, list_names, read_document, write_once
+
+# Every so many batches are merged into one folder, so many of those again, and so on. A read then opens a few folders
+# per power of this number, and a row is rewritten once per power.
+MERGED_AT_ONCE = 8
+# The rows that a lookup reads per key and folder. Larger buckets make fewer files and costlier lookups.
+BUCKET_ROWS_SETTING = "spark.ledgercast.bucketRows"
+DEFAULT_BUCKET_ROWS = 50_000
+
+_MARKER = re.compile(r"(batch-(\d+)|(?:from-(\d+)-)?through-(\d+))\.done")
+
+
+class _Folder(NamedTuple):
+    first_batch: int
+    last_batch: int
+    path: str
 
 
 @dataclass(frozen=True)
 class ChangeLog:
     """Rows of ``schema`` at ``path``, one folder per micro-batch, which counts once its marker is there.
 
-    ``merge`` reduces rows to one per key, and must give the same when some of them are merged already.
+    ``merge`` reduces rows to one per key, and must give the same when some of them are merged already. With a
+    ``lookup_key``, each folder is divided by its hash into as many buckets as keep them of one size.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
+    lookup_key: str | None = None
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the changes of a micro-batch, unless an earlier attempt has."""
-        write_once(conform(rows, self.schema), f"{self.path}/batch-{batch_id}")
+    def append(self, rows: DataFrame, batch_id: int, size: int | None = None) -> None:
+        """Add the changes of a micro-batch, unless an earlier attempt has. Their rough ``size`` saves counting them."""
+        self._store(conform(rows, self.schema), f"batch-{batch_id}", size)
+        width = 1
+        while (batch_id + 1) % (width * MERGED_AT_ONCE) == 0:
+            width *= MERGED_AT_ONCE
+        if width > 1:
+            self._compact(batch_id + 1 - width, batch_id)
 
     def read(self) -> DataFrame:
         """The merged table."""
-        return self._merged()[0]
+        return self._merged(self._folders())
+
+    def lookup(self, keys: DataFrame, before: float = math.inf) -> DataFrame:
+        """The merged rows whose ``lookup_key`` is among ``keys``, as they were ``before`` a batch.
+
+        Only the buckets of these keys are opened, so the cost follows the keys and not the size of the table.
+        """
+        keys = conform(keys.select(self.lookup_key), self.schema).select(self.lookup_key)
+        folders = self._folders(last=before - 1)
+        buckets = [read_document(self.spark, f"{folder.path}.done")["buckets"] for folder in folders]
+        finest = max(buckets, default=1)
+        # Bucket counts are powers of two, so a key's bucket in the largest folder tells its bucket in all.
+        asked = [number for (number,) in keys.select(self._bucket(finest)).distinct().collect()] if finest > 1 else [0]
+        wanted = []
+        for folder, count in zip(folders, buckets):
+            table = finished_attempt(self.spark, folder.path)
+            wanted += [f"{table}/bucket={number}" for number in {number % count for number in asked}]
+        held = self._scan([bucket for bucket in wanted if exists(self.spark, bucket)])
+        return self.merge(held.join(keys.distinct(), self.lookup_key, "left_semi"))
+
+    def last_batch(self) -> int:
+        """The latest batch that was added, or -1."""
+        return max((folder.last_batch for folder in self._folders()), default=-1)
 
     def compact(self) -> None:
-        """Store the merged table, from which readers then start. Run this now and then; the stream need not stop."""
-        rows, through = self._merged()
-        if through >= 0:
-            write_once(rows, f"{self.path}/through-{through}")
-
-    def _merged(self) -> tuple[DataFrame, int]:
-        names = list_names(self.spark, self.path)
-        batches, compacted = (
-            [int(found[1]) for name in names if (found := re.fullmatch(rf"{kind}-(\d+)\.done", name))]
-            for kind in ("batch", "through")
-        )
-        start = max(compacted, default=-1)
-        live = [f"through-{start}"] * bool(compacted) + [f"batch-{number}" for number in batches if number > start]
-        folders = [finished_attempt(self.spark, f"{self.path}/{name}") for name in live]
-        return self.merge(self.spark.read.schema(self.schema).parquet(*folders)), max([start, *batches])
+        """Merge everything into one folder now, ahead of heavy reading. The stream need not stop."""
+        if (last := self.last_batch()) >= 0:
+            self._compact(0, last)
+
+    def _compact(self, first: int, last: int) -> None:
+        name = f"from-{first}-through-{last}" if first else f"through-{last}"
+        self._store(self._merged(self._folders(first, last)), name)
+
+    def _store(self, rows: DataFrame, name: str, size: int | None = None) -> None:
+        if self.lookup_key is None:
+            write_once(rows, f"{self.path}/{name}")
+            return
+        bucket_rows = int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+        buckets = 1 << ((rows.count() if size is None else size) // bucket_rows).bit_length()
+        divided = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        write_once(divided, f"{self.path}/{name}", "bucket", buckets=buckets)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.lookup_key), F.lit(buckets))
+
+    def _folders(self, first: int = 0, last: float = math.inf) -> list[_Folder]:
+        """The fewest finished folders that hold each batch of a range once."""
+        markers = filter(None, map(_MARKER.fullmatch, list_names(self.spark, self.path)))
+        found = [
+            _Folder(int(single or start or 0), int(single or end), f"{self.path}/{name}")
+            for name, single, start, end in map(re.Match.groups, markers)
+        ]
+        chosen = []
+        for folder in sorted(found, key=lambda folder: (folder.first_batch, -folder.last_batch)):
+            if first <= folder.first_batch and folder.last_batch <= last:
+                chosen.append(folder)
+                first = folder.last_batch + 1
+        return chosen
+
+    def _merged(self, folders: list[_Folder]) -> DataFrame:
+        return self.merge(self._scan([finished_attempt(self.spark, folder.path) for folder in folders]))
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)

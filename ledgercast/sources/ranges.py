@@ -20,16 +20,16 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 class TimeRanges:
-    """The stretches of time in which some rows lie, extended by the time ``before`` and ``after`` them.
+    """The stretches of time in which some rows lie.
 
     One pair of instants is collected per minute that has a row, so the calendar bounds their number.
     """
 
-    def __init__(self, rows: DataFrame, time: str, before: timedelta = timedelta(), after: timedelta = timedelta()):
+    def __init__(self, rows: DataFrame, time: str):
         micros = F.unix_micros(time)
         minutes = rows.where(micros.isNotNull()).groupBy(F.floor(micros / 60e6)).agg(F.min(micros), F.max(micros))
         self._spans = [
-            (_EPOCH + timedelta(microseconds=first) - before, _EPOCH + timedelta(microseconds=last) + after)
+            (_EPOCH + timedelta(microseconds=first), _EPOCH + timedelta(microseconds=last))
             for _, first, last in sorted(zip(*minutes.toArrow().to_pydict().values()))
         ]
 

@@ -132,12 +132,15 @@ def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
             raise OSError(f"Could not move {source.toString()} to {target.toString()}")
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write a Parquet table unless an earlier attempt has. Each attempt gets its own folder, which a marker names."""
+def write_once(df: DataFrame, path: str, partition_by: str | None = None, **facts: Any) -> None:
+    """Write a Parquet table unless an earlier attempt has.
+
+    Each attempt gets its own folder. The marker ``<path>.done`` names the one that finished, and holds the ``facts``.
+    """
     if not exists(df.sparkSession, f"{path}.done"):
         attempt = uuid.uuid4().hex[:8]
-        df.write.parquet(f"{path}/{attempt}")
-        commit_document(df.sparkSession, f"{path}.done", {"attempt": attempt})
+        df.write.parquet(f"{path}/{attempt}", partitionBy=partition_by)
+        commit_document(df.sparkSession, f"{path}.done", {"attempt": attempt, **facts})
 
 
 def finished_attempt(spark: SparkSession, path: str) -> str:

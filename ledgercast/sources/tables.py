@@ -53,6 +53,12 @@ SCHEMAS = {
         report_id bigint, series_id bigint, report_kind string, report_date date, created_at timestamp,
         report_status string, need_retrain boolean, reasons array<string>,
         metrics struct<row_count: bigint, mae_ratio: double, streak_days: int>""",
+    "prediction_deliveries": """
+        delivery_id bigint, delivered_at timestamp, forecast_id bigint, series_id bigint, created_at timestamp,
+        prediction double""",
+    "actual_deliveries": """
+        delivery_id bigint, delivered_at timestamp, forecast_id bigint, actual double, reported_at timestamp""",
+    "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string",
     "macro_rates": """
         rate_seq bigint, rate_date date, usd_rate double, overnight_rate double, inflation_nowcast double,
         is_auction_day double, publisher string""",

@@ -1,29 +1,27 @@
-"""Monitoring the prediction stream: daily statistics, and true values that arrive later.
+"""Monitoring the prediction log as a stream: daily statistics, and true values that arrive later.
 
 A watermark would drop late rows, and state without one would grow for ever. So these streams keep what they have
-seen in narrow logs by day, of which a batch reads only the stretches of time that its own rows can match.
+seen in narrow tables, of which a batch reads only the times or ids that its own rows can match.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgercast.operators.monitoring import predictions
 from ledgercast.operators.skew import Grouping
-from ledgercast.session import concurrently
 from ledgercast.sources.change_log import ChangeLog
 from ledgercast.sources.day_log import DayLog
 from ledgercast.sources.ranges import TimeRanges, read_for_series
 from ledgercast.sources.storage import materialize
+from ledgercast.streaming import actuals
 from ledgercast.streaming.runtime import start
 
-SEEN = "prediction_id string, series_id bigint, created_at timestamp, prediction double"
+PREDICTION_ID = "prediction_id string"
+SEEN = f"{PREDICTION_ID}, series_id bigint, created_at timestamp, prediction double"
 SEEN_COLUMNS = ("prediction_id", "series_id", "created_at", "prediction")
-REPORTED = "report_key string, prediction_id string, actual double, reported_at timestamp"
 
 
 def daily_tallies(spark: SparkSession, output: str) -> ChangeLog:
@@ -54,48 +52,18 @@ def start_daily_monitor(log: DataFrame, bins: str, output: str, every: str | Non
 
 
 def matches_table(spark: SparkSession, output: str) -> ChangeLog:
-    """Each streamed prediction with its latest matching report, on a tie the greatest; nulls if it has none."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        latest = rows.groupBy(*SEEN_COLUMNS).agg(F.max(F.struct("reported_at", "actual")).alias("report"))
-        return latest.select(*SEEN_COLUMNS, "report.actual", "report.reported_at")
-
-    return ChangeLog(spark, f"{output}/matches", f"{SEEN}, actual double, reported_at timestamp", merge)
+    """Each logged prediction with its latest matching report, on a tie the greatest; nulls if it has none."""
+    return actuals.matches_table(spark, output, PREDICTION_ID)
 
 
 def start_actuals_matching(
-    log: DataFrame, actuals: DataFrame, output: str, wait_hours: int = 168, every: str | None = None
+    log: DataFrame, reports: DataFrame, output: str, wait_hours: int = actuals.WAIT_HOURS, every: str | None = None
 ) -> StreamingQuery:
-    """Match each prediction with the true values stamped within ``wait_hours`` of it, whenever either is delivered.
+    """Match each logged prediction with the true values stamped within ``wait_hours`` of it, whenever either comes.
 
-    A prediction is stored at once, and again whenever a report matches it. Each side of a batch is joined with the
-    stored rows of the other that lie within the waiting time of its stamps. So a prediction whose time is over costs
-    nothing more, unless a delayed report asks for it.
+    A prediction is stored at once, and again whenever a report matches it. Nothing is held in memory, so one whose
+    time is over is let go: no batch looks for it, unless a delayed report names its id.
     """
-    wait = timedelta(hours=wait_hours)
-    in_time = (F.unix_micros("reported_at") - F.unix_micros("created_at")).between(0, wait // timedelta(microseconds=1))
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        spark, batch = batch.sparkSession, materialize(batch.distinct())
-        served = batch.where(F.col("report_key").isNull()).select(*SEEN_COLUMNS)
-        reports = batch.where(F.col("report_key").isNotNull()).drop(*SEEN_COLUMNS[1:])
-        served_log = DayLog(spark, f"{output}/predictions", SEEN)
-        report_log = DayLog(spark, f"{output}/reports", REPORTED, identity="report_key", time="reported_at")
-        asked_for, answering, *_ = concurrently(
-            spark,
-            lambda: TimeRanges(reports, "reported_at", before=wait),
-            lambda: TimeRanges(served, "created_at", after=wait),
-            lambda: served_log.append(served),
-            lambda: report_log.append(reports),
-        )
-        named = served_log.read_during(asked_for).join(reports.select("prediction_id").distinct(), "prediction_id")
-        waiting = served.unionByName(named).distinct()
-        reported = reports.unionByName(report_log.read_during(answering))
-        pairs = Grouping.measure(reported, ["prediction_id"]).attach(reported, waiting, "report_key", "inner")
-        table = matches_table(spark, output)
-        table.append(table.merge(pairs.where(in_time).unionByName(served, allowMissingColumns=True)), batch_id)
-
-    usable = actuals.select("prediction_id", "actual", "reported_at").dropna()
-    keyed = usable.withColumn("report_key", F.concat_ws("/", F.unix_micros("reported_at"), "actual", "prediction_id"))
-    both = log.select(*SEEN_COLUMNS).unionByName(keyed, allowMissingColumns=True)
-    return start(log.sparkSession, both.writeStream.foreachBatch(match), output, every)
+    served = log.select(*SEEN_COLUMNS, F.col("created_at").alias("delivered_at"))
+    reported = reports.withColumn("delivered_at", F.col("reported_at"))
+    return actuals.start_delivery_matching(served, reported, output, wait_hours, PREDICTION_ID, every)

@@ -6,15 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ledgercast.functions.calendar import first_whole_day
+from ledgercast.operators.models.registry import champion_changes
 from ledgercast.operators.monitoring.anomalies import fit_detectors, save_detectors
 from ledgercast.operators.monitoring.predictions import frozen_bins
 from ledgercast.panel import LEDGER
 from ledgercast.sources.files import write_table
-from ledgercast.sources.storage import run_folder
+from ledgercast.sources.storage import materialize, run_folder
 from ledgercast.sources.tables import AMOUNTS, MONITORING_START, load, location
-from ledgercast.streaming import detectors, ledger, monitoring, scoring
-from ledgercast.streaming.runtime import replay, time_slices
+from ledgercast.streaming import actuals, detectors, ledger, monitoring, scoring
+from ledgercast.streaming.runtime import replay, time_cuts, time_slices
 
 
 def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,23 @@ def stream_history_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_day_forecasts(spark, output)
 
 
+def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger day, scored on arrival by the champion of that day, whose promotion is published only when due."""
+    output, registry = run_folder(spark, "stream-swap"), location(data_dir, "model_versions")
+    days, promotions = load(spark, data_dir, "ledger_days"), f"{output}/promotions.parquet"
+    day, cuts = F.unix_date(LEDGER.time), time_cuts(days, F.unix_date(LEDGER.time))
+    changes = materialize(champion_changes(load(spark, data_dir, "model_versions")))
+    due = iter(time_slices(changes, F.unix_date(first_whole_day(F.col("changed_at"))), cuts))
+
+    def promote_and_resume(arriving: DataFrame) -> StreamingQuery:
+        next(due).write.parquet(promotions, "append")
+        return scoring.start_day_scoring(arriving, registry, output, promotions=promotions)
+
+    replay(promote_and_resume, output, time_slices(days.select(*LEDGER.index, LEDGER.target), day, cuts))
+    error = F.nullif(F.col("outcome"), F.lit("scored"))
+    return scoring.read_day_outcomes(spark, output).withColumn("error", error).drop(LEDGER.target, "outcome")
+
+
 def stream_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, moments and drift of the prediction stream per series and UTC day."""
     output = run_folder(spark, "stream-monitor")
@@ -68,9 +88,17 @@ def stream_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed prediction with the latest true value reported within seven days of it, if any."""
-    output, actuals = run_folder(spark, "stream-actuals"), _by_instant(load(spark, data_dir, "actuals"), "reported_at")
-    replay(partial(monitoring.start_actuals_matching, output=output), output, _log_slices(spark, data_dir), actuals)
-    return monitoring.matches_table(spark, output).read().drop("created_at")
+    output, reports = run_folder(spark, "stream-actuals"), _by_instant(load(spark, data_dir, "actuals"), "reported_at")
+    replay(partial(monitoring.start_actuals_matching, output=output), output, _log_slices(spark, data_dir), reports)
+    return actuals.read_matches(spark, output, monitoring.PREDICTION_ID).drop("created_at", "known_at")
+
+
+def stream_late_actuals_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same matching for predictions and reports that a slow relay delivers weeks out of time order."""
+    output, tables = run_folder(spark, "stream-deliveries"), ("prediction_deliveries", "actual_deliveries")
+    deliveries = [_by_instant(load(spark, data_dir, name), "delivered_at") for name in tables]
+    replay(partial(actuals.start_delivery_matching, output=output), output, *deliveries)
+    return actuals.read_matches(spark, output)
 
 
 def _periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

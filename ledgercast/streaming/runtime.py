@@ -53,12 +53,17 @@ def start_appending(rows: DataFrame, output: str, every: str | None = None) -> S
     return start(rows.sparkSession, writer, output, every)
 
 
-def time_slices(df: DataFrame, time: Column, batches: int = REPLAY_BATCHES) -> list[DataFrame]:
-    """Divide a table into consecutive slices of about equal size along the non-null number ``time``."""
+def time_cuts(df: DataFrame, time: Column, batches: int = REPLAY_BATCHES) -> list[int]:
+    """The values of the non-null whole number ``time`` that cut a table into ``batches`` of about equal size."""
     levels = [k / batches for k in range(1, batches)]
-    cuts = df.agg(F.percentile_approx(time, levels, 100)).first()[0] if levels else None
-    number = sum(((time > cut).cast("int") for cut in cuts or ()), F.lit(0))
-    return [df.where(number == k) for k in range(batches)]
+    return levels and (df.agg(F.percentile_approx(time, levels, 100)).first()[0] or [0] * len(levels))
+
+
+def time_slices(df: DataFrame, time: Column, cuts: Sequence[int] | None = None) -> list[DataFrame]:
+    """Divide a table into consecutive slices, each up to and including a cut; by default its own :func:`time_cuts`."""
+    cuts = time_cuts(df, time) if cuts is None else cuts
+    number = sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
+    return [df.where(number == k) for k in range(len(cuts) + 1)]
 
 
 def replay(launch: Callable[..., StreamingQuery], folder: str, *deliveries: Sequence[DataFrame]) -> None:

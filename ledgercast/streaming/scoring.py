@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgercast.functions.columns import finite
-from ledgercast.operators.features.covariates import SideInputs
-from ledgercast.operators.features.history import Lookback
+from ledgercast.functions.columns import nullify_non_finite
+from ledgercast.operators.features.covariates import SideInputs, join_series_as_of
+from ledgercast.operators.features.history import Lookback, rows_needed
 from ledgercast.operators.models import scoring
-from ledgercast.operators.models.registry import lookback_of, resolve_models, serving_models
+from ledgercast.operators.models.registry import SERIES, champion_terms, lookback_of, resolve_models, serving_models
 from ledgercast.panel import LEDGER
 from ledgercast.plans.serving.jobs import record_requests, request_logs
+from ledgercast.session import concurrently
+from ledgercast.sources.files import conform
 from ledgercast.sources.ranges import read_for_series
 from ledgercast.sources.storage import materialize, write_folder
-from ledgercast.streaming.ordering import BEFORE_ANY_DAY, NewDays, Rows
+from ledgercast.streaming.memory import DAYS, Recall
 from ledgercast.streaming.runtime import start
 
-DAY_FORECASTS = """
-    series_id bigint, value_date date, model_version bigint, prediction double, balance double, outcome string"""
+DAY_OUTCOMES = """
+    series_id bigint, value_date date, model_version bigint, lookback int, prediction double, balance double,
+    outcome string"""
 
 
 def start_request_scoring(requests: DataFrame, registry: str, output: str, every: str | None = None) -> StreamingQuery:
@@ -56,64 +54,73 @@ def start_day_scoring(
     days: DataFrame,
     registry: str,
     output: str,
-    lookback: Lookback = Lookback(),
+    lookback: Lookback = Lookback((), ()),
     sides: SideInputs = SideInputs(),
     every: str | None = None,
+    promotions: str | None = None,
 ) -> StreamingQuery:
-    """Score each arriving ledger day with its series' serving model, from a remembered window of balances.
+    """Score each arriving ledger day from a remembered window of balances, while models come and go.
 
-    Python only keeps that window, which is as long as ``lookback`` reaches; a model that needs more stops the stream.
-    Features and predictions are computed in the JVM. Rows are appended under ``<output>/forecasts`` by ``outcome``:
-    scored, late, no_model, short_history or missing_covariate.
-    """
-    depth = max(lookback.depth, 1)
+    A series is served by its present champion or latest version. Given ``promotions``, a table of champion changes,
+    each day is instead served by the champion of its own UTC midnight. Every batch reads both tables again.
 
-    def remember(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        def stretch(rows: Rows, late: bool) -> list:
-            columns = {"days": [rows.days.tolist()], "values": [[*window, *rows.values.tolist()]]}
-            return [pd.DataFrame({"series_id": key[0], "late": late, **columns})] if rows.days.size else []
+    A window is as long as its series' model needs, and is refilled from the stored history when a model that needs
+    more takes over. So no promotion or restart calls for a new warm-up. ``lookback`` only sets a least length, which
+    saves such refills, and may change between starts.
 
-        last_day, window = state.get if state.exists else (BEFORE_ANY_DAY, [np.nan] * depth)
-        arrived = NewDays(last_day)
-        for chunk in chunks:
-            yield from stretch(arrived.take(chunk), late=True)
-        state.update((arrived.last_day, [*window, *arrived.fresh.values.tolist()][-depth:]))
-        yield from stretch(arrived.fresh, late=False)
+    Rows are appended under ``<output>/forecasts`` by ``outcome``: scored, no_model, short_history, missing_covariate,
+    invalid (without a series or day) or late. Of several rows for one new day the lowest balance counts, and the others
+    are late too.
+    """
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        models = serving_models(read_for_series(registry, batch))
-        needed = lookback_of(models.select("model.*"))
-        if needed.depth > depth:
-            raise ValueError(f"A serving model looks back {needed.depth} rows, but this stream remembers {depth}.")
-        stretches = batch.withColumn("values", F.transform("values", finite)).join(models, "series_id", "left")
-        rows = stretches.select("series_id", "late", "model", "values", F.posexplode("days").alias("place", "day"))
-        rows = rows.select(
-            "series_id",
-            "late",
-            "model",
-            F.date_from_unix_date("day").alias(LEDGER.time),
-            F.get("values", F.col("place") + depth).alias("balance"),
-            F.slice("values", F.col("place") + 1, depth).alias("earlier"),
+        spark, batch = batch.sparkSession, materialize(batch)
+        terms = materialize(_serving_terms(batch, registry, promotions))
+        distinct = batch.dropna(subset=LEDGER.index).groupBy(*LEDGER.index).agg(F.min("balance").alias("balance"))
+        needs = terms.select(SERIES, F.col("since").alias(LEDGER.time), "since", "lookback")
+        recall, features = concurrently(
+            spark,
+            lambda: Recall.of(join_series_as_of(distinct, needs), output, batch_id),
+            lambda: lookback_of(terms.select("model.*")),
         )
-        scored = scoring.score_after_history(rows, LEDGER.time, needed, sides, F.when(F.col("late"), "late"))
-        outcome = F.coalesce("error", F.lit("scored")).alias("outcome")
-        forecasts = scored.select(*LEDGER.index, "model.model_version", "prediction", "balance", outcome)
-        by_outcome = forecasts.write.partitionBy("outcome")
-        write_folder(forecasts.sparkSession, f"{output}/forecasts/batch={batch_id}", by_outcome.parquet)
-
-    rows = days.select("series_id", F.unix_date(LEDGER.time).alias("day"), F.col("balance").alias("value"))
-    remembered = rows.groupBy("series_id").applyInPandasWithState(
-        remember,
-        "series_id bigint, late boolean, days array<int>, values array<double>",
-        "last_day int, window array<double>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return start(days.sparkSession, remembered.writeStream.foreachBatch(score), output, every)
+        accepted = recall.days()
+        served = accepted.join(terms.drop("lookback"), [SERIES, "since"], "left")
+        scored = scoring.score_after_history(served, LEDGER.time, features, sides).withColumns(
+            {"model_version": F.col("model.model_version"), "outcome": F.coalesce("error", F.lit("scored"))}
+        )
+        outcomes = conform(scored, DAY_OUTCOMES).unionByName(conform(_set_aside(batch, accepted), DAY_OUTCOMES))
+        by_outcome = outcomes.write.partitionBy("outcome")
+        concurrently(
+            spark,
+            lambda: write_folder(spark, f"{output}/forecasts/batch={batch_id}", by_outcome.parquet),
+            lambda: recall.remember(lookback.depth),
+        )
+
+    rows = nullify_non_finite(conform(days.select(*LEDGER.index, LEDGER.target), DAYS))
+    return start(days.sparkSession, rows.writeStream.foreachBatch(score), output, every)
+
+
+def read_day_outcomes(spark: SparkSession, output: str) -> DataFrame:
+    """Every row that has arrived, with its ``outcome``, its model's version and ``lookback``, and any prediction."""
+    return spark.read.schema(DAY_OUTCOMES).parquet(f"{output}/forecasts").drop("batch")
 
 
 def read_day_forecasts(spark: SparkSession, output: str, outcome: str = "scored") -> DataFrame:
     """The stored forecasts, or the rows with another outcome."""
-    stored = spark.read.schema(DAY_FORECASTS).parquet(f"{output}/forecasts")
-    return stored.where(F.col("outcome") == outcome).drop("batch", "outcome")
+    return read_day_outcomes(spark, output).where(F.col("outcome") == outcome).drop("lookback", "outcome")
+
+
+def _serving_terms(batch: DataFrame, registry: str, promotions: str | None) -> DataFrame:
+    """For the series of a batch: each ``model``, the day ``since`` which it serves, and its ``lookback`` in rows."""
+    versions = read_for_series(registry, batch)
+    if promotions is None:
+        terms = serving_models(versions).select(SERIES, F.expr("DATE '0001-01-01' AS since"), "model")
+    else:
+        terms = champion_terms(read_for_series(promotions, batch), versions)
+    return terms.withColumn("lookback", rows_needed(F.col("model.model_inputs.feature")))
+
+
+def _set_aside(batch: DataFrame, accepted: DataFrame) -> DataFrame:
+    unplaced = F.col(SERIES).isNull() | F.col(LEDGER.time).isNull()
+    others = batch.exceptAll(accepted.select(batch.columns))
+    return others.withColumn("outcome", F.when(unplaced, "invalid").otherwise("late"))

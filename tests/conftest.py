@@ -10,6 +10,7 @@ from ledgercast.operators.models import search
 from ledgercast.operators.models.forecaster import ridge
 from ledgercast.operators.skew import GROUP_ROWS_SETTING
 from ledgercast.session import build_session
+from ledgercast.sources.change_log import BUCKET_ROWS_SETTING
 
 
 def pytest_addoption(parser):
@@ -72,3 +73,11 @@ def tiny_groups(spark):
     spark.conf.set(GROUP_ROWS_SETTING, "5")
     yield
     spark.conf.unset(GROUP_ROWS_SETTING)
+
+
+@pytest.fixture
+def small_buckets(spark):
+    """Keep about a hundred rows in each bucket of a stream's tables, so that small tables have many."""
+    spark.conf.set(BUCKET_ROWS_SETTING, "100")
+    yield
+    spark.conf.unset(BUCKET_ROWS_SETTING)

@@ -15,6 +15,7 @@ from ledgercast.sources.versioned import VersionedTable
 from ledgercast.streaming import detectors, ledger, monitoring, queries, scoring
 from ledgercast.streaming.runtime import read_inbox, replay
 from tests import brute_force
+from tests.restarts import stopping_before_each_commit
 from tests.samples import (
     BALANCES,
     FEED,
@@ -36,20 +37,6 @@ from tests.samples import (
 ACTUALS = SCHEMAS["actuals"]
 
 
-def stopping_before_each_commit(launch, output):
-    """Launch a stream, then forget that its last batch finished, as if it had been stopped just before noting that."""
-
-    def relaunch(*streams):
-        launch(*streams, output=output).awaitTermination()
-        commits = Path(output, "checkpoint", "commits")
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-        return launch(*streams, output=output)
-
-    return relaunch
-
-
 def test_an_older_delivery_never_wins_and_a_replayed_batch_counts_once(spark, table, out):
     batches = [
         table(FEED, delivery(5, 1, "2021-01-01", "5"), delivery(6, 1, "Total", "0")),

@@ -13,6 +13,10 @@ from ledgercast.functions.columns import bind, finite
 DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ANY_DAY = r"\A *+(?!0000)([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2}) *+\z"
+INSTANT = (
+    r"\A *+((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]{1,9})?)?"
+    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)? *+\z"
+)
 
 # One CSV field, quoted or bare. Possessive quantifiers keep matching linear and off the stack on long files.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
@@ -37,6 +41,13 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(ANY_DAY), F.regexp_replace(text, ANY_DAY, "$1-$3-$4").try_cast("date"))
 
 
+def parse_instant(text: Column) -> Column:
+    """A real moment written yyyy-MM-dd HH:mm, with optional seconds, fraction and offset; in UTC without an offset."""
+    seconds, offset = (F.nullif(F.regexp_extract(text, INSTANT, group), F.lit("")) for group in (3, 4))
+    parts = F.regexp_replace(text, INSTANT, "$1T$2"), F.nvl(seconds, F.lit(":00")), F.nvl(offset, F.lit("Z"))
+    return F.when(text.rlike(INSTANT), F.concat(*parts).try_cast("timestamp"))
+
+
 def normalize_name(name: Column) -> Column:
     """A header as a column name: trimmed, in lower case, with underscores for spaces."""
     return F.translate(F.lower(F.trim(name)), " ", "_")

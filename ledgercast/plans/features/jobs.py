@@ -13,6 +13,7 @@ from ledgercast.operators.features import scaling
 from ledgercast.operators.features.builder import FeatureState
 from ledgercast.operators.features.covariates import DAY, DailyTable, SideInputs
 from ledgercast.operators.features.history import Lookback
+from ledgercast.operators.features.intraday import Timeline, clean_instants, intraday_features, rejected_instants
 from ledgercast.operators.features.labels import label_from_tail
 from ledgercast.operators.features.research import FLOWS, research_features
 from ledgercast.panel import LEDGER, Panel
@@ -115,6 +116,30 @@ def build_research_table(
     return write_table(features, f"{output}/research_features.parquet")
 
 
+def build_intraday_table(
+    raw: DataFrame,
+    output: str,
+    time: str,
+    target: str,
+    sequence: str,
+    keys: tuple[str, ...] = (),
+    lookback: Lookback = Lookback(),
+) -> DataFrame:
+    """Clean series of any length that have many rows a day, and build their lag, rolling and calendar features.
+
+    Of the rows with one ``time``, to the microsecond, the highest ``sequence`` stays. Without ``keys`` the whole table
+    is one series. Writes ``series.parquet``, ``features.parquet`` and, for rows without a time, ``quarantine.parquet``.
+    """
+    timeline = Timeline(time, target, sequence, keys)
+    kept, rejected = clean_instants(raw, timeline), rejected_instants(raw, timeline)
+    cleaned, _ = concurrently(
+        raw.sparkSession,
+        lambda: write_table(kept, f"{output}/series.parquet"),
+        lambda: write_table(rejected, f"{output}/quarantine.parquet"),
+    )
+    return write_table(intraday_features(cleaned, timeline, lookback), f"{output}/features.parquet")
+
+
 def standardize_columns(
     spark: SparkSession, source: str, state: str, refit: bool = True, panel: Panel = LEDGER
 ) -> DataFrame:

@@ -45,6 +45,12 @@ def build_research_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_research_table(spark, *inputs, run_folder(spark, "research"))
 
 
+def build_intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events as one series with the last row of each timestamp, and its lag, rolling and calendar features."""
+    events = load(spark, data_dir, "events")
+    return jobs.build_intraday_table(events, run_folder(spark, "intraday"), "ts", "value", "event_id")
+
+
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and trailing means and deviations of the balance, counted in rows, for every ledger day."""
     lookback = Lookback()

@@ -1,12 +1,15 @@
-"""Building blocks for comparing two distributions: decile bins, the stability index and the KS p-value."""
+"""Building blocks for statistics: decile bins, the stability index, the KS p-value, digamma and repeatable noise."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BINS = 10
 SHARE_FLOOR = 1e-6
+EULER_GAMMA = 0.5772156649015329
 
 
 def snap(value: Column) -> Column:
@@ -70,3 +73,16 @@ def kolmogorov_p_value(statistic: Column, n_baseline: Column, n_current: Column)
         F.sequence(F.lit(1), F.lit(100)), lambda j: (j % 2 * 4 - 2) * F.exp(-2.0 * F.pow(j * scaled, 2))
     )
     return F.when(scaled < 0.2, 1.0).when(scaled >= 0.2, F.least(F.greatest(array_sum(terms), F.lit(0.0)), F.lit(1.0)))
+
+
+def digamma(n: Column) -> Column:
+    """The digamma function of a whole number, null below 1: from a table, and beyond it by the asymptotic series."""
+    table = [math.fsum(1 / j for j in range(1, whole)) - EULER_GAMMA for whole in range(1, 65)]
+    series = F.log(n) - 0.5 / n - F.pow(n, -2) / 12 + F.pow(n, -4) / 120
+    return F.when(n > len(table), series).otherwise(F.get(F.lit(table), n.cast("int") - 1))
+
+
+def hashed_normal(seed: Column) -> Column:
+    """A standard normal draw that depends on nothing but ``seed``, by the Box-Muller transform."""
+    first, second = ((F.shiftrightunsigned(F.xxhash64(seed, F.lit(turn)), 11) + 1) / 2.0**53 for turn in range(2))
+    return F.sqrt(-2 * F.log(first)) * F.cos(math.tau * second)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import aliased, named, quote
@@ -28,6 +28,11 @@ DEFAULT_GROUP_ROWS = 100_000
 HOT_SLOTS = 1 << 16
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows that are left to one task as one group."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate of ``value`` whose results over consecutive stretches of rows can be combined."""
@@ -71,7 +76,7 @@ class Grouping:
     def measure(cls, df: DataFrame, keys: Sequence[str] = ("series_id",)) -> Grouping:
         """Find the keys with more rows than ``spark.ledgercast.maxGroupRows``, reading the key columns only."""
         spark = df.sparkSession
-        max_rows = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+        max_rows = max_group_rows(spark)
         slot = f"pmod(hash({', '.join(f'string({quote(key)})' for key in keys)}), {HOT_SLOTS})"
         sizes = df.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > max_rows)
         slots, largest = sizes.agg(F.collect_set(F.expr(slot)), F.max("size")).first()

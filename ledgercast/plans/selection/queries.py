@@ -93,6 +93,11 @@ def knn_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     return information.joint_entropy(load(spark, data_dir, "ledger_days"), ["income", "outcome"])
 
 
+def panel_information_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each predictor's mutual information and joint entropy with the balance, over all series' earlier rows pooled."""
+    return jobs.score_information(load(spark, data_dir, "ledger_days"), run_folder(spark, "information"), PREDICTORS)
+
+
 def transfer_entropy_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select each series' predictors by their share of the transfer entropy into the balance."""
     scores = information.transfer_entropy(load(spark, data_dir, "ledger_days"), PREDICTORS)

@@ -29,7 +29,8 @@ from ledgercast.panel import LEDGER, Panel
 DATA_REPORT = "data_report"
 PREDICTION_REPORT = "prediction_report"
 QUALITY_ALERT = "alert:data_quality_critical"
-# A report lists the categories of a column that moved most, up to this many. ``drift.category_shares`` has all.
+# A report lists the categories of a column that moved most, up to this many, and says whether these are
+# ``all_listed``. Every category is in the table of ``category_changes``, which is stored beside the report.
 LISTED_CATEGORIES = 1_000
 
 
@@ -56,9 +57,14 @@ def _drift_report(sides: DataFrame, grouping: Grouping, thresholds: Thresholds,
     )
     shares = drift.category_shares(sides, grouping, category_columns(sides, [*panel.index, "is_current"]))
     place = F.row_number().over(Window.partitionBy(*by_column.keys).orderBy(F.desc("share_delta"), "category"))
-    listed = F.sort_array(F.collect_list(F.struct("category", "baseline_share", "current_share", "share_delta")))
-    categorical = shares.withColumn("place", place).where(F.col("place") <= LISTED_CATEGORIES).groupBy(*by_column.keys)
-    categorical = categorical.agg(F.max("share_delta").alias("max_share_delta"), listed.alias("categories"))
+    is_listed = F.col("place") <= LISTED_CATEGORIES
+    listed = F.when(is_listed, F.struct("category", "baseline_share", "current_share", "share_delta"))
+    categorical = shares.withColumn("place", place).where(F.col("place") <= LISTED_CATEGORIES + 1)
+    categorical = categorical.groupBy(*by_column.keys).agg(
+        F.max("share_delta").alias("max_share_delta"),
+        F.sort_array(F.collect_list(listed)).alias("categories"),
+        F.bool_and(is_listed).alias("all_listed"),
+    )
     columns = _nested(numeric, keys, "numeric").unionByName(_nested(categorical, keys, "categorical"), True)
     series = columns.groupBy(*keys).agg(*[F.sort_array(F.collect_list(n)).alias(n) for n in ("numeric", "categorical")])
 
@@ -81,6 +87,13 @@ def _drift_report(sides: DataFrame, grouping: Grouping, thresholds: Thresholds,
     )
 
 
+@hot_keys_apart
+def category_changes(current: DataFrame, baseline: DataFrame, grouping: Grouping, panel: Panel = LEDGER) -> DataFrame:
+    """One row per series, column and category that :func:`data_report` compares, with its two shares and the change."""
+    sides = drift.sides_of(baseline, current).dropna(subset=list(panel.keys))
+    return drift.category_shares(sides, grouping, category_columns(sides, [*panel.index, "is_current"]))
+
+
 @hot_keys_apart
 def data_report(
     series: DataFrame,

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from functools import partial, reduce
 
@@ -25,16 +25,29 @@ from ledgercast.sources.tables import AMOUNTS, SCHEMAS
 
 @dataclass(frozen=True)
 class _Check:
-    """A report whose inputs are open: where they lie, the series that they mention, and how to assess any series."""
+    """A report whose inputs are open: where they lie, the series that they mention, and how to assess any series.
+
+    ``annexes`` are tables too long for a report's row. Each is written by date, and a column of its name says where.
+    """
 
     kind: str
     inputs: Column
     series: DataFrame
     assess: Callable[[DataFrame], DataFrame]
+    annexes: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def publish(self, series: DataFrame, output: str, day: date, thresholds: Thresholds) -> DataFrame:
-        report = reports.stamped(self.assess(series), self.kind, day, datetime.now(timezone.utc), thresholds)
-        return write_dated(report.withColumn("inputs", self.inputs), f"{output}/{self.kind}s.json", day)
+        paths = {name: f"{output}/{name}.json" for name in self.annexes}
+
+        def write_report() -> DataFrame:
+            report = reports.stamped(self.assess(series), self.kind, day, datetime.now(timezone.utc), thresholds)
+            locations = {"inputs": self.inputs, **{name: F.lit(path) for name, path in paths.items()}}
+            return write_dated(report.withColumns(locations), f"{output}/{self.kind}s.json", day)
+
+        def write_annex(name: str) -> None:
+            write_dated(self.annexes[name].withColumn("report_date", F.lit(day)), paths[name])
+
+        return concurrently(series.sparkSession, write_report, *[partial(write_annex, name) for name in paths])[0]
 
 
 def check_data(
@@ -47,6 +60,7 @@ def check_data(
 ) -> DataFrame:
     """Check fresh raw data for quality and for drift from the baseline, into ``<output>/data_reports.json``.
 
+    The change in every category's share goes to ``<output>/category_shares.json``, which the report names.
     An input that cannot be read does not fail the job. It counts as having no rows, and ``inputs`` says why.
     """
     sources = inputs.Inputs(spark, current=current, history=baseline)
@@ -211,6 +225,7 @@ def _data_check(sources: inputs.Inputs, thresholds: Thresholds) -> _Check:
         sources.described(inputs.DATA_INPUTS),
         raw.select(*LEDGER.keys).union(history.select(*LEDGER.keys)),
         lambda series: reports.data_report(series, parsed, history, grouping, thresholds, has_dates),
+        {"category_shares": reports.category_changes(parsed, history, grouping)},
     )
 
 

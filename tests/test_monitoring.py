@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgercast.operators.monitoring.decisions import decide
 from ledgercast.operators.monitoring.thresholds import Thresholds
@@ -223,3 +224,14 @@ def test_the_cycle_agrees_with_both_reports_and_trains_what_it_decides(spark, da
         assert row.blocked == (not of_data or of_data.status == "critical" and "data_quality:" in of_data.reasons)
         eligible = not row.blocked and min(row.data_rows, row.n_predictions) >= 30
         assert row.retrain_requested == (eligible and (of_data.need_retrain or of_served.need_retrain))
+
+
+def test_every_category_is_stored_however_many_a_report_lists(spark, table, stored, out):
+    def ledger(desks):
+        return table(f"{BALANCES}, desk string", *[(1, day(n), 1.0, f"desk {desk}") for n, desk in enumerate(desks)])
+
+    current, history = stored(ledger([0] * 500 + [*range(1000)]), "current"), stored(ledger(range(1500)), "history")
+    report = jobs.check_data(spark, current, history, out, day(1))
+    assert rows(report, "size(metrics.categorical[0].categories)", "metrics.categorical[0].all_listed") == [(1000, False)]
+    shares = read_table(spark, report.first().category_shares).where(f"report_date = '{day(1)}'")
+    assert rows(shares.groupBy(F.rint(shares.share_delta * 1500)).count()) == [(0, 999), (1, 500), (500, 1)]

@@ -11,8 +11,8 @@ from ledgercast.plans.ingest import jobs as ingest
 from ledgercast.plans.monitoring import jobs as monitoring
 from ledgercast.plans.selection import jobs as selection
 from ledgercast.plans.serving import jobs as serving
+from ledgercast.plans.training import downloads, workflows
 from ledgercast.plans.training import jobs as training
-from ledgercast.plans.training import workflows
 
 JOBS: tuple[Callable, ...] = (
     ingest.preprocess,
@@ -31,20 +31,25 @@ JOBS: tuple[Callable, ...] = (
     features.fit_feature_state,
     features.build_feature_table,
     features.build_research_table,
+    features.build_intraday_table,
     features.standardize_columns,
     features.impute_medians,
     features.relabel_features,
     selection.select,
+    selection.score_information,
     selection.select_by_lasso,
     selection.select_by_forest,
     selection.compare_selectors,
     training.train,
+    training.train_bundle,
     training.train_on_holdout,
+    training.search_forest_depth,
     training.train_each_series,
     training.search_best_model,
     training.evaluate,
     workflows.train_and_deploy,
     workflows.reproduce,
+    downloads.train_on_downloads,
     workflows.monitor_and_retrain,
     serving.promote_version,
     serving.carry_out_orders,
@@ -53,6 +58,7 @@ JOBS: tuple[Callable, ...] = (
     serving.evaluate_registered,
     serving.replay_validation,
     serving.forecast,
+    serving.forecast_with_bundle,
     serving.score_requests,
     monitoring.check_data,
     monitoring.check_predictions,

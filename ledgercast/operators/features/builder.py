@@ -101,6 +101,11 @@ class FeatureState:
         """Store the state as a JSON document."""
         write_document(spark, path, asdict(self))
 
+    def save_into(self, spark: SparkSession, folder: str) -> None:
+        """Store the state as ``feature_state.json`` in a folder that then needs nothing outside it."""
+        state = self.with_own_scaling(spark.read.parquet(self.own_scaling), folder) if self.own_scaling else self
+        state.save(spark, f"{folder}/feature_state.json")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureState:
         """Read a state stored by :meth:`save`."""

@@ -19,6 +19,12 @@ from ledgercast.sources.storage import materialize, read_document, write_documen
 SEED = 42
 VECTOR = "feature_vector"
 FOREST_DEPTH = 5
+# The most levels that an MLlib tree can have.
+MAX_TREE_DEPTH = 30
+# From this depth on, a fit remembers the node that each row has reached in each tree, and does not walk down from the
+# roots in every pass. That table is checkpointed every few passes, so a lost executor does not replay them all.
+NODE_CACHE_DEPTH = 8
+CHECKPOINT_PASSES = 5
 
 # MLlib draws its samples per partition, so their number is part of what defines a tree model. It is therefore a
 # setting of its own, saved with the model, and follows neither the size of the data nor the session's shuffle width.
@@ -42,7 +48,14 @@ def training_partitions(spark: SparkSession) -> int:
 
 def random_forest(trees: int = 300, depth: int = FOREST_DEPTH) -> Candidate:
     """A random forest of bootstrapped trees whose splits each choose among all features."""
-    estimator = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=SEED)
+    estimator = RandomForestRegressor(
+        numTrees=trees,
+        maxDepth=depth,
+        featureSubsetStrategy="all",
+        cacheNodeIds=depth >= NODE_CACHE_DEPTH,
+        checkpointInterval=CHECKPOINT_PASSES,
+        seed=SEED,
+    )
     return Candidate(f"random_forest_{trees}x{depth}", "random_forest", estimator)
 
 
@@ -78,9 +91,11 @@ class Forecaster:
         require_columns(df, self.features)
         return self.model.transform(df.withColumn(VECTOR, _vector(self.features, self.medians))).drop(VECTOR)
 
-    def predict_from_array(self, df: DataFrame, inputs: str) -> DataFrame:
-        """Add a ``prediction`` to rows whose array ``inputs`` holds all features in signature order."""
-        return self.model.transform(df.withColumn(VECTOR, array_to_vector(F.col(inputs)))).drop(VECTOR)
+    def predict_from_array(self, df: DataFrame, inputs: Column) -> DataFrame:
+        """Add a ``prediction`` from the array ``inputs`` of all features in signature order; null where that is."""
+        vector = array_to_vector(F.coalesce(inputs, F.array_repeat(F.lit(0.0), len(self.features))))
+        predicted = self.model.transform(df.withColumn(VECTOR, vector)).drop(VECTOR)
+        return predicted.withColumn("prediction", F.when(inputs.isNotNull(), F.col("prediction")))
 
     def importances(self) -> dict[str, float] | None:
         """Each feature's share of the reduction in squared error, if the model is made of trees."""

@@ -1,8 +1,8 @@
 """The model registry as a table: one row per series and version, with its metrics, aliases and model.
 
-A version's model is either inline and linear (``intercept`` and ``model_inputs``), or a saved
-:class:`~ledgercast.operators.models.forecaster.Forecaster` at ``model_uri``. Nothing bounds the number of
-versions or requests of one series, so no step here gathers a series in one task.
+A version's model is either inline and linear (``intercept`` and ``model_inputs``), or saved at ``model_uri``: a
+``Forecaster`` or an ``ExternalModel``. Nothing bounds the number of versions or requests of one series, so no step
+here gathers a series in one task.
 """
 
 from __future__ import annotations

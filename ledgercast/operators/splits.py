@@ -64,6 +64,11 @@ def split_labelled(df: DataFrame, part: Column, panel: Panel = LEDGER) -> DataFr
     return parted.where(F.col("split").isNotNull()).drop("row_no", "series_rows")
 
 
+def rows_of(parted: DataFrame, split: str) -> DataFrame:
+    """The rows of one ``split``."""
+    return parted.where(F.col("split") == split)
+
+
 def split_train_rows(parted: DataFrame, name: str, part: Column, panel: Panel = LEDGER) -> DataFrame:
     """Split the train rows of an already split table again, into the column ``name``; it is null on other rows."""
     is_train = F.col("split") == "train"

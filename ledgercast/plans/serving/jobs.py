@@ -6,16 +6,17 @@ Where a job builds features itself, lags, windows and scaling come from each mod
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.calendar import utc_midnight
+from ledgercast.ml.bundle import load_bundle, with_side_inputs
 from ledgercast.operators.evaluation import accuracy_report
 from ledgercast.operators.models import registry as versions
 from ledgercast.operators.models import scoring
-from ledgercast.operators.models.forecaster import Forecaster
+from ledgercast.operators.models.external import load_model
 from ledgercast.operators.models.registry import CHAMPION, SERIES
 from ledgercast.panel import LEDGER
 from ledgercast.plans.side_inputs import read_side_inputs
@@ -45,6 +46,13 @@ def open_registry(
     return table, versions.with_bookkeeping(read_table(spark, seed, schema) if seed else empty_table(spark, schema))
 
 
+def create_registry(spark: SparkSession, registry: str, seed: str | None = None) -> None:
+    """Store a registry with the rows of the table ``seed``, or with none, unless it exists."""
+    table, known = open_registry(spark, registry, seed)
+    if not table.exists():
+        table.commit(known)
+
+
 def promote_version(
     spark: SparkSession, registry: str, series: int, version: int, alias: str = CHAMPION, seed: str | None = None
 ) -> DataFrame:
@@ -81,7 +89,7 @@ def reload_serving_models(spark: SparkSession, registry: str, output: str) -> Da
     serving = versions.serving_models(versions.with_bookkeeping(read_table(spark, registry)))
     serving = serving.select(SERIES, "model.*")
     for (path,) in serving.select("model_uri").dropna().distinct().toLocalIterator():
-        Forecaster.load(spark, path)
+        load_model(spark, path)
     return write_table(serving, f"{output}/serving.parquet")
 
 
@@ -152,6 +160,26 @@ def forecast(
     return forecasts
 
 
+def forecast_with_bundle(
+    ledger: DataFrame,
+    bundle: str,
+    output: str,
+    first_day: date | None = None,
+    covariates: str | None = None,
+    tax_calendar: str | None = None,
+) -> DataFrame:
+    """Forecast each ledger day from the days before it with a saved bundle, into ``<output>/forecasts.parquet``.
+
+    Days before ``first_day`` serve as history only. A day that lacks one of the model's features has no prediction, and
+    ``missing_features`` names them. Side inputs that are not given are read from where they were when it was fitted.
+    """
+    loaded = with_side_inputs(load_bundle(ledger.sparkSession, bundle), covariates, tax_calendar)
+    panel = loaded.stages[0].panel
+    forecasts = loaded.transform(ledger).select(*panel.index, panel.target, "missing_features", "prediction")
+    wanted = forecasts.where(F.col(panel.time) >= first_day) if first_day else forecasts
+    return write_table(wanted, f"{output}/forecasts.parquet")
+
+
 def score_requests(
     spark: SparkSession,
     requests: str,

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.status import comma_joined
 from ledgercast.operators.models import registry
+from ledgercast.operators.models.external import ExternalModel
 from ledgercast.operators.models.scoring import FEATURES_ENDPOINT, HISTORY_ENDPOINT
 from ledgercast.plans.serving import jobs
+from ledgercast.plans.serving.external import evaluate_predictor
 from ledgercast.sources.storage import run_folder
 from ledgercast.sources.tables import load, location
 
 
+class CappedPlan:
+    """A treasurer's rule of thumb: the announced net flow, levelling off at the credit limit, less the payroll."""
+
+    signature = {"planned_in": "double", "planned_out": "double", "credit_limit": "long", "is_payroll_day": "integer"}
+
+    def predict(self, inputs: pd.DataFrame) -> pd.Series:
+        """One balance per row."""
+        cap = inputs.credit_limit.clip(lower=1)
+        return cap * np.tanh((inputs.planned_in - inputs.planned_out) / cap) - 0.05 * inputs.is_payroll_day
+
+
 def list_recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' ten latest training runs, with their metrics, versions and aliases."""
     runs = registry.recent_runs(load(spark, data_dir, "model_versions"))
@@ -53,6 +68,13 @@ def evaluate_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("series_id", "model_version", "n_rows", "mae", "rmse", "mape", "r2")
 
 
+def evaluate_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' scored and refused rows and its accuracy under a predictor that was not fitted here."""
+    output, model = run_folder(spark, "external"), ExternalModel("capped-plan", CappedPlan(), CappedPlan.signature)
+    report = evaluate_predictor(spark, location(data_dir, "ledger_days"), model, f"{output}/registry.versioned", output)
+    return report.select("series_id", "n_scored", "n_refused", "mean_prediction", "n_rows", "mae", "rmse", "mape", "r2")
+
+
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's balance of every series, from its stored history and serving model."""
     ledger, versions = location(data_dir, "ledger_days"), location(data_dir, "model_versions")

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercast.ml.bundle import bundle_signature
 from ledgercast.operators.evaluation import accuracy_report, backtest, daily_profits
 from ledgercast.operators.features.builder import FeatureState
 from ledgercast.operators.features.history import Lookback
@@ -15,9 +16,13 @@ from ledgercast.operators.models.scoring import following_days
 from ledgercast.operators.splits import numbered
 from ledgercast.panel import LEDGER
 from ledgercast.plans.features.jobs import build_feature_table
+from ledgercast.plans.ingest.jobs import merge_feed
+from ledgercast.plans.ingest.queries import DATASET_SPAN
 from ledgercast.plans.serving import jobs as serving
 from ledgercast.plans.side_inputs import read_side_inputs, standard_side_inputs
 from ledgercast.plans.training import jobs, workflows
+from ledgercast.plans.training.downloads import train_on_downloads
+from ledgercast.session import concurrently
 from ledgercast.sources.files import empty_table, read_table
 from ledgercast.sources.storage import read_document, run_folder
 from ledgercast.sources.tables import PREDICTORS, load, location
@@ -40,6 +45,12 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_on_holdout(spark, ledger, run_folder(spark, "forest"), "random_forest", PREDICTORS)
 
 
+def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forest at rising depth limits, with its errors at each, until deepening no longer pays."""
+    ledger = location(data_dir, "ledger_days")
+    return jobs.search_forest_depth(spark, ledger, run_folder(spark, "forest-depth"), PREDICTORS).drop("fit_seconds")
+
+
 def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of 100 boosted trees on the median-imputed predictors, over a chronological holdout."""
     ledger = location(data_dir, "ledger_days")
@@ -93,6 +104,35 @@ def forecast_with_deployed_model(spark: SparkSession, data_dir: str) -> DataFram
     return described.join(outcomes, "series_id").join(replayed, "series_id", "left")
 
 
+def forecast_from_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a bundle on the stored history, and forecast the days that the feed adds, before and after reloading it."""
+    feed, history = location(data_dir, "ledger_feed"), location(data_dir, "ledger_days")
+    output = run_folder(spark, "bundle")
+    fitted, merged = concurrently(
+        spark,
+        lambda: jobs.train_bundle(read_table(spark, history), f"{output}/bundle", *_side_tables(data_dir)),
+        lambda: merge_feed(spark, feed, output, history),
+    )
+    before = fitted.transform(merged).select(*LEDGER.index, F.col("prediction").alias("fitted_prediction"))
+    after = serving.forecast_with_bundle(merged, f"{output}/bundle", output)
+    fresh = after.join(merged.where(F.col("merge_action") == "inserted"), LEDGER.index, "left_semi")
+    return fresh.join(before, LEDGER.index).select(
+        *LEDGER.index,
+        LEDGER.target,
+        F.lit(",".join(bundle_signature(fitted)["selected_features"])).alias("selected_features"),
+        F.array_join("missing_features", ",").alias("missing_features"),
+        "fitted_prediction",
+        "prediction",
+    )
+
+
+def train_from_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the downloaded sources to a model on 28 research features: each used day's forecast and its profit."""
+    sources = [location(data_dir, name) for name in ("ledger_days", "source_payloads", "tax_calendar", "macro_rates")]
+    first_day, last_day = DATASET_SPAN
+    return train_on_downloads(spark, *sources, run_folder(spark, "downloads"), first_day=first_day, last_day=last_day)
+
+
 def reproduce_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reproducible stages on the raw feed, ending in each series' accuracy."""
     feed, rates, taxes = (location(data_dir, name) for name in ("ledger_feed", "macro_rates", "tax_calendar"))

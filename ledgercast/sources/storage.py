@@ -72,16 +72,43 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON document, replacing an earlier one. Dates and times become text."""
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file under a small folder, by its path from there."""
+    file_system, location = _resolve(spark, folder)
+    files, sizes, prefix = file_system.listFiles(location, True), {}, f"{absolute(spark, folder)}/"
+    while files.hasNext():
+        status = files.next()
+        sizes[status.getPath().toString().removeprefix(prefix)] = status.getLen()
+    return sizes
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, ensure_ascii=False, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_document(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a small JSON document, replacing an earlier one. Dates and times become text."""
+    write_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=2, default=str).encode())
+
+
 def commit_document(spark: SparkSession, path: str, document: Any) -> None:
     """Make a new JSON document appear whole or not at all, so that its presence can mark finished work."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
@@ -93,14 +120,7 @@ def commit_document(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_document(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        raise FileNotFoundError(path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))
 
 
 def write_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.llm.corpus import texts
+from ledgercast.llm.clustering import cluster_vectors, fixed_point, seed_centroids
+from ledgercast.llm.corpus import quotient, texts
 from ledgercast.llm.decontamination import find_leaks
 from ledgercast.llm.exact_dedup import DigestIndex
+from ledgercast.llm.language_id import fit_languages, identify_languages
 from ledgercast.llm.mixing import mix_sources, words
 from ledgercast.llm.near_duplicates import jaccard_classes
+from ledgercast.llm.periodic_runs import find_runs
 from ledgercast.llm.sharding import shuffle_into_shards, write_shards
 from ledgercast.llm.substring_dedup import remove_repeats
 from ledgercast.llm.token_counts import count_tokens
@@ -29,6 +33,10 @@ CONTEXT_TOKENS = 4096
 END_ID = 2
 STORE_TOKENIZER = "word_bpe_49k.json"
 COUNT_TOKENIZER = "piece_bpe_32k.model"
+EMBEDDING_DIMENSION = 64
+CLUSTERS = 8
+CLUSTER_ROUNDS = 10
+CLUSTER_SEED = 3
 # Sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 # The crawl policy, as verdict, host and path.
@@ -42,7 +50,7 @@ URL_RULES = (
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """One of the corpus tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(location(data_dir, name))
 
 
@@ -157,3 +165,40 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URL of every page by the crawl policy; a URL that no rule fits is allowed."""
     return judge_urls(load(spark, data_dir, "pages"), small_table(spark, URL_RULES, RULE_SCHEMA))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all embeddings around eight centroids, and give each its distance and its cluster's tightness."""
+    vectors = fixed_point(load(spark, data_dir, "embeddings"), EMBEDDING_DIMENSION)
+    clustering = cluster_vectors(vectors, seed_centroids(vectors, CLUSTERS, CLUSTER_SEED), CLUSTER_ROUNDS)
+    inertia = dict(clustering.assignments.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    rows = [(cluster, own, sum(inertia.values()), digests[cluster]) for cluster, own in inertia.items()]
+    clusters = small_table(spark, rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    described = clustering.assignments.join(F.broadcast(clusters), "cluster")
+    return described.select(*clustering.assignments.columns, *clusters.columns[1:])
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the first longest, and digests of all runs and the collapsed text."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    longest = F.get("runs", F.array_position("runs.length", F.array_max("runs.length")).cast("int") - 1)
+    return find_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in ("start", "length", "period")],
+        quotient(1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the language dictionaries on the training documents, and give every document its closest language.
+
+    ``rejected`` marks the verdicts whose margin is too narrow to act on.
+    """
+    docs = load(spark, data_dir, "documents")
+    return identify_languages(docs, fit_languages(docs.where(~held_out()))).select(
+        "doc_id", held_out().alias("held_out"), F.col("closest").alias("lang_pred"), "score", "rejected", "margin"
+    )

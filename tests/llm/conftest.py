@@ -10,7 +10,7 @@ from ledgercast.sources.tables import location
 # Names that the operators use for columns of their own.
 CLASHING = (
     "anchor block bucket class_id count digest first identity index lane name part record root row salt score size "
-    "source_no start target tile tokens toxic windows a.b"
+    "source_no start target tile tokens toxic windows a.b cluster collapsed language lot piece place runs vector"
 ).split()
 
 

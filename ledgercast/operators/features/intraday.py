@@ -93,7 +93,8 @@ def overlapping_pieces(df: DataFrame, order: Sequence[str], overlap: int) -> Dat
     """
     tasks, per_piece = task_count(df.sparkSession), max(SAMPLE_PER_PIECE, overlap)
     stride, place = max(1, df.count() // (tasks * per_piece)), F.struct(*map(named, order))
-    sample = df.where(F.pmod(F.xxhash64(place), F.lit(stride)) == 0).agg(F.sort_array(F.collect_list(place)).alias("all"))
+    drawn = df.where(F.pmod(F.xxhash64(place), F.lit(stride)) == 0)
+    sample = drawn.agg(F.sort_array(F.collect_list(place)).alias("all"))
     apart = F.greatest(F.ceil(F.size("all") / tasks), F.lit(per_piece))
     cuts = sample.select(F.filter("all", lambda _, number: (number > 0) & (number % apart == 0))).scalar()
 
@@ -101,7 +102,8 @@ def overlapping_pieces(df: DataFrame, order: Sequence[str], overlap: int) -> Dat
     numbered = df.withColumn(PIECE, F.lit(0))
     for power in reversed(range((tasks - 1).bit_length())):
         further = F.col(PIECE) + (1 << power)
-        numbered = numbered.withColumn(PIECE, F.when(F.get(cuts, further - 1) <= place, further).otherwise(F.col(PIECE)))
+        is_beyond = F.get(cuts, further - 1) <= place
+        numbered = numbered.withColumn(PIECE, F.when(is_beyond, further).otherwise(F.col(PIECE)))
 
     from_the_end = F.row_number().over(Window.partitionBy(PIECE).orderBy(*[named(name).desc() for name in order]))
     tails = numbered.withColumn(OVERLAP, from_the_end).where(F.col(OVERLAP) <= overlap)

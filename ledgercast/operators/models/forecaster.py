@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgercast.functions.columns import quote, require_columns
 from ledgercast.operators.features.scaling import pooled_medians
 from ledgercast.panel import LEDGER, Panel
+from ledgercast.session import is_local, task_count
 from ledgercast.sources.storage import materialize, read_document, write_document, write_folder
 
 SEED = 42
@@ -27,9 +28,9 @@ NODE_CACHE_DEPTH = 8
 CHECKPOINT_PASSES = 5
 
 # MLlib draws its samples per partition, so their number is part of what defines a tree model. It is therefore a
-# setting of its own, saved with the model, and follows neither the size of the data nor the session's shuffle width.
+# setting of its own, and is saved with the model.
 PARTITIONS_SETTING = "spark.ledgercast.trainingPartitions"
-DEFAULT_PARTITIONS = 8
+LOCAL_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,8 @@ class Candidate:
 
 
 def training_partitions(spark: SparkSession) -> int:
-    """The number of partitions, and so of tasks, that models are fitted on."""
-    return int(spark.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
+    """The number of tasks that models are fitted on. Unless it is set, a cluster uses its whole shuffle width."""
+    return int(spark.conf.get(PARTITIONS_SETTING, str(LOCAL_PARTITIONS if is_local(spark) else task_count(spark))))
 
 
 def random_forest(trees: int = 300, depth: int = FOREST_DEPTH) -> Candidate:

@@ -53,7 +53,8 @@ def measure_neighbours(points: DataFrame, ties: Sequence[str], k: int, measure:
 
     placed = points.select("plane", "x", "y", *ties, cell_of("plane", "x", "y").alias("cell"))
     searched = materialize(_search_own_cells(placed, ties, k, measure, trees))
-    visitors = searched.where(F.size("cells") > 1).select(*_VISITOR, "x", "y", "radius", F.explode("cells").alias("cell"))
+    near_borders = searched.where(F.size("cells") > 1)
+    visitors = near_borders.select(*_VISITOR, "x", "y", "radius", F.explode("cells").alias("cell"))
     settled = searched.where(F.size("cells") == 1).select("plane", "x", "y", "value")
     return settled.unionByName(_best_answers(_answer_visitors(placed, visitors, ties, k), ties, k, measure))
 
@@ -81,7 +82,7 @@ def _cell_trees(points: DataFrame, ties: Sequence[str], size: int) -> dict[int,
 
 
 def _search_own_cells(placed: DataFrame, ties: Sequence[str], k: int, measure: Measure, trees: Broadcast) -> DataFrame:
-    """Each point with the ``value`` and ``radius`` of its neighbours in its ``home`` cell, and the ``cells`` in reach."""
+    """Each point with the ``value`` and ``radius`` of its neighbours at ``home``, and the ``cells`` in reach."""
 
     def search(key: tuple, cell: pa.Table) -> pa.Table:
         (plane, home), cell = (part.as_py() for part in key), _in_tie_order(cell, ties)
@@ -116,8 +117,8 @@ def _answer_visitors(placed: DataFrame, visitors: DataFrame, ties: Sequence[str]
     described = [*_VISITOR, "x", "y"]
     offsets = StructType.fromDDL("dx double, dy double")
     schema = StructType([*visitors.select(described).schema, *placed.select(*ties).schema, *offsets])
-    by_cell = (spread(rows, _CELL).groupBy(*_CELL) for rows in (placed, visitors))
-    return next(by_cell).cogroup(next(by_cell)).applyInArrow(answer, schema)
+    hosts, guests = (spread(rows, _CELL).groupBy(*_CELL) for rows in (placed, visitors))
+    return hosts.cogroup(guests).applyInArrow(answer, schema)
 
 
 def _best_answers(answers: DataFrame, ties: Sequence[str], k: int, measure: Measure) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -108,8 +107,8 @@ def _nearer_along_axes(radii: DataFrame) -> DataFrame:
     The points and both ends of their intervals are sorted along each axis. A running count of the points is then read
     off at the two ends, so no interval is compared with the points inside it.
     """
-    radii = materialize(radii)
-    along = radii.select("plane", F.col("value").alias("radius"), F.posexplode(F.array("x", "y")).alias("axis", "centre"))
+    radii = materialize(radii).withColumnRenamed("value", "radius")
+    along = radii.select("plane", "radius", F.posexplode(F.array("x", "y")).alias("axis", "centre"))
     # A few last bits short, so that rounding cannot bring the neighbour that set the radius inside it.
     centre, reach = F.col("centre"), F.col("radius") * (1 - 2.0**-50)
     # At one position upper ends come first and lower ends last, which keeps the intervals open.

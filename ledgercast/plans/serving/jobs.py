@@ -23,7 +23,7 @@ from ledgercast.plans.side_inputs import read_side_inputs
 from ledgercast.session import concurrently
 from ledgercast.sources.day_log import DayLog
 from ledgercast.sources.files import empty_table, read_table, write_table
-from ledgercast.sources.storage import absolute, materialize
+from ledgercast.sources.storage import absolute, exists, materialize
 from ledgercast.sources.tables import SCHEMAS
 from ledgercast.sources.versioned import VersionedTable, bucket_of
 
@@ -85,12 +85,18 @@ def gate_candidates(
 
 
 def reload_serving_models(spark: SparkSession, registry: str, output: str) -> DataFrame:
-    """Write which version serves each series to ``serving.parquet``, once every saved model among them has loaded."""
-    serving = versions.serving_models(versions.with_bookkeeping(read_table(spark, registry)))
-    serving = serving.select(SERIES, "model.*")
-    for (path,) in serving.select("model_uri").dropna().distinct().toLocalIterator():
+    """Write which version serves each series to ``serving.parquet``, once every saved model among them has loaded.
+
+    Models that serve already are not loaded again, so the work follows the promotions since the last time.
+    """
+    table = f"{output}/serving.parquet"
+    serving = versions.serving_models(versions.with_bookkeeping(read_table(spark, registry))).select(SERIES, "model.*")
+    untried = serving.select("model_uri").dropna().distinct()
+    if exists(spark, f"{table}/_SUCCESS"):
+        untried = untried.subtract(read_table(spark, table).select("model_uri").distinct())
+    for (path,) in untried.toLocalIterator():
         load_model(spark, path)
-    return write_table(serving, f"{output}/serving.parquet")
+    return write_table(serving, table)
 
 
 def evaluate_registered(

@@ -35,6 +35,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the submitting machine's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for a compute-heavy stage: the configured shuffle width, else one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +19,10 @@ MERGED_AT_ONCE = 8
 BUCKET_ROWS_SETTING = "spark.ledgercast.bucketRows"
 DEFAULT_BUCKET_ROWS = 50_000
 
-_MARKER = re.compile(r"(batch-(\d+)|(?:from-(\d+)-)?through-(\d+))\.done")
-
-
-class _Folder(NamedTuple):
-    first_batch: int
-    last_batch: int
-    path: str
-
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """Rows of ``schema`` at ``path``, one folder per micro-batch, which counts once its marker is there.
+    """Rows of ``schema`` at ``path``, one folder for every micro-batch, which counts once its marker is there.
 
     ``merge`` reduces rows to one per key, and must give the same when some of them are merged already. With a
     ``lookup_key``, each folder is divided by its hash into as many buckets as keep them of one size.
@@ -46,76 +36,79 @@ class ChangeLog:
 
     def append(self, rows: DataFrame, batch_id: int, size: int | None = None) -> None:
         """Add the changes of a micro-batch, unless an earlier attempt has. Their rough ``size`` saves counting them."""
-        self._store(conform(rows, self.schema), f"batch-{batch_id}", size)
-        width = 1
-        while (batch_id + 1) % (width * MERGED_AT_ONCE) == 0:
-            width *= MERGED_AT_ONCE
-        if width > 1:
-            self._compact(batch_id + 1 - width, batch_id)
+        self._store(conform(rows, self.schema), self._folder(batch_id, batch_id), size)
+        self._compact(_tier_starts(batch_id)[0], batch_id)
 
     def read(self) -> DataFrame:
         """The merged table."""
-        return self._merged(self._folders())
+        return self._merged(0, self._last_batch())
 
-    def lookup(self, keys: DataFrame, before: float = math.inf) -> DataFrame:
-        """The merged rows whose ``lookup_key`` is among ``keys``, as they were ``before`` a batch.
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The merged rows whose ``lookup_key`` is among ``keys``, optionally as they were ``before`` a batch.
 
         Only the buckets of these keys are opened, so the cost follows the keys and not the size of the table.
         """
         keys = conform(keys.select(self.lookup_key), self.schema).select(self.lookup_key)
-        folders = self._folders(last=before - 1)
-        buckets = [read_document(self.spark, f"{folder.path}.done")["buckets"] for folder in folders]
+        folders = self._folders(0, self._last_batch() if before is None else before - 1)
+        buckets = [read_document(self.spark, f"{folder}.done")["buckets"] for folder in folders]
         finest = max(buckets, default=1)
         # Bucket counts are powers of two, so a key's bucket in the largest folder tells its bucket in all.
         asked = [number for (number,) in keys.select(self._bucket(finest)).distinct().collect()] if finest > 1 else [0]
         wanted = []
         for folder, count in zip(folders, buckets):
-            table = finished_attempt(self.spark, folder.path)
+            table = finished_attempt(self.spark, folder)
             wanted += [f"{table}/bucket={number}" for number in {number % count for number in asked}]
         held = self._scan([bucket for bucket in wanted if exists(self.spark, bucket)])
         return self.merge(held.join(keys.distinct(), self.lookup_key, "left_semi"))
 
-    def last_batch(self) -> int:
-        """The latest batch that was added, or -1."""
-        return max((folder.last_batch for folder in self._folders()), default=-1)
-
     def compact(self) -> None:
         """Merge everything into one folder now, ahead of heavy reading. The stream need not stop."""
-        if (last := self.last_batch()) >= 0:
-            self._compact(0, last)
+        self._compact(0, self._last_batch())
 
     def _compact(self, first: int, last: int) -> None:
-        name = f"from-{first}-through-{last}" if first else f"through-{last}"
-        self._store(self._merged(self._folders(first, last)), name)
+        if first < last:
+            self._store(self._merged(first, last), self._folder(first, last))
 
-    def _store(self, rows: DataFrame, name: str, size: int | None = None) -> None:
+    def _store(self, rows: DataFrame, folder: str, size: int | None = None) -> None:
         if self.lookup_key is None:
-            write_once(rows, f"{self.path}/{name}")
+            write_once(rows, folder)
             return
         bucket_rows = int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
         buckets = 1 << ((rows.count() if size is None else size) // bucket_rows).bit_length()
         divided = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
-        write_once(divided, f"{self.path}/{name}", "bucket", buckets=buckets)
+        write_once(divided, folder, "bucket", buckets=buckets)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.lookup_key), F.lit(buckets))
 
-    def _folders(self, first: int = 0, last: float = math.inf) -> list[_Folder]:
-        """The fewest finished folders that hold each batch of a range once."""
-        markers = filter(None, map(_MARKER.fullmatch, list_names(self.spark, self.path)))
-        found = [
-            _Folder(int(single or start or 0), int(single or end), f"{self.path}/{name}")
-            for name, single, start, end in map(re.Match.groups, markers)
-        ]
+    def _last_batch(self) -> int:
+        markers = (re.fullmatch(r"batch-(\d+)\.done", name) for name in list_names(self.spark, self.path))
+        return max((int(marker[1]) for marker in markers if marker), default=-1)
+
+    def _folder(self, first: int, last: int) -> str:
+        span = "batch" if first == last else f"from-{first}-through" if first else "through"
+        return f"{self.path}/{span}-{last}"
+
+    def _folders(self, first: int, last: int) -> list[str]:
+        """The fewest finished folders that hold each batch of a range once. They are found by name, without listing."""
         chosen = []
-        for folder in sorted(found, key=lambda folder: (folder.first_batch, -folder.last_batch)):
-            if first <= folder.first_batch and folder.last_batch <= last:
-                chosen.append(folder)
-                first = folder.last_batch + 1
+        while last >= first:
+            starts = (start for start in (first, *_tier_starts(last)) if start >= first)
+            start = next((start for start in starts if exists(self.spark, f"{self._folder(start, last)}.done")), None)
+            if start is None:
+                raise FileNotFoundError(f"Batch {last} is gone from {self.path}")
+            chosen.append(self._folder(start, last))
+            last = start - 1
         return chosen
 
-    def _merged(self, folders: list[_Folder]) -> DataFrame:
-        return self.merge(self._scan([finished_attempt(self.spark, folder.path) for folder in folders]))
+    def _merged(self, first: int, last: int) -> DataFrame:
+        return self.merge(self._scan([finished_attempt(self.spark, folder) for folder in self._folders(first, last)]))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _tier_starts(last: int) -> list[int]:
+    """The first batch of each tier that the batch ``last`` completes, from the widest down to that batch alone."""
+    widths = (MERGED_AT_ONCE**tier for tier in range((last + 1).bit_length()))
+    return sorted(last + 1 - width for width in widths if (last + 1) % width == 0)

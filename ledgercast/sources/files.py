@@ -24,6 +24,8 @@ from ledgercast.sources.storage import (
 )
 
 FORMATS = ("parquet", "csv", "json", versioned.SUFFIX)
+# A file whose fields may hold line breaks must be read by one task. Set this to false to have large files split.
+CSV_LINE_BREAKS_SETTING = "spark.ledgercast.csvLineBreaks"
 
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -61,6 +63,7 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None, infer_
         return conform(stored, schema) if schema else stored
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     if file_format == "csv":
+        reader = reader.option("multiLine", spark.conf.get(CSV_LINE_BREAKS_SETTING, "true"))
         table = reader.option("inferSchema", infer_types and schema is None).load(path)
         _refuse_repeated_headers(reader.options(header=False, inferSchema=False).load(path))
         return nullify_non_finite(conform(table, schema) if schema else table)

@@ -15,6 +15,7 @@ from ledgercast.sources.files import format_of, read_table
 # A filter holds at most this many ranges or keys. Beyond that it only gets wider, and never loses a row.
 MAX_RANGES = 32
 MAX_KEYS = 1_000
+MAX_MINUTES = 10_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -22,15 +23,21 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 class TimeRanges:
     """The stretches of time in which some rows lie.
 
-    One pair of instants is collected per minute that has a row, so the calendar bounds their number.
+    One pair of instants is collected per minute that has a row or, if those are many, as in a backfill, per day.
     """
 
     def __init__(self, rows: DataFrame, time: str):
-        micros = F.unix_micros(time)
-        minutes = rows.where(micros.isNotNull()).groupBy(F.floor(micros / 60e6)).agg(F.min(micros), F.max(micros))
+        def extremes(step: timedelta) -> DataFrame:
+            micros = F.unix_micros(time)
+            steps = rows.where(micros.isNotNull()).groupBy(F.floor(F.unix_seconds(time) / step.total_seconds()))
+            return steps.agg(F.min(micros), F.max(micros))
+
+        found = extremes(timedelta(minutes=1)).limit(MAX_MINUTES + 1).toArrow()
+        if found.num_rows > MAX_MINUTES:
+            found = extremes(timedelta(days=1)).toArrow()
         self._spans = [
             (_EPOCH + timedelta(microseconds=first), _EPOCH + timedelta(microseconds=last))
-            for _, first, last in sorted(zip(*minutes.toArrow().to_pydict().values()))
+            for _, first, last in sorted(zip(*found.to_pydict().values()))
         ]
 
     def days(self) -> set[str]:

@@ -49,10 +49,7 @@ class Recall:
         Days at or before the last one that an earlier batch accepted for their series are left out.
         """
         spark = days.sparkSession
-        windows = windows_table(spark, output)
-        if windows.last_batch() < batch_id - 1:
-            raise ValueError(f"The checkpoint in {output} is at batch {batch_id}, but the windows before it are gone.")
-        remembered = windows.lookup(days, before=batch_id)
+        remembered = windows_table(spark, output).lookup(days, before=batch_id)
         dated = days.join(remembered.select(SERIES, "last_day"), SERIES, "left")
         fresh = dated.where(F.coalesce(F.col(DAY) > F.col("last_day"), F.lit(True)))
         series = pack(fresh, [SERIES], DAY, balance=F.col(BALANCE), lookback=F.col("lookback"), since=F.col("since"))

@@ -96,5 +96,5 @@ def test_a_checkpoint_without_its_windows_is_refused(spark, table, stored, out,
     launch = partial(scoring.start_day_scoring, registry=stored(table(VERSIONS, using(0, "target_lag_1")), "versions"))
     replay(partial(launch, output=out), out, [table(BALANCES, *series(1, [1]))])
     shutil.copytree(f"{out}/checkpoint", tmp_path / "moved" / "checkpoint")
-    with pytest.raises(StreamingQueryException, match="windows before it are gone"):
+    with pytest.raises(StreamingQueryException, match="Batch 0 is gone from .*windows"):
         replay(partial(launch, output=str(tmp_path / "moved")), out, [table(BALANCES, *series(1, [2], first=2))])

@@ -232,6 +232,6 @@ def test_every_category_is_stored_however_many_a_report_lists(spark, table, stor
 
     current, history = stored(ledger([0] * 500 + [*range(1000)]), "current"), stored(ledger(range(1500)), "history")
     report = jobs.check_data(spark, current, history, out, day(1))
-    assert rows(report, "size(metrics.categorical[0].categories)", "metrics.categorical[0].all_listed") == [(1000, False)]
+    assert rows(report.select(F.inline("metrics.categorical")), "size(categories)", "all_listed") == [(1000, False)]
     shares = read_table(spark, report.first().category_shares).where(f"report_date = '{day(1)}'")
     assert rows(shares.groupBy(F.rint(shares.share_delta * 1500)).count()) == [(0, 999), (1, 500), (500, 1)]

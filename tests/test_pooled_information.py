@@ -71,7 +71,8 @@ def test_scores_of_the_sample(spark, data_dir):
     early = np.concatenate(
         [days[["balance", *PREDICTORS]][: max(1, int(0.8 * len(days)))].to_numpy(float) for days in labelled]
     )
-    found, rng = {row.feature: row for row in panel_information_scores(spark, data_dir).collect()}, np.random.default_rng(1)
+    found = {row.feature: row for row in panel_information_scores(spark, data_dir).collect()}
+    rng = np.random.default_rng(1)
     for name, column in zip(PREDICTORS, early[:, 1:].T):
         points = np.column_stack([np.nan_to_num(column, nan=np.nanmedian(column)), early[:, 0]])
         another_draw = kraskov(points / points.std(axis=0) + rng.normal(0, 1e-10, points.shape))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgercast.plans.side_inputs import read_tax_days
 from ledgercast.plans.stages import run_stage
-from ledgercast.sources import storage
+from ledgercast.sources import ranges, storage
 from ledgercast.sources.day_log import DayLog
-from ledgercast.sources.files import read_table, write_dated, write_table
+from ledgercast.sources.files import CSV_LINE_BREAKS_SETTING, read_table, write_dated, write_table
 from ledgercast.sources.versioned import VersionedTable, month_of
 from tests.samples import BALANCES, LOG, day, logged, rows
 
@@ -127,3 +127,20 @@ def test_a_stage_is_redone_only_after_a_failure_or_a_change(spark, tmp_path, out
     source.write_text("ab")
     stage()
     assert len(set(calls)) == 3
+
+
+def test_a_backfill_is_described_by_its_days_and_still_logs_each_row_once(spark, table, out, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_MINUTES", 3)
+    log, served = DayLog(spark, out), [logged(str(n), 1, 7 * n, 1.0) for n in range(12)]
+    for part in (served[:8], served[2:]):
+        log.append(table(LOG, *part))
+    assert rows(log.read(), "int(prediction_id)") == [(n,) for n in range(12)]
+
+
+def test_a_csv_file_without_line_breaks_in_its_fields_can_be_split(spark, tmp_path):
+    path, session = tmp_path / "feed.csv", spark.newSession()
+    path.write_text("n,desk\n" + "".join(f'{n},"a, b"\n' for n in range(1000)))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set(CSV_LINE_BREAKS_SETTING, "false")
+    read = read_table(session, str(path)).withColumn("task", F.spark_partition_id())
+    assert rows(read, "n", "desk") == [(n, "a, b") for n in range(1000)] and read.agg(F.max("task")).first()[0] > 3

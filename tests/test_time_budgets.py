@@ -51,7 +51,7 @@ def test_a_deadline_ends_its_own_jobs_and_no_others(spark):
             endless_job(spark)
 
     def bystander():
-        return spark.range(1).select(F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(2000).cast("long"))).count()
+        return len(spark.range(1).selectExpr("reflect('java.lang.Thread', 'sleep', 2000L)").collect())
 
     assert concurrently(spark, overrunning, bystander)[1] == 1
     with pytest.raises(ZeroDivisionError), Deadline(0).enforced(spark):

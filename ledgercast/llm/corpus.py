@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,12 +32,27 @@ def ids_are_unique(docs: DataFrame) -> bool:
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
-    """The rows that an id can refer to: none without a ``doc_id``, and of those that share one the greatest."""
+    """The rows that an id can refer to: none without a ``doc_id``, and of those that share one the greatest text.
+
+    Between equal texts a hash of the whole row decides, which columns of any type have.
+    """
     identified = docs.where(F.col("doc_id").isNotNull())
     if ids_are_unique(identified):
         return identified
-    greatest = F.max(F.struct(*map(named, docs.columns))).alias("row")
-    return identified.groupBy("doc_id").agg(greatest).select("row.*")
+    row = F.struct(*map(named, docs.columns))
+    precedence = F.struct(*{"text"}.intersection(docs.columns), F.xxhash64(F.to_json(row)))
+    return identified.groupBy("doc_id").agg(F.max_by(row, precedence).alias("row")).select("row.*")
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -44,13 +60,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Nothing reads the shuffles that led to it again, so their files are released as soon as it is written.
     """
-    spark = df.sparkSession
-    path, before = run_folder(spark, name), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

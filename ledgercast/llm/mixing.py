@@ -89,8 +89,8 @@ def mix_sources(
     source is a source like any other and comes last; one without a weight is not used. ``tokens`` is an array column,
     by default the words. Blocks are full, but for the end of each pass over a source and of its target.
 
-    The plan depends on the documents and the arguments only. Nothing is taken from an empty text. Rows that share an
-    id are one document, and rows without one are left out.
+    The plan depends on the documents and the arguments only. Nothing is taken from an empty text.
+    Of rows that share an id the greatest text counts, and rows without one are left out.
     """
     spark, docs, tokens = docs.sparkSession, one_per_id(docs), words() if tokens is None else tokens
     size = F.coalesce(F.array_size(tokens), F.lit(0)).cast("long")

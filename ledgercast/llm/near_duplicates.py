@@ -79,7 +79,8 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     Words are runs without white space, in any case. Texts too short for a shingle are linked if their words are equal,
     so all empty texts form a class. Documents with equal sets enter the forest as one, and are counted as links without
     being paired. Within a group of *different* texts that are all alike the comparisons are quadratic, as exact link
-    counts demand, and spread over tiles. Rows that share an id are one document, and rows without one are left out.
+    counts demand, and spread over tiles.
+    Of rows that share an id the greatest text counts, and rows without one are left out.
     """
     forest = Forest(one_per_id(texts(docs)), settings)
     verified = forest.verify(forest.leaves.withColumn("others", F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     Texts are UTF-8 bytes, and are judged as they came, not on what is left of them. Matches never cross documents, and
     a repeat within one document alone stays. Returns per document ``doc_id``, ``n_bytes``, the maximal ``removed`` runs
     (``start``, ``end``) and the ``kept`` bytes, whose cuts may fall inside a character. A text shorter than a window
-    stays whole. Rows that share an id are one document, and rows without one are left out.
+    stays whole. Of rows that share an id the greatest text counts, and rows without one are left out.
     """
     docs, length = one_per_id(texts(docs)), settings.length
     anchors = stored(_shared_anchors(docs, settings), "shared-anchors")

@@ -68,7 +68,8 @@ def test_odd_rows(corpus):
     expected = [(doc_id, re.sub(r"[ \t\n]+", " ", text or "").strip(" "), []) for doc_id, text in ODD_ROWS]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert run_report(corpus([])).isEmpty()
-    assert rows(run_report(corpus([(1, None)])), "n_runs", "start", "runs_sha256 = collapsed_sha256") == [(0, None, True)]
+    blank = run_report(corpus([(1, None)]))
+    assert rows(blank, "n_runs", "start", "runs_sha256 = collapsed_sha256") == [(0, None, True)]
 
 
 def test_very_long_runs_inside_each_other(corpus):

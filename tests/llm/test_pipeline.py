@@ -48,6 +48,14 @@ def test_every_decision_takes_effect(spark, rows_of, side_tables):
     assert ids["sharding"] == ids["mixing"]
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_each_stage_takes_repeated_rows_a_map_column_and_a_very_long_text(spark, rows_of, side_tables, stage):
+    docs = rows_of(f"{DOCS}, tags map<string, int>", [(*row, "a", {"seen": 1}) for row in ODD_ROWS])
+    kept = stage(spark, docs, side_tables).collect()
+    assert {ODD_ROWS[-1], (1003, "one"), (1004, "under one id")} <= {(row.doc_id, row.text) for row in kept}
+    assert all(row.tags == {"seen": 1} for row in kept)
+
+
 def test_no_documents(spark, rows_of, side_tables):
     assert not any(through_the_stages(spark, rows_of(DOCS, []), side_tables).values())
 

@@ -21,7 +21,10 @@ from ledgercast.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop every row whose text scores 0.5 or more."""
+    """Learn toxicity from the labelled documents, and drop every row whose text scores 0.5 or more.
+
+    Repeated rows and rows without an id are each judged by their own text.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
@@ -36,7 +39,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document stays whole and comes up to three times, an empty one never."""
+    """Bring the sources to their weights: a document stays whole and comes up to three times, an empty one never.
+
+    Of rows that share an id the greatest text counts, and rows without one go.
+    """
     return mix_sources(docs, source_weights).resample()
 
 

@@ -37,14 +37,15 @@ class ToxicitySettings:
     """How a model is fitted.
 
     It learns from at most ``max_examples`` labelled documents, chosen by a hash of their id. The Dirichlet priors add
-    ``prior_count`` occurrences to each word, divided between the classes by their size. A word gets log-odds of its own
-    if their size reaches ``min_log_odds`` and its G statistic ``min_evidence`` (p = 0.0001); the ``max_words``
-    clearest are kept, and all other words share one value. A passage is significant if clean text of the document's
-    length is expected to hold at most ``max_e_value`` segments as high.
+    ``prior_count`` occurrences to each word, divided between the classes by their size. Every word gets log-odds of its
+    own if their size reaches ``min_log_odds`` and its G statistic ``min_evidence`` (p = 0.0001), and all other words
+    share one value. The model is broadcast, so one that would have over ``broadcast_words`` words learns from half the
+    examples instead. A passage is significant if clean text of the document's length is expected to hold at most
+    ``max_e_value`` segments as high.
     """
 
     max_examples: int = 500_000
-    max_words: int = 500_000
+    broadcast_words: int = 4_000_000
     prior_count: float = 5.0
     min_log_odds: float = 1.0
     min_evidence: float = 15.14
@@ -97,8 +98,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     A word counts once per document, and a text once per label. A document labelled both ways is toxic, and labels with
     a null are ignored. Without examples of both classes the model knows no words, and gives every text the same score.
     """
-    spark, examples = docs.sparkSession, stored(_examples(docs, labels, settings.max_examples), "toxicity-examples")
-    words, log_odds = _word_scores(stored(_word_counts(examples), "toxicity-words"), settings)
+    spark, limit = docs.sparkSession, settings.max_examples
+    while True:
+        examples = stored(_examples(docs, labels, limit), "toxicity-examples")
+        if scores := _word_scores(stored(_word_counts(examples), "toxicity-words"), settings):
+            break
+        limit = min(limit, examples.count()) // 2
+    words, log_odds = scores
 
     # Each example is scanned with its own words taken out of the counts, so that it scores as an unseen text would.
     scan = _scan(spark, words, log_odds[:2], F.col("text"), F.col("toxic"))
@@ -181,8 +187,11 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _word_scores(counts: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The telling words, and three rows of log-odds: without one clean example, without one toxic example, with all."""
+def _word_scores(counts: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray] | None:
+    """All telling words, and three rows of log-odds: without one clean example, without one toxic example, with all.
+
+    None if they are too many to broadcast.
+    """
     toxic_total, clean_total = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic_total or not clean_total:
         return np.zeros(0, np.uint64), np.full((3, 1), _HIGHEST_BACKGROUND)
@@ -204,7 +213,9 @@ def _word_scores(counts: DataFrame, settings: ToxicitySettings) -> tuple[np.ndar
         "with_all": own_log_odds(toxic, clean),
     }
     telling = counts.withColumns(variants).dropna(how="all", subset=list(variants))
-    table = telling.orderBy(g_statistic(toxic, clean).desc(), "word").limit(settings.max_words).toArrow()
+    if telling.count() > settings.broadcast_words:
+        return None
+    table = telling.toArrow()
 
     words = table["word"].to_numpy().view(np.uint64)
     log_odds = np.stack([table[name].to_numpy() for name in variants])

@@ -1,5 +1,6 @@
 """Maximal segments against their definition, and the model on texts that it has not seen."""
 
+import math
 import os
 import re
 from itertools import combinations
@@ -69,6 +70,27 @@ def test_a_model_without_examples_rejects_nothing(corpus, rows_of, labels):
     assert drop_toxic(corpus(ODD_ROWS), model).count() == len(ODD_ROWS) and drop_toxic(corpus([]), model).isEmpty()
 
 
+def test_word_scores_and_verdicts_follow_their_formulas(spark, corpus, rows_of):
+    texts = {n: f"{prose(10, n)} {INSULT * (n % 4 == 0)}" for n in range(1, 200)}
+    docs, labels = corpus(texts.items()), rows_of(LABELS, [(n, int(n % 4 == 0)) for n in texts])
+    model = fit_toxicity(docs, labels)
+    toxic, every = (sum(len(set(texts[n].split())) for n in texts if n % step == 0) for step in (4, 1))
+    log_odds = math.log((49 * every / toxic + 5) / 5)
+    assert model.log_odds[:-1] == pytest.approx([log_odds] * 3)
+
+    surprise = model.chance.decay * 3 * log_odds - math.log(model.chance.rate * 13)
+    score = 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(surprise)))
+    assert docs.where("doc_id = 4").select(model.assess(spark, F.col("text"))).first()[0].score == pytest.approx(score)
+
+
+def test_a_model_too_large_to_broadcast_learns_from_fewer_examples(corpus, rows_of):
+    docs = corpus((n, f"{prose(10, n)} {f'{INSULT} rare{n % 25}' * (n % 4 == 0)}") for n in range(800))
+    labels = rows_of(LABELS, [(n, int(n % 4 == 0)) for n in range(800)])
+    assert len(fit_toxicity(docs, labels).words) == 28
+    smaller = fit_toxicity(docs, labels, ToxicitySettings(broadcast_words=20))
+    assert 3 <= len(smaller.words) <= 20 and drop_toxic(docs, smaller).count() == 600
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(os.path.dirname(data_dir), "sf0.1")
     scored = toxicity_scores(spark, folder).join(load(spark, folder, "labels"), "doc_id").toPandas()

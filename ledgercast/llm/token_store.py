@@ -23,7 +23,7 @@ from ledgercast.llm.arrays import SLICE_BYTES, binary_array, bounds_of, document
 from ledgercast.llm.corpus import one_per_id, quotient, stored, texts
 from ledgercast.llm.tokenization import TokenizerFile
 from ledgercast.sources.files import small_table
-from ledgercast.sources.storage import commit_document, read_document
+from ledgercast.sources.storage import commit_document, list_names, read_document
 
 SEGMENT_SCHEMA = f"""
     part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>,
@@ -52,7 +52,8 @@ def write_tokens(
     """Encode every text, end each with ``end_id``, and write a new store at ``path``.
 
     A segment takes about ``segment_bytes`` of text; for ``by_word`` see ``TokenizerFile.on_workers``. An empty text
-    is stored as the end id alone. Rows that share an id are one document, and rows without one are left out.
+    is stored as the end id alone.
+    Of rows that share an id the greatest text counts, and rows without one are left out.
     """
     spark, schema = docs.sparkSession, StructType.fromDDL(SEGMENT_SCHEMA)
     encoder, arrow_schema = tokenizer.on_workers(spark, by_word), to_arrow_schema(schema)
@@ -81,11 +82,7 @@ class TokenStore:
     """Reads a store. One whose writer did not finish has no manifest, and is refused."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.manifest = read_document(spark, f"{path}/{_MANIFEST}")
-        # One row per task of the writer.
-        parts = F.broadcast(small_table(spark, self.manifest["parts"], "part int, part_start bigint"))
-        segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path).join(parts, "part")
-        self._segments = segments.withColumn("start", F.col("part_start") + F.col("offset"))
+        self._spark, self._path, self.manifest = spark, path, read_document(spark, f"{path}/{_MANIFEST}")
 
     def documents(self) -> DataFrame:
         """Per document ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian uint32."""
@@ -100,10 +97,13 @@ class TokenStore:
                     names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-        return self._segments.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        return self._segments(self._path).mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """The ``token_id`` at each distinct ``position`` of the stream. Null or outside positions give no row."""
+        """The ``token_id`` at each distinct ``position`` of the stream. Null or outside positions give no row.
+
+        Only the files that hold these positions are opened, and of those only the span of segments asked for.
+        """
 
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment in _rows(batches):
@@ -113,14 +113,34 @@ class TokenStore:
 
         position, start, last = F.col("position"), F.col("start"), F.col("start") + F.col("n_tokens") - 1
         pages = F.explode(F.sequence(quotient(start, _PAGE_TOKENS), quotient(last, _PAGE_TOKENS)))
-        directory = self._segments.select("start", "n_tokens", pages.alias("page"))
-        asked = positions.select(position.cast("long").alias("position")).distinct()
+        asked = stored(positions.select(position.cast("long").alias("position")).dropna().distinct(), "token-positions")
+        segments = self._segments(*self._files_with(asked))
+        directory = segments.select("start", "offset", "n_tokens", pages.alias("page"))
         located = asked.withColumn("page", quotient(position, _PAGE_TOKENS)).join(directory, "page")
-        by_segment = located.where(position.between(start, last)).groupBy("start")
-        wanted = by_segment.agg(F.collect_list(position).alias("positions"))
-        requests = self._segments.select("start", "levels").join(stored(wanted, "token-positions"), "start")
+        by_segment = located.where(position.between(start, last)).groupBy("start", "offset")
+        wanted = stored(by_segment.agg(F.collect_list(position).alias("positions")), "token-segments")
+        spanned = segments.where(F.col("offset").between(*wanted.agg(F.min("offset"), F.max("offset")).first()))
+        requests = spanned.select("start", "levels").join(wanted, "start")
         return requests.mapInArrow(pick, "position bigint, token_id bigint")
 
+    def _segments(self, *files: str) -> DataFrame:
+        # One row per task of the writer.
+        parts = F.broadcast(small_table(self._spark, self.manifest["parts"], "part int, part_start bigint"))
+        segments = self._spark.read.schema(SEGMENT_SCHEMA).parquet(*files).join(parts, "part")
+        return segments.withColumn("start", F.col("part_start") + F.col("offset"))
+
+    def _files_with(self, positions: DataFrame) -> list[str]:
+        """The files of the parts that these positions lie in. Spark names each file after the task that wrote it."""
+        parts, starts = np.array(self.manifest["parts"], np.int64).reshape(-1, 2).T
+
+        @F.arrow_udf("long")
+        def parts_begun(position: pa.Array) -> pa.Array:
+            return pa.array(np.searchsorted(starts, position.to_numpy(), side="right"))
+
+        begun = [count for (count,) in positions.select(parts_begun("position")).distinct().collect() if count]
+        prefixes = tuple(f"part-{parts[count - 1]:05d}-" for count in begun)
+        return [f"{self._path}/{name}" for name in list_names(self._spark, self._path) if name.startswith(prefixes)]
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))

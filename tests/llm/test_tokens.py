@@ -89,6 +89,10 @@ def test_a_store_gives_back_documents_and_single_tokens(spark, corpus, table, wo
     asked = table("position bigint", *zip([*inside, 0, -1, None, len(stream)]))
     assert sorted(store.tokens_at(asked).collect()) == [(position, stream[position]) for position in inside]
 
+    single = store.tokens_at(table("position bigint", (len(stream) - 1,)))
+    assert single.collect() == [(len(stream) - 1, 49407)] and store.tokens_at(asked.limit(0)).isEmpty()
+    assert sum(out in file for file in single.inputFiles()) == 1 < len(store.documents().inputFiles())
+
 
 def test_an_empty_or_unfinished_store(spark, corpus, out, tmp_path):
     assert write_tokens(corpus([]), out, TokenizerFile(COUNT_TOKENIZER), end_id=2).documents().isEmpty()

@@ -79,7 +79,8 @@ def cluster_vectors(vectors: DataFrame, centroids: np.ndarray, rounds: int) -> C
     """
     packed = vectors.select("vec_id", "vector").mapInArrow(_pack, _BLOCKS)
     packed = stored(packed.withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
-    tasks = max(1, math.ceil(packed.count() / BLOCKS_PER_TASK))
+    # Spark keeps no partitioning by key for a single partition, and would shuffle the vectors again in every round.
+    tasks = max(2, math.ceil(packed.count() / BLOCKS_PER_TASK))
     blocks = packed.repartition(tasks, "block").persist(StorageLevel.DISK_ONLY)
     state, current, rescanned = _Centroids(centroids, np.zeros(len(centroids), np.int64)), blocks, []
     # Per cluster the sums of its vectors' components, and last their count.

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import PythonException
 
 from ledgercast.llm import clustering
 from ledgercast.llm.clustering import cluster_vectors, fixed_point, seed_centroids
+from ledgercast.llm.corpus import stored
 from ledgercast.llm.queries import embedding_clusters
 from tests.samples import rows
 
@@ -41,7 +43,9 @@ def made_up(kind):
     return blobs.astype(int)
 
 
-@pytest.mark.parametrize("kind, k, rounds", [("blobs", 7, 8), ("ties", 12, 6), ("huge", 3, 3), ("ties", 1, 3), ("ties", 4, 0)])
+@pytest.mark.parametrize(
+    "kind, k, rounds", [("blobs", 7, 8), ("ties", 12, 6), ("huge", 3, 3), ("ties", 1, 3), ("ties", 4, 0)]
+)
 def test_the_result_is_that_of_scanning_every_vector_in_every_round(rows_of, monkeypatch, kind, k, rounds):
     monkeypatch.setattr(clustering, "BLOCKS_PER_TASK", 2)
     vectors = made_up(kind)
@@ -53,6 +57,21 @@ def test_the_result_is_that_of_scanning_every_vector_in_every_round(rows_of, mon
         assert found.rescanned[0] == len(vectors) and found.rescanned[-1] < len(vectors) / 4
 
 
+def test_a_round_shuffles_the_heaps_and_not_the_vectors(rows_of, monkeypatch, capsys):
+    def explained(table, name):
+        if name == "clusters":
+            table.collect()
+            table.explain("formatted")
+        return stored(table, name)
+
+    monkeypatch.setattr(clustering, "stored", explained)
+    vectors = made_up("ties")
+    cluster_vectors(rows_of(VECTORS, enumerate(vectors.tolist())), vectors[:3], 1)
+    executed = r"Exchange\nInput \[\d+\]: (.*)\nArguments: .*ENSURE_REQUIREMENTS.*\n\n.*QueryStage"
+    shuffles = re.findall(executed, capsys.readouterr().out)
+    assert len(shuffles) == 1 and "heaps" in shuffles[0] and "components" not in shuffles[0]
+
+
 def test_odd_embeddings(rows_of):
     unusable = [None, [], [1.0], [1.0, 2.0, 3.0], [None, 1.0], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(1, [0.5, -0.0001]), (1, [0.5, -0.0001]), (None, [3.0, 0.0])]

@@ -8,17 +8,18 @@ that repeats itself would compress well with any dictionary.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import text_portions
-from ledgercast.llm.corpus import per_worker, stored, texts
+from ledgercast.llm.corpus import per_worker, texts
 
 UNDETERMINED = "und"
 # A text is encoded in chunks of this size, each on its own, so that it never outweighs the dictionary.
@@ -52,7 +53,7 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The dictionary of each language, those with the most training texts first."""
+    """The dictionary of each language, those with the most training rows first."""
 
     dictionaries: dict[str, bytes]
     settings: LanguageSettings = LanguageSettings()
@@ -62,9 +63,9 @@ class LanguageModel:
 
         ``closest`` is the language with the smallest encoding, on a tie the first, and ``margin`` the share by which
         that beats the next; 1 if there is no other. ``language`` is the same, or ``und`` if the verdict is ``rejected``
-        for a narrow margin. ``score`` runs from an even share among the languages up to 1, and grows with the margin and
-        the length; it ranks verdicts but is no probability. A null text, one without a letter, and any text under a
-        model without languages is ``und`` in both fields, rejected, with margin and score 0.
+        for a narrow margin. ``score`` runs from an even share among the languages up to 1, and grows with the margin
+        and the length; it ranks verdicts but is no probability. A null text, one without a letter, and any text under
+        a model without languages is ``und`` in both fields, rejected, with margin and score 0.
         """
         names, level, min_margin = [*self.dictionaries, UNDETERMINED], self.settings.level, self.settings.min_margin
         contents = list(self.dictionaries.values())
@@ -95,21 +96,22 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("text").alias("lot"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    lots = stored(labelled.select("lang", "lot").distinct(), "language-lots")
-    languages = [row["lang"] for row in lots.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
-    share = min(1.0, settings.full_languages / max(len(languages), 1))
+    counts = docs.where(F.col("lang").isNotNull()).groupBy(F.col("lang").cast("string")).count().collect()
+    share = min(1.0, settings.full_languages / max(len(counts), 1))
 
     @F.arrow_udf("array<binary>")
     def cut(text: pa.Array) -> pa.Array:
         return pa.array([_chunks(words, PIECE_BYTES) for words in distinct_words(text)], pa.list_(pa.binary()))
 
-    drawn = F.broadcast(_first_lots(lots, settings.max_examples * share))
+    drawn = F.broadcast(_lanes(labelled, settings.max_examples * share).agg(F.min("lot").alias("lot")))
     examples = labelled.join(drawn, ["lang", "lot"], "left_semi").distinct()
-    pieces = examples.select("lang", F.explode_outer(cut("text")).alias("piece")).dropna().distinct()
-    pieces = _first_lots(pieces.withColumn("lot", F.xxhash64("piece")), settings.dictionary_bytes / PIECE_BYTES * share)
-    in_order = F.sort_array(F.collect_list(F.struct("lot", "piece")))["piece"]
-    contents = dict(pieces.groupBy("lang").agg(in_order).collect())
-    return LanguageModel({language: b"".join(contents.get(language, ())) for language in languages}, settings)
+    pieces = examples.select("lang", F.explode_outer(cut("text")).alias("piece")).dropna()
+    lanes = _lanes(pieces.withColumn("lot", F.xxhash64("piece")), settings.dictionary_bytes / PIECE_BYTES * share)
+    contents = defaultdict(bytes)
+    for language, _, piece in sorted(lanes.agg(F.min_by("piece", "lot")).collect()):
+        contents[language] += piece
+    commonest_first = [language for language, _ in sorted(counts, key=lambda row: (-row[1], row[0]))]
+    return LanguageModel({name: contents[name] for name in commonest_first if name in contents}, settings)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -157,7 +159,9 @@ def _chunks(content: bytes, size: int) -> list[bytes]:
     return [content[start : start + size] for start in range(0, len(content), size)]
 
 
-def _first_lots(rows: DataFrame, count: float) -> DataFrame:
-    """Each language's rows with the smallest ``lot``, at least one. Spark trims every partition before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    return rows.withColumn("place", place).where(F.col("place") <= max(1, int(count))).drop("place")
+def _lanes(rows: DataFrame, count: float) -> GroupedData:
+    """Each language's rows, dealt by their ``lot`` into so many lanes, at least one.
+
+    The smallest lot of each lane makes a uniform sample of distinct rows, by an aggregation that no language can skew.
+    """
+    return rows.groupBy("lang", F.pmod("lot", F.lit(max(1, int(count)))).alias("lane"))

@@ -87,7 +87,8 @@ def test_models_of_no_one_and_many_languages(rows_of, corpus):
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, data_dir, tmp_path):
     docs = load(spark, data_dir, "documents")
-    docs.withColumn("lang", F.when(held_out(), "leaked").otherwise(docs.lang)).write.parquet(location(tmp_path, "documents"))
+    hidden = docs.withColumn("lang", F.when(held_out(), "leaked").otherwise(docs.lang))
+    hidden.write.parquet(location(tmp_path, "documents"))
     found = document_languages(spark, str(tmp_path)).join(docs, "doc_id").toPandas()
     assert len(found) == docs.count() and set(found.lang_pred) <= {*found.lang, "und"}
     unseen = found[found.held_out]

@@ -14,14 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgercast.llm.arrays import bounds_of, distinct, document_slices, find, flat_list, list_array, owners, ranges
+from ledgercast.llm.arrays import (
+    bounds_of,
+    changes,
+    distinct,
+    document_slices,
+    find,
+    flat_list,
+    list_array,
+    owners,
+    portions,
+    ranges,
+)
 from ledgercast.llm.corpus import lookup, per_worker, stored, texts
-from ledgercast.llm.wand import InvertedIndex
+from ledgercast.llm.wand import TieredIndex
 from ledgercast.llm.words import bare_words, gram_hashes
 
 LEAK_SCHEMA = """
     doc_id bigint, item_id bigint, passage_start bigint, bm25 double, overlap double, question_overlap double,
     answer_overlap double"""
+# Hits are verified in portions of about this many words of their items.
+_WORDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -33,6 +46,10 @@ class LeakSettings:
     in runs of ``gram`` words that the passage has too; a shorter question or answer must occur whole. Words are runs
     of letters and digits in any case.
 
+    A question or an answer of ``min_part_words`` is also retrieved and verified by itself, by stricter thresholds,
+    so that a long answer cannot hide a leaked question, nor the reverse. A whole item of fewer than ``min_item_words``
+    occurs in any text by chance, and is no evidence; :func:`short_items` lists these.
+
     Items are searched in classes by length: up to ``short_item_words`` words, up to four times that, and so on. The
     passages for a class overlap by its longest item, so each lies whole in one, and long items widen only their own.
 
@@ -41,6 +58,10 @@ class LeakSettings:
 
     min_score: float = 0.5
     min_overlap: float = 0.5
+    min_question_overlap: float = 0.7
+    min_answer_overlap: float = 0.8
+    min_part_words: int = 8
+    min_item_words: int = 5
     gram: int = 4
     k1: float = 1.2
     b: float = 0.75
@@ -59,7 +80,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
     The row describes the passage with the most overlap, the first on a tie: the word where it starts, its relative
     ``bm25`` score, and the shares found of the whole item, its question and its answer (null if that has no words).
     The corpus is scanned, never shuffled. Every row is searched, repeated ones and those without an id too; an item
-    without words matches nothing.
+    that is too short matches nothing.
     """
     indexed, n_words = _weighted_items(items, settings)
     # Items of n words in all have fewer than sqrt(2n) different lengths.
@@ -76,6 +97,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, settings: LeakSettings
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
+def short_items(items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that are too short to be looked for."""
+    sizes = _hashed_items(items).select("item_id", F.size("words").alias("n_words"))
+    return sizes.where(F.col("n_words") < settings.min_item_words)
+
+
 class ItemIndex:
     """Items of one ``stride`` as a worker holds them: their inverted index, and the words to verify hits with."""
 
@@ -83,11 +110,20 @@ class ItemIndex:
         self._stride, self._settings = stride, settings
         # Longer items have lower impacts. In this order blocks have tight bounds, and those of the lists fall quickly.
         items = items.take(np.argsort(flat_list(items["words"])[1], kind="stable"))
-        self._item_ids, self._question_lengths = items["item_id"].to_pylist(), items["question_length"].to_numpy()
+        self._item_ids, question_lengths = items["item_id"].to_pylist(), items["question_length"].to_numpy()
         words, lengths = flat_list(items["words"])
-        self._words, self._bounds = words.view(np.uint64), bounds_of(lengths)
-        terms, term_counts = flat_list(items["terms"])
-        self._index = InvertedIndex(terms.view(np.uint64), owners(term_counts), flat_list(items["impacts"])[0])
+        self._words = words.view(np.uint64)
+
+        # Per item, three columns: the whole of it, its question and its answer. Each that is long enough to be evidence
+        # is an entry of the index, and one that needs more overlap needs as much more score.
+        self._least = np.array((settings.min_overlap, settings.min_question_overlap, settings.min_answer_overlap))
+        self._sizes = np.column_stack((lengths, question_lengths, lengths - question_lengths))
+        self._starts = bounds_of(lengths)[:-1, None] + np.outer(question_lengths, (0, 0, 1))
+        self._searched = self._sizes >= (settings.min_item_words, settings.min_part_words, settings.min_part_words)
+        self._searched[:, 1:] &= self._sizes[:, 1:] < self._sizes[:, :1]
+        self._item_of_entry, kinds = np.nonzero(self._searched)
+        self._strictness = np.maximum(1, 1 + (self._least - self._least[0]) / settings.min_score)[kinds]
+        self._index = TieredIndex(*self._postings(items), settings.min_score)
 
     def leaks(self, doc_ids: pa.Array, words: np.ndarray, counts: np.ndarray) -> list[tuple]:
         """The rows of ``LEAK_SCHEMA`` for these documents, given all their words and how many each has."""
@@ -101,27 +137,64 @@ class ItemIndex:
         known = np.flatnonzero(terms >= 0)
         first = np.searchsorted(known, starts)
         lengths = np.searchsorted(known, ends) - first
-        hits = self._index.search(owners(lengths), terms[known][ranges(first, lengths)], self._settings.min_score)
-
-        best: dict[tuple[int, int], tuple] = {}
-        for passage, item, score in sorted(hits):
-            overlaps, pair = self._overlaps(item, words[starts[passage] : ends[passage]]), (doc[passage], item)
-            if overlaps[0] >= self._settings.min_overlap and (pair not in best or overlaps[0] > best[pair][2]):
-                best[pair] = (int(offset[passage]), min(score, 1.0), *overlaps)
-        return [(doc_ids[row].as_py(), self._item_ids[item], *found) for (row, item), found in best.items()]
-
-    def _overlaps(self, item: int, passage: np.ndarray) -> tuple[float, float | None, float | None]:
-        words = self._words[self._bounds[item] : self._bounds[item + 1]]
-        parts = np.split(words, [self._question_lengths[item]])
-        covered = [_covered_words(part, passage, min(self._settings.gram, len(part))) for part in parts]
-        return sum(covered) / len(words), *[n / len(part) if len(part) else None for n, part in zip(covered, parts)]
-
-
-def _covered_words(part: np.ndarray, passage: np.ndarray, gram: int) -> int:
-    """How many words of ``part`` lie in a run of ``gram`` words that the passage has too."""
-    own, other = (gram_hashes(words, np.arange(len(words) - gram + 1), gram) for words in (part, passage))
-    shared = np.flatnonzero(find(np.sort(other), own) >= 0)
-    return len(distinct((shared[:, None] + np.arange(gram)).ravel()))
+        hits = self._index.search(owners(lengths), terms[known][ranges(first, lengths)])
+        if not hits:
+            return []
+
+        # An item that several of its entries retrieve is verified once, and keeps the highest of their scores.
+        passage, entry, score = map(np.array, zip(*hits))
+        item, score = self._item_of_entry[entry], np.minimum(score * self._strictness[entry], 1.0)
+        once = _best_of_each(score, passage, item)
+        passage, item, score = passage[once], item[once], score[once]
+        overlaps = np.concatenate(
+            [
+                self._overlaps(item[some], words, starts[passage[some]], ends[passage[some]])
+                for some in portions(np.full(len(item), stride), _WORDS_AT_ONCE)
+            ]
+        )
+        leaked = np.flatnonzero((self._searched[item] & (overlaps >= self._least)).any(axis=1))
+        return [
+            (doc_ids[doc[passage[hit]]].as_py(), self._item_ids[item[hit]], int(offset[passage[hit]]), score[hit])
+            + tuple(None if math.isnan(share) else share for share in overlaps[hit].tolist())
+            for hit in leaked[_best_of_each(overlaps[leaked, 0], doc[passage[leaked]], item[leaked])]
+        ]
+
+    def _postings(self, items: pa.Table) -> tuple[np.ndarray, ...]:
+        """Each entry's distinct terms, with their impacts in its item, relative to the entry's own score."""
+        hashes, counts = flat_list(items["terms"])
+        known, term = np.unique(hashes.view(np.uint64), return_inverse=True)
+        keys, sizes = owners(counts) << 32 | term, self._sizes[self._searched]
+        pairs = distinct(owners(sizes) << 32 | find(known, self._words[ranges(self._starts[self._searched], sizes)]))
+        entry, term, order = pairs >> 32, pairs & 0xFFFFFFFF, np.argsort(keys)
+        impact = flat_list(items["impacts"])[0][order[find(keys[order], self._item_of_entry[entry] << 32 | term)]]
+        return known[term], entry, impact / (np.bincount(entry, impact) * self._strictness)[entry]
+
+    def _overlaps(self, item: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For items and passages of ``words``, the shares found of the whole, the question and the answer, or NaN."""
+        sizes = self._sizes[item]
+        grams, covered = np.minimum(self._settings.gram, sizes) * (0, 1, 1), np.zeros(sizes.shape)
+        for gram in np.unique(grams[grams > 0]).tolist():
+            hit, kind = np.nonzero(grams == gram)
+            in_passage = _numbered_grams(words, starts[hit], ends[hit] - starts[hit], gram)[0]
+            in_part, part, at = _numbered_grams(self._words, self._starts[item[hit], kind], sizes[hit, kind], gram)
+            shared = find(np.sort(in_passage), in_part) >= 0
+            added = np.where(changes(part[shared]), gram, np.minimum(np.diff(at[shared], prepend=0), gram))
+            covered[hit, kind] = np.bincount(part[shared], added, len(hit))
+        covered[:, 0] = covered.sum(axis=1)
+        return covered / np.where(sizes > 0, sizes, np.nan)
+
+
+def _numbered_grams(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, gram: int) -> tuple[np.ndarray, ...]:
+    """For every run of ``gram`` words in these stretches: a hash of it and its stretch, that stretch, and its start."""
+    counts = np.maximum(sizes - gram + 1, 0)
+    stretch, at = owners(counts), ranges(starts, counts)
+    return gram_hashes(words, at, gram) + stretch.astype(np.uint64), stretch, at
+
+
+def _best_of_each(value: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """In the order of the keys, the row with the highest value of each, on a tie the first."""
+    order = np.lexsort((-value, *keys[::-1]))
+    return order[changes(*(key[order] for key in keys))]
 
 
 def _indexes(items: pa.Table, strides: list[int], settings: LeakSettings) -> list[ItemIndex]:
@@ -143,8 +216,8 @@ def _search(docs: DataFrame, items: pa.Table, strides: list[int], settings: Leak
     return stored(docs.mapInArrow(search, schema), "leaks")
 
 
-def _weighted_items(items: DataFrame, settings: LeakSettings) -> tuple[DataFrame, int]:
-    """Each item's ``words``, and its ``terms`` with BM25 ``impacts`` that add up to 1; and the words of all items."""
+def _hashed_items(items: DataFrame) -> DataFrame:
+    """Each distinct ``item`` with the hashes of its ``words``, of which the first ``question_length`` ask."""
 
     @F.arrow_udf("array<bigint>")
     def hashed(text: pa.Array) -> pa.Array:
@@ -153,13 +226,17 @@ def _weighted_items(items: DataFrame, settings: LeakSettings) -> tuple[DataFrame
 
     parts = [hashed(F.col(name)).alias(name) for name in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *parts)
-    items = items.distinct().select(
+    return items.distinct().select(
         F.xxhash64("item_id", "question", F.size("question"), "answer").alias("item"),
         "item_id",
         F.size("question").alias("question_length"),
         F.concat("question", "answer").alias("words"),
     )
-    items = stored(items, "test-items").where(F.size("words") > 0)
+
+
+def _weighted_items(items: DataFrame, settings: LeakSettings) -> tuple[DataFrame, int]:
+    """Each item's ``words``, and its ``terms`` with BM25 ``impacts`` that add up to 1; and the words of all items."""
+    items = stored(_hashed_items(items), "test-items").where(F.size("words") > 0)
     n_items, n_words = items.agg(F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
 
     postings = items.select("item", F.size("words").alias("length"), F.explode("words").alias("term"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 
-from ledgercast.llm.arrays import bounds_of, distinct, owners, ranges, runs
+from ledgercast.llm.arrays import bounds_of, distinct, find, owners, ranges, runs
 
 # Impacts are whole multiples of one over this, rounded up, so that sums are exact and no bound falls short.
 IMPACT_SCALE = 1 << 20
+# The part of the threshold that an item's common terms may make up. More makes the lists shorter and candidates many.
+COMMON_SHARE = 0.8
 
 
 class InvertedIndex:
@@ -83,3 +85,39 @@ class InvertedIndex:
             staying[lead] = self._item.take(moved) < self._end
             cursors = np.sort(cursors[staying])
         return hits
+
+
+class TieredIndex:
+    """An index for one threshold, whose WAND cursors run only over the postings that a hit must have.
+
+    Each item's commonest terms, up to a part of the threshold, form a second tier (Rossi et al., 2013). They cannot
+    make a hit by themselves, but are most of what a query would walk through. Block-max WAND finds the items that
+    reach the rest of the threshold in the first tier, and only for those the second is added. No hit is lost.
+    """
+
+    def __init__(self, terms: np.ndarray, items: np.ndarray, impacts: np.ndarray, threshold: float):
+        self.terms, term, frequency = np.unique(terms, return_inverse=True, return_counts=True)
+        order = np.lexsort((impacts / frequency[term], items))
+        term, item, impact = term[order], items[order], np.ceil(impacts[order] * IMPACT_SCALE).astype(np.int64)
+        self._needed = max(1, int(threshold * IMPACT_SCALE))
+        self._common_at_most = int(COMMON_SHARE * self._needed)
+
+        so_far = bounds_of(impact)
+        common = so_far[1:] - so_far[np.searchsorted(item, item)] <= self._common_at_most
+        self._first_tier = InvertedIndex(term[~common], item[~common], impact[~common] / IMPACT_SCALE)
+        self._in_first_tier = find(self._first_tier.terms, np.arange(len(self.terms)))
+        self._item, self._term, self._impact = item[common], term[common], impact[common]
+
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> list[tuple[int, int, float]]:
+        """Every query, item and score that reaches the threshold; ``terms`` are positions in ``self.terms``."""
+        listed, least = self._in_first_tier[terms], (self._needed - self._common_at_most) / IMPACT_SCALE
+        if not (candidates := self._first_tier.search(queries[listed >= 0], listed[listed >= 0], least)):
+            return []
+        query, item, score = map(np.array, zip(*candidates))
+        first = np.searchsorted(self._item, item)
+        counts = np.searchsorted(self._item, item, side="right") - first
+        posting, candidate = ranges(first, counts), owners(counts)
+        asked = find(np.sort(queries << 32 | terms), query[candidate] << 32 | self._term[posting]) >= 0
+        score = score + np.bincount(candidate, self._impact[posting] * asked, len(item)) / IMPACT_SCALE
+        hit = score * IMPACT_SCALE >= self._needed
+        return list(zip(query[hit].tolist(), item[hit].tolist(), score[hit].tolist()))

@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgercast.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
+from ledgercast.llm.decontamination import LeakSettings, drop_contaminated, find_leaks, short_items
 from ledgercast.llm.queries import contaminated_documents
-from ledgercast.llm.wand import InvertedIndex
+from ledgercast.llm.wand import InvertedIndex, TieredIndex
 from tests.llm.samples import ODD_ROWS, edited, prose
 
 ITEMS = "item_id bigint, question string, answer string"
@@ -25,6 +25,8 @@ def test_wand_retrieves_exactly_the_items_above_the_threshold(block_size, thresh
     hits = InvertedIndex(terms, items, impacts[items, terms], block_size).search(*np.nonzero(asked), threshold)
     scores = asked @ impacts.T
     assert hits and sorted(hits) == [(*pair, scores[*pair]) for pair in np.argwhere(scores >= threshold)]
+    tiered = TieredIndex(terms, items, impacts[items, terms], threshold)
+    assert sorted(tiered.search(*np.nonzero(asked))) == sorted(hits)
 
 
 def test_leaks_are_found_wherever_they_lie(corpus, rows_of):
@@ -49,6 +51,16 @@ def test_leaks_are_found_wherever_they_lie(corpus, rows_of):
     assert set(overlaps.values()) == {(1, 1)}
 
 
+def test_a_question_or_an_answer_leaks_alone_and_a_single_word_does_not(corpus, rows_of):
+    question, answer = prose(20, "question"), prose(15, "answer")
+    items = rows_of(ITEMS, [(1, question, prose(60, 1)), (2, prose(70, 2), answer), (3, "Yes", None), (4, None, None)])
+    texts = [f"{prose(30, 3)} {question}", f"{answer} {prose(300, 4)}", "oh yes indeed", " ".join(answer.split()[:9])]
+    leaks = find_leaks(corpus(enumerate(texts)), items).drop("passage_start", "bm25", "overlap")
+    assert sorted(leaks.collect()) == [(0, 1, 1, 0), (1, 2, 0, 1)]
+    assert sorted(short_items(items).collect()) == [(3, 1), (4, 0)]
+    assert find_leaks(corpus(enumerate(texts)), items.where("item_id = 3")).isEmpty()
+
+
 def test_a_very_long_item_is_found_and_does_not_widen_the_passages_of_short_ones(corpus, rows_of):
     short, long = prose(24, "short").split(), prose(5_000, "long")
     # A sixth of the short item every 400 words: no passage of its own size holds more than that.

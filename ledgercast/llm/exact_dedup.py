@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm.corpus import WHITE_SPACE, lookup, stored, texts
-from ledgercast.sources.storage import absolute, commit_document, exists, read_document
+from ledgercast.llm.digest_table import DigestTable
 
 
 def text_digest(text: Column) -> Column:
@@ -16,36 +14,14 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "), 256))
 
 
-class DigestIndex:
-    """The digest of every text admitted so far, with the id of the document that stays for it.
+class DigestIndex(DigestTable):
+    """The digest of every text admitted so far, with the ``keep_id`` of the document that stays for it.
 
-    It is a Parquet table at ``path``, bucketed and sorted by digest, so that a delivery is merged against it bucket by
-    bucket and the index itself is never shuffled. ``buckets`` counts only when the index is new; allow about one per
-    ten million texts. The index takes one writer at a time.
+    It is bucketed and sorted by digest, so that a delivery is merged against it bucket by bucket.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
-        location = absolute(spark, path)
-        layout = f"{location}/_layout.json"
-        if not exists(spark, layout):
-            commit_document(spark, layout, {"buckets": buckets})
-        self._spark = spark
-        self._buckets = int(read_document(spark, layout)["buckets"])
-        self._name = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
-        literal = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._name} (digest BINARY, keep_id BIGINT) USING parquet
-                CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS LOCATION '{literal}'"""
-        )
-
-    def entries(self) -> DataFrame:
-        """The index as it is now: ``digest`` and ``keep_id``."""
-        self._spark.catalog.refreshTable(self._name)
-        return self._spark.table(self._name)
-
-    def merge(self, digests: DataFrame, how: str) -> DataFrame:
-        """Sort-merge join a table that has one row per ``digest`` with the index."""
-        return digests.repartition(self._buckets, "digest").join(self.entries().hint("merge"), "digest", how)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        super().__init__(spark, path, "keep_id", buckets)
 
     def admit(self, docs: DataFrame) -> DataFrame:
         """Deduplicate a delivery against itself and all earlier ones, and append its new digests to the index.
@@ -57,8 +33,9 @@ class DigestIndex:
         """
         digests = stored(texts(docs).select("doc_id", text_digest(F.col("text")).alias("digest")).distinct(), "digests")
         groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
-        groups = stored(groups, "digest-groups")
-        self.merge(groups, "left_anti").select("digest", "first_id").write.insertInto(self._name)
-        verdicts = lookup(digests, self.merge(groups, "inner"), "digest", spread_by="doc_id")
+        repeated, new = self.look_up(groups)
+        new = new.withColumnRenamed("first_id", "keep_id")
+        self.append(new.select("digest", "keep_id"))
+        verdicts = lookup(digests, new.unionByName(repeated.drop("first_id")), "digest", spread_by="doc_id")
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
         return verdicts.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")

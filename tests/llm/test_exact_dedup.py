@@ -1,11 +1,16 @@
 """The digest index."""
 
 import hashlib
+import json
+import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from ledgercast.llm import digest_table
+from ledgercast.llm.corpus import stored
 from ledgercast.llm.exact_dedup import DigestIndex
 from tests.llm.samples import prose
 
@@ -51,3 +56,33 @@ def test_the_index_is_merged_without_being_shuffled(spark, table, out, capsys):
     DigestIndex(spark, out, buckets=3).merge(table("digest binary", (b"a",)), "left_anti").explain()
     plan = capsys.readouterr().out
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_many_deliveries_equal_a_dictionary_and_leave_few_files(spark, corpus, out, monkeypatch):
+    for name, value in {"MIN_BUCKETS": 1, "FIRST_DIGESTS_PER_BUCKET": 12, "MAX_FILES_PER_BUCKET": 3}.items():
+        monkeypatch.setattr(digest_table, name, value)
+    draw, first_seen = random.Random(0), {}
+    for turn in range(4, 0, -1):
+        delivery = {100 * turn + n: draw.randrange(90) for n in range(40)}
+        sizes = Counter(delivery.values())
+        keepers = {doc_id: first_seen.setdefault(text, doc_id) for doc_id, text in delivery.items()}
+        expected = [(doc_id, keep, sizes[delivery[doc_id]], keep == doc_id) for doc_id, keep in keepers.items()]
+        docs = corpus((doc_id, f"text{' ' * draw.randint(1, 3)}{text}") for doc_id, text in delivery.items())
+        assert verdicts(DigestIndex(spark, out).admit(docs)) == sorted(expected, key=str)
+    assert json.loads(Path(out, "_layout.json").read_text()) == {"buckets": 3}
+    assert len(list(Path(out).glob("*.parquet"))) <= 9 and DigestIndex(spark, out).entries().count() == len(first_seen)
+
+
+def test_a_compacted_index_is_merged_once_without_being_sorted(spark, corpus, out, monkeypatch, capsys):
+    def explained(merged, name):
+        merged.explain()
+        return stored(merged, name)
+
+    index = DigestIndex(spark, out, buckets=2)
+    for first in (0, 20):
+        index.admit(corpus([(n, f"text {n}") for n in range(first, first + 20)]))
+    index.compact()
+    monkeypatch.setattr(digest_table, "stored", explained)
+    assert verdicts(index.admit(corpus([(99, "text 25")]))) == [(99, 25, 1, False)]
+    plan = capsys.readouterr().out
+    assert plan.count("Bucketed: true") == plan.count("SortMergeJoin") == plan.count("Sort [") == 1

@@ -6,25 +6,22 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import text_portions
 from ledgercast.llm.corpus import lookup, one_per_id, stored, texts
+from ledgercast.llm.digest_table import DigestTable
 from ledgercast.llm.tokenization import TokenizerFile
-from ledgercast.sources.files import empty_table
-from ledgercast.sources.storage import exists
-
-CACHE_SCHEMA = "digest binary, n_tokens bigint, tokenizer string"
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataFrame:
     """Per document ``doc_id``, ``n_bytes``, ``n_tokens``, and whether the count was ``cached`` before this call.
 
-    The table at ``cache`` holds counts by the digest of the tokenizer and that of the text, normalised as the tokenizer
-    itself does it. Of the documents that miss, one per digest is encoded, and its count is appended. Runs that fail
-    half-way or overlap leave the cache valid. An empty text has no tokens. Rows that share an id are one document,
-    and rows without one are left out.
+    The folder ``cache`` holds a table for each tokenizer's digest, with counts by the digest of the text, normalised as
+    the tokenizer itself does it. It is merged with once and never shuffled. Of the documents that miss, one per digest
+    is encoded, and its count is appended. Runs that fail half-way or overlap leave the cache valid. An empty text has
+    no tokens. Of rows that share an id the greatest text counts, and rows without one are left out.
     """
     spark, docs = docs.sparkSession, one_per_id(texts(docs))
     encoder, version = tokenizer.on_workers(spark), tokenizer.digest()
@@ -45,16 +42,11 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
     keys = docs.select("doc_id", n_bytes.alias("n_bytes"), content_digest("text").alias("digest"))
     keys = stored(keys, "content-digests")
     firsts = keys.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    misses = stored(firsts.join(cached_counts(spark, cache, version), "digest", "left_anti"), "cache-misses")
-    counted = docs.join(misses, "doc_id").select("digest", token_count("text").alias("n_tokens"))
-    counted.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache)
-
-    counts = cached_counts(spark, cache, version).join(misses.toDF("digest", "encoded_id"), "digest", "left")
-    answered = lookup(keys, counts, "digest", spread_by="doc_id")
-    return answered.select("doc_id", "n_bytes", "n_tokens", F.col("encoded_id").isNull().alias("cached"))
-
-
-def cached_counts(spark: SparkSession, cache: str, version: str) -> DataFrame:
-    """What the cache holds for the tokenizer with this digest: one ``n_tokens`` per ``digest``."""
-    held = spark.read.schema(CACHE_SCHEMA).parquet(cache) if exists(spark, cache) else empty_table(spark, CACHE_SCHEMA)
-    return held.where(F.col("tokenizer") == version).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    table = DigestTable(spark, f"{cache}/tokenizer={version}", "n_tokens")
+    hits, misses = table.look_up(firsts)
+    counted = stored(docs.join(misses, "doc_id").select("digest", token_count("text").alias("n_tokens")), "new-counts")
+    table.append(counted)
+
+    known = hits.select("digest", "n_tokens", F.lit(True).alias("cached")).distinct()
+    answered = lookup(keys, known.unionByName(counted.withColumn("cached", F.lit(False))), "digest", spread_by="doc_id")
+    return answered.select("doc_id", "n_bytes", "n_tokens", "cached")

@@ -71,8 +71,8 @@ def radius_bounds(points: np.ndarray, count: int) -> np.ndarray:
         if group.size > max(_NEARBY_POINTS, 2 * count):
             groups += _halves(points, group)
         elif group.size >= count:
-            distance = _distances(points[:, group], points[:, group])
-            bounds[group] = np.partition(distance, count - 1, axis=1)[:, count - 1]
+            nearby = points.take(group, axis=1)
+            bounds[group] = np.partition(_distances(nearby, nearby), count - 1, axis=1)[:, count - 1]
     return bounds
 
 
@@ -88,13 +88,14 @@ def nearest_within(
     pending = [(np.arange(queries.shape[1]), np.arange(points.shape[1]))] if queries.size else []
     while pending:
         asking, candidates = pending.pop()
-        offered = points[:, candidates]
-        reached = (offered >= low[:, asking].min(axis=1)[:, None]) & (offered <= high[:, asking].max(axis=1)[:, None])
+        offered = points.take(candidates, axis=1)
+        lowest, highest = low.take(asking, axis=1).min(axis=1), high.take(asking, axis=1).max(axis=1)
+        reached = (offered >= lowest[:, None]) & (offered <= highest[:, None])
         candidates = candidates[reached[0] & reached[1]]
         if asking.size > 1 and asking.size * candidates.size > BLOCK:
             pending += [(half, candidates) for half in _halves(queries, asking)]
         elif candidates.size:
-            distance = _distances(queries[:, asking], points[:, candidates])
+            distance = _distances(queries.take(asking, axis=1), points.take(candidates, axis=1))
             yield asking, candidates[smallest_columns(distance, min(count, candidates.size))]
 
 
@@ -105,10 +106,11 @@ def _box(points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _halves(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
-    inside, half = points[:, members], members.size // 2
+    inside, half = points.take(members, axis=1), members.size // 2
     order = np.argpartition(inside[np.ptp(inside, axis=1).argmax()], half)
     return [members[order[:half]], members[order[half:]]]
 
 
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.maximum(np.abs(queries[0, :, None] - points[0]), np.abs(queries[1, :, None] - points[1]))
+    across, along = queries[0, :, None] - points[0], queries[1, :, None] - points[1]
+    return np.maximum(np.abs(across, out=across), np.abs(along, out=along), out=across)

@@ -52,7 +52,7 @@ def test_the_lasso_writes_the_error_of_penalties_spanning_a_factor_of_a_thousand
 
 
 def test_holdout_training_writes_metrics_and_a_baseline_for_monitoring(spark, lagged, stored, out, monkeypatch):
-    monkeypatch.setitem(search.FALLBACKS, "random_forest", lambda: random_forest(trees=5))
+    monkeypatch.setitem(search.FALLBACKS, "random_forest", lambda depth: random_forest(5, depth))
     train_on_holdout(spark, stored(lagged, "lagged"), out)
     metrics = read_table(spark, f"{out}/metrics.json").dropna(subset=["mae", "rmse", "mape", "r2", "profit"])
     assert rows(metrics, "split", "n_rows", "key_rate") == [("train", 188, 0.21), ("validation", 48, 0.21)]

@@ -7,28 +7,32 @@ Blocks are planned as spans of documents, so no text moves until ``Mixture.block
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import named
-from ledgercast.llm.arrays import owners, ranges, scramble
-from ledgercast.llm.corpus import WHITE_SPACE, one_per_id, quotient, stored
+from ledgercast.llm.arrays import owners, portions, ranges, scramble
+from ledgercast.llm.corpus import WHITE_SPACE, lookup, one_per_id, quotient, stored
+from ledgercast.llm.shard_draws import draw_shards
+from ledgercast.operators.skew import Grouping, running_sum
 from ledgercast.session import task_count
 from ledgercast.sources.files import small_table
 
-# Targets are worked out on the submitting machine and broadcast, so the number of sources is checked against this.
-MAX_SOURCES = 100_000
+# The table of sources is broadcast while it is no larger than this, and joined with salt beyond.
+BROADCAST_BYTES = 8 << 20
 # A source's stream is made of this many lanes, filled side by side, so that no task sees all of a large source.
 LANES = 1024
+_SOURCE_OVERHEAD = 64
+_SLOTS_AT_ONCE = 1 << 18
+# Sums in fixed point do not depend on how the rows are partitioned.
+_WEIGHT_TYPE = "decimal(27, 12)"
 
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Mapping[str | None, float]]
+Weights = Mapping[str | None, float] | DataFrame | Callable[[Column], Column]
 
 
 def words() -> Column:
@@ -72,74 +76,68 @@ class Mixture:
         pieces = F.sort_array(F.collect_list(F.struct("at", piece.alias("tokens"))))
         return filled.groupBy("shard", "slot", "source").agg(F.flatten(pieces["tokens"]).alias("tokens"))
 
-    def resample(self) -> DataFrame:
-        """The mix as whole documents with all their columns, each as often as its middle token was drawn."""
+    def resample(self, copy_column: str | None = None) -> DataFrame:
+        """The mix as whole documents with all their columns, each as often as its middle token was drawn.
+
+        A ``copy_column`` numbers the repeats of each document from 0, and replaces a column of that name.
+        """
         middle = quotient(F.col("size"), 2) - F.col("start")
-        drawn = self.spans.join(self.sizes, "doc_id").where(middle.between(0, F.col("length") - 1)).select("doc_id")
+        drawn = self.spans.join(self.sizes, "doc_id").where(middle.between(0, F.col("length") - 1))
         rows = self.docs.select("doc_id", F.struct(*map(named, self.docs.columns)).alias("row"))
-        return rows.join(drawn, "doc_id").select("row.*")
+        copies = rows.join(drawn.groupBy("doc_id").count(), "doc_id")
+        copies = copies.select("row", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy"))
+        if copy_column is None:
+            return copies.select("row.*")
+        others = [F.col("row")[name].alias(name) for name in self.docs.columns if name != copy_column]
+        return copies.select(*others, F.col("copy").alias(copy_column))
 
 
 def mix_sources(
     docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings(), tokens: Column | None = None
 ) -> Mixture:
-    """Plan a mix in which each ``source`` gets its target number of tokens, to the nearest token.
+    """Plan a mix in which each ``source``, of any number, gets its target number of tokens, to the nearest token.
 
-    ``weights`` maps sources to weights, or makes that mapping from the sources found, sorted by code point. A null
-    source is a source like any other and comes last; one without a weight is not used. ``tokens`` is an array column,
-    by default the words. Blocks are full, but for the end of each pass over a source and of its target.
+    ``weights`` is a mapping, a table of ``source`` and ``weight`` whose repeated sources add up, or a function of a
+    source's number from 0 in code point order. Weights count to twelve decimals. A null source is a source like any
+    other and comes last; one without a weight is not used. ``tokens`` is an array column, by default the words.
+    Blocks are full, but for the end of each pass over a source and of its target.
 
     The plan depends on the documents and the arguments only. Nothing is taken from an empty text.
     Of rows that share an id the greatest text counts, and rows without one are left out.
     """
-    spark, docs, tokens = docs.sparkSession, one_per_id(docs), words() if tokens is None else tokens
+    docs, tokens = one_per_id(docs), words() if tokens is None else tokens
     size = F.coalesce(F.array_size(tokens), F.lit(0)).cast("long")
     sizes = stored(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")), "document-sizes")
+    sources = stored(capped_targets(_weighted_sources(sizes, weights), settings), "source-targets")
+    sizes = _with_sources(sizes, sources)
 
-    found = dict(sizes.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect())
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"More than {MAX_SOURCES} sources; group them before mixing.")
-    names = sorted(found, key=lambda name: (name is None, name))
-    totals, weight_of = [found[name] for name in names], weights(names) if callable(weights) else weights
-    targets = capped_targets(totals, [weight_of.get(name, 0) for name in names], settings)
-
-    rows = list(zip(names, range(len(names)), totals, targets))
-    sources = small_table(spark, rows, "name string, source_no bigint, source_size bigint, target double")
-    sizes = sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-
-    slots = _slots(spark, np.array(totals, np.int64), np.rint(targets).astype(np.int64), settings)
-    spans = slots.join(_packed(sizes, settings), ["source_no", "block"]).where(F.col("at") < F.col("wanted"))
+    spans = _slots(sources, settings).join(_packed(sizes, settings), ["source_no", "block"])
     length = F.least("length", F.col("wanted") - F.col("at")).alias("length")
-    spans = spans.select("shard", "slot", "at", "doc_id", "start", length)
+    spans = spans.where(F.col("at") < F.col("wanted")).select("shard", "slot", "at", "doc_id", "start", length)
     return Mixture(docs, tokens, sizes.drop("source_no"), spans)
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], settings: MixSettings) -> list[float]:
-    """Share the tokens out by weight. What a source cannot give within its epochs is shared again among the others."""
-    if min(weights, default=0) < 0:
-        raise ValueError("Weights must not be negative.")
-    weighted = {source: Fraction(weight) for source, weight in enumerate(weights) if weight}
-    tokens_left, weight_left = Fraction(settings.share) * sum(sizes), sum(weighted.values())
-    targets = [0.0] * len(sizes)
-    for source in sorted(weighted, key=lambda source: sizes[source] / weighted[source]):
-        target = min(tokens_left * weighted[source] / weight_left, settings.max_epochs * sizes[source])
-        targets[source], tokens_left, weight_left = float(target), tokens_left - target, weight_left - weighted[source]
-    return targets
-
-
-def shard_counts(quotas: np.ndarray, shard_blocks: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Shard by shard, the blocks that each source has given before, and those that it gives now.
+def capped_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Give each row of ``source_no``, ``source_size`` and ``weight`` its ``target`` in place of the weight.
 
-    The counts are multinomial, with odds in proportion to what is left of each quota. Draws beyond a quota are drawn
-    again, so chance moves blocks between shards but never changes a source's total.
+    Tokens are shared out by weight, and what a source cannot give within its epochs is shared again among the others.
+    Sources run out in the order of their size per weight. Each row works out what a unit of weight would get if just
+    those before it ran out. That rate rises as long as they really do and falls afterwards, so the highest is right.
     """
-    random, left = np.random.default_rng(seed), quotas.copy()
-    while left.any():
-        before, wanted = quotas - left, min(shard_blocks, left.sum())
-        while wanted:
-            drawn = np.minimum(random.multinomial(wanted, left / left.sum()), left)
-            left, wanted = left - drawn, wanted - drawn.sum()
-        yield before, quotas - left - before
+    size, weight = F.col("source_size"), F.col("weight")
+    total, usable, lightest = sources.agg(F.sum(size), F.sum(F.when(weight > 0, size)), F.min(weight)).first()
+    if (lightest or 0) < 0:
+        raise ValueError("Weights must not be negative.")
+    if not usable:
+        return sources.withColumn("target", F.lit(0.0)).drop("weight")
+
+    weighted = sources.where(weight > 0).withColumn("scarcity", -size / weight.cast("double"))
+    lasting = _running_sums(weighted, ["scarcity", "source_no"], size_left=size, weight_left=weight)
+    tokens = float(settings.share * total) - settings.max_epochs * (usable - F.col("size_left"))
+    rates = lasting.select(tokens.alias("tokens_left"), F.col("weight_left").cast("double"))
+    tokens_left, weight_left = rates.orderBy(-F.col("tokens_left") / F.col("weight_left"), "weight_left").first()
+    target = F.least(tokens_left * weight.cast("double") / weight_left, settings.max_epochs * size)
+    return sources.withColumn("target", target).drop("weight")
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -162,6 +160,44 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return image.astype(np.int64)
 
 
+def _running_sums(rows: DataFrame, order: list[str], **values: Column) -> DataFrame:
+    """Add sums up to each row of the whole table, which is cut into ranges if it is too long for one task."""
+    rows = rows.withColumn("whole", F.lit(0))
+    sums = {name: running_sum(value) for name, value in values.items()}
+    return Grouping.measure(rows, ["whole"]).with_running(rows, order, **sums).drop("whole")
+
+
+def _source_key() -> Column:
+    """The source in a form that joins also where it is null."""
+    return F.array(F.col("source").cast("string"))
+
+
+def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """Per ``source`` its ``source_no``, ``source_size`` and ``weight``."""
+    totals = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    ranked = _running_sums(totals.withColumn("unnamed", F.isnull("source")), ["unnamed", "source"], rank=F.lit(1))
+    sources = ranked.select("source", (F.col("rank") - 1).alias("source_no"), "source_size")
+    if isinstance(weights, Mapping):
+        rows = [(name, float(weight)) for name, weight in weights.items()]
+        weights = small_table(sizes.sparkSession, rows, "source string, weight double")
+    if isinstance(weights, DataFrame):
+        summed = F.sum(F.col("weight").cast(_WEIGHT_TYPE)).alias("weight")
+        given = weights.groupBy(_source_key().alias("key")).agg(summed)
+        sources = sources.withColumn("key", _source_key()).join(given, "key", "left").drop("key")
+    else:
+        sources = sources.withColumn("weight", weights(F.col("source_no")))
+    return sources.withColumn("weight", F.coalesce("weight", F.lit(0)).cast(_WEIGHT_TYPE))
+
+
+def _with_sources(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each document with the row of its source."""
+    table_bytes = sources.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + _SOURCE_OVERHEAD)).first()[0]
+    sizes, sources = sizes.withColumn("key", _source_key()), sources.withColumn("key", _source_key()).drop("source")
+    if (table_bytes or 0) <= BROADCAST_BYTES:
+        return sizes.join(F.broadcast(sources), "key").drop("key")
+    return stored(lookup(sizes, sources, "key", spread_by="doc_id").drop("key"), "document-sources")
+
+
 def _packed(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     """The spans of documents in each ``block`` of each source."""
     laid = sizes.where("size > 0").select("source_no", "doc_id", "size")
@@ -186,33 +222,42 @@ def _packed(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     )
 
 
-def _slots(spark: SparkSession, sizes: np.ndarray, targets: np.ndarray, settings: MixSettings) -> DataFrame:
+def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """For each ``slot`` of each ``shard`` its source, its ``block``, and how many tokens of that are ``wanted``."""
     width, seed = settings.block_tokens, settings.seed
-    per_epoch = -(-sizes // width)
-    epochs, rest = np.divmod(targets, np.maximum(sizes, 1))
-    quotas = epochs * per_epoch - (-rest // width)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Every task replays the same seeded draws up to its own shards, which come in ascending order.
-        replay = enumerate(shard_counts(quotas, settings.shard_blocks, seed))
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            before, counts = next(drawn for number, drawn in replay if number == shard)
-            source = owners(counts)
-            epoch, turn = np.divmod(ranges(before, counts), per_epoch[source])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for drawn in (batch[part] for batch in batches for part in portions(batch["count"].to_numpy(), _SLOTS_AT_ONCE)):
+            counts = drawn["count"].to_numpy()
+            shard, source, size, target, before, first, filled = map(np.asarray, drawn.take(owners(counts)).columns[1:])
+            step = ranges(0, counts)
+            epoch, turn = np.divmod(before + step, -(-size // width))
             key = scramble(scramble(source + (seed << 32)) + epoch.astype(np.uint64))
             yield pa.record_batch(
                 {
-                    "shard": np.full(len(source), shard),
-                    "slot": np.random.default_rng([seed, 1, shard]).permutation(len(source)),
+                    "shard": shard,
+                    "slot": permuted(first + step, filled, scramble(~(shard + (seed << 32)))),
                     "source_no": source,
-                    "block": permuted(turn, sizes[source] // width, key),
-                    "wanted": np.minimum(width, targets[source] - epoch * sizes[source] - turn * width),
+                    "block": permuted(turn, size // width, key),
+                    "wanted": np.minimum(width, target - epoch * size - turn * width),
                 }
             )
 
-    shards = math.ceil(quotas.sum() / settings.shard_blocks)
-    numbers = spark.range(shards, numPartitions=max(1, min(shards, task_count(spark))))
-    slots = numbers.mapInArrow(draw, "shard bigint, slot bigint, source_no bigint, block bigint, wanted bigint")
+    def blocks_for(tokens: Column) -> Column:
+        return quotient(tokens + width - 1, width)
+
+    used = sources.select("source_no", "source_size", F.rint("target").cast("long").alias("target")).where("target > 0")
+    epochs, rest = quotient(F.col("target"), F.col("source_size")), F.col("target") % F.col("source_size")
+    quotas = used.select("source_no", (epochs * blocks_for(F.col("source_size")) + blocks_for(rest)).alias("quota"))
+    draws = stored(draw_shards(quotas, settings.shard_blocks, seed), "shard-draws")
+    draws = lookup(draws, used, "source_no", spread_by="shard").repartition(task_count(sources.sparkSession), "shard")
+
+    in_shard = Window.partitionBy("shard")
+    placed = draws.select(
+        *("count", "shard", "source_no", "source_size", "target", "before"),
+        (F.sum("count").over(in_shard.orderBy("source_no")) - F.col("count")).alias("first"),
+        F.sum("count").over(in_shard).alias("filled"),
+    )
+    slots = placed.mapInArrow(fill, "shard bigint, slot bigint, source_no bigint, block bigint, wanted bigint")
     # Spark would judge this table by its tiny input, and broadcast it.
     return slots.hint("merge")

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,9 +73,9 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_weights(sources: Sequence[str | None]) -> dict[str | None, float]:
-    """The weight of each of the sorted sources."""
-    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+def source_weights(number: Column) -> Column:
+    """The weight of the source that has this number in the order of their names."""
+    return F.lit(list(SOURCE_WEIGHTS))[number % len(SOURCE_WEIGHTS)]
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

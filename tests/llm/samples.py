@@ -2,6 +2,8 @@
 
 import random
 
+import xxhash
+
 _SYLLABLES = "ba do fé gi ku la mi no pu ra si tö ve wu xa zo".split()
 
 
@@ -23,6 +25,15 @@ def documents_of(rows):
     return dict(sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None))
 
 
+def spark_hash(*values):
+    """What Spark's ``xxhash64`` gives for texts and NumPy integers."""
+    state = 42
+    for value in values:
+        if value is not None:
+            state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value.tobytes(), state)
+    return state - (state >> 63 << 64)
+
+
 ODD_ROWS = [
     (-5, None),
     (1001, ""),

@@ -5,15 +5,87 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgercast.llm.mixing import MixSettings, capped_targets, mix_sources, permuted, shard_counts
+from ledgercast.llm.arrays import scramble
+from ledgercast.llm.mixing import LANES, MixSettings, capped_targets, mix_sources, permuted
 from ledgercast.llm.queries import source_mix, source_weights
+from ledgercast.llm.shard_draws import draw_shards, shard_counts
+from tests.llm.samples import ODD_ROWS, documents_of, spark_hash
 
 DOCS = "doc_id bigint, text string, source string"
 
 
-def test_excess_is_shared_again_until_no_target_is_too_high():
-    assert capped_targets([10, 90, 500, 400, 0], [5, 2, 1, 3, 9], MixSettings()) == [30, 270, 175, 525, 0]
-    assert capped_targets([10, 90], [1, 0], MixSettings(share=0.5)) == [30, 0]
+def reshared(sizes, weights, epochs=3):
+    """Targets by sharing the excess again and again."""
+    capped = np.zeros(len(sizes), dtype=bool)
+    while True:
+        rate = (sizes.sum() - epochs * sizes[capped].sum()) / weights[~capped].sum()
+        targets = np.where(capped, epochs * sizes, weights * rate)
+        if not (targets > epochs * sizes).any():
+            return targets
+        capped |= targets > epochs * sizes
+
+
+def test_excess_is_shared_again_until_no_target_is_too_high(table):
+    def targets(sizes, weights, settings):
+        sources = table("source_no long, source_size long, weight long", *zip(range(len(sizes)), sizes, weights))
+        return [row.target for row in sorted(capped_targets(sources, settings).collect())]
+
+    assert targets([10, 90, 500, 400, 0], [5, 2, 1, 3, 9], MixSettings()) == [30, 270, 175, 525, 0]
+    assert targets([10, 90], [1, 0], MixSettings(share=0.5)) == [30, 0]
+    with pytest.raises(ValueError, match="negative"):
+        targets([10, 90], [1, -1], MixSettings())
+
+
+def test_a_table_of_very_many_sources_meets_every_target(spark):
+    source = "CASE WHEN id < 130000 THEN format_string('s%06d', id) END AS source"
+    docs = spark.range(190_000).selectExpr("id AS doc_id", "repeat('w ', int(id % 11)) AS text", source)
+    found = mix_sources(docs, source_weights).usage().toPandas()
+    sources = found.groupby("source", dropna=False).agg({"size": "sum", "taken": "sum", "target": "first"})
+    assert len(found) == 190_000 and len(sources) == 130_001 and (found.taken <= 3 * found["size"]).all()
+    assert np.allclose(sources.target, reshared(sources["size"].to_numpy(), np.resize([5, 2, 1], len(sources))))
+    assert np.array_equal(sources.taken, np.rint(sources.target))
+
+
+def test_draws_through_a_tree_of_families_are_multinomial_too(table):
+    quotas = {0: 60_000, 5: 0, 6: 30_000, 7: 10_050}
+    drawn = draw_shards(table("source_no long, quota long", *quotas.items()), 100, seed=3, family_size=2).toPandas()
+    drawn = drawn.sort_values("shard")
+    assert np.array_equal(drawn.before, drawn.groupby("source_no")["count"].cumsum() - drawn["count"])
+    counts = drawn.pivot(index="shard", columns="source_no", values="count").fillna(0).to_numpy()
+    assert counts.sum(axis=0).tolist() == [60_000, 30_000, 10_050]
+    assert counts.sum(axis=1).tolist() == [100] * 1000 + [50]
+    assert counts[:500].var(axis=0) == pytest.approx([24, 21, 9], rel=0.25)
+
+
+def test_blocks_equal_a_plain_replay_of_packing_and_drawing(rows_of, table):
+    def permutation(size, key):
+        return permuted(np.arange(size), np.full(size, size), np.repeat(key, size))
+
+    def blocks_of(number, ids, target):
+        in_lanes = sorted(ids, key=lambda i: (spark_hash(np.int64(i), np.int32(0)) % LANES, i))
+        stream, blocks = [token for i in in_lanes for token in tokens[i]], []
+        for epoch in range(3):
+            full = permutation(len(stream) // 64, scramble(scramble(np.array([number])) + np.uint64(epoch)))
+            for block in [*full, len(full)]:
+                blocks.append(stream[64 * block : 64 * block + min(64, target)])
+                target -= len(blocks[-1])
+        return [block for block in blocks if block]
+
+    texts = [(n, " ".join(f"{n}:{k}" for k in range(n * 7 % 300))) for n in range(120)] + ODD_ROWS
+    tokens = {i: [word.decode() for word in text.encode().split()] for i, text in documents_of(texts).items()}
+    members = [[i for i in tokens if i % 3 == number] for number in range(3)]
+    targets = reshared(np.array([sum(len(tokens[i]) for i in ids) for ids in members]), np.array([5, 8, 1]))
+    queues = [blocks_of(number, members[number], round(targets[number])) for number in range(3)]
+    expected = {}
+    for shard, drawn in enumerate(shard_counts(np.array([len(queue) for queue in queues]), 500, seed=0)):
+        taken = [block for queue, before, count in zip(queues, *drawn) for block in queue[before : before + count]]
+        slots = permutation(len(taken), scramble(np.array([~shard])))
+        expected |= {(shard, slot): block for slot, block in zip(slots, taken)}
+
+    docs = rows_of(DOCS, [(i, text, ("a", "b", None)[(i or 0) % 3]) for i, text in texts])
+    weights = table("source string, weight int", ("a", 2), ("a", 3), ("b", 8), (None, 1), ("absent", 4))
+    found = mix_sources(docs, weights, MixSettings(block_tokens=64, shard_blocks=500)).blocks().collect()
+    assert {(block.shard, block.slot): block.tokens for block in found} == expected
 
 
 def test_shard_counts_vary_like_multinomial_draws_and_end_on_the_quotas():
@@ -52,6 +124,8 @@ def test_blocks_hold_the_target_tokens_of_each_source(rows_of):
     assert {row.doc_id: row.taken for row in again.usage().collect()} == {n: taken[n] for n in [*sizes, 200]}
     copies = Counter(row.doc_id for row in mixture.resample().collect())
     assert copies == Counter({n: drawn[f"{n}:{size // 2}"] for n, (size, _) in sizes.items()})
+    numbered = mixture.resample("count").select("doc_id", "count").collect()
+    assert sorted(numbered) == sorted((n, copy) for n, count in copies.items() for copy in range(count))
 
 
 def test_nothing_to_mix(rows_of):

@@ -9,19 +9,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import bind, named
-from ledgercast.llm.corpus import ids_are_unique, quotient
+from ledgercast.llm.corpus import quotient, stored
 
 # Charged to every record besides its texts, which also bounds the records of a bucket.
 RECORD_OVERHEAD = 256
 _COPIES_AT_ONCE = 1 << 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 64 << 20) -> DataFrame:
     """Put the records in a uniformly random order, and cut that into shards whose counts are at most one apart.
 
-    A seeded hash of ``doc_id`` scatters the records over as many buckets as it takes to keep them near
-    ``bucket_bytes``. Each bucket is then shuffled in its own task, so the records cross the network once. The order
-    depends on the records and the arguments only, not on the cluster or on how the input is partitioned.
+    A seeded hash of its content and its number among equal rows scatters each record over as many buckets as it takes
+    to keep them near ``bucket_bytes``. Each bucket is then shuffled in its own task, so the records cross the network
+    once. Only a table with wholly equal rows needs a shuffle before that, of one row of each kind, to number them; a
+    column that numbers the repeats spares it. The order depends on the records and the arguments only, not on the
+    cluster or on how the input is partitioned.
 
     Returns every record with ``shard`` and ``slot`` (gapless from 0), which replace columns of those names. Repeated
     rows, and rows that share or lack an id, each get a slot and are scattered independently of each other.
@@ -29,18 +32,25 @@ def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 0, bucket_b
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     records = records.drop("shard", "slot")
-    count, total_bytes = records.agg(F.count("*"), F.sum(_record_bytes(records))).first()
-    buckets = max(shards, math.ceil((total_bytes or 0) / bucket_bytes))
-
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "identity"), F.lit(buckets)).cast("int")
-    scattered = _identified(records).withColumn("bucket", bucket)
-    arrival = Window.partitionBy("bucket").orderBy("identity")
+    rows = records.select(_digest(records).alias("digest"), F.struct(*map(named, records.columns)).alias("record"))
+    kinds = records.select(_digest(records).alias("digest"), _record_bytes(records).alias("bytes")).groupBy("digest")
+    kinds = stored(kinds.agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes")), "record-digests")
+    count, total_bytes, most_copies = kinds.agg(F.sum("count"), F.sum("bytes"), F.max("count")).fillna(0).first()
+    buckets = max(shards, math.ceil(total_bytes / bucket_bytes))
+
+    if most_copies > 1:
+        rows = _numbered_copies(rows.groupBy("digest", "record").count())
+    else:
+        rows = rows.withColumn("copy", F.lit(0).cast("long"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "digest", "copy"), F.lit(buckets)).cast("int")
+    scattered, census = rows.withColumn("bucket", bucket), _numbered_copies(kinds).select(bucket.alias("bucket"))
+    arrival = Window.partitionBy("bucket").orderBy("digest.high", "digest.low", "copy")
     numbered = scattered.repartitionById(buckets, "bucket").withColumn("index", F.row_number().over(arrival) - 1)
 
     position = F.col("first") + F.col("places")[F.col("index")]
     shard = quotient(position * shards, max(count, 1))
     slot = position - quotient(shard * count + shards - 1, shards)
-    placed = numbered.join(_permutations(scattered, buckets, seed).hint("merge"), "bucket")
+    placed = numbered.join(_permutations(census, buckets, seed).hint("merge"), "bucket")
     placed = placed.select("record.*", shard.cast("int").alias("shard"), slot.alias("slot"))
     return placed.sortWithinPartitions("shard", "slot")
 
@@ -95,21 +105,26 @@ def fisher_yates(size: Column, pick: Callable[[Column], Column]) -> Column:
     )
 
 
-def _identified(records: DataFrame) -> DataFrame:
-    """Each ``record`` with an ``identity``: its id, or else a hash of its content and its number among equal rows."""
-    record = F.struct(*map(named, records.columns)).alias("record")
-    if ids_are_unique(records):
-        return records.select(F.col("doc_id").alias("identity"), record)
+def _digest(records: DataFrame) -> Column:
+    """128 bits that follow from all columns. Hashes pass over nulls and refuse maps, so both are spelled out."""
+    parts = []
+    for name, kind in records.dtypes:
+        is_nested = kind.startswith(("array", "map", "struct", "variant"))
+        parts += [F.isnull(named(name)), F.to_json(named(name), _EXACT_TIMES) if is_nested else named(name)]
+    return F.struct(F.xxhash64(F.lit(0), *parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
+
+
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times, with its number as ``copy``."""
     first, last = F.col("first"), F.col("count") - 1
-    counted = records.select(record).groupBy("record").count().withColumn("content", F.xxhash64(F.to_json("record")))
     batches = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
     copies = batches.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))))
-    return copies.select(F.xxhash64("content", "copy").alias("identity"), "record")
+    return copies.drop("first", "count")
 
 
-def _permutations(scattered: DataFrame, buckets: int, seed: int) -> DataFrame:
+def _permutations(census: DataFrame, buckets: int, seed: int) -> DataFrame:
     """Per bucket, the records in all buckets before it and the place of each of its own."""
-    sizes = scattered.groupBy("bucket").agg(F.count("*").alias("size"))
+    sizes = census.groupBy("bucket").agg(F.count("*").alias("size"))
     sizes = sizes.withColumn("first", F.sum("size").over(Window.orderBy("bucket")) - F.col("size"))
     places = fisher_yates(F.col("size"), lambda i: F.pmod(F.xxhash64(F.lit(seed), "bucket", i), i + 1))
     return sizes.repartitionById(buckets, "bucket").select("bucket", "first", places.alias("places"))

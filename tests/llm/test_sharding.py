@@ -8,12 +8,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.llm.queries import shuffled_shards
 from ledgercast.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from ledgercast.sources.files import small_table
-from tests.llm.samples import ODD_ROWS
+from tests.llm.samples import ODD_ROWS, spark_hash
 
 
 def in_order(shuffled, shards):
@@ -25,6 +26,36 @@ def in_order(shuffled, shards):
     return rows
 
 
+def replayed(rows, buckets, seed):
+    """The rows in the order that plain scattering and swapping gives."""
+    scattered, seed = [[] for _ in range(buckets)], np.int32(seed)
+    for (doc_id, text), count in Counter(rows).items():
+        content = np.int32(doc_id is None), None if doc_id is None else np.int64(doc_id), np.int32(text is None), text
+        for copy in range(count):
+            identity = *(spark_hash(np.int32(half), *content) for half in (0, 1)), copy
+            scattered[spark_hash(seed, *np.array(identity)) % buckets].append((identity, (doc_id, text)))
+    for number, bucket in enumerate(scattered):
+        bucket.sort()
+        for i in range(len(bucket)):
+            j = spark_hash(seed, np.int32(number), np.int64(i)) % (i + 1)
+            bucket[i], bucket[j] = bucket[j], bucket[i]
+    return [row for bucket in scattered for _, row in bucket]
+
+
+@pytest.mark.parametrize("more", [[], [*ODD_ROWS, *[(7, "text 7")] * 40]])
+def test_shards_and_slots_equal_a_plain_replay(table, more):
+    rows = [(n, f"text {n}") for n in range(400)] + more
+    found = in_order(shuffle_into_shards(table("doc_id bigint, text string", *rows), 5, seed=9), 5)
+    assert [(row.doc_id, row.text) for row in found] == replayed(rows, 5, seed=9)
+
+
+def test_numbered_repeats_cross_the_network_once(spark):
+    records = spark.range(300).selectExpr("id % 100 AS doc_id", "string(id % 100) AS text", "id DIV 100 AS copy")
+    plan = spark._jvm.PythonSQLUtils.explainString(shuffle_into_shards(records, 4)._jdf.queryExecution(), "formatted")
+    exchanges = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
+    assert sum("record#" in step or "text#" in step for step in exchanges) == 1
+
+
 def test_traced_swaps_equal_real_swaps(spark):
     draw = random.Random(0)
     cases = [list(picks) for size in range(1, 6) for picks in product(*(range(i + 1) for i in range(size)))]

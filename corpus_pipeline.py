@@ -62,10 +62,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to shared storage and read back by the next stage."""
+    return stored(_last_stage(spark, sf_dir), STAGES[-1][0])
+
+
+def _last_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of the last stage, not yet written, on the written results of the others."""
+    *earlier, (_, last) = STAGES
     docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
@@ -73,5 +79,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the shards")
     options = parser.parse_args()
-    ordered = run(build_session(), options.data_dir).repartitionByRange("shard", "slot")
-    write_shards(ordered.sortWithinPartitions("shard", "slot"), options.output)
+    write_shards(_last_stage(build_session(), options.data_dir), options.output)

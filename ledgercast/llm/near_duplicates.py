@@ -6,7 +6,8 @@ target recall. What it met is verified on the shingle sets.
 
 The subtrees at which the search ends are independent, and are what Spark distributes. A crowded one is cut into
 blocks, and each pair of blocks is a *tile* for one task. Pairs of documents exist only inside tiles: a tile reports
-how many links it found for each member, and which members they connect.
+how many links it found for each member, and which members they connect. Near copies of one template are proved to be
+linked in one pass, as a clique, and are never paired.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate, cycle
 
 import numpy as np
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import binary_array, document_slices, flat_bytes, owners, portions, ranges, runs
+from ledgercast.llm.cliques import find_cliques
 from ledgercast.llm.components import connected_components, local_roots
 from ledgercast.llm.corpus import lookup, one_per_id, stored, texts
 from ledgercast.llm.minhash import TREE_DEPTH, intersections, shingle_sets, signatures
@@ -52,6 +55,11 @@ class JoinSettings:
         if not 0 < self.threshold <= 1 or self.chance_to_miss([1] * self.trees) > self._allowed_misses(0.99):
             raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at {self.threshold}.")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the fraction that was meant, so that a pair exactly at it is linked."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def chance_to_miss(self, depths: list[int]) -> float:
         """The probability that a pair at the threshold shares a prefix of these depths in no tree."""
         return math.prod(1 - self.threshold**depth for depth in depths)
@@ -65,7 +73,7 @@ class JoinSettings:
 
     def least_agreement(self) -> int:
         """Pairs whose signatures agree in fewer bytes are not verified, which takes 1% of the allowed misses."""
-        size, p = self.trees * TREE_DEPTH, Fraction(self.threshold).limit_denominator(10**6)
+        size, p = self.trees * TREE_DEPTH, self.exact_threshold
         at_most = accumulate(math.comb(size, k) * p**k * (1 - p) ** (size - k) for k in range(size + 1))
         return next(k for k, chance in enumerate(at_most) if chance > self._allowed_misses(0.01))
 
@@ -78,14 +86,20 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
     Words are runs without white space, in any case. Texts too short for a shingle are linked if their words are equal,
     so all empty texts form a class. Documents with equal sets enter the forest as one, and are counted as links without
-    being paired. Within a group of *different* texts that are all alike the comparisons are quadratic, as exact link
-    counts demand, and spread over tiles.
+    being paired. So are the members of a clique, which keeps a huge group of near copies linear. Only the texts that
+    stray too far from such a group's core are compared with all of it, in tiles, as exact link counts demand.
     Of rows that share an id the greatest text counts, and rows without one are left out.
     """
     forest = Forest(one_per_id(texts(docs)), settings)
-    verified = forest.verify(forest.leaves.withColumn("others", F.sequence(F.lit(0), F.col("blocks") - 1)))
-    links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
-    judged = forest.classes(connected_components(verified.drop("links"))).join(links, "set_id", "left")
+    crowded, leaves = forest.leaves.where("blocks > 1"), forest.leaves.where("blocks = 1")
+    leaves = leaves.withColumn("others", F.array("block"))
+    if not crowded.isEmpty():
+        forest.form_cliques(crowded)
+        unproved = _across_classes(crowded, forest.sets.select("set_id", "clique"), settings)
+        leaves = leaves.unionByName(stored(unproved.select(leaves.columns), "unproved-leaves"))
+    found = forest.verify(leaves).unionByName(_links_in_cliques(forest.sets))
+    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+    judged = forest.classes(connected_components(found.drop("links"))).join(links, "set_id", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     return forest.per_document(judged.select("digest", "class_id", n_links.alias("n_links")))
 
@@ -111,6 +125,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 class Forest:
     """The forest of a corpus with unique ids. Each distinct shingle set enters once, under its smallest id.
 
+    ``sets`` gives each its ``clique``, within which nothing is compared; at first that is the set alone.
     ``leaves`` lists the sets that share a ``subtree`` with another, each with its ``block`` among the ``blocks`` there.
     """
 
@@ -118,8 +133,16 @@ class Forest:
         self._texts, self._search = docs.toDF("set_id", "text"), TileSearch(settings)
         self._sketches = stored(_sketches(docs, settings), "minhash-sketches")
         equal = self._sketches.groupBy("digest", "size", "signature")
-        self._sets = stored(equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")), "shingle-sets")
-        self.leaves = stored(_shared_leaves(self._sets, settings), "forest-leaves")
+        sets = stored(equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")), "shingle-sets")
+        self._settings, self.sets = settings, sets.withColumn("clique", F.col("set_id"))
+        self.leaves = stored(_shared_leaves(sets, settings), "forest-leaves")
+
+    def form_cliques(self, crowded: DataFrame) -> None:
+        """Unite those sets of the ``crowded`` leaves that are provably all linked."""
+        settings, blocks_for = self._settings, partial(_blocks_for, settings=self._settings)
+        cliques = find_cliques(crowded, self._texts, settings.exact_threshold, settings.shingle_words, blocks_for)
+        united = self.sets.drop("clique").join(stored(cliques, "clique-members"), "set_id", "left")
+        self.sets = united.withColumn("clique", F.coalesce("clique", "set_id"))
 
     def verify(self, leaves: DataFrame) -> DataFrame:
         """Let each leaf's block meet its ``others``. Per tile and linked set: ``set_id``, ``links`` and ``root``.
@@ -127,12 +150,12 @@ class Forest:
         Tiles are searched on signatures first, so that texts are fetched only for the members that meet a candidate.
         """
         own, other = F.col("block"), F.col("other")
-        members = leaves.drop("size").join(self._sets, "set_id").withColumn("other", F.explode("others"))
+        members = leaves.drop("size").join(self.sets, "set_id").withColumn("other", F.explode("others"))
         members = members.select(
             F.xxhash64("subtree", "tree", F.least(own, other), F.greatest(own, other)).alias("tile"),
             # Tells the two blocks of a tile apart, and is 0 where a block meets itself.
             F.signum(own - other).cast("int").alias("side"),
-            *("tree", "set_id", "size", "copies", "signature"),
+            *("tree", "set_id", "clique", "size", "copies", "signature"),
         )
         involved = stored(_by_tile(members).mapInArrow(self._search.screen, members.schema), "tile-members")
         with_texts = _by_tile(involved.join(self._texts, "set_id"))
@@ -140,7 +163,7 @@ class Forest:
 
     def classes(self, roots: DataFrame) -> DataFrame:
         """The sets with their ``class_id``, given the components of their links."""
-        rooted = self._sets.join(roots.toDF("set_id", "root"), "set_id", "left")
+        rooted = self.sets.join(roots.toDF("set_id", "root"), "set_id", "left")
         return rooted.withColumn("class_id", F.coalesce("root", "set_id"))
 
     def per_document(self, findings: DataFrame) -> DataFrame:
@@ -185,6 +208,14 @@ def _shared_leaves(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return leaves.join(shared, ["subtree", "salt"]).drop("salt").withColumn("block", _block_among(F.col("blocks")))
 
 
+def _links_in_cliques(sets: DataFrame) -> DataFrame:
+    """For each set that shares its clique, what a tile would report: ``set_id``, ``links`` and ``root``."""
+    sets = sets.select("set_id", "clique", "copies")
+    totals = sets.groupBy("clique").agg(F.count("*").alias("sets"), F.sum("copies").alias("documents"))
+    members = lookup(sets, totals.where("sets > 1"), "clique", spread_by="set_id")
+    return stored(members.selectExpr("set_id", "documents - copies AS links", "clique AS root"), "clique-links")
+
+
 def _across_classes(leaves: DataFrame, roots: DataFrame, settings: JoinSettings) -> DataFrame:
     """Cut subtrees anew. The largest class in each gets blocks of its own, which meet only those of the outsiders."""
     leaves = leaves.join(roots.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.nvl("root", "set_id"))
@@ -225,7 +256,7 @@ class TileSearch:
     def __init__(self, settings: JoinSettings):
         self._settings, self._least_agreement = settings, settings.least_agreement()
         self._shortest = np.array(settings.shortest_prefixes())
-        self._threshold = Fraction(settings.threshold).limit_denominator(10**6)
+        self._threshold = settings.exact_threshold
 
     def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The members that have a candidate in their tile."""
@@ -258,11 +289,12 @@ class TileSearch:
 
     def _candidates(self, tiles: pa.RecordBatch) -> np.ndarray:
         """The pairs of rows to verify here. A pair that meets in several trees belongs to that of its longest match."""
-        tree, side, size = (tiles[name].to_numpy() for name in ("tree", "side", "size"))
+        tree, side, size, clique = (tiles[name].to_numpy() for name in ("tree", "side", "size", "clique"))
         symbols = flat_bytes(tiles["signature"])[0].reshape(tiles.num_rows, -1)
         labels = symbols.view(">u8").astype(np.uint64)
         found = [np.zeros((2, 0), np.int32)]
         for pairs in _climb(tiles["tile"].to_numpy(), labels[np.arange(len(tree)), tree], self._shortest[tree]):
+            pairs = pairs[:, clique[pairs[0]] != clique[pairs[1]]]
             sizes = size[pairs]
             pairs = pairs[:, (side[pairs].sum(axis=0) == 0) & self._reaches(sizes.min(axis=0), sizes.max(axis=0))]
             pairs = pairs[:, np.argmin(labels[pairs[0]] ^ labels[pairs[1]], axis=1) == tree[pairs[0]]]

@@ -1,12 +1,14 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgercast.llm.cliques import within_reach
 from ledgercast.llm.components import connected_components, local_roots
 from ledgercast.llm.minhash import shingle_sets, signatures
 from ledgercast.llm.near_duplicates import Forest, JoinSettings, drop_near_duplicates, jaccard_classes
@@ -56,6 +58,27 @@ def test_dropping_finds_the_same_classes_without_comparing_a_crowd_with_itself(c
     assert len(tile_rows) == 2 and sum(tile_rows) < 3 * 32 * len(texts)
 
 
+def test_links_in_a_crowd_are_counted_without_comparing_it_with_itself(corpus, monkeypatch):
+    def counting(forest, leaves, verify=Forest.verify):
+        tile_rows.append(leaves.selectExpr("sum(size(others))").first()[0])
+        return verify(forest, leaves)
+
+    crowd, other, tile_rows = prose(200, "crowd"), prose(120, "other"), []
+    texts = [edited(crowd, 200, n) for n in range(300)] + [edited(other, 120, n) for n in range(100)]
+    texts = dict(enumerate([*texts, *texts[:30], *(edited(crowd, 50, n) for n in range(3))]))
+    monkeypatch.setattr(Forest, "verify", counting)
+    found = jaccard_classes(corpus(texts.items()), JoinSettings(block_documents=8))
+    assert sorted(found.collect()) == brute_force(texts)
+    assert sum(tile_rows) < 2 * 32 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_all_sets_within_reach_of_a_core_are_linked(threshold):
+    sets = [np.array(one) for size in range(6, 14) for one in combinations(range(13), size)]
+    close = [set(one) for one, near in zip(sets, within_reach(sets, np.arange(10), threshold)) if near]
+    assert threshold <= min(Fraction(len(a & b), len(a | b)) for a in close for b in close) < threshold + 0.05
+
+
 def test_a_lower_threshold_climbs_higher(spark, corpus):
     settings = JoinSettings(threshold=0.5, shingle_words=2)
     assert max(settings.shortest_prefixes()) < min(JoinSettings().shortest_prefixes())

@@ -29,6 +29,45 @@ def test_wand_retrieves_exactly_the_items_above_the_threshold(block_size, thresh
     assert sorted(tiered.search(*np.nonzero(asked))) == sorted(hits)
 
 
+def exhaustive_leaks(texts, items):
+    """Score and verify every item in every passage: the best overlap of each leak, by document and item."""
+    items = {i: (question.split(), answer.split()) for i, question, answer in items}
+    holding = Counter(word for question, answer in items.values() for word in {*question, *answer})
+    lengths = [len(question + answer) for question, answer in items.values()]
+
+    def score(entry, item, passage):
+        damping = 0.3 + 0.9 * len(item) * len(lengths) / sum(lengths)
+        idf = {word: math.log1p((len(items) - holding[word] + 0.5) / (holding[word] + 0.5)) for word in entry}
+        weights = {word: idf[word] * item.count(word) / (item.count(word) + damping) for word in idf}
+        return sum(weight for word, weight in weights.items() if word in passage) / sum(weights.values())
+
+    def covered(part, grams):
+        return len({at + k for at in range(len(part) - 3) if tuple(part[at : at + 4]) in grams for k in range(4)})
+
+    stride, leaks = max(lengths), {}
+    for doc_id, words in ((doc_id, text.split()) for doc_id, text in texts):
+        for passage in (words[at : at + 2 * stride] for at in range(0, max(1, len(words) - stride), stride)):
+            grams = set(zip(passage, passage[1:], passage[2:], passage[3:]))
+            for item_id, (question, answer) in items.items():
+                whole, found = question + answer, [covered(part, grams) for part in (question, answer)]
+                entries = [(whole, sum(found), 0.5), *zip((question, answer), found, (0.7, 0.8))]
+                entries = [entry for entry in entries if len(entry[0]) >= 8]
+                verified = any(count / len(part) >= least for part, count, least in entries)
+                if verified and any(score(part, whole, passage) >= least for part, _, least in entries):
+                    leaks[doc_id, item_id] = max(leaks.get((doc_id, item_id), 0), sum(found) / len(whole))
+    return leaks
+
+
+def test_excerpts_of_every_length_are_judged_like_an_exhaustive_search(corpus, rows_of):
+    items = [(n, prose(12 + 3 * n, f"question {n}"), prose(30 - 3 * n, f"answer {n}")) for n in range(9)]
+    words = [f"{question} {answer}".split() for _, question, answer in items]
+    excerpts = [" ".join(cut) for item in words for n in range(8, 42) for cut in (item[:n], item[-n:])]
+    texts = [(n, f"{prose(n % 90, n)} {one} {prose(50, -n)} {excerpts[n - 100]}") for n, one in enumerate(excerpts)]
+    leaks, expected = find_leaks(corpus(texts), rows_of(ITEMS, items)).collect(), exhaustive_leaks(texts, items)
+    assert {(row.doc_id, row.item_id): row.overlap for row in leaks} == expected
+    assert len(texts) < len(leaks) == len(expected) < 2 * len(texts)
+
+
 def test_leaks_are_found_wherever_they_lie(corpus, rows_of):
     items = [(n, prose(20 + n, f"question {n}"), prose(6, f"answer {n}")) for n in range(20)]
     items += [items[0], (20, prose(15, "open"), None), (21, None, None), (22, "?!", ""), (23, prose(12, "sum"), "42")]

@@ -88,6 +88,14 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("series_id", "feature", "correlation", "mutual_info", "combined_score", "score_rank", kept)
 
 
+def top_features_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best predictors for a model that all series share, by correlation and pooled mutual information."""
+    ledger, state = location(data_dir, "ledger_days"), run_folder(spark, "pooled-selection")
+    scores = jobs.fit_selection(spark, ledger, state, PREDICTORS, pooled=True, max_features=TOP_FEATURES)
+    measures = "correlation", "mutual_info", "combined_score", "score_rank"
+    return scores.select("feature", *measures, "selected", "drop_reason")
+
+
 def knn_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nearest-neighbour entropy score of each series' joint income and outcome."""
     return information.joint_entropy(load(spark, data_dir, "ledger_days"), ["income", "outcome"])

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import named, require_columns
+from ledgercast.operators import splits
 from ledgercast.operators.evaluation import accuracy_report
 from ledgercast.operators.models import registry as versions
 from ledgercast.operators.models import scoring
+from ledgercast.operators.models.challenge import challenge_verdicts, paired_errors
 from ledgercast.operators.models.external import ExternalModel
-from ledgercast.operators.models.registry import SERIES
+from ledgercast.operators.models.registry import CHAMPION, SERIES
 from ledgercast.panel import LEDGER
 from ledgercast.plans.serving.jobs import open_registry
 from ledgercast.plans.side_inputs import read_side_inputs
@@ -85,6 +87,46 @@ def evaluate_predictor(
     )[0]
 
 
+def challenge_with_predictor(
+    spark: SparkSession,
+    source: str,
+    model: ExternalModel,
+    registry: str,
+    output: str,
+    validation_share: float = splits.VALIDATION_SHARE,
+    min_days: int = 5,
+    min_improvement: float = 0.0,
+    covariates: str | None = None,
+    tax_calendar: str | None = None,
+) -> DataFrame:
+    """Register a predictor, and let it take over each series whose latest days it forecasts no worse than its model.
+
+    Both are scored on the last ``validation_share`` of the labelled days. The winner becomes the champion, also where
+    that is the old model, since a series without a champion would be served by the newly registered loser. A rerun
+    changes nothing. The verdicts go to ``<output>/challenges/<name>.parquet``.
+    """
+    ledger, sides = read_table(spark, source), read_side_inputs(spark, covariates, tax_calendar)
+    require_columns(ledger, [*LEDGER.index, LEDGER.target, *model.feature_state.own_columns])
+    offered = register_predictor(model, ledger, registry, f"{output}/models")
+    table, known = open_registry(spark, registry, series=offered)
+    is_offered = F.col("model_uri").eqNullSafe(absolute(spark, f"{output}/models/{model.name}"))
+    rivals = known.where(~is_offered | versions.has_alias(CHAMPION))
+    candidates, incumbents = versions.serving_models(offered), versions.serving_models(rivals)
+
+    scored = concurrently(
+        spark,
+        lambda: scoring.score_ledger(ledger, candidates, model.feature_state.lookback, sides),
+        lambda: scoring.score_ledger(ledger, incumbents, versions.lookback_of(rivals), sides),
+    )
+    latest_days = splits.numbered(splits.labelled(ledger)).where(~splits.is_early(validation_share))
+    judged = challenge_verdicts(candidates, incumbents, paired_errors(latest_days, *scored), min_days, min_improvement)
+    verdicts = write_table(judged, f"{output}/challenges/{model.name}.parquet")
+    moves = verdicts.where("alias_moves").selectExpr(SERIES, "champion_version AS candidate_version", "true AS promote")
+    if not moves.isEmpty():
+        table.commit(versions.apply_verdicts(known, moves))
+    return verdicts
+
+
 def _log_once(scored: DataFrame, name: str, output: str) -> None:
     """Log the successes at the present time, but for those that an earlier run has logged since the registration."""
     spark, now = scored.sparkSession, F.lit(datetime.now(timezone.utc))

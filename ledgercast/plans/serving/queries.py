@@ -12,7 +12,7 @@ from ledgercast.operators.models import registry
 from ledgercast.operators.models.external import ExternalModel
 from ledgercast.operators.models.scoring import FEATURES_ENDPOINT, HISTORY_ENDPOINT
 from ledgercast.plans.serving import jobs
-from ledgercast.plans.serving.external import evaluate_predictor
+from ledgercast.plans.serving.external import challenge_with_predictor, evaluate_predictor
 from ledgercast.sources.storage import run_folder
 from ledgercast.sources.tables import load, location
 
@@ -28,6 +28,16 @@ class CappedPlan:
         return cap * np.tanh((inputs.planned_in - inputs.planned_out) / cap) - 0.05 * inputs.is_payroll_day
 
 
+class MiddleGuess:
+    """A rule that shrugs off spikes: the median of the balance seven rows back and the means of the last 7 and 30."""
+
+    signature = {"target_lag_7": "double", "target_rolling_mean_7": "double", "target_rolling_mean_30": "double"}
+
+    def predict(self, inputs: pd.DataFrame) -> pd.Series:
+        """One balance per row."""
+        return inputs.median(axis=1)
+
+
 def list_recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' ten latest training runs, with their metrics, versions and aliases."""
     runs = registry.recent_runs(load(spark, data_dir, "model_versions"))
@@ -75,6 +85,17 @@ def evaluate_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("series_id", "n_scored", "n_refused", "mean_prediction", "n_rows", "mae", "rmse", "mape", "r2")
 
 
+def serve_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let an outside predictor challenge each series' model on its latest days, and forecast with the winner."""
+    output, model = run_folder(spark, "challenge"), ExternalModel("middle-guess", MiddleGuess(), MiddleGuess.signature)
+    ledger, copy = location(data_dir, "ledger_days"), f"{output}/registry.versioned"
+    jobs.create_registry(spark, copy, seed=location(data_dir, "model_versions"))
+    verdicts = challenge_with_predictor(spark, ledger, model, copy, output)
+    served = verdicts.join(jobs.forecast(spark, ledger, copy, f"{output}/predictions"), "series_id")
+    compared = "n_days", "candidate_mae", "incumbent_mae", "promote", "reason"
+    return served.select("series_id", *compared, "model.model_version", "forecast_date", "prediction", "error")
+
+
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's balance of every series, from its stored history and serving model."""
     ledger, versions = location(data_dir, "ledger_days"), location(data_dir, "model_versions")

@@ -1,6 +1,7 @@
 """Neighbours across partitions, and the panel-wide measures built on them, against all pairs of points."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from ledgercast.functions.distributions import digamma, hashed_normal
 from ledgercast.operators.selection.cells import CellTree, nearest_within, radius_bounds
 from ledgercast.operators.selection.pooled import PooledPoints
 from ledgercast.operators.skew import GROUP_ROWS_SETTING
-from ledgercast.plans.selection.queries import panel_information_scores
+from ledgercast.plans.selection.queries import panel_information_scores, top_features_pooled
 from ledgercast.sources.tables import PREDICTORS
 from tests import brute_force
 from tests.samples import day, each_series, rows
@@ -80,6 +81,18 @@ def test_scores_of_the_sample(spark, data_dir):
         assert found[name].mutual_info == pytest.approx(another_draw, abs=0.005 + 2 / len(points) ** 0.5)
 
 
+def test_the_panel_keeps_its_three_best_features(spark, data_dir):
+    labelled = [days.dropna(subset="balance") for _, days in each_series(data_dir)]
+    early = pd.concat([days[: max(1, int(0.8 * len(days)))] for days in labelled], ignore_index=True)
+    found = top_features_pooled(spark, data_dir).toPandas().set_index("feature")
+    ranked = found.dropna(subset="score_rank").sort_values("score_rank")
+    measures = ranked[["correlation", "mutual_info"]]
+    assert np.allclose(ranked.correlation, early[ranked.index].astype(float).corrwith(early.balance).abs())
+    assert np.allclose(ranked.combined_score, ((measures - measures.min()) / np.ptp(measures, axis=0)).mean(axis=1))
+    assert ranked.combined_score.is_monotonic_decreasing and set(found.index) == set(PREDICTORS)
+    assert set(found.index[found.selected]) == set(ranked.index[:3]) and set(ranked.drop_reason[3:]) == {"max_features"}
+
+
 @settings(deadline=None, max_examples=40)
 @given(st.integers(0, 10**6), st.integers(1, 700), st.integers(1, 6), st.sampled_from([0, 1, 9]))
 def test_the_search_of_a_cell_equals_sorting_all_distances(seed, n, count, digits):

@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 
+from ledgercast.ml import releases
 from ledgercast.plans.features import jobs as features
 from ledgercast.plans.ingest import jobs as ingest
 from ledgercast.plans.monitoring import jobs as monitoring
@@ -32,6 +33,7 @@ JOBS: tuple[Callable, ...] = (
     features.build_feature_table,
     features.build_research_table,
     features.build_intraday_table,
+    features.update_intraday_table,
     features.standardize_columns,
     features.impute_medians,
     features.relabel_features,
@@ -59,6 +61,7 @@ JOBS: tuple[Callable, ...] = (
     serving.replay_validation,
     serving.forecast,
     serving.forecast_with_bundle,
+    releases.release_bundle,
     serving.score_requests,
     monitoring.check_data,
     monitoring.check_predictions,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.ml import stages
 from ledgercast.operators.features.history import Lookback
@@ -78,6 +78,12 @@ def with_side_inputs(bundle: PipelineModel, covariates: str | None, tax_calendar
     return PipelineModel([features.copy({param: path for param, path in given.items() if path}), *others])
 
 
+def forecast_after_history(bundle: PipelineModel, days: DataFrame, earlier: str) -> DataFrame:
+    """Forecast days that each bring their own history in the array ``earlier``, as from the whole ledger."""
+    features, *others = bundle.stages
+    return PipelineModel(others).transform(features.after_history(days, earlier))
+
+
 def save_bundle(spark: SparkSession, bundle: PipelineModel, path: str) -> None:
     """Save a bundle as one folder. Its manifest, with the signature and the size of every file, is written last.
 

@@ -70,12 +70,24 @@ class FeatureBuilderModel(FittedStage, _WithSideInputs):
     state: FeatureState
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        state, sides = self.state, self._sides_for(dataset)
+        has_all = F.expr(" AND ".join(f"{quote(name)} IS NOT NULL" for name in state.columns))
+        return state.transform(nullify_non_finite(dataset), sides).withColumn(COMPLETE, has_all)
+
+    def after_history(self, days: DataFrame, earlier: str) -> DataFrame:
+        """The same features for days that each bring the targets before them, oldest first, in the array ``earlier``."""
+        state, panel, sides = self.state, self.state.panel, self._sides_for(days)
+        rows = nullify_non_finite(align_columns(days, [*panel.index, panel.target, *state.own_columns, earlier]))
+        described = state.describe_days(state.lookback.over_array(rows, earlier), sides, panel.time)
+        return align_columns(described, [*panel.index, *state.columns, panel.target])
+
+    def _sides_for(self, dataset: DataFrame) -> SideInputs:
+        """The side inputs, once they and the dataset are seen to have all that the features were fitted with."""
         state, sides = self.state, self._sides(dataset.sparkSession)
         require_columns(dataset, [*state.panel.index, state.panel.target, *state.own_columns])
         if absent := state.absent_sides(sides, state.columns):
             raise ValueError(f"The features were fitted with inputs that are not given: {', '.join(absent)}")
-        has_all = F.expr(" AND ".join(f"{quote(name)} IS NOT NULL" for name in state.columns))
-        return state.transform(nullify_non_finite(dataset), sides).withColumn(COMPLETE, has_all)
+        return sides
 
     def save_fitted(self, spark: SparkSession, path: str) -> None:
         """Write the feature state, with a copy of any scaling per series."""

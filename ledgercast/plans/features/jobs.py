@@ -14,13 +14,14 @@ from ledgercast.operators.features.builder import FeatureState
 from ledgercast.operators.features.covariates import DAY, DailyTable, SideInputs
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.features.intraday import Timeline, clean_instants, intraday_features, rejected_instants
+from ledgercast.operators.features.intraday_store import IntradayStore
 from ledgercast.operators.features.labels import label_from_tail
 from ledgercast.operators.features.research import FLOWS, research_features
 from ledgercast.panel import LEDGER, Panel
 from ledgercast.plans.side_inputs import read_covariates, read_side_inputs
 from ledgercast.session import concurrently
 from ledgercast.sources.files import read_table, write_table
-from ledgercast.sources.storage import write_document
+from ledgercast.sources.storage import write_document, write_folder
 
 
 def fit_feature_state(
@@ -140,6 +141,28 @@ def build_intraday_table(
     return write_table(intraday_features(cleaned, timeline, lookback), f"{output}/features.parquet")
 
 
+def update_intraday_table(
+    raw: DataFrame,
+    output: str,
+    delivery: int,
+    time: str,
+    target: str,
+    sequence: str,
+    keys: tuple[str, ...] = (),
+    lookback: Lookback = Lookback(),
+) -> DataFrame:
+    """Upsert a numbered delivery into stored intraday features, rewriting only the days that it can change.
+
+    The result is that of ``build_intraday_table`` on all deliveries so far. Their numbers must rise, and running one
+    again changes nothing. Rows without a time go to ``quarantine/delivery=<number>``.
+    """
+    spark, timeline = raw.sparkSession, Timeline(time, target, sequence, keys)
+    store = IntradayStore(spark, output, timeline, lookback)
+    store.upsert(raw, delivery)
+    write_folder(spark, f"{output}/quarantine/delivery={delivery}", rejected_instants(raw, timeline).write.parquet)
+    return store.read()
+
+
 def standardize_columns(
     spark: SparkSession, source: str, state: str, refit: bool = True, panel: Panel = LEDGER
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgercast.functions.calendar import first_whole_day
+from ledgercast.ml.releases import release_bundle
+from ledgercast.operators.features.history import Lookback
+from ledgercast.operators.features.intraday import Timeline
+from ledgercast.operators.features.intraday_store import IntradayStore
 from ledgercast.operators.models.registry import champion_changes
+from ledgercast.operators.models.search import SearchSettings
 from ledgercast.operators.monitoring.anomalies import fit_detectors, save_detectors
 from ledgercast.operators.monitoring.predictions import frozen_bins
 from ledgercast.panel import LEDGER
+from ledgercast.plans.training.jobs import train_bundle
+from ledgercast.session import concurrently
 from ledgercast.sources.files import write_table
 from ledgercast.sources.storage import materialize, run_folder
 from ledgercast.sources.tables import AMOUNTS, MONITORING_START, load, location
-from ledgercast.streaming import actuals, detectors, ledger, monitoring, scoring
+from ledgercast.streaming import actuals, bundles, detectors, intraday, ledger, monitoring, scoring
 from ledgercast.streaming.runtime import replay, time_cuts, time_slices
 
+# The first day of each bundle, and its features of the past: a week of rows at first, and then two months.
+BUNDLE_TERMS = {
+    MONITORING_START: Lookback((1, 2, 7), (3, 7)),
+    MONITORING_START + timedelta(days=45): Lookback((1, 2, 7, 28), (7, 60)),
+}
+BUNDLE_SEARCH = SearchSettings(time_budget=30.0)
+
 
 def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ledger that upserting the raw feed, batch by batch, builds from nothing."""
@@ -77,6 +92,36 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_day_outcomes(spark, output).withColumn("error", error).drop(LEDGER.target, "outcome")
 
 
+def stream_bundle_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger day, forecast on arrival by the bundle then released, which was fitted on the days before its term."""
+    output, days = run_folder(spark, "stream-bundles"), load(spark, data_dir, "ledger_days")
+    schedule, sides = f"{output}/schedule", [location(data_dir, name) for name in ("macro_rates", "tax_calendar")]
+    saved = {since: f"{output}/bundle-{since}" for since in BUNDLE_TERMS}
+
+    def train(since: date) -> None:
+        earlier = days.where(F.col(LEDGER.time) < since)
+        train_bundle(earlier, saved[since], *sides, BUNDLE_TERMS[since], search=BUNDLE_SEARCH)
+
+    concurrently(spark, *[partial(train, since) for since in saved])
+    launch = partial(bundles.start_bundle_scoring, schedule=schedule, output=output)
+    eves = [(since - date(1970, 1, 1)).days - 1 for since in saved]
+    history, *terms = time_slices(days.select(*LEDGER.index, LEDGER.target), F.unix_date(LEDGER.time), eves)
+    replay(launch, output, [history])
+    for since, arriving in zip(saved, terms):
+        release_bundle(spark, saved[since], schedule, since)
+        replay(launch, output, [arriving])
+    outcomes = bundles.read_bundle_outcomes(spark, output)
+    return outcomes.withColumn("missing_features", F.array_join("missing_features", ","))
+
+
+def stream_intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of all events as one series, kept current while the events arrive in the order of their ids."""
+    output, timeline = run_folder(spark, "stream-intraday"), Timeline("ts", "value", "event_id")
+    arriving = time_slices(load(spark, data_dir, "events"), F.col(timeline.sequence))
+    replay(partial(intraday.start_intraday_features, output=output, timeline=timeline), output, arriving)
+    return IntradayStore(spark, output, timeline).read()
+
+
 def stream_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, moments and drift of the prediction stream per series and UTC day."""
     output = run_folder(spark, "stream-monitor")

@@ -88,7 +88,7 @@ def start_day_scoring(
         scored = scoring.score_after_history(served, LEDGER.time, features, sides).withColumns(
             {"model_version": F.col("model.model_version"), "outcome": F.coalesce("error", F.lit("scored"))}
         )
-        outcomes = conform(scored, DAY_OUTCOMES).unionByName(conform(_set_aside(batch, accepted), DAY_OUTCOMES))
+        outcomes = conform(scored, DAY_OUTCOMES).unionByName(conform(set_aside(batch, accepted), DAY_OUTCOMES))
         by_outcome = outcomes.write.partitionBy("outcome")
         concurrently(
             spark,
@@ -110,6 +110,13 @@ def read_day_forecasts(spark: SparkSession, output: str, outcome: str = "scored"
     return read_day_outcomes(spark, output).where(F.col("outcome") == outcome).drop("lookback", "outcome")
 
 
+def set_aside(batch: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The rows of a batch that were not accepted, with the ``outcome`` invalid or late."""
+    unplaced = F.col(SERIES).isNull() | F.col(LEDGER.time).isNull()
+    others = batch.exceptAll(accepted.select(batch.columns))
+    return others.withColumn("outcome", F.when(unplaced, "invalid").otherwise("late"))
+
+
 def _serving_terms(batch: DataFrame, registry: str, promotions: str | None) -> DataFrame:
     """For the series of a batch: each ``model``, the day ``since`` which it serves, and its ``lookback`` in rows."""
     versions = read_for_series(registry, batch)
@@ -118,9 +125,3 @@ def _serving_terms(batch: DataFrame, registry: str, promotions: str | None) -> D
     else:
         terms = champion_terms(read_for_series(promotions, batch), versions)
     return terms.withColumn("lookback", rows_needed(F.col("model.model_inputs.feature")))
-
-
-def _set_aside(batch: DataFrame, accepted: DataFrame) -> DataFrame:
-    unplaced = F.col(SERIES).isNull() | F.col(LEDGER.time).isNull()
-    others = batch.exceptAll(accepted.select(batch.columns))
-    return others.withColumn("outcome", F.when(unplaced, "invalid").otherwise("late"))

@@ -8,8 +8,10 @@ that repeats itself would compress well with any dictionary.
 
 from __future__ import annotations
 
+from base64 import b64decode, b64encode
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import text_portions
 from ledgercast.llm.corpus import per_worker, texts
+from ledgercast.sources.storage import commit_document, read_document
 
 UNDETERMINED = "und"
 # A text is encoded in chunks of this size, each on its own, so that it never outweighs the dictionary.
@@ -58,6 +61,18 @@ class LanguageModel:
     dictionaries: dict[str, bytes]
     settings: LanguageSettings = LanguageSettings()
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a saved model, so that later deliveries are judged like the first."""
+        saved = read_document(spark, path)
+        dictionaries = {language: b64decode(content) for language, content in saved["dictionaries"]}
+        return cls(dictionaries, LanguageSettings(**saved["settings"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file, which appears whole or not at all. It holds words of the examples."""
+        dictionaries = [(language, b64encode(content).decode()) for language, content in self.dictionaries.items()]
+        commit_document(spark, path, {"settings": asdict(self.settings), "dictionaries": dictionaries})
+
     def identify(self, spark: SparkSession, text: Column) -> Column:
         """A struct with the verdict on a text, which depends on nothing else in its row.
 
@@ -119,6 +134,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts(docs).select("doc_id", F.inline(F.array(model.identify(docs.sparkSession, F.col("text")))))
 
 
+def keep_languages(docs: DataFrame, model: LanguageModel, languages: Collection[str]) -> DataFrame:
+    """The rows whose text is in one of these languages, unchanged and each judged by itself.
+
+    Rejected verdicts, null texts and those without a letter stay only if ``und`` is among the languages. A language
+    that the model does not know is an error, since its texts would all be lost.
+    """
+    if unknown := set(languages) - {*model.dictionaries, UNDETERMINED}:
+        raise ValueError(f"The model has no dictionary for {sorted(unknown)}")
+    return docs.where(model.identify(docs.sparkSession, F.col("text"))["language"].isin(*languages))
+
+
 def distinct_words(text: pa.Array) -> list[bytes]:
     """Each text as its different runs of letters, in lower case and between spaces; empty if it has no letter."""
     lowered = pc.utf8_lower(pc.replace_substring_regex(text, _OTHER_NON_LETTERS, " ")).cast(pa.large_binary())

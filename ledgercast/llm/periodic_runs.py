@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgercast.llm.arrays import bounds_of, document_slices, list_array, ranges, runs
-from ledgercast.llm.corpus import texts
+from ledgercast.llm.arrays import bounds_of, document_slices, list_array, ranges, runs, text_portions
+from ledgercast.llm.corpus import WHITE_SPACE, texts
 from ledgercast.llm.lyndon import maximal_repetitions
 
 RUNS_SCHEMA = """
     doc_id bigint, n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>,
     collapsed string"""
 
+_WORD_END = re.compile(rf"(?<=[^{WHITE_SPACE}])(?![^{WHITE_SPACE}])")
+
 
 def find_runs(docs: DataFrame, min_words: int = 6, min_exponent: int = 4) -> DataFrame:
     """Per document its ``n_words``, its ``runs`` by start and period, and its text with them ``collapsed``.
@@ -35,10 +40,7 @@ def find_runs(docs: DataFrame, min_words: int = 6, min_exponent: int = 4) -> Dat
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, text in document_slices(batches):
             words, doc = _words(text)
-            symbols = words.dictionary_encode().indices.to_numpy().astype(np.int64)
-            start, length, period = _runs_within_documents(symbols, doc, min_words, min_exponent)
-            kept = np.ones(len(words), dtype=bool)
-            kept[ranges(start + period, length - period)] = False
+            start, length, period, kept = _runs_and_kept_words(words, doc, min_words, min_exponent)
 
             n_words, n_kept, n_runs = (np.bincount(rows, minlength=len(text)) for rows in (doc, doc[kept], doc[start]))
             in_document = start - bounds_of(n_words)[doc[start]]
@@ -50,6 +52,31 @@ def find_runs(docs: DataFrame, min_words: int = 6, min_exponent: int = 4) -> Dat
     return texts(docs).mapInArrow(scan, RUNS_SCHEMA)
 
 
+def collapse_runs(docs: DataFrame, min_words: int = 6, min_exponent: int = 4) -> DataFrame:
+    """The same rows and columns, with each run in ``text`` cut to its first period and the layout kept.
+
+    The words that :func:`find_runs` leaves out of its collapsed text go, each with the white space before it. So a text
+    without a run, a null one too, is unchanged. Each row is treated by itself, without a shuffle.
+    """
+    if min_exponent < 2:
+        raise ValueError("A run has at least two periods.")
+
+    def shortened(text: pa.Array) -> list[str | None]:
+        words, doc = _words(text.fill_null(""))
+        start, _, _, kept = _runs_and_kept_words(words, doc, min_words, min_exponent)
+        result, bounds = text.to_pylist(), bounds_of(np.bincount(doc, minlength=len(text)))
+        for row in np.unique(doc[start]).tolist():
+            *spaced_words, ending = _WORD_END.split(result[row])
+            result[row] = "".join(compress(spaced_words, kept[bounds[row] : bounds[row + 1]])) + ending
+        return result
+
+    @F.arrow_udf("string")
+    def collapsed(text: pa.Array) -> pa.Array:
+        return pa.array([one for part in text_portions(text.fill_null("")) for one in shortened(text[part])], text.type)
+
+    return docs.withColumn("text", collapsed("text"))
+
+
 def repeating_stretches(symbols: np.ndarray, doc: np.ndarray, min_words: int, min_exponent: int) -> np.ndarray:
     """The starts and lengths of the only stretches that can hold a run.
 
@@ -64,6 +91,15 @@ def repeating_stretches(symbols: np.ndarray, doc: np.ndarray, min_words: int, mi
     return np.stack((starts, pairs + 1))[:, may_continue[starts] & (pairs + 1 >= min_words)]
 
 
+def _runs_and_kept_words(words: pa.Array, doc: np.ndarray, min_words: int, min_exponent: int) -> tuple[np.ndarray, ...]:
+    """The starts, lengths and periods of the runs, and for each word whether no run holds it after its first period."""
+    symbols = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    start, length, period = _runs_within_documents(symbols, doc, min_words, min_exponent)
+    kept = np.ones(len(words), dtype=bool)
+    kept[ranges(start + period, length - period)] = False
+    return start, length, period, kept
+
+
 def _runs_within_documents(symbols: np.ndarray, doc: np.ndarray, min_words: int, min_exponent: int) -> np.ndarray:
     """The starts, lengths and periods of the runs. The stretches are searched as one, each closed by its own symbol."""
     starts, lengths = repeating_stretches(symbols, doc, min_words, min_exponent)

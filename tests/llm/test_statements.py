@@ -11,11 +11,15 @@ from tests.comparison import assert_same_rows
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.exact_duplicates, statements.EXACT_DUPLICATES_SQL), (queries.url_verdicts, statements.URL_VERDICTS_SQL)],
-    ids=["exact_duplicates", "url_verdicts"],
+    [
+        (queries.exact_duplicates, statements.EXACT_DUPLICATES_SQL),
+        (queries.url_verdicts, statements.URL_VERDICTS_SQL),
+        (queries.embedding_clusters, statements.EMBEDDING_CLUSTERS_SQL),
+    ],
+    ids=["exact_duplicates", "url_verdicts", "embedding_clusters"],
 )
 def test_a_query_equals_its_statement(spark, data_dir, query, sql):
     with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "embeddings"):
             connection.read_parquet(location(data_dir, name)).create_view(name)
         assert_same_rows(query(spark, data_dir).toArrow(), pa.table(connection.sql(sql)))

@@ -75,7 +75,7 @@ class FeatureBuilderModel(FittedStage, _WithSideInputs):
         return state.transform(nullify_non_finite(dataset), sides).withColumn(COMPLETE, has_all)
 
     def after_history(self, days: DataFrame, earlier: str) -> DataFrame:
-        """The same features for days that each bring the targets before them, oldest first, in the array ``earlier``."""
+        """The same features for days that each bring the targets before them, oldest first, in ``earlier``."""
         state, panel, sides = self.state, self.state.panel, self._sides_for(days)
         rows = nullify_non_finite(align_columns(days, [*panel.index, panel.target, *state.own_columns, earlier]))
         described = state.describe_days(state.lookback.over_array(rows, earlier), sides, panel.time)

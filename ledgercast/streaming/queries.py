@@ -93,7 +93,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bundle_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ledger day, forecast on arrival by the bundle then released, which was fitted on the days before its term."""
+    """Each ledger day, forecast on arrival by the bundle then released, fitted on the days before its term."""
     output, days = run_folder(spark, "stream-bundles"), load(spark, data_dir, "ledger_days")
     schedule, sides = f"{output}/schedule", [location(data_dir, name) for name in ("macro_rates", "tax_calendar")]
     saved = {since: f"{output}/bundle-{since}" for since in BUNDLE_TERMS}

@@ -1,5 +1,7 @@
 """Neighbours across partitions, and the panel-wide measures built on them, against all pairs of points."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,6 +14,7 @@ from ledgercast.operators.selection.cells import CellTree, nearest_within, radiu
 from ledgercast.operators.selection.pooled import PooledPoints
 from ledgercast.operators.skew import GROUP_ROWS_SETTING
 from ledgercast.plans.selection.queries import panel_information_scores, top_features_pooled
+from ledgercast.sources.storage import shared_folder
 from ledgercast.sources.tables import PREDICTORS
 from tests import brute_force
 from tests.samples import day, each_series, rows
@@ -60,6 +63,25 @@ def test_cells_of_any_size_give_the_true_neighbours(table, small_cells):
     assert information == {"constant": None, "empty": None} and entropy["empty"] is None
 
 
+def test_planes_scored_in_turns_get_the_same_scores(table, monkeypatch):
+    pooled = PooledPoints.of(table(POINTS, *awkward_rows()), ("smooth", "flag", "empty"))
+    together = rows(pooled.entropy()), rows(pooled.mutual_information())
+    monkeypatch.setattr("ledgercast.operators.selection.pooled.TURN_POINTS", 2 * pooled.n_rows)
+    assert (rows(pooled.entropy()), rows(pooled.mutual_information())) == together
+
+
+@pytest.mark.parametrize("score", [PooledPoints.entropy, PooledPoints.mutual_information])
+def test_a_score_stores_few_bytes_for_each_point(spark, score):
+    made = spark.range(30_000).selectExpr(
+        "id AS series_id", "DATE '2021-01-01' AS value_date", "randn(1) AS balance", "randn(2) AS smooth"
+    )
+    pooled, folder = PooledPoints.of(made, ["smooth"]), Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.rglob("*part-*"))
+    scores = score(pooled)
+    assert sum(path.stat().st_size for path in set(folder.rglob("*part-*")) - earlier) < 70 * pooled.n_rows
+    assert scores.dropna().count() == 1
+
+
 @pytest.mark.parametrize("n", [0, 3, 5])
 def test_too_few_rows_have_no_scores(table, n):
     pooled = PooledPoints.of(table(POINTS, *awkward_rows()[:n]), FEATURES[:1])

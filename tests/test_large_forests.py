@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from ledgercast.operators.models import large_forest
-from ledgercast.operators.models.forecaster import SEED, VECTOR, TrainingSet, random_forest, ridge
-from tests.samples import day
+from ledgercast.operators.models.forecaster import SEED, VECTOR, Forecaster, TrainingSet, random_forest, ridge
+from tests.samples import day, rows
 from tests.test_forests import grow
 
 FEATURES = ["a", "b", "c", "flat"]
@@ -65,3 +66,15 @@ def test_small_forests_and_other_settings_are_left_to_mllib():
     assert large_forest.is_large_forest(forest, 10**6, 8) and not large_forest.is_large_forest(forest, 10**4, 8)
     for other in (forest.copy().setMinInstancesPerNode(5), forest.copy().setWeightCol("w"), ridge(1.0).estimator):
         assert not large_forest.is_large_forest(other, 10**6, 8)
+
+
+def test_a_large_forest_predicts_the_same_when_reloaded_and_when_refitted(spark, ledger, all_large, out, monkeypatch):
+    monkeypatch.setattr("ledgercast.operators.models.forest.FILE_NODES", 10)
+    gappy = ledger.withColumn("a", F.when(F.dayofyear("value_date") % 9 > 0, F.col("a")))
+    fitted, again = (TrainingSet.prepare(own, FEATURES).fit(random_forest(3, 2)) for own in (gappy, gappy.orderBy("b")))
+    fitted.save(spark, out)
+    reloaded = Forecaster.load(spark, out)
+    assert rows(reloaded.predict(ledger)) == rows(fitted.predict(ledger)) == rows(again.predict(ledger))
+    assert (reloaded.medians, reloaded.importances()) == (fitted.medians, fitted.importances())
+    filled = gappy.fillna({"a": fitted.medians["a"]})
+    assert rows(reloaded.predict(gappy), "prediction") == rows(fitted.predict(filled), "prediction")

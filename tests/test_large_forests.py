@@ -6,6 +6,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from ledgercast.operators.models import large_forest
+from ledgercast.operators.models.depth import DepthSettings, search_depth
 from ledgercast.operators.models.forecaster import SEED, VECTOR, Forecaster, TrainingSet, random_forest, ridge
 from tests.samples import day, rows
 from tests.test_forests import grow
@@ -78,3 +79,15 @@ def test_a_large_forest_predicts_the_same_when_reloaded_and_when_refitted(spark,
     assert (reloaded.medians, reloaded.importances()) == (fitted.medians, fitted.importances())
     filled = gappy.fillna({"a": fitted.medians["a"]})
     assert rows(reloaded.predict(gappy), "prediction") == rows(fitted.predict(filled), "prediction")
+
+
+def test_a_depth_search_grows_each_level_once_and_equals_a_fresh_fit(ledger, all_large, monkeypatch):
+    rare = (F.col("value_date") == day(5)).cast("double")
+    steps = ledger.withColumns({"c": rare, "balance": (F.col("a") > 2).cast("double") + rare, "split": F.lit("train")})
+    training, levels = TrainingSet.prepare(steps, FEATURES, impute=False), []
+    monkeypatch.setattr(large_forest, "release_shuffles", levels.append)
+    both = steps.union(steps.withColumn("split", F.lit("validation")))
+    result = search_depth(training, both, DepthSettings(trees=8, first_depth=1, step=2))
+    assert [(trial.max_depth, trial.depth_reached) for trial in result.trials] == [(1, 1), (3, 2), (5, 2)]
+    assert len(levels) == 3 and {len(tree) for tree in result.model.model.trees} == {3, 5}
+    assert rows(result.model.predict(steps)) == rows(training.fit(random_forest(8, 3)).predict(steps))

@@ -5,9 +5,13 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from ledgercast.ml.bundle import load_bundle
+from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.models import large_forest
 from ledgercast.operators.models.depth import DepthSettings, search_depth
 from ledgercast.operators.models.forecaster import SEED, VECTOR, Forecaster, TrainingSet, random_forest, ridge
+from ledgercast.operators.models.search import SearchSettings
+from ledgercast.plans.training.jobs import train_bundle
 from tests.samples import day, rows
 from tests.test_forests import grow
 
@@ -91,3 +95,12 @@ def test_a_depth_search_grows_each_level_once_and_equals_a_fresh_fit(ledger, all
     assert [(trial.max_depth, trial.depth_reached) for trial in result.trials] == [(1, 1), (3, 2), (5, 2)]
     assert len(levels) == 3 and {len(tree) for tree in result.model.model.trees} == {3, 5}
     assert rows(result.model.predict(steps)) == rows(training.fit(random_forest(8, 3)).predict(steps))
+
+
+def test_a_bundle_whose_search_runs_out_of_time_serves_a_large_forest(spark, ledger, all_large, out):
+    days, hurried = ledger.drop(*FEATURES).limit(200), SearchSettings(time_budget=0, forest_depth=2)
+    fitted = train_bundle(days, out, lookback=Lookback((1,), (3,)), search=hurried)
+    reloaded = load_bundle(spark, out)
+    assert reloaded.stages[-1].forecaster.name == "random_forest_300x2"
+    before, after = (rows(bundle.transform(days), "value_date", "prediction") for bundle in (fitted, reloaded))
+    assert before == after and sum(prediction is None for _, prediction in after) == 3

@@ -42,3 +42,7 @@ def assert_widens(spark, build, *columns):
 
 def test_the_drift_report_widens(spark, ledger, tmp_path):
     assert_widens(spark, lambda: named_queries()["drift_report"](spark, tmp_path))
+
+
+def test_the_ks_test_widens(spark, ledger, tmp_path):
+    assert_widens(spark, lambda: named_queries()["ks_drift"](spark, tmp_path))

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from ledgercast.catalog import named_queries
+from ledgercast.operators.features.history import Lookback
+from ledgercast.operators.models import forecaster
 from ledgercast.operators.series import TASK_BYTES_SETTING
 from ledgercast.session import task_count
 from ledgercast.sources.tables import load
@@ -46,3 +48,13 @@ def test_the_drift_report_widens(spark, ledger, tmp_path):
 
 def test_the_ks_test_widens(spark, ledger, tmp_path):
     assert_widens(spark, lambda: named_queries()["ks_drift"](spark, tmp_path))
+
+
+def test_lookback_features_widen(spark, ledger):
+    assert_widens(spark, lambda: Lookback((1,), (3,)).over_rows(ledger))
+
+
+def test_training_partitions_hold_a_bounded_number_of_rows(ledger, monkeypatch):
+    monkeypatch.setattr(forecaster, "PARTITION_ROWS", 100)
+    training = forecaster.TrainingSet.prepare(ledger, ["series_id"], impute=False)
+    assert (training.n_rows, training.partitions, training.vectors.rdd.getNumPartitions()) == (2000, 24, 24)

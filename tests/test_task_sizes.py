@@ -9,7 +9,9 @@ import pytest
 from ledgercast.catalog import named_queries
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.models import forecaster
+from ledgercast.operators.monitoring.reports import data_report
 from ledgercast.operators.series import TASK_BYTES_SETTING
+from ledgercast.operators.skew import Grouping
 from ledgercast.session import task_count
 from ledgercast.sources.tables import load
 from tests.samples import rows
@@ -58,3 +60,8 @@ def test_training_partitions_hold_a_bounded_number_of_rows(ledger, monkeypatch):
     monkeypatch.setattr(forecaster, "PARTITION_ROWS", 100)
     training = forecaster.TrainingSet.prepare(ledger, ["series_id"], impute=False)
     assert (training.n_rows, training.partitions, training.vectors.rdd.getNumPartitions()) == (2000, 24, 24)
+
+
+def test_the_data_report_widens(spark, ledger):
+    sides, series = (ledger.where("month(value_date) > 6"), ledger), ledger.select("series_id").distinct()
+    assert_widens(spark, lambda: data_report(series, *sides, Grouping(("series_id",))).drop("metrics"))

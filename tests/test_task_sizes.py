@@ -65,3 +65,7 @@ def test_training_partitions_hold_a_bounded_number_of_rows(ledger, monkeypatch):
 def test_the_data_report_widens(spark, ledger):
     sides, series = (ledger.where("month(value_date) > 6"), ledger), ledger.select("series_id").distinct()
     assert_widens(spark, lambda: data_report(series, *sides, Grouping(("series_id",))).drop("metrics"))
+
+
+def test_the_column_profile_widens(spark, ledger, tmp_path):
+    assert_widens(spark, lambda: named_queries()["column_profile"](spark, tmp_path))

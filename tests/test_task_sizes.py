@@ -8,7 +8,7 @@ import pytest
 
 from ledgercast.catalog import named_queries
 from ledgercast.operators.features.history import Lookback
-from ledgercast.operators.models import forecaster
+from ledgercast.operators.models import forecaster, scoring
 from ledgercast.operators.monitoring.reports import data_report
 from ledgercast.operators.series import TASK_BYTES_SETTING
 from ledgercast.operators.skew import Grouping
@@ -69,3 +69,9 @@ def test_the_data_report_widens(spark, ledger):
 
 def test_the_column_profile_widens(spark, ledger, tmp_path):
     assert_widens(spark, lambda: named_queries()["column_profile"](spark, tmp_path))
+
+
+def test_days_are_spread_before_they_are_divided_by_saved_model(spark, ledger, monkeypatch):
+    models = spark.range(20).selectExpr("id AS series_id", "named_struct('model_uri', 'saved') AS model")
+    monkeypatch.setattr(scoring, "apply_models", lambda routed, *_: routed)
+    assert_widens(spark, lambda: scoring.score_ledger(ledger, models))

@@ -1,7 +1,5 @@
 """Neighbours across partitions, and the panel-wide measures built on them, against all pairs of points."""
 
-from pathlib import Path
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -70,15 +68,25 @@ def test_planes_scored_in_turns_get_the_same_scores(table, monkeypatch):
     assert (rows(pooled.entropy()), rows(pooled.mutual_information())) == together
 
 
+@pytest.fixture
+def folder(spark, tmp_path, monkeypatch):
+    """Shared storage that nothing else writes to."""
+    usual = shared_folder(spark)
+    monkeypatch.setattr("ledgercast.sources.storage.shared_folder", lambda _: str(tmp_path))
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    yield tmp_path
+    spark.sparkContext.setCheckpointDir(usual)
+
+
 @pytest.mark.parametrize("score", [PooledPoints.entropy, PooledPoints.mutual_information])
-def test_a_score_stores_few_bytes_for_each_point(spark, score):
-    made = spark.range(30_000).selectExpr(
+def test_a_score_stores_few_bytes_for_each_point(spark, folder, score):
+    made = spark.range(40_000).selectExpr(
         "id AS series_id", "DATE '2021-01-01' AS value_date", "randn(1) AS balance", "randn(2) AS smooth"
     )
-    pooled, folder = PooledPoints.of(made, ["smooth"]), Path(shared_folder(spark).removeprefix("file:"))
+    pooled = PooledPoints.of(made, ["smooth"])
     earlier = set(folder.rglob("*part-*"))
     scores = score(pooled)
-    assert sum(path.stat().st_size for path in set(folder.rglob("*part-*")) - earlier) < 70 * pooled.n_rows
+    assert 0 < sum(path.stat().st_size for path in set(folder.rglob("*part-*")) - earlier) < 50 * pooled.n_rows
     assert scores.dropna().count() == 1
 
 

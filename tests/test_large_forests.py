@@ -1,5 +1,7 @@
 """Forests that are grown without a table of bootstrap counts, against growing each tree by trying every split."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
@@ -10,6 +12,7 @@ from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.models import large_forest
 from ledgercast.operators.models.depth import DepthSettings, search_depth
 from ledgercast.operators.models.forecaster import SEED, VECTOR, Forecaster, TrainingSet, random_forest, ridge
+from ledgercast.operators.models.routing import Router
 from ledgercast.operators.models.search import SearchSettings
 from ledgercast.plans.training.jobs import train_bundle
 from tests.samples import day, rows
@@ -104,3 +107,36 @@ def test_a_bundle_whose_search_runs_out_of_time_serves_a_large_forest(spark, led
     assert reloaded.stages[-1].forecaster.name == "random_forest_300x2"
     before, after = (rows(bundle.transform(days), "value_date", "prediction") for bundle in (fitted, reloaded))
     assert before == after and sum(prediction is None for _, prediction in after) == 3
+
+
+def walk(tree, row):
+    node = 0
+    while tree["right"][node] != node:
+        node = tree["right"][node] - (row[tree["feature"][node]] <= tree["threshold"][node])
+    return node
+
+
+def random_tree(random, depth):
+    """A tree in which some branches end early, and where its last level starts."""
+    nodes, start = large_forest.leaves(0, 1), 0
+    for _ in range(depth):
+        splits = random.integers(1, 20, (7, len(nodes) - start)) * 1.0
+        splits[0, 1:], splits[1] = splits[0, 1:] > 4, splits[1] % 5
+        start, nodes = len(nodes), large_forest.with_splits(nodes, start, splits)
+    return nodes, start
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 7, 8, 11])
+def test_rows_routed_as_bits_are_predicted_and_counted_as_if_each_walked_alone(depth):
+    random = np.random.default_rng(depth)
+    cells, target = random.integers(0, 22, (5, 333)).astype(np.uint8), random.normal(size=333)
+    nodes, start = random_tree(random, depth)
+    tree, plan = large_forest.fitted_tree(nodes, [np.arange(31.0)] * 5), large_forest.Plan.of(nodes, start)
+    values = np.where(cells == 21, np.nan, cells)
+    assert Router([tree], depth).total(values).tolist() == [tree["mean"][walk(tree, row)] for row in values.T]
+
+    sample, expected = partial(large_forest.bootstrap_sample, SEED, 0), np.zeros((5, len(nodes), 32), complex)
+    for row, copies in zip(*sample(0, 333)):
+        expected[range(5), walk(tree, cells[:, row]), cells[:, row]] += complex(copies, copies * target[row])
+    (found,) = large_forest.level_histograms([large_forest.Chunk(0, cells, target)], [plan], [sample], depth)
+    assert np.allclose(found, expected[:, plan.counted], rtol=0, atol=1e-12)

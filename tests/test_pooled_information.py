@@ -90,6 +90,17 @@ def test_a_score_stores_few_bytes_for_each_point(spark, folder, score):
     assert scores.dropna().count() == 1
 
 
+def test_storage_holds_compact_rows_and_the_tables_of_one_turn(spark, folder, monkeypatch):
+    drivers = [f"round(randn({seed}00), 2) AS driver_{seed}" for seed in (1, 2, 3)]
+    made = spark.range(20_000).selectExpr(
+        "id AS series_id", "DATE '2021-01-01' AS value_date", "round(randn(1), 2) AS balance", *drivers
+    )
+    monkeypatch.setattr("ledgercast.operators.selection.pooled.TURN_POINTS", 20_000)
+    scores = PooledPoints.of(made, made.columns[3:]).mutual_information()
+    assert sum(path.stat().st_size for path in folder.rglob("part-*")) < 50 * 20_000
+    assert scores.dropna().count() == 3
+
+
 @pytest.mark.parametrize("n", [0, 3, 5])
 def test_too_few_rows_have_no_scores(table, n):
     pooled = PooledPoints.of(table(POINTS, *awkward_rows()[:n]), FEATURES[:1])

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from ledgercast.operators.profiles import correlate_columns
+from ledgercast.operators.profiles import correlate_columns, profile_columns
 from tests.samples import rows
 
 COLUMNS = {
@@ -39,3 +39,10 @@ def test_correlations_need_no_row_for_each_pair_of_cells(wide):
     assert rows(pooled) == [pytest.approx(row, abs=1e-9) for row in rows(grouped)]
     assert pooled.dtypes == grouped.dtypes and not multiplies_rows(pooled)
     assert correlate_columns(wide.limit(0), [], list(COLUMNS)).isEmpty()
+
+
+def test_profiles_need_no_row_for_each_cell(wide):
+    pooled, grouped = (profile_columns(wide, keys, list(COLUMNS)).drop("pool") for keys in ([], ["pool"]))
+    assert rows(pooled) == rows(grouped)
+    assert pooled.dtypes == grouped.dtypes and not multiplies_rows(pooled)
+    assert profile_columns(wide.limit(0), [], list(COLUMNS)).isEmpty()

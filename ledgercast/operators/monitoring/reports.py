@@ -23,6 +23,7 @@ from ledgercast.operators.monitoring.predictions import error_against_baseline,
 from ledgercast.operators.monitoring.quality import count_defects, rate_quality
 from ledgercast.operators.monitoring.thresholds import Thresholds
 from ledgercast.operators.profiles import stack_columns
+from ledgercast.operators.series import spread_if_large
 from ledgercast.operators.skew import Grouping, hot_keys_apart
 from ledgercast.panel import LEDGER, Panel
 
@@ -91,6 +92,7 @@ def _drift_report(sides: DataFrame, grouping: Grouping, thresholds: Thresholds,
 def category_changes(current: DataFrame, baseline: DataFrame, grouping: Grouping, panel: Panel = LEDGER) -> DataFrame:
     """One row per series, column and category that :func:`data_report` compares, with its two shares and the change."""
     sides = drift.sides_of(baseline, current).dropna(subset=list(panel.keys))
+    sides = sides if grouping.skewed else spread_if_large(sides, panel.keys)
     return drift.category_shares(sides, grouping, category_columns(sides, [*panel.index, "is_current"]))
 
 

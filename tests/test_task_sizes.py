@@ -9,7 +9,7 @@ import pytest
 from ledgercast.catalog import named_queries
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.models import forecaster, scoring
-from ledgercast.operators.monitoring.reports import data_report
+from ledgercast.operators.monitoring.reports import category_changes, data_report
 from ledgercast.operators.series import TASK_BYTES_SETTING
 from ledgercast.operators.skew import Grouping
 from ledgercast.session import task_count
@@ -67,6 +67,11 @@ def test_the_data_report_widens(spark, ledger):
     assert_widens(spark, lambda: data_report(series, *sides, Grouping(("series_id",))).drop("metrics"))
 
 
+def test_the_table_of_all_categories_widens(spark, ledger):
+    sides = ledger.where("month(value_date) > 6"), ledger
+    assert_widens(spark, lambda: category_changes(*sides, Grouping(("series_id",))))
+
+
 def test_the_column_profile_widens(spark, ledger, tmp_path):
     assert_widens(spark, lambda: named_queries()["column_profile"](spark, tmp_path))
 

@@ -39,7 +39,7 @@ def test_large_boosting_predicts_as_mllib_does_also_when_reloaded(spark, n, out,
     assert found.importances() == pytest.approx(expected.importances(), abs=1e-9) and found.depth() == 3
 
 
-def test_few_rows_and_other_settings_are_left_to_mllib():
+def test_few_rows_and_other_settings_are_left_to_mllib(spark):
     plain = gradient_boosting().estimator
     assert large_boosting.is_large_boosting(plain, 10**6, 8) and not large_boosting.is_large_boosting(plain, 10**4, 8)
     others = plain.copy().setLossType("absolute"), plain.copy().setSubsamplingRate(0.5), plain.copy().setMaxDepth(20)

@@ -1,11 +1,14 @@
 """Boosting on packed bins, against the model that MLlib fits on the same rows."""
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from ledgercast.operators.models import large_boosting, large_forest
 from ledgercast.operators.models.forecaster import Forecaster, TrainingSet, gradient_boosting, random_forest
+from ledgercast.operators.models.routing import Router
+from tests.test_large_forests import random_tree, walk
 
 FEATURES = ["smooth", "sparse", "flag", "flat", "noise"]
 
@@ -44,3 +47,22 @@ def test_few_rows_and_other_settings_are_left_to_mllib(spark):
     assert large_boosting.is_large_boosting(plain, 10**6, 8) and not large_boosting.is_large_boosting(plain, 10**4, 8)
     others = plain.copy().setLossType("absolute"), plain.copy().setSubsamplingRate(0.5), plain.copy().setMaxDepth(20)
     assert not any(large_boosting.is_large_boosting(other, 10**6, 8) for other in (*others, random_forest().estimator))
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 9])
+def test_a_pass_computes_residuals_only_for_the_rows_that_it_counts(depth, monkeypatch):
+    random, edges = np.random.default_rng(depth), [np.arange(31.0)] * 5
+    cells, target = random.integers(0, 22, (5, 333)).astype(np.uint8), random.normal(size=333)
+    earlier, (nodes, start) = large_forest.fitted_tree(random_tree(random, 2)[0], edges), random_tree(random, depth)
+    tree, plan = large_forest.fitted_tree(nodes, edges), large_forest.Plan.of(nodes, start)
+    expected = np.zeros((5, len(nodes), 32), complex)
+    for row, label in zip(cells.T, target):
+        expected[range(5), walk(tree, row), row] += complex(1, label - earlier["mean"][walk(earlier, row)])
+
+    recent, predicted = Router([earlier], 2), []
+    monkeypatch.setattr(recent, "total", lambda own: predicted.append(own.shape[1]) or Router.total(recent, own))
+    chunks = [large_forest.Chunk(a, cells[:, a:b].copy(), target[a:b]) for a, b in ((0, 1), (1, 2), (2, 333))]
+    (found,) = large_boosting._count(recent, plan, depth, 32, chunks)
+    assert np.allclose(found, expected[:, plan.counted], rtol=0, atol=1e-9)
+    assert sum(predicted) == expected[0, plan.counted].real.sum()
+    assert not list(large_boosting._count(recent, plan, depth, 32, []))

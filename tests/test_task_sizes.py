@@ -7,8 +7,10 @@ import re
 import pytest
 
 from ledgercast.catalog import named_queries
+from ledgercast.operators.cleaning import merge_rows
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.models import forecaster, scoring
+from ledgercast.operators.models.fitting import can_train
 from ledgercast.operators.monitoring.reports import category_changes, data_report
 from ledgercast.operators.series import TASK_BYTES_SETTING
 from ledgercast.operators.skew import Grouping
@@ -80,3 +82,17 @@ def test_days_are_spread_before_they_are_divided_by_saved_model(spark, ledger, m
     models = spark.range(20).selectExpr("id AS series_id", "named_struct('model_uri', 'saved') AS model")
     monkeypatch.setattr(scoring, "apply_models", lambda routed, *_: routed)
     assert_widens(spark, lambda: scoring.score_ledger(ledger, models))
+
+
+def test_merging_fresh_rows_widens(spark, ledger, stored):
+    days = "id % 200 AS series_id", "DATE '2021-05-01' + int(id / 200) AS value_date", "randn(2) AS balance"
+    history = spark.read.parquet(stored(spark.range(20_000).selectExpr(*days), "history"))
+    fresh = ledger.selectExpr("series_id", "value_date + 90 AS value_date", "-balance AS balance")
+    assert_widens(spark, lambda: merge_rows(history, fresh))
+
+
+def test_series_are_counted_and_not_sorted_to_see_whether_one_can_train(ledger, monkeypatch):
+    monkeypatch.setattr("ledgercast.operators.splits.numbered", lambda *_: pytest.fail("The rows were sorted"))
+    five_days = ledger.where("value_date <= DATE '2021-05-05'")
+    four_labels = five_days.selectExpr("series_id", "value_date", "IF(day(value_date) > 1, balance, NULL) AS balance")
+    assert can_train(five_days) and not can_train(four_labels) and not can_train(ledger.limit(0))

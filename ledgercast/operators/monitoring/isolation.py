@@ -42,15 +42,15 @@ class Forest:
             drawn = np.concatenate([rng.choice(len(points), rows, replace=False) for _ in range(settings.trees)])
         else:
             drawn = np.tile(np.arange(rows), settings.trees)
-        sample, sizes = points.T.take(drawn, axis=1), np.full(settings.trees, rows)
+        on_a_line = points.shape[1] == 1 and np.isfinite(points).all()
+        level = (_Stretches if on_a_line else _Boxes)(points, drawn.reshape(settings.trees, rows))
         max_depth, expected = int(np.ceil(np.log2(rows))), _search_depths(rows)
 
         axes, values = [], []
         for depth in range(max_depth + 1):
-            starts, nodes = np.cumsum(sizes) - sizes, np.arange(sizes.size)
-            low, high = np.minimum.reduceat(sample, starts, axis=1), np.maximum.reduceat(sample, starts, axis=1)
-            axis = np.where(low < high, rng.random(low.shape), -1.0).argmax(axis=0)
-            low, high, weight = low[axis, nodes], high[axis, nodes], rng.random(sizes.size)
+            sizes = level.sizes
+            axis, low, high = level.extents(rng.random((points.shape[1], sizes.size)))
+            weight = rng.random(sizes.size)
             cut = np.clip(low * (1 - weight) + high * weight, low, np.nextafter(high, low))
             splits = (low < high) & (depth < max_depth)
             path = (depth + expected[sizes]) / expected[rows] if rows > 1 else 1.0
@@ -58,10 +58,7 @@ class Forest:
             values.append(np.where(splits, cut, path))
             if not splits.any():
                 break
-            moving = np.flatnonzero(np.repeat(splits, sizes))
-            parent = np.repeat(np.arange(splits.sum()), sizes[splits])
-            child = 2 * parent + (sample[axis[splits][parent], moving] > cut[splits][parent])
-            sample, sizes = sample.take(moving[np.argsort(child, kind="stable")], axis=1), np.bincount(child)
+            level.divide(splits, axis[splits], cut[splits])
         return cls(np.concatenate(axes), np.concatenate(values))
 
     def to_bytes(self) -> bytes:
@@ -110,6 +107,57 @@ class Forest:
         return np.where(splits, trees + 2 * (np.cumsum(splits) - 1), np.arange(splits.size)), trees
 
 
+class _Boxes:
+    """The nodes of a level, each with its own rows. ``drawn`` lists the rows of every root."""
+
+    def __init__(self, points: np.ndarray, drawn: np.ndarray):
+        self._sample, self.sizes = points.T.take(drawn.ravel(), axis=1), np.full(*drawn.shape)
+
+    def extents(self, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node: the axis with the highest lot among those that vary, and its lowest and highest value."""
+        starts, nodes = np.cumsum(self.sizes) - self.sizes, np.arange(self.sizes.size)
+        low, high = (extreme.reduceat(self._sample, starts, axis=1) for extreme in (np.minimum, np.maximum))
+        axis = np.where(low < high, lots, -1.0).argmax(axis=0)
+        return axis, low[axis, nodes], high[axis, nodes]
+
+    def divide(self, splits: np.ndarray, axis: np.ndarray, cut: np.ndarray) -> None:
+        """Go on to the children of the nodes marked in ``splits``."""
+        moving = np.flatnonzero(np.repeat(splits, self.sizes))
+        parent = np.repeat(np.arange(cut.size), self.sizes[splits])
+        child = 2 * parent + (self._sample[axis[parent], moving] > cut[parent])
+        self._sample = self._sample.take(moving[np.argsort(child, kind="stable")], axis=1)
+        self.sizes = np.bincount(child)
+
+
+class _Stretches:
+    """The same on a single axis, where a node is a stretch of its tree's sorted sample and no row needs to move."""
+
+    def __init__(self, points: np.ndarray, drawn: np.ndarray):
+        (trees, rows), self._line = drawn.shape, np.sort(points[:, 0])
+        self._offsets, self._places = np.arange(trees) * len(points), None
+        if rows < len(points):
+            ranks = np.sort(np.searchsorted(self._line, points[:, 0]).take(drawn), axis=1)
+            self._sample, self._places = self._line.take(ranks.ravel()), (ranks + self._offsets[:, None]).ravel()
+        else:
+            self._sample = np.tile(self._line, trees)
+        self._starts, self.sizes = np.arange(trees) * rows, np.full(trees, rows)
+
+    def extents(self, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node: the only axis, and the values at both ends of its stretch."""
+        low, high = self._sample.take(self._starts), self._sample.take(self._starts + self.sizes - 1)
+        return np.zeros(low.size, np.int16), low, high
+
+    def divide(self, splits: np.ndarray, axis: np.ndarray, cut: np.ndarray) -> None:
+        """Go on to the children of the nodes marked in ``splits``."""
+        parents = np.flatnonzero(splits).repeat(2)
+        starts, sizes, offsets = (column.take(parents) for column in (self._starts, self.sizes, self._offsets))
+        middle = offsets[::2] + np.searchsorted(self._line, cut, side="right")
+        starts[1::2] = middle if self._places is None else np.searchsorted(self._places, middle)
+        sizes[::2] = starts[1::2] - starts[::2]
+        sizes[1::2] -= sizes[::2]
+        self._starts, self.sizes, self._offsets = starts, sizes, offsets
+
+
 def _search_depths(largest: int) -> np.ndarray:
     """A table whose entry n is the mean depth at which a random tree isolates one of n rows."""
     n = np.arange(3, largest + 1)

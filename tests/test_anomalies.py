@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgercast.operators.monitoring import anomalies
+from ledgercast.operators.monitoring import anomalies, isolation
 from ledgercast.operators.monitoring.isolation import Forest, ForestSettings
 from ledgercast.operators.skew import Grouping
 from ledgercast.plans.monitoring import jobs, queries
@@ -86,3 +86,12 @@ def test_prediction_anomalies_of_the_sample(spark, data_dir):
     varied = report[report["nunique"] >= 50]
     assert varied.anomaly_count.sum() >= varied.outside.sum() / 2
     assert not varied.anomaly_share[varied.outside < 0.03 * varied.checked].mean() >= 0.2
+
+
+@pytest.mark.parametrize("values", [NOISE, NOISE[:1], NOISE[:90], NOISE.round(), NOISE[:256].round(1), np.zeros(300)])
+def test_a_forest_on_one_axis_moves_no_rows_and_is_the_same(values, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(isolation, "_Stretches", isolation._Boxes)
+        expected = Forest.grow(values[:, None], ForestSettings())
+    monkeypatch.delattr(isolation, "_Boxes")
+    assert Forest.grow(values[:, None], ForestSettings()).to_bytes() == expected.to_bytes()

@@ -99,7 +99,7 @@ def flag_predictions(
         anomalous = scores > settings.threshold(scores[np.searchsorted(cuts, values)])
         return values.size, np.concatenate(([-np.inf], cuts))[np.diff(anomalous, prepend=False)]
 
-    known = spread(baseline.where(F.col("prediction").isNotNull()), grouping.keys).groupBy(*grouping.keys)
+    known = spread(baseline.where(F.col("prediction").isNotNull()), grouping.keys, served).groupBy(*grouping.keys)
     series = known.agg(F.sort_array(F.collect_list("prediction")).alias("values"))
     detectors = map_series(series, verdict_changes, ["values"], "n_baseline bigint, changes array<double>")
     value = F.col("prediction")

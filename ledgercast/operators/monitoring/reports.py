@@ -151,7 +151,7 @@ def prediction_report(
     Critical drift and a streak of anomalous days are critical. They, and a grown error, ask for retraining. Each of
     the two tables is shuffled once, and every check reads these shuffles.
     """
-    keys, served, baseline = list(grouping.keys), grouping.share(served), grouping.share(baseline)
+    keys, served, baseline = list(grouping.keys), grouping.share(served, baseline), grouping.share(baseline, served)
     sides = drift.sides_of(baseline.select(*keys, "prediction"), served).withColumnRenamed("prediction", "value")
     anomalies = anomaly_report(flag_predictions(served, baseline, grouping), keys)
     checks = _joined(

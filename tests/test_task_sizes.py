@@ -11,12 +11,14 @@ from ledgercast.operators.cleaning import merge_rows
 from ledgercast.operators.features.history import Lookback
 from ledgercast.operators.models import forecaster, scoring
 from ledgercast.operators.models.fitting import can_train
-from ledgercast.operators.monitoring.reports import category_changes, data_report
+from ledgercast.operators.monitoring.reports import category_changes, data_report, prediction_report
 from ledgercast.operators.series import TASK_BYTES_SETTING
 from ledgercast.operators.skew import Grouping
 from ledgercast.session import task_count
+from ledgercast.sources.storage import materialize
 from ledgercast.sources.tables import load
 from tests.samples import rows
+from tests.test_plans import executed_shuffles
 
 
 @pytest.fixture
@@ -96,3 +98,19 @@ def test_series_are_counted_and_not_sorted_to_see_whether_one_can_train(ledger,
     five_days = ledger.where("value_date <= DATE '2021-05-05'")
     four_labels = five_days.selectExpr("series_id", "value_date", "IF(day(value_date) > 1, balance, NULL) AS balance")
     assert can_train(five_days) and not can_train(four_labels) and not can_train(ledger.limit(0))
+
+
+def test_the_prediction_report_widens_with_a_checkpointed_log_and_shuffles_it_once(spark, ledger):
+    days = ledger.selectExpr("series_id", "value_date", "balance AS prediction", "1D AS actual")
+    served = materialize(days.selectExpr("*", "uuid() AS prediction_id", "timestamp(value_date) AS created_at"))
+    baseline = spark.createDataFrame(rows(days.where("month(value_date) = 5")), days.schema).coalesce(1)
+    series, built = spark.range(20).toDF("series_id"), []
+
+    def report():
+        built.append(prediction_report(series, served.drop("value_date"), baseline, Grouping(("series_id",))))
+        return built[-1].drop("metrics")
+
+    assert_widens(spark, report)
+    carried = [columns for _, columns in executed_shuffles(built[-1])]
+    assert sum("_row#" in columns for columns in carried) == 2
+    assert not any(re.search(r"\b(value|prediction)#", columns) for columns in carried)

@@ -14,6 +14,8 @@ from ledgercast.operators.models.fitting import can_train
 from ledgercast.operators.monitoring.reports import category_changes, data_report, prediction_report
 from ledgercast.operators.series import TASK_BYTES_SETTING
 from ledgercast.operators.skew import Grouping
+from ledgercast.plans.features.jobs import build_feature_table
+from ledgercast.plans.training.jobs import train
 from ledgercast.session import task_count
 from ledgercast.sources.storage import materialize
 from ledgercast.sources.tables import load
@@ -114,3 +116,16 @@ def test_the_prediction_report_widens_with_a_checkpointed_log_and_shuffles_it_on
     carried = [columns for _, columns in executed_shuffles(built[-1])]
     assert sum("_row#" in columns for columns in carried) == 2
     assert not any(re.search(r"\b(value|prediction)#", columns) for columns in carried)
+
+
+def test_a_large_feature_table_is_split_in_more_tasks_for_the_same_model(spark, ledger, stored, out, quick_search):
+    build_feature_table(spark, stored(ledger, "source"), out, lookback=Lookback((1, 2), (3,)))
+    inputs = f"{out}/features.parquet", f"{out}/feature_state.json", out
+    narrow = train(spark, *inputs).predictions
+    spark.conf.set(TASK_BYTES_SETTING, "1000")
+    try:
+        wide = train(spark, *inputs).predictions
+    finally:
+        spark.conf.unset(TASK_BYTES_SETTING)
+    assert len(narrow.inputFiles()) <= task_count(spark) < len(wide.inputFiles())
+    assert rows(narrow) == rows(wide)

Add up a fold's sums before they become rows, for selection_matrix

Symptom: selection_matrix shuffled 184 MB for a ledger of 24 MB. Besides the series, its scores were shuffled twice, as one row per feature.
Evidence: Of the 184 MB, 6 went to adding up shares and 5 to the window over each fold, which ran in only 4 tasks.
Fix: Gather each fold's sums as one row, spread by the size of the input, and let the window use that partitioning. The stability index now averages decimals, so that the new row order cannot move a score off zero.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2083 -> 2053 s, shuffle 1.90 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 22 -> 33 s, peak JVM execution memory of a task 42 -> 34 MB; at 6 GB of input CPU 10651 -> 10566 s, shuffle 11.43 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 471 -> 369 MB; with hot keys, at 1 GB of input CPU 1996 -> 2084 s, shuffle 1.90 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 42 -> 34 MB.

@@ -116,7 +116,8 @@ def selection_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which predictors transfer entropy selects on each of a series' five expanding folds."""
     ledger = load(spark, data_dir, "ledger_days")
     scores = information.transfer_entropy_by_fold(ledger, PREDICTORS, stability.FOLD_EMBEDDING)
-    picks = information.select_by_share(scores, [*LEDGER.keys, "fold"])
+    # A fold has one n_train. The scores are spread by all three columns, so naming it saves a shuffle.
+    picks = information.select_by_share(scores, [*LEDGER.keys, "fold", "n_train"])
     return picks.select("series_id", "fold", "feature", "n_train", F.col("selected").cast("int"))
 
 
